@@ -1,0 +1,83 @@
+"""Fit the vectors of one side while the other side is held still.
+
+Spark ML does this only inside a training run that starts from random vectors, and keeps all ratings
+of an id in one task. Folding in newcomers, continuing a saved model and training around a hot id
+need the step on its own, with hot ids shared between tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from earshot.kernels.least_squares import block_sums, solve
+from earshot.operators.joins import lookup
+from earshot.session import task_count
+
+PARTNER = {"user": "artist", "artist": "user"}
+FITTED = "id bigint, features array<double>, rating_count bigint, squared_error double, penalty double"
+PAIRS_PER_BLOCK = 1_000_000
+
+
+class SideSolver:
+    """The rated pairs of one side, ``user`` or ``artist``, arranged in blocks of bounded size.
+
+    ``pairs`` comes from ``pair_moments`` and is read several times. Used as a context manager, the
+    solver keeps its blocks cached, so that repeated fits shuffle vectors but no ratings.
+    """
+
+    def __init__(self, pairs: DataFrame, side: str, pairs_per_block: int = PAIRS_PER_BLOCK):
+        self.key, self.partner_key = f"{side}_id", f"{PARTNER[side]}_id"
+        pairs = pairs.withColumnsRenamed({self.key: "id", self.partner_key: "partner_id"})
+        sizes = pairs.groupBy("id").count()
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+        self.tasks = task_count(pairs.sparkSession, total, 40_000, pairs_per_block)
+        share = max(total // self.tasks, 1)
+        self.splits_ids = largest > share
+        piece = F.lit(0)
+        if self.splits_ids:
+            hot = sizes.where(F.col("count") > share)
+            pairs = lookup(pairs, hot, "id", "left").fillna(1, "count")
+            piece = F.pmod(F.xxhash64("partner_id"), F.ceil(F.col("count") * 2 / share))
+        block = F.pmod(F.hash("id").cast("bigint") + piece, self.tasks).cast("int")
+        blocks = pairs.withColumn("block", block).drop("count")
+        self.blocks = self._by_block(blocks).sortWithinPartitions("block", "id")
+        self.needs = blocks.selectExpr("block AS needed_in", f"partner_id AS {self.partner_key}").distinct()
+
+    def __enter__(self) -> SideSolver:
+        self.blocks.persist().count()
+        self.needs.persist().count()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.blocks.unpersist()
+        self.needs.unpersist()
+
+    def fit(self, partners: DataFrame, rank: int, regularization: float) -> DataFrame:
+        """The best vector of every id, given the vectors of all its partners.
+
+        A vector minimizes its ``squared_error`` plus its ``penalty``, which is regularization times
+        its ``rating_count`` times its squared length.
+        """
+        sent = lookup(self.needs, partners, self.partner_key, "left")
+        sent = sent.selectExpr("needed_in AS block", f"{self.partner_key} AS partner_id", "features")
+        sent = self._by_block(sent)
+        together = self.blocks.groupBy("block").cogroup(sent.groupBy("block"))
+        if self.splits_ids:
+            sums = together.applyInArrow(
+                lambda ratings, known: block_sums(ratings, known, rank),
+                "id bigint, sums array<double>",
+            )
+            by_id = self._by_block(sums.withColumn("block", F.pmod(F.hash("id"), self.tasks)))
+            fitted = by_id.groupBy("block").applyInArrow(
+                lambda partial_sums: solve(partial_sums, rank, regularization), FITTED
+            )
+        else:
+            fitted = together.applyInArrow(
+                lambda ratings, known: solve(block_sums(ratings, known, rank), rank, regularization),
+                FITTED,
+            )
+        return fitted.withColumnRenamed("id", self.key)
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.tasks, "block")

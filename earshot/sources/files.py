@@ -1,0 +1,95 @@
+"""Small metadata operations on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, addressed through Hadoop so that local, HDFS and object paths all work."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def uri(self) -> str:
+        """The absolute form of the path, the same however it was spelled."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._hadoop_path)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._hadoop_path)
+
+    def size(self) -> int:
+        """Bytes in the file, or in all files below the folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
+    def names(self) -> list[str]:
+        """Sorted names of the folder's entries; none if the folder is missing."""
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def first_data_file(self) -> str | None:
+        """Name of this file, or of one file directly in this folder that Spark would read."""
+        names = (entry.getPath().getName() for entry in self._entries() if entry.isFile())
+        return next((name for name in names if not name.startswith(("_", "."))), None)
+
+    def is_parquet(self) -> bool:
+        return self.path.endswith(".parquet") or (self.first_data_file() or "").endswith(".parquet")
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
+        folder, name = self.path.rsplit("/", 1)
+        draft = Location(self.spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
+        stream = self._fs.create(draft._hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def create_folder(self) -> None:
+        self._fs.mkdirs(self._hadoop_path)
+
+    def move_to(self, target: Location) -> None:
+        """Rename, refusing to replace anything."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._fs.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def claim(self, name: str) -> OwnLocation:
+        """Reserve an unused name in this folder for something that this run will write."""
+        claimed = OwnLocation(self.spark, f"{self.path}/{name}")
+        if claimed.exists():
+            raise FileExistsError(claimed.path)
+        return claimed
+
+    def _entries(self) -> Iterator:
+        return iter(self._fs.listStatus(self._hadoop_path) if self.exists() else ())
+
+
+class OwnLocation(Location):
+    """A location that did not exist until this run claimed it: the only kind that can be removed."""
+
+    def remove(self) -> None:
+        self._fs.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._hadoop_path)

@@ -1,0 +1,52 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from earshot.sources.files import Location
+
+_run_folders: dict[tuple[str, str | None], str] = {}
+_lock = threading.Lock()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    key = (spark.sparkContext.applicationId, shared)
+    with _lock:
+        if key not in _run_folders:
+            _run_folders[key] = _create_run_folder(spark, shared)
+    return f"{_run_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read that.
+
+    This cuts the lineage, fixes anything that a recomputation could change, and tells the
+    optimizer the table's true size.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def require_checkpoints(spark: SparkSession) -> None:
+    """Give Spark ML a folder in which to cut its own lineage, if the cluster hasn't named one."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+
+
+def _create_run_folder(spark: SparkSession, shared: str | None) -> str:
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = f"file://{tempfile.gettempdir()}"
+    folder = Location(spark, shared).claim(f"earshot-{uuid.uuid4().hex}")
+    folder.create_folder()
+    folder.remove_at_exit()
+    return folder.path
