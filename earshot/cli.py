@@ -1,0 +1,219 @@
+"""The command line: one subcommand per job."""
+
+from __future__ import annotations
+
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+
+from pyspark.sql import SparkSession
+
+from earshot.jobs import compare, export, load, merge, prepare, recommend, train
+from earshot.model import PRODUCTION, Settings
+from earshot.operators.recommend import TOP_K
+from earshot.operators.requests import RETRAIN_THRESHOLD
+from earshot.operators.splits import FOLDERS, WEIGHTS
+from earshot.plans.catalog import QUERIES
+from earshot.session import build_session
+from earshot.sources import lines
+from earshot.sources.deployment import Deployment
+from earshot.sources.models import ModelFolder, read_spark_model
+from earshot.sources.plays import PlayBase
+from earshot.sources.scratch import scratch_path
+from earshot.sources.store import RecommendationStore
+from earshot.sources.text_files import read_lines
+from earshot.sources.versions import VersionedFolder
+from earshot.streaming.feeds import parquet_feed, socket_feed, text_feed
+from earshot.streaming.job import LIVE_INTERVAL
+from earshot.streaming.serving import Serving
+
+PARSERS = {"plays": lines.parse_plays, "delta": lines.parse_delta, "ratings": lines.parse_ratings}
+
+
+def run_prepare(spark: SparkSession, args: Namespace) -> None:
+    """Split a raw play export into training, validation and test folders."""
+    folders = (args.training, args.validation, args.test)
+    prepare.prepare_splits(spark, args.export, *folders, args.quarantine, args.weights, args.seed)
+
+
+def run_load(spark: SparkSession, args: Namespace) -> int:
+    """Turn lines into a table if all of them are good; otherwise write nothing and fail."""
+    report = load.load_strictly(PARSERS[args.format](read_lines(spark, args.lines)), args.output)
+    print(report)
+    return 0 if report.accepted else 1
+
+
+def run_compare(spark: SparkSession, args: Namespace) -> None:
+    """Fit three model settings and print their errors."""
+    folders = (PlayBase(spark, getattr(args, folder)).read() for folder in FOLDERS)
+    compare.compare_models(*folders).show()
+
+
+def run_select(spark: SparkSession, args: Namespace) -> None:
+    """Fit three model settings and save the model with the lowest validation error."""
+    folders = (PlayBase(spark, path).read() for path in (args.training, args.validation))
+    chosen = compare.select_model(*folders, args.model)
+    print(f"chose model {chosen.number}; validation errors: {chosen.validation_mses}")
+
+
+def run_train(spark: SparkSession, args: Namespace) -> None:
+    """Fit a model to a base and save it in place of the previous one."""
+    if args.warm_start:
+        model, plays = ModelFolder(spark, args.model).load(), PlayBase(spark, args.base).read()
+        train.train_further(model, plays, args.model, _settings(args)).orderBy("iteration").show()
+    else:
+        train.train_model(spark, args.base, args.model, _settings(args))
+
+
+def run_train_ratings(spark: SparkSession, args: Namespace) -> None:
+    """Fit a model to a rating file."""
+    train.train_from_ratings(spark, args.ratings, args.model, args.quarantine, _settings(args))
+
+
+def run_import_model(spark: SparkSession, args: Namespace) -> None:
+    """Take over a factor model that Spark ML or MLlib saved."""
+    ModelFolder(spark, args.model).save(read_spark_model(spark, args.source))
+
+
+def run_merge(spark: SparkSession, args: Namespace) -> None:
+    """Add the delta to the base and clear it."""
+    merge.merge_delta(spark, args.base, args.delta, args.quarantine, as_text=not args.parquet)
+
+
+def run_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Merge the delta, fit a new model and rebuild the artist dictionary."""
+    merge.refresh_model(spark, args.base, args.delta, args.model, args.quarantine, _settings(args))
+
+
+def run_recommend(spark: SparkSession, args: Namespace) -> None:
+    """Write every user's recommendations to the store."""
+    recommend.recommend_to_all(spark, args.base, args.model, args.store, args.top)
+
+
+def run_show(spark: SparkSession, args: Namespace) -> None:
+    """Print a user's best stored recommendations."""
+    RecommendationStore(spark, args.store).of_user(args.user).show(args.top, truncate=False)
+
+
+def run_serve(spark: SparkSession, args: Namespace) -> None:
+    """Answer a request stream, buffer its plays and retrain when enough requests have come."""
+    paths = Deployment(args.base, args.model, args.delta, args.store, args.state)
+    checkpoint_path = paths.checkpoint
+    if args.socket:
+        host, _, port = args.socket.rpartition(":")
+        # A socket has no position to resume from. The serving state still carries over.
+        feed, checkpoint_path = socket_feed(spark, host, int(port)), scratch_path(spark, "socket")
+    else:
+        feed = text_feed(spark, args.text) if args.text else parquet_feed(spark, args.parquet)
+    job = Serving(spark, paths, args.threshold or None, _settings(args), args.top)
+    job.start(feed, checkpoint_path, None if args.once else args.interval).awaitTermination()
+
+
+def run_export_ratings(spark: SparkSession, args: Namespace) -> None:
+    """Write a base's ratings as sorted rating lines."""
+    export.export_ratings(PlayBase(spark, args.base).read(), args.output)
+
+
+def run_export_cells(spark: SparkSession, args: Namespace) -> None:
+    """Write the store as sorted byte cells for a wide-column database."""
+    export.export_cells(RecommendationStore(spark, args.store).read(), args.output)
+
+
+def run_adopt(spark: SparkSession, args: Namespace) -> None:
+    """Start a base, delta or store folder from existing data, without copying it."""
+    VersionedFolder(spark, args.folder).adopt(args.source)
+
+
+def run_files(spark: SparkSession, args: Namespace) -> None:
+    """Print where the current content of a folder lies."""
+    print(*VersionedFolder(spark, args.folder).paths(), sep="\n")
+
+
+def run_query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of tables."""
+    result = QUERIES[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="earshot", description="Artist recommendations from play counts.")
+    parser.add_argument("--master", help="Spark master URL, if spark-submit doesn't set one")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable, *positional: str) -> ArgumentParser:
+        name, purpose = run.__name__.removeprefix("run_").replace("_", "-"), inspect.getdoc(run)
+        subparser = subparsers.add_parser(name, help=purpose, description=purpose)
+        subparser.set_defaults(run=run)
+        for argument in positional:
+            subparser.add_argument(argument)
+        return subparser
+
+    preparing = command(run_prepare, "export", *FOLDERS, "quarantine")
+    preparing.add_argument("--weights", type=float, nargs=3, default=WEIGHTS)
+    preparing.add_argument("--seed", type=int, default=0)
+    command(run_load, "lines", "output").add_argument("--format", choices=PARSERS, default="plays")
+    command(run_compare, *FOLDERS)
+    command(run_select, "training", "validation", "model")
+    training = _with_settings(command(run_train, "base", "model"))
+    training.add_argument("--warm-start", action="store_true", help="continue the saved model")
+    _with_settings(command(run_train_ratings, "ratings", "model", "quarantine"))
+    command(run_import_model, "source", "model")
+    merging = command(run_merge, "base", "delta", "quarantine")
+    merging.add_argument("--parquet", action="store_true", help="write Parquet instead of text")
+    _with_settings(command(run_refresh, "base", "delta", "model", "quarantine"))
+    _with_top(command(run_recommend, "base", "model", "store"))
+    _with_top(command(run_show, "store", "user"))
+    serving = command(run_serve, "base", "model", "delta", "store", "state")
+    _with_feed(_with_top(_with_settings(serving)))
+    command(run_export_ratings, "base", "output")
+    command(run_export_cells, "store", "output")
+    command(run_adopt, "source", "folder")
+    command(run_files, "folder")
+    querying = command(run_query)
+    querying.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    querying.add_argument("tables")
+    querying.add_argument("--output", help="a new folder for the result; otherwise it is shown")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("earshot").setLevel(logging.INFO)
+    return args.run(build_session(master=args.master), args) or 0
+
+
+def _with_settings(parser: ArgumentParser) -> ArgumentParser:
+    for name, value in asdict(PRODUCTION).items():
+        parser.add_argument(f"--{name}", type=type(value), default=value, help=f"default {value}")
+    return parser
+
+
+def _with_top(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("--top", type=int, default=TOP_K, help="artists per user")
+    return parser
+
+
+def _with_feed(parser: ArgumentParser) -> ArgumentParser:
+    feed = parser.add_mutually_exclusive_group(required=True)
+    feed.add_argument("--socket", metavar="HOST:PORT", help="read request lines from a TCP server")
+    feed.add_argument("--text", metavar="FOLDER", help="watch a folder of request text files")
+    feed.add_argument("--parquet", metavar="FOLDER", help="watch a folder of logged requests")
+    parser.add_argument(
+        "--threshold",
+        type=int,
+        default=RETRAIN_THRESHOLD,
+        help="requests after which the model is retrained; 0 never retrains",
+    )
+    parser.add_argument("--interval", default=LIVE_INTERVAL, help="time between batches")
+    parser.add_argument("--once", action="store_true", help="stop after what has arrived so far")
+    return parser
+
+
+def _settings(args: Namespace) -> Settings:
+    return Settings(**{name: getattr(args, name) for name in asdict(PRODUCTION)})

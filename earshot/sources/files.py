@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -34,13 +33,15 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
-    def names(self) -> list[str]:
-        """Sorted names of the folder's entries; none if the folder is missing."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
+    def names(self, pattern: str) -> list[str]:
+        """Sorted names of the folder's entries that match a glob; none if the folder is missing."""
+        entries = self._fs.globStatus((self / pattern)._hadoop_path) or ()
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def first_data_file(self) -> str | None:
         """Name of this file, or of one file directly in this folder that Spark would read."""
-        names = (entry.getPath().getName() for entry in self._entries() if entry.isFile())
+        entries = self._fs.listStatus(self._hadoop_path) if self.exists() else ()
+        names = (entry.getPath().getName() for entry in entries if entry.isFile())
         return next((name for name in names if not name.startswith(("_", "."))), None)
 
     def is_parquet(self) -> bool:
@@ -81,9 +82,6 @@ class Location:
             raise FileExistsError(claimed.path)
         return claimed
 
-    def _entries(self) -> Iterator:
-        return iter(self._fs.listStatus(self._hadoop_path) if self.exists() else ())
-
 
 class OwnLocation(Location):
     """A location that did not exist until this run claimed it: the only kind that can be removed."""

@@ -10,6 +10,7 @@ from earshot.operators.ordering import position_in_partition, running_total
 from earshot.sources.files import Location
 from earshot.sources.scratch import materialize
 from earshot.sources.tables import LINES, read_parquet
+from earshot.sources.versions import current_snapshot
 
 BYTE_ORDER_MARK = "﻿"
 POSITION = ["file", "split_start", "serial"]
@@ -35,6 +36,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
     Text lines are numbered from 1 through the files in name order, however Spark splits them. That
     costs a scratch copy; without ``numbered`` their ``line_no`` is null and nothing is copied.
     """
+    path = current_snapshot(spark, path)
     if Location(spark, path).is_parquet():
         return read_parquet(spark, LINES, [path])
     if not numbered:

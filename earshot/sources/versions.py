@@ -19,6 +19,7 @@ from earshot.sources.files import Location, OwnLocation
 
 Writer = Callable[[str], None]
 
+COMMITS = "_commits"
 VERSION_NAME = re.compile(r"v[0-9]{10}")
 
 
@@ -47,7 +48,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Location(spark, path)
-        self._commits = self.root / "_commits"
+        self._commits = self.root / COMMITS
         committed, written = _versions(self._commits), _versions(self.root)
         self._filled = sorted(set(committed) & set(written))
         self._last_used = max(committed + written, default="v0")
@@ -145,7 +146,9 @@ class VersionedFolder:
 
 
 def current_snapshot(spark: SparkSession, path: str) -> str:
-    """Where the data of ``path`` lies: in its newest snapshot, or in the plain file or folder."""
+    """Where the data of ``path`` lies: in its newest snapshot if it has versions, else right there."""
+    if not _versions(Location(spark, path)) and not _versions(Location(spark, path) / COMMITS):
+        return str(path)
     snapshot = VersionedFolder(spark, path).snapshot
     if snapshot is None:
         raise FileNotFoundError(f"no complete data at {path}")
@@ -153,4 +156,4 @@ def current_snapshot(spark: SparkSession, path: str) -> str:
 
 
 def _versions(folder: Location) -> list[str]:
-    return [name for name in folder.names() if VERSION_NAME.fullmatch(name)]
+    return [name for name in folder.names("v*") if VERSION_NAME.fullmatch(name)]
