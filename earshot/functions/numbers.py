@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,11 +19,29 @@ def double_bytes(number: Column) -> Column:
     return F.unhex(F.lpad(F.hex(bits.cast("bigint")), 16, "0"))
 
 
-def dot(left: Column, right: Column, rank: int) -> Column:
-    """Dot product of two arrays in double precision, unrolled so that Spark compiles it."""
-    return reduce(add, (left[i].cast("double") * right[i] for i in range(rank)))
+def dot(left: str, right: str, rank: int) -> Column:
+    """Dot product of two array columns in double precision, unrolled so that Spark compiles it."""
+    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(rank)))
+
+
+def is_nonzero(vector: str) -> Column:
+    """Whether an array column has a direction."""
+    return (F.array_min(vector) != 0) | (F.array_max(vector) != 0)
 
 
 def length(vector: str) -> Column:
     """Euclidean length of an array column."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    return F.aggregate(vector, F.lit(0.0), _add_square, F.sqrt)
+
+
+def direction(vector: str) -> Column:
+    """A non-zero array column scaled to length 1."""
+
+    def scaled(squares: Column) -> Column:
+        return F.transform(vector, lambda entry: entry / F.sqrt(squares))
+
+    return F.aggregate(vector, F.lit(0.0), _add_square, scaled)
+
+
+def _add_square(total: Column, entry: Column) -> Column:
+    return total + entry.cast("double") * entry

@@ -1,70 +1,72 @@
-"""Regularized least squares for the ids of one block of ratings.
+"""Regularized least squares for many ids at once.
 
-An id's normal equations are a single row of sums: its number of ratings, their squares, the
-rating-weighted partner vectors, and the upper triangle of the partners' Gram matrix. Sums from
-different blocks add up, which is what lets several tasks share a hot id.
+An id's *sums* are its normal equations as one row of numbers: the count of its ratings, their
+squares, its partners' vectors times their targets, and the upper triangle of the partners' weighted
+Gram matrix. Sums from different tasks add up, which is what lets tasks share a hot id.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from earshot.kernels.arrays import from_matrix, runs, to_matrix
+from earshot.kernels.arrays import runs
 
-RATINGS_AT_ONCE = 4_096
-IDS_AT_ONCE = 4_096
+COUNT, SQUARES, FIRST_TARGET = range(3)
+IDS_AT_ONCE = 1_024
 
 
-def block_sums(ratings: pa.Table, partners: pa.Table, rank: int) -> pa.Table:
-    """(id, sums) from (id, partner_id, weight, mean, scatter) and (partner_id, features) rows."""
-    ratings = ratings.sort_by("id")
-    vectors = to_matrix(partners["features"])
-    partner_rows = pc.index_in(ratings["partner_id"], partners["partner_id"]).to_numpy()
-    ids, weight, mean, scatter = (
-        ratings[name].to_numpy() for name in ("id", "weight", "mean", "scatter")
-    )
-    starts, sizes = runs(ids)
-    owners = np.repeat(np.arange(len(starts)), sizes)
-    sums = np.zeros((len(starts), 2 + rank + rank * (rank + 1) // 2))
-    for start in range(0, len(ids), RATINGS_AT_ONCE):
-        piece = slice(start, start + RATINGS_AT_ONCE)
-        features = np.ascontiguousarray(vectors[partner_rows[piece]].T)
-        weighted = features * weight[piece]
-        squares = scatter[piece] + weight[piece] * mean[piece] ** 2
-        terms = [np.stack([weight[piece], squares]), weighted * mean[piece]]
-        terms += [features[row:] * weighted[row] for row in range(rank)]
-        borders, _ = runs(owners[piece])
-        totals = np.vstack([np.add.reduceat(term, borders, axis=1) for term in terms])
-        sums[owners[piece][borders]] += totals.T
-    return pa.table({"id": ids[starts], "sums": from_matrix(sums)})
+def sums_width(rank: int) -> int:
+    return FIRST_TARGET + rank + rank * (rank + 1) // 2
 
 
-def solve(partial_sums: pa.Table, rank: int, regularization: float) -> pa.Table:
-    """Add up each id's sums and solve: (id, features, rating_count, squared_error, penalty)."""
-    partial_sums = partial_sums.sort_by("id")
-    ids = partial_sums["id"].to_numpy()
-    starts, _ = runs(ids)
-    sums = np.add.reduceat(to_matrix(partial_sums["sums"]), starts)
-    counts, squares, targets = sums[:, 0], sums[:, 1], sums[:, 2 : 2 + rank]
+def vector_sums(
+    sizes: np.ndarray,
+    partners: np.ndarray,
+    weights: np.ndarray,
+    targets: np.ndarray,
+    vectors: np.ndarray,
+) -> np.ndarray:
+    """The target and Gram columns of the sums, from ratings that lie in runs of these ``sizes``.
+
+    ``partners`` are rows of ``vectors``. Runs of equal size are stacked into one matrix product.
+    """
+    rank = vectors.shape[1]
+    upper, lower = np.triu_indices(rank)
+    sums = np.empty((len(sizes), sums_width(rank) - FIRST_TARGET))
+    starts, by_size = np.cumsum(sizes) - sizes, np.argsort(sizes, kind="stable")
+    unweighted = (weights == 1).all()
+    for first, count in zip(*runs(sizes[by_size])):
+        for offset in range(first, first + count, IDS_AT_ONCE):
+            chosen = by_size[offset : min(offset + IDS_AT_ONCE, first + count)]
+            ratings = starts[chosen, None] + np.arange(sizes[chosen[0]])
+            stacked = vectors.take(partners[ratings], axis=0)
+            gram = stacked.mT @ (stacked if unweighted else stacked * weights[ratings, None])
+            sums[chosen, :rank] = (targets[ratings][:, None] @ stacked)[:, 0]
+            sums[chosen, rank:] = gram[:, upper, lower]
+    return sums
+
+
+def solve(
+    sums: np.ndarray, rank: int, regularization: float, background: np.ndarray | float = 0.0
+) -> np.ndarray:
+    """Each id's best vector. ``background`` is a Gram matrix that all ids have in common."""
     upper, lower = np.triu_indices(rank)
-    vectors = np.empty_like(targets)
+    columns = np.empty((rank, rank), np.intp)
+    columns[upper, lower] = columns[lower, upper] = np.arange(FIRST_TARGET + rank, sums_width(rank))
+    vectors = np.empty((len(sums), rank))
     for start in range(0, len(sums), IDS_AT_ONCE):
-        piece = slice(start, start + IDS_AT_ONCE)
-        gram = np.empty((len(sums[piece]), rank, rank))
-        gram[:, upper, lower] = gram[:, lower, upper] = sums[piece, 2 + rank :]
-        gram += regularization * counts[piece, None, None] * np.eye(rank)
-        vectors[piece] = np.linalg.solve(gram, targets[piece, :, None])[..., 0]
-    penalty = regularization * counts * (vectors**2).sum(axis=1)
+        piece = sums[start : start + IDS_AT_ONCE]
+        ridge = regularization * piece[:, COUNT, None, None] * np.eye(rank)
+        targets = piece[:, FIRST_TARGET : FIRST_TARGET + rank, None]
+        solved = np.linalg.solve(piece[:, columns] + ridge + background, targets)
+        vectors[start : start + IDS_AT_ONCE] = solved[..., 0]
+    return vectors
+
+
+def fit_totals(sums: np.ndarray, vectors: np.ndarray, regularization: float) -> np.ndarray:
+    """The ratings, squared errors and penalties of all ids together, given their best vectors."""
+    penalty = regularization * sums[:, COUNT] @ (vectors**2).sum(axis=1)
+    explained = (vectors * sums[:, FIRST_TARGET : FIRST_TARGET + vectors.shape[1]]).sum()
     # At the minimum, errors and penalty together come to the squares minus vector · target.
-    squared_error = np.maximum(squares - (vectors * targets).sum(axis=1) - penalty, 0)
-    return pa.table(
-        {
-            "id": ids[starts],
-            "features": from_matrix(vectors),
-            "rating_count": counts.astype(np.int64),
-            "squared_error": squared_error,
-            "penalty": penalty,
-        }
-    )
+    squared_error = max(sums[:, SQUARES].sum() - explained - penalty, 0.0)
+    return np.array([sums[:, COUNT].sum(), squared_error, penalty])

@@ -1,0 +1,161 @@
+"""What one block of users, or of artists, does in its turn of alternating least squares.
+
+A block holds the ratings of some of its ids. Blocks of the two sides take turns and exchange
+(block, sender, kind, id, values) rows; see ``earshot.operators.alternating``.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from earshot.kernels.arrays import from_matrix, runs
+from earshot.kernels.least_squares import fit_totals, solve, sums_width, vector_sums
+
+# Kinds of rows that a turn uses up: an id's partial sums, an id's vector, a block's Gram matrix.
+SUMS, VECTOR, BACKGROUND = "sums", "vector", "background"
+# Kinds of rows that are handed on to the end: a turn's ``fit_totals``, and the final vectors.
+RESULTS = TOTALS, USER, ARTIST = "totals", "user", "artist"
+
+
+class Objective(NamedTuple):
+    """What is minimized, and by how many blocks. If ``implicit``, unrated pairs should score 0."""
+
+    rank: int
+    regularization: float
+    implicit: bool
+    blocks: int
+
+
+class Runs(NamedTuple):
+    """A block's ratings, sorted by the ids of one side.
+
+    The first five arrays have an entry per id, the others per rating. ``partners`` are positions
+    among the ids of the other side.
+    """
+
+    ids: np.ndarray
+    blocks: np.ndarray
+    sizes: np.ndarray
+    counts: np.ndarray
+    squares: np.ndarray
+    partners: np.ndarray
+    weights: np.ndarray
+    targets: np.ndarray
+
+    def sums(self, partner_vectors: np.ndarray) -> np.ndarray:
+        terms = vector_sums(self.sizes, self.partners, self.weights, self.targets, partner_vectors)
+        return np.column_stack([self.counts, self.squares, terms])
+
+
+def pack(ratings: pa.Table) -> pa.Table:
+    """Sort a block's ratings once for all turns: one (block, partner_ids, runs) row.
+
+    ``runs`` holds the ``Runs`` by own id and by partner as an Arrow stream, which Spark hands to
+    every turn without looking inside.
+    """
+    own, partner = (
+        pc.dictionary_encode(ratings[name].combine_chunks()).indices.to_numpy()
+        for name in ("id", "partner_id")
+    )
+    by_own = _runs(ratings, "id", "block", own, partner)
+    by_partner = _runs(ratings, "partner_id", "partner_block", partner, own)
+    both = pa.table([pa.array(pair) for pair in zip(by_own, by_partner)], names=Runs._fields)
+    stream = pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, both.schema) as writer:
+        writer.write_table(both)
+    packed = {"partner_ids": [by_partner.ids], "runs": [stream.getvalue().to_pybytes()]}
+    return pa.table({"block": ratings["block"][:1], **packed})
+
+
+def opening(block: int, packed: pa.Table, inbox: pa.Table, objective: Objective) -> pa.Table:
+    """What the other side needs to know when the block's own vectors are given, in ``inbox``."""
+    own, partners = _unpack(packed)
+    given, vectors = _received(inbox, VECTOR, objective.rank)
+    return _announce(block, partners, vectors[_find(own.ids, given["id"])], vectors, objective)
+
+
+def take_turn(
+    block: int,
+    packed: pa.Table,
+    inbox: pa.Table,
+    objective: Objective,
+    turn: int,
+    keep_as: str | None,
+) -> pa.Table:
+    """Fit the block's ids. Whoever sent sums for an id gets its vector in return."""
+    rank, regularization = objective.rank, objective.regularization
+    own, partners = _unpack(packed)
+    answers, answered = _received(inbox, VECTOR, rank)
+    questions, partial_sums = _received(inbox, SUMS, sums_width(rank))
+    background = _received(inbox, BACKGROUND, rank * rank)[1].sum(axis=0).reshape(rank, rank)
+
+    asked, senders = questions["id"].to_numpy(), questions["sender"].to_numpy()
+    ids, positions = np.unique(np.concatenate([own.ids, asked]), return_inverse=True)
+    own_rows, asked_rows = np.split(positions, [len(own.ids)])
+    sums = np.zeros((len(ids), sums_width(rank)))
+    sums[own_rows] = own.sums(answered[_find(partners.ids, answers["id"])])
+    np.add.at(sums, asked_rows, partial_sums)
+    vectors = solve(sums, rank, regularization, background)
+
+    outbox = [
+        _announce(block, partners, vectors[own_rows], vectors, objective),
+        _rows(senders, block, VECTOR, asked, vectors[asked_rows]),
+        _rows(block, block, TOTALS, turn, fit_totals(sums, vectors, regularization)[None]),
+        inbox.filter(pc.is_in(inbox["kind"], pa.array(RESULTS))),
+    ]
+    if keep_as:
+        outbox.append(_rows(block, block, keep_as, ids, vectors))
+    return pa.concat_tables(outbox, promote_options="default")
+
+
+def _runs(ratings: pa.Table, key: str, home: str, rows: np.ndarray, partners: np.ndarray) -> Runs:
+    order = np.argsort(rows)
+    starts, sizes = runs(rows[order])
+    ids, blocks = (ratings[name].to_numpy()[order[starts]] for name in (key, home))
+    counts, squares = (np.bincount(rows, ratings[name].to_numpy()) for name in ("count", "squares"))
+    weights, targets = (ratings[name].to_numpy()[order] for name in ("weight", "target"))
+    return Runs(ids, blocks, sizes, counts, squares, partners[order], weights, targets)
+
+
+def _unpack(packed: pa.Table) -> list[Runs]:
+    if not len(packed):
+        return [Runs(*(np.empty(0, np.int64) for _ in Runs._fields))] * 2
+    both = pa.ipc.open_stream(packed["runs"][0].as_buffer()).read_all()
+    return [Runs(*(column[row].values.to_numpy() for column in both.columns)) for row in (0, 1)]
+
+
+def _received(inbox: pa.Table, kind: str, width: int) -> tuple[pa.Table, np.ndarray]:
+    rows = inbox.filter(pc.equal(inbox["kind"], kind))
+    return rows, pc.list_flatten(rows["values"]).to_numpy().reshape(len(rows), width)
+
+
+def _find(ids: np.ndarray, among: pa.ChunkedArray) -> np.ndarray:
+    return pc.index_in(ids, among).to_numpy()
+
+
+def _announce(
+    block: int, partners: Runs, holders: np.ndarray, vectors: np.ndarray, objective: Objective
+) -> pa.Table:
+    """Partial sums for the partners of the ``holders``, and the Gram matrix of all ``vectors``."""
+    sums = _rows(partners.blocks, block, SUMS, partners.ids, partners.sums(holders))
+    everyone = np.arange(objective.blocks if objective.implicit else 0)
+    grams = np.tile((vectors.T @ vectors).ravel(), (len(everyone), 1))
+    return pa.concat_tables([sums, _rows(everyone, block, BACKGROUND, 0, grams)])
+
+
+def _rows(
+    blocks: np.ndarray | int, sender: int, kind: str, ids: np.ndarray | int, values: np.ndarray
+) -> pa.Table:
+    return pa.table(
+        {
+            "block": np.full(len(values), blocks, np.int32),
+            "sender": np.full(len(values), sender, np.int32),
+            "kind": pa.repeat(kind, len(values)),
+            "id": np.full(len(values), ids, np.int64),
+            "values": from_matrix(values),
+        }
+    )

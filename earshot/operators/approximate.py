@@ -86,7 +86,7 @@ def approximate_neighbours(
     """
     queries = directions(queries)
     # Ties go to the lower id, so of many equal vectors only the first few can ever be chosen.
-    eligible = top_per_group(queries, "features", ["query_id"], k + 1)
+    eligible = top_per_group(queries, [F.hash("features"), "features"], ["query_id"], k + 1)
     candidates = materialize(as_candidates(eligible, "query_id"))
     centres, sample = _draw(candidates, candidates.count())
     if not len(sample):

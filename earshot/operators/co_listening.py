@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from earshot.functions.ids import NAME_PAIR
 from earshot.kernels.stripes import count_stripes, find_contenders
-from earshot.operators.joins import lookup
+from earshot.operators.joins import broadcast_if_small, lookup, never_broadcast
 from earshot.operators.matching import top_matches
 from earshot.operators.ordering import number_rows, top_per_group
-from earshot.session import concurrently, task_count
-from earshot.sources.scratch import materialize
+from earshot.session import task_count
+from earshot.sources.scratch import materialize_with_totals
 
 
 @dataclass(frozen=True)
@@ -40,11 +40,12 @@ def co_listened(plays: DataFrame, k: int, sizes: Sizes = Sizes()) -> DataFrame:
 
     ``overlap`` is the shared listeners' part of all who listen to either artist.
     """
-    listens = materialize(plays.select(NAME_PAIR).distinct())
+    listens = plays.select(NAME_PAIR).distinct()
+    listens, totals = materialize_with_totals(listens, listens=F.count("*"))
     histories = listens.groupBy("user_name").agg(F.count("*").alias("history"))
-    long_histories = histories.where(F.col("history") > sizes.basket)
+    long_histories = broadcast_if_small(histories.where(F.col("history") > sizes.basket))
     longest = long_histories.orderBy(F.desc("history"), "user_name").limit(sizes.signature_bits)
-    heavy_rows, total = concurrently(plays.sparkSession, longest.collect, listens.count)
+    heavy_rows, total = longest.collect(), totals["listens"]
     heavy = F.lit([row.user_name for row in heavy_rows]).cast("array<string>")
     listens = listens.withColumn("bit", F.array_position(heavy, F.col("user_name")).cast("int") - 1)
 
@@ -78,7 +79,7 @@ def _baskets(listens: DataFrame, long_histories: DataFrame, total: int, sizes: S
     )
     whole = baskets.where(F.isnull("history")).select("artists", F.col("artists").alias("others"))
     cut = baskets.where(F.isnotnull("history")).select("user_name", "artists")
-    paired = lookup(cut, cut.withColumnRenamed("artists", "others").hint("merge"), "user_name")
+    paired = lookup(cut, never_broadcast(cut.withColumnRenamed("artists", "others")), "user_name")
     return whole.unionByName(paired.drop("user_name").repartition("artists", "others"))
 
 

@@ -4,12 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.sources.scratch import materialize_with_totals
+
 Keys = str | Sequence[str]
 
-BROADCAST_IDS = 1_000_000
+# The session setting that limits the bytes of a broadcast table, and its default.
+BROADCAST_LIMIT = "spark.earshot.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
+
+# A key is hot if it holds more than one row in this many, so there are never more hot keys.
+MAX_HOT_KEYS = 10_000
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of uncompressed rows that the library broadcasts as one table."""
+    return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def broadcast_within(table: DataFrame, size: int) -> DataFrame:
+    """Broadcast a table that is known to have at most ``size`` bytes, if that is few enough."""
+    return F.broadcast(table) if size <= broadcast_limit(table.sparkSession) else table
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store a table of numbers and names, and broadcast it if it then measures small enough."""
+    stored, totals = materialize_with_totals(table, size=_size(table))
+    return broadcast_within(stored, totals["size"])
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the plays, though compressed files make it look small."""
+    return table.hint("merge")
+
+
+def join_back(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Give every row the columns of its key in ``summary``, which aggregates those same rows.
+
+    ``summary`` has a ``row_count`` column, and is computed and measured at once. If it is small it
+    is broadcast and the rows stay where they are. Otherwise that is done for the hot keys alone,
+    and only the rows of the other keys are shuffled.
+    """
+    summary, totals = materialize_with_totals(
+        summary, size=_size(summary), count=F.sum("row_count"), largest=F.max("row_count")
+    )
+    if totals["size"] <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(summary), keys, "left")
+    hot_above = totals["count"] // MAX_HOT_KEYS
+    if totals["largest"] <= hot_above:
+        return rows.join(summary, keys, "left")
+    hot = F.broadcast(summary.where(F.col("row_count") > hot_above))
+    ordinary = rows.join(hot, keys, "left_anti").join(summary, keys, "left")
+    return rows.join(hot, keys).unionByName(ordinary)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
@@ -21,21 +69,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") ->
     on derived keys that no aggregate before or after it shares, so it meets both.
     """
     aliases = {key: f"_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``; they aren't shuffled if few keys are wanted."""
+    return lookup(rows, broadcast_if_small(wanted.select(key).distinct()), key, "left_semi")
+
+
 def flag(rows: DataFrame, table: DataFrame, keys: Keys, name: str) -> DataFrame:
     """Add the boolean column ``name``: whether ``table``, unique on ``keys``, has the row's key."""
     marks = table.select(keys).withColumn(name, F.lit(True))
     return lookup(rows, marks, keys, "left").withColumn(name, F.isnotnull(name))
 
 
-def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
-    """Broadcast a table of ids that is known to have ``at_most`` rows, if that is few enough."""
-    return F.broadcast(ids) if at_most <= BROADCAST_IDS else ids
-
-
-def never_broadcast(table: DataFrame) -> DataFrame:
-    """Mark a join side that grows with the plays, though well-compressed files make it look small."""
-    return table.hint("merge")
+def _size(table: DataFrame) -> Column:
+    """The bytes of all rows in memory: two words for every field, and the text of the names."""
+    names = (F.octet_length(name) for name, sql_type in table.dtypes if sql_type == "string")
+    return F.sum(sum(map(F.zeroifnull, names), F.lit(16 * len(table.columns))))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.numbers import length
+from earshot.functions.numbers import direction, is_nonzero, length
 from earshot.kernels.matching import (
     BOUND_MARGIN,
     match_candidates,
@@ -123,9 +123,7 @@ def without_self(matches: DataFrame, k: int) -> DataFrame:
 
 def directions(vectors: DataFrame) -> DataFrame:
     """Scale ``features`` to length 1, so that dot products are cosines; zero vectors drop out."""
-    unit = F.transform("features", lambda value: value / F.col("_length"))
-    measured = vectors.withColumn("_length", length("features")).where(F.col("_length") > 0)
-    return measured.withColumn("features", unit).drop("_length")
+    return vectors.where(is_nonzero("features")).withColumn("features", direction("features"))
 
 
 def as_queries(vectors: DataFrame, key: str) -> DataFrame:

@@ -8,15 +8,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import Keys
 from earshot.sources.scratch import materialize
 
-Order = Sequence[Column | str]
+Columns = Sequence[Column | str]
 
 RANGE_PIECE = 10_000
 
 
-def top_per_group(rows: DataFrame, group: Keys, order: Order, k: int) -> DataFrame:
+def top_per_group(rows: DataFrame, group: str | Columns, order: Columns, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
 
     Spark cuts every group to ``k`` rows in each task before it shuffles, so hot groups stay small.
@@ -36,13 +35,13 @@ def position_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
-def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Columns, name: str) -> DataFrame:
     """Number all rows from 1 in the given order, which must have no ties."""
     ranges = materialize(_sorted_ranges(rows, order).withColumn(name, position_in_partition() + 1))
     return ranges.withColumn(name, F.col(name) + _before_range(ranges, F.lit(1))).drop("_range")
 
 
-def running_total(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
+def running_total(rows: DataFrame, order: Columns, amount: str, name: str) -> DataFrame:
     """Sum the integer column ``amount`` over each row and all rows before it in the order."""
     ranges = materialize(_sorted_ranges(rows, order))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -58,7 +57,7 @@ def count_up(rows: DataFrame, last: str, name: str) -> DataFrame:
     return pieces.repartition(*pieces.columns).withColumn(name, F.explode(piece))
 
 
-def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def _sorted_ranges(rows: DataFrame, order: Columns) -> DataFrame:
     """Range borders come from sampling, so callers fix the result before they use it twice."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return ranges.withColumn("_range", F.spark_partition_id())

@@ -29,4 +29,4 @@ def with_vectors(model: FactorModel, rows: DataFrame, keep_unknown: bool = False
 
 def score(model: FactorModel) -> Column:
     """The score of a ``with_vectors`` row; null if a vector is missing."""
-    return dot(F.col("user_vector"), F.col("artist_vector"), model.rank)
+    return dot("user_vector", "artist_vector", model.rank)

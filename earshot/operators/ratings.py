@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.ids import ID_PAIR, NAME_PAIR, with_ids
-from earshot.operators.joins import lookup
+from earshot.operators.joins import join_back, lookup, restrict
 
 # The rating of a user's most played artist.
 TOP_RATING = 10.0
@@ -37,8 +37,9 @@ def rate(plays: DataFrame, within: Sequence[str] = (), scale: float = TOP_RATING
 
     ``within`` names columns, such as the split, whose groups are rated on their own. The maxima
     are aggregated and joined back because a window would put a shared account into one task.
+    That reads ``plays`` more than once, so store them first if they are costly to compute.
     """
-    rows = lookup(plays, user_maxima(plays, within), ["user_name", *within], "left")
+    rows = join_back(plays, user_maxima(plays, within), ["user_name", *within])
     return rows.select(*plays.columns, rating("plays", "max_plays", scale).alias("rating"))
 
 
@@ -79,7 +80,7 @@ def sum_plays(*inputs: DataFrame) -> DataFrame:
 
 def changed_ratings(base: DataFrame, delta: DataFrame) -> DataFrame:
     """Only the ``rating_changes`` that ``delta`` causes; other users' rows are never summed."""
-    touched = lookup(base, delta.select("user_name").distinct(), "user_name", "left_semi")
+    touched = restrict(base, delta, "user_name")
     return rating_changes(touched, delta).where("changed").drop("changed")
 
 

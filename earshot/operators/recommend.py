@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.ids import ID_PAIR, NAME_PAIR, with_ids
 from earshot.model import FactorModel
-from earshot.operators.joins import lookup, never_broadcast
+from earshot.operators.joins import lookup, never_broadcast, restrict
 from earshot.operators.matching import as_candidates, as_queries, top_matches, top_matches_of_few
 from earshot.operators.names import artist_dictionary
 from earshot.operators.ordering import count_up, in_place_order, number_rows, top_per_group
@@ -135,7 +135,7 @@ def recommend_popular(users: DataFrame, plays: DataFrame, k: int = TOP_K) -> Dat
 def histories(users: DataFrame, plays: DataFrame) -> DataFrame:
     """For each distinct ``user_name``: user_id, heard_count and the ascending ``artist_ids``."""
     users = with_ids(users)
-    heard = lookup(heard_pairs(plays), users.select("user_id"), "user_id", "left_semi").distinct()
+    heard = restrict(heard_pairs(plays), users, "user_id").distinct()
     lists = heard.groupBy("user_id").agg(F.sort_array(F.collect_list("artist_id")).alias("ids"))
     artist_ids = F.coalesce("ids", F.array())
     return users.join(never_broadcast(lists), "user_id", "left").select(

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.ids import NAME_PAIR, name_id
-from earshot.functions.numbers import dot
+from earshot.functions.numbers import is_nonzero
+from earshot.kernels.explanations import explain_tiles
 from earshot.model import FactorModel
-from earshot.operators.joins import lookup, never_broadcast
+from earshot.operators.joins import lookup, restrict
 from earshot.operators.matching import (
     as_candidates,
     as_queries,
@@ -18,8 +17,10 @@ from earshot.operators.matching import (
     top_matches,
     without_self,
 )
+from earshot.operators.ordering import top_per_group
 
-ARTISTS_PER_SHELF = 5_000
+EXPLANATIONS = "user_name string, artist string, because_of string, similarity double"
+ARTISTS_PER_TILE = 1_000
 
 
 def nearest_artists(model: FactorModel, k: int) -> DataFrame:
@@ -30,38 +31,43 @@ def nearest_artists(model: FactorModel, k: int) -> DataFrame:
 
 
 def explain_cells(
-    cells: DataFrame, plays: DataFrame, model: FactorModel, shelf_size: int = ARTISTS_PER_SHELF
+    cells: DataFrame, plays: DataFrame, model: FactorModel, tile_size: int = ARTISTS_PER_TILE
 ) -> DataFrame:
     """For each (user_name, artist) cell, the closest other artist in that user's history.
 
-    Adds ``because_of`` and ``similarity``, both null if no comparison is possible. Histories are
-    packed into arrays that each cover one shelf of the catalogue, which bounds their length, and a
-    cell is compared with a whole array in place instead of being joined to each heard artist.
+    Adds ``because_of`` and ``similarity``, both null if no comparison is possible. A user's cells
+    and history are sorted next to each other and compared in place, so no row is made for a pair.
     """
-    unit = directions(model.artists)
-    shelves = max(1, math.ceil(model.artists.count() / shelf_size))
-
-    def with_direction(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows.withColumn("artist_id", name_id("artist")), unit, "artist_id", how)
-
-    heard = lookup(plays, cells.select("user_name").distinct(), "user_name", "left_semi")
-    histories = (
-        with_direction(heard.select(NAME_PAIR).distinct(), "inner")
-        .groupBy("user_name", F.pmod(F.xxhash64("artist"), shelves))
-        .agg(F.collect_list(F.struct("artist", "artist_id", "features")).alias("history"))
-        .select("user_name", "history")
+    cells = cells.select(NAME_PAIR)
+    history = restrict(plays, cells, "user_name").select(NAME_PAIR).distinct()
+    entries = cells.withColumn("heard", F.lit(False)).union(history.withColumn("heard", F.lit(True)))
+    vectors = model.artists.where(is_nonzero("features"))
+    comparable = lookup(
+        entries.withColumn("artist_id", name_id("artist")), vectors, "artist_id", "left_semi"
     )
+    per_tile = (
+        lookup(_in_tiles(comparable, tile_size), vectors, "artist_id")
+        .repartition("user_name", "tile")
+        .sortWithinPartitions("user_name", "tile", "heard", "artist")
+        .mapInArrow(explain_tiles, EXPLANATIONS)
+    )
+    answers = per_tile.unionByName(cells, allowMissingColumns=True)
+    return top_per_group(answers, NAME_PAIR, [F.desc("similarity"), "because_of"], 1).drop("place")
+
 
-    def distance_to(other: Column) -> Column:
-        distance = -dot(other["features"], F.col("features"), model.rank)
-        comparable = (other["artist_id"] != F.col("artist_id")) & F.isnotnull("features")
-        return F.when(comparable, F.struct(distance.alias("distance"), other["artist"].alias("artist")))
+def _in_tiles(entries: DataFrame, size: int) -> DataFrame:
+    """Add ``tile``. Most users fit one; a larger one is cut into a grid that tasks can share.
 
-    closest = F.array_min(F.transform("history", distance_to))
-    targets = with_direction(cells.select(NAME_PAIR), "left")
-    compared = lookup(targets, never_broadcast(histories), "user_name", "left")
-    best = compared.select(*NAME_PAIR, closest.alias("closest")).groupBy(NAME_PAIR)
-    return best.agg(
-        F.min("closest")["artist"].alias("because_of"),
-        (-F.min("closest")["distance"]).alias("similarity"),
+    A cell is repeated along its row of the grid, and a heard artist along its column.
+    """
+    heard, rows, columns = F.col("heard"), F.col("rows"), F.col("columns")
+    grids = entries.groupBy("user_name").agg(
+        (F.floor(F.count_if(~heard) / size) + 1).alias("rows"),
+        (F.floor(F.count_if(heard) / size) + 1).alias("columns"),
     )
+    sized = lookup(entries, grids.where(rows * columns > 1), "user_name", "left")
+    own = F.pmod(F.xxhash64("artist"), F.when(heard, columns).otherwise(rows))
+    along = F.explode(F.sequence(F.lit(0), F.when(heard, rows).otherwise(columns) - 1))
+    tile = F.when(heard, F.col("along") * columns + own).otherwise(own * columns + F.col("along"))
+    copies = sized.fillna(1, ["rows", "columns"]).withColumn("along", along)
+    return copies.select(*entries.columns, tile.alias("tile"))

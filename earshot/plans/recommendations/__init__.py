@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.ids import ID_PAIR, with_ids
 from earshot.operators.approximate import approximate_neighbours, approximate_top_matches
+from earshot.operators.fold_in import fold_in
 from earshot.operators.joins import lookup
 from earshot.operators.matching import as_candidates, as_queries
 from earshot.operators.names import artist_dictionary
@@ -27,7 +28,6 @@ from earshot.operators.recommend import (
 )
 from earshot.operators.similarity import explain_cells, nearest_artists
 from earshot.operators.splits import TEST, VALIDATION
-from earshot.operators.training import fold_in
 from earshot.sources.scratch import materialize
 from earshot.sources.tables import Tables
 
@@ -95,7 +95,8 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_in_newcomers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors for the users and artists that the model lacks, one row per dimension."""
     tables = Tables(spark, data_dir)
-    vectors = fold_in(tables.model(), rating_triples(sum_plays(tables.base(), tables.delta())))
+    plays = materialize(sum_plays(tables.base(), tables.delta()))
+    vectors = fold_in(tables.model(), rating_triples(plays))
     entries = vectors.select("*", F.posexplode("features").alias("position", "weight"))
     return entries.selectExpr("side", "id", "position + 1 AS dimension", "weight", "rating_count")
 
@@ -104,8 +105,9 @@ def recommend_to_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal lists for users whom the model lacks, from vectors fitted to their plays so far."""
     tables = Tables(spark, data_dir)
     model = tables.model()
-    plays = materialize(sum_plays(of_unknown_users(model, pool_plays(tables.base(), tables.delta()))))
-    users = fold_in(model, rating_triples(plays), ("user",)).selectExpr("id AS user_id", "features")
+    pooled = pool_plays(tables.base(), tables.delta())
+    plays = materialize(sum_plays(of_unknown_users(model, pooled)))
+    users = fold_in(model, rating_triples(plays)).selectExpr("id AS user_id", "features")
     return drop_heard(top_artists(replace(model, users=users)), plays)
 
 

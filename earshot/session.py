@@ -39,9 +39,12 @@ def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int)
     """How many tasks should share ``rows``.
 
     All cores are used once each gets ``fewest_rows``; no task gets more than ``most_rows``.
+    More tasks than cores come in whole waves.
     """
-    worthwhile = min(spark.sparkContext.defaultParallelism, rows // fewest_rows)
-    return max(1, worthwhile, math.ceil(rows / most_rows))
+    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(rows / most_rows)
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(1, needed, min(cores, rows // fewest_rows))
 
 
 @contextmanager

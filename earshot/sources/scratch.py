@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from earshot.sources.files import Location
 
@@ -35,6 +35,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize``, taking integer aggregates of the rows on the way; 0 if there are none."""
+    written, columns = Observation(), [total.alias(name) for name, total in totals.items()]
+    stored = materialize(rows.observe(written, *columns))
+    # Spark drops the observation from a plan that it finds to be empty.
+    measured = written.get or stored.agg(*columns).first()
+    return stored, {name: measured[name] or 0 for name in totals}
+
+
 def require_checkpoints(spark: SparkSession) -> None:
     """Give Spark ML a folder in which to cut its own lineage, if the cluster hasn't named one."""
     if spark.sparkContext.getCheckpointDir() is None:
