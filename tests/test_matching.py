@@ -96,7 +96,7 @@ def test_search_is_exact_on_both_sides_of_the_broadcast_limit(spark, search, lim
 def test_explanations_do_not_depend_on_how_histories_are_cut(spark, odd_dir):
     tables = Tables(spark, odd_dir)
     inputs = (tables.read("recommendation_cells"), tables.base(), tables.model())
-    assert_rows(explain_cells(*inputs, shelf_size=3), explain_cells(*inputs).collect())
+    assert_rows(explain_cells(*inputs, tile_size=3), explain_cells(*inputs).collect())
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "large_dir"])

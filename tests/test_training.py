@@ -8,10 +8,10 @@ import pytest
 from earshot.jobs.recommend import recommend_from_export
 from earshot.jobs.train import load_or_train, train_model
 from earshot.model import FactorModel, Settings
+from earshot.operators.alternating import rating_blocks
 from earshot.operators.evaluation import error_report, fit_error
-from earshot.operators.least_squares import SideSolver
 from earshot.operators.ratings import pair_moments
-from earshot.operators.training import fit_explicit
+from earshot.operators.training import Capacity, fit_explicit
 from earshot.plans import intake, recommendations, training
 from earshot.sources.models import ModelFolder
 from earshot.sources.plays import PlayBase
@@ -59,7 +59,7 @@ def test_a_planted_low_rank_matrix_is_recovered_on_held_out_cells(spark, ratings
     cells = [(user - 30, artist, rating) for (user, artist), rating in np.ndenumerate(planted)]
     cells = [cells[position] for position in rng.permutation(len(cells))]
     seen, held_out = cells[:1440], cells[1440:]
-    model = fit_explicit(small_table(spark, seen, TRIPLES), ratings_per_block=ratings_per_block)
+    model = fit_explicit(small_table(spark, seen, TRIPLES), capacity=Capacity(ratings_per_block))
     error = fit_error(model, small_table(spark, held_out, TRIPLES)).first()
     assert error.scored_rows == len(held_out)
     assert error.mse < variance(held_out) / 20
@@ -70,12 +70,17 @@ def test_a_hot_id_is_shared_between_blocks_and_still_solved_exactly(spark):
     artists = dict(enumerate(rng.normal(size=(400, 3)).astype(np.float32).astype(float)))
     ratings = [(-1, artist, rng.uniform(0, 10)) for artist in [*artists, 0, 0, 0]]
     ratings += [(user, int(a), rng.uniform(0, 10)) for user in range(100) for a in rng.choice(400, 4)]
-    solver = SideSolver(pair_moments(small_table(spark, ratings, TRIPLES)), "user", 100)
-    assert max(size for _, size in solver.blocks.groupBy("block").count().collect()) < 200
-    fitted = solver.fit(vector_table(spark, "artist_id", artists), 3, 0.01).collect()
-    expected, counts = ridge(ratings, artists)
-    assert sorted((row.user_id, row.rating_count) for row in fitted) == sorted(counts.items())
-    assert all(np.allclose(row.features, expected[row.user_id]) for row in fitted)
+    users, _ = ridge(ratings, artists)
+    users = {user: vector.astype(np.float32).astype(float) for user, vector in users.items()}
+    with rating_blocks(small_table(spark, ratings, TRIPLES), block_size=100) as blocks:
+        held = blocks.held_by_users.union(blocks.held_by_artists).collect()
+        assert max(len(block.partner_ids) for block in held) < 200
+        fitted = blocks.fit(Settings(rank=3, iterations=1), vector_table(spark, "user_id", users))
+    expected, _ = ridge(ratings, ridge(flipped(ratings), users)[0])
+    found = dict(fitted.model.users.collect())
+    assert found.keys() == expected.keys()
+    assert all(np.allclose(found[user], expected[user]) for user in expected)
+    assert fitted.progress.first().rating_count == len(ratings)
 
 
 def test_the_training_job_saves_a_model_that_fits(spark, small_dir):
