@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
@@ -15,13 +15,13 @@ from earshot.model import PRODUCTION, Settings
 from earshot.operators.recommend import TOP_K
 from earshot.operators.requests import RETRAIN_THRESHOLD
 from earshot.operators.splits import FOLDERS, WEIGHTS
-from earshot.plans.catalog import QUERIES
+from earshot.plans.catalog import QUERIES, describe_queries
+from earshot.scratch import scratch_path
 from earshot.session import build_session
 from earshot.sources import lines
 from earshot.sources.deployment import Deployment
 from earshot.sources.models import ModelFolder, read_spark_model
 from earshot.sources.plays import PlayBase
-from earshot.sources.scratch import scratch_path
 from earshot.sources.store import RecommendationStore
 from earshot.sources.text_files import read_lines
 from earshot.sources.versions import VersionedFolder
@@ -128,7 +128,9 @@ def run_adopt(spark: SparkSession, args: Namespace) -> None:
 
 def run_files(spark: SparkSession, args: Namespace) -> None:
     """Print where the current content of a folder lies."""
-    print(*VersionedFolder(spark, args.folder).paths(), sep="\n")
+    folder = VersionedFolder(spark, args.folder)
+    for path in folder.superseded() if args.superseded else folder.paths():
+        print(path)
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
@@ -173,9 +175,11 @@ def build_parser() -> ArgumentParser:
     command(run_export_ratings, "base", "output")
     command(run_export_cells, "store", "output")
     command(run_adopt, "source", "folder")
-    command(run_files, "folder")
+    listing = command(run_files, "folder")
+    listing.add_argument("--superseded", action="store_true", help="print the old versions instead")
     querying = command(run_query)
-    querying.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    querying.formatter_class, querying.epilog = RawDescriptionHelpFormatter, describe_queries()
+    querying.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     querying.add_argument("tables")
     querying.add_argument("--output", help="a new folder for the result; otherwise it is shown")
     return parser

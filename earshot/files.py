@@ -84,7 +84,7 @@ class Location:
 
 
 class OwnLocation(Location):
-    """A location that did not exist until this run claimed it: the only kind that can be removed."""
+    """A location that didn't exist until this run claimed it. No other kind can be removed."""
 
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path, True)

@@ -19,9 +19,13 @@ def double_bytes(number: Column) -> Column:
     return F.unhex(F.lpad(F.hex(bits.cast("bigint")), 16, "0"))
 
 
-def dot(left: str, right: str, rank: int) -> Column:
-    """Dot product of two array columns in double precision, unrolled so that Spark compiles it."""
-    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(rank)))
+def dot(left: str, right: str, rank: int, start: int = 0) -> Column:
+    """Dot product of ``rank`` entries of two array columns, in double precision.
+
+    The sum is unrolled, because Spark compiles that and only interprets array functions.
+    """
+    products = (f"double({left}[{i}]) * {right}[{i}]" for i in range(start, start + rank))
+    return F.expr(" + ".join(products))
 
 
 def is_nonzero(vector: str) -> Column:

@@ -31,8 +31,8 @@ def prepare_splits(
     Bad lines go to the quarantine. Returns (line_no, prepared_line, folder). The draw comes before
     the parsing, so each of the three writes parses only its own lines and nothing is shuffled.
     """
-    drawn = read_lines(spark, export_path).withColumn("folder", draw_folder("line_no", weights, seed))
-    parsed = lines.parse_plays(drawn)
+    export = read_lines(spark, export_path)
+    parsed = lines.parse_plays(export.withColumn("folder", draw_folder("line_no", weights, seed)))
 
     def write_folder(folder: str, path: str) -> None:
         plays = lines.good(parsed).where(F.col("folder") == folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.ids import NAME_PAIR, with_ids
+from earshot.functions.ids import ID_PAIR, NAME_PAIR, with_ids
 from earshot.model import PRODUCTION, Settings
 from earshot.operators.cells import as_puts
 from earshot.operators.evaluation import squared_error
@@ -15,11 +15,12 @@ from earshot.operators.prediction import predict
 from earshot.operators.ratings import rate
 from earshot.operators.recommend import TOP_K, list_rows, recommend, serving_lists
 from earshot.operators.training import fit_explicit
+from earshot.scratch import materialize
+from earshot.session import concurrently
 from earshot.sources import lines
 from earshot.sources.models import ModelFolder
 from earshot.sources.plays import PlayBase
 from earshot.sources.quarantine import Quarantine
-from earshot.sources.scratch import materialize
 from earshot.sources.store import RecommendationStore
 from earshot.sources.text_files import read_lines
 
@@ -49,15 +50,18 @@ def recommend_from_export(
     ``artists`` with their ``scores``.
     """
     parsed = lines.parse_plays(read_lines(spark, export_path))
-    Quarantine(spark, quarantine_path).report(lines.bad(parsed, "play_lines"))
-    plays = materialize(with_ids(rate(lines.good(parsed).select(*NAME_PAIR, "plays"))))
+    plays, _ = concurrently(
+        spark,
+        lambda: materialize(with_ids(rate(lines.good(parsed).select(*NAME_PAIR, "plays")))),
+        lambda: Quarantine(spark, quarantine_path).report(lines.bad(parsed, "play_lines")),
+    )
     ratings = plays.where(F.isnotnull("rating"))
     model = ModelFolder(spark, model_path).save(fit_explicit(ratings, settings))
 
     fits = predict(model, ratings).groupBy("user_id", "user_name").agg(
         F.count("*").alias("rating_count"), F.avg(squared_error()).alias("fit_mse")
     )
-    lists = serving_lists(model, plays, artist_dictionary(plays), k)
+    lists = serving_lists(model, plays.select(ID_PAIR), artist_dictionary(plays), k)
     users = materialize(fits.join(never_broadcast(lists), "user_id"))
     store = RecommendationStore(spark, store_path)
     store.upsert(as_puts(list_rows(users), store.next_generation()))

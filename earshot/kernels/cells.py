@@ -22,14 +22,16 @@ def nearest_cells(
     """Place each vector with the ``count`` centres that point most nearly its way."""
     among = np.arange(len(centres)) if among is None else among
     closeness = vectors @ centres[among].T
-    best = closeness.argmax(axis=1) if count == 1 else np.argpartition(closeness, -count)[:, -count:]
+    if count == 1:
+        return np.arange(len(vectors)), among[closeness.argmax(axis=1)]
+    best = np.argpartition(closeness, -count)[:, -count:]
     return np.repeat(np.arange(len(vectors)), count), among[best.ravel()]
 
 
 def cells_within_reach(
     vectors: np.ndarray, centres: np.ndarray, bars: np.ndarray, reach: float
 ) -> Placed:
-    """Place each vector wherever it could clear the cell's bar, for a query ``reach`` off centre."""
+    """Place each vector wherever it could clear the bar for a query ``reach`` off centre."""
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return np.nonzero(vectors @ centres.T + reach * lengths >= bars)
 

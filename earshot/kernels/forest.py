@@ -1,4 +1,4 @@
-"""Connected groups within a small set of links."""
+"""Connected groups within one task's share of the links."""
 
 from __future__ import annotations
 
@@ -6,17 +6,37 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def find_roots(links: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, root) for each end of the (low, high) links; a group's root is its lowest node."""
-    ends = [np.stack([batch["low"].to_numpy(), batch["high"].to_numpy()]) for batch in links]
-    if not ends:
+    """(node, root) for the nodes of (one, other, one_rank, other_rank) links.
+
+    A group's root is its node of lowest rank.
+    """
+    batches = list(links)
+    if not batches:
         return
-    nodes, positions = np.unique(np.hstack(ends), return_inverse=True)
-    positions, roots = positions.reshape(2, -1), np.arange(len(nodes))
-    while ((joined := roots[positions])[0] != joined[1]).any():
-        np.minimum.at(roots, joined.max(axis=0), joined.min(axis=0))
+    ends = pc.dictionary_encode(_stacked(batches, "one", "other"))
+    codes, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+    ranks[codes] = _stacked(batches, "one_rank", "other_rank").to_numpy()
+    by_rank = np.argsort(ranks)
+    nodes, numbered_links = ends.dictionary.take(by_rank), np.argsort(by_rank)[codes].reshape(2, -1)
+    roots = _lowest_connected(numbered_links, len(nodes))
+    yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
+
+
+def _stacked(batches: list[pa.RecordBatch], *columns: str) -> pa.Array:
+    return pa.concat_arrays([batch[column] for column in columns for batch in batches])
+
+
+def _lowest_connected(links: np.ndarray, count: int) -> np.ndarray:
+    """Hang the higher root of each link under the lower one and flatten, until no link is left."""
+    roots = np.arange(count)
+    while links.size:
+        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+        links = roots[links]
+        links = links[:, links[0] != links[1]]
+    return roots

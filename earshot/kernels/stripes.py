@@ -23,7 +23,7 @@ LOW_BITS = 2**32 - 1
 
 
 def count_stripes(baskets: Iterable[pa.RecordBatch], band_width: int) -> Iterator[pa.RecordBatch]:
-    """(artist_no, band, counts) from rows whose ``artists`` each share a listener with ``others``."""
+    """(artist_no, band, counts) from rows whose ``artists`` share a listener with ``others``."""
     held, size = [], 0
     for batch in baskets:
         held.append(batch)

@@ -24,8 +24,8 @@ from earshot.functions.ids import ID_PAIR
 from earshot.kernels import turns
 from earshot.kernels.turns import Objective
 from earshot.model import FactorModel, Settings
+from earshot.scratch import materialize, materialize_with_totals
 from earshot.session import cached, concurrently, task_count
-from earshot.sources.scratch import materialize, materialize_with_totals
 
 RATINGS_PER_BLOCK = 1_000_000
 # A user is hot if they would fill more than one part in this many of a block.
@@ -119,7 +119,9 @@ def rating_blocks(
     of_users = of_users.withColumns({"count": F.lit(1), "squares": squares})
     hot_pairs = triples.join(hot, "user_id", "left_semi").groupBy(ID_PAIR)
     hot_pairs = hot_pairs.agg(
-        F.sum("rating").alias("rating"), F.count("*").alias("count"), F.sum(squares).alias("squares")
+        F.sum("rating").alias("rating"),
+        F.count("*").alias("count"),
+        F.sum(squares).alias("squares"),
     )
     of_artists = in_blocks(hot_pairs, "artist_id")
     with (

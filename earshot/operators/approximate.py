@@ -32,15 +32,15 @@ from earshot.operators.matching import (
     without_self,
 )
 from earshot.operators.ordering import top_per_group
+from earshot.scratch import materialize
 from earshot.session import concurrently
-from earshot.sources.scratch import materialize
 
 MAX_CELLS = 16_384
 SAMPLED_QUERIES = 512
 
 
 class _Matches(NamedTuple):
-    """Exact matches of a few probes: for each match its probe's number, its vector and its score."""
+    """Exact matches of a few probes: each match's probe number, vector and score."""
 
     probes: np.ndarray
     vectors: np.ndarray

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.ordering import number_rows
@@ -41,19 +41,20 @@ def estimate_quantiles(
 ) -> DataFrame:
     """(by, measure, percentile, value_count, estimate) for the non-null values of each measure."""
     shares = [percentile / 100 for percentile in percentiles]
-    summaries = (
-        F.struct(
+
+    def summary(measure: str) -> Column:
+        values = F.col(measure).cast("double")
+        return F.struct(
             F.lit(measure).alias("measure"),
-            F.count(measure).alias("value_count"),
-            F.percentile_approx(F.col(measure).cast("double"), shares, QUANTILE_ACCURACY).alias("at"),
+            F.count(values).alias("value_count"),
+            F.percentile_approx(values, shares, QUANTILE_ACCURACY).alias("estimates"),
         )
-        for measure in measures
-    )
+
     return (
         rows.groupBy(by)
-        .agg(F.array(*summaries).alias("summaries"))
+        .agg(F.array(*map(summary, measures)).alias("summaries"))
         .select(by, F.inline("summaries"))
-        .select("*", F.posexplode("at").alias("position", "estimate"))
+        .select("*", F.posexplode("estimates").alias("position", "estimate"))
         .withColumn("percentile", F.get(F.lit(list(percentiles)), "position"))
         .select(by, "measure", "percentile", "value_count", "estimate")
     )

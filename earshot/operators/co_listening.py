@@ -21,8 +21,8 @@ from earshot.kernels.stripes import count_stripes, find_contenders
 from earshot.operators.joins import broadcast_if_small, lookup, never_broadcast
 from earshot.operators.matching import top_matches
 from earshot.operators.ordering import number_rows, top_per_group
+from earshot.scratch import materialize_with_count
 from earshot.session import task_count
-from earshot.sources.scratch import materialize_with_totals
 
 
 @dataclass(frozen=True)
@@ -40,12 +40,11 @@ def co_listened(plays: DataFrame, k: int, sizes: Sizes = Sizes()) -> DataFrame:
 
     ``overlap`` is the shared listeners' part of all who listen to either artist.
     """
-    listens = plays.select(NAME_PAIR).distinct()
-    listens, totals = materialize_with_totals(listens, listens=F.count("*"))
+    listens, total = materialize_with_count(plays.select(NAME_PAIR).distinct())
     histories = listens.groupBy("user_name").agg(F.count("*").alias("history"))
     long_histories = broadcast_if_small(histories.where(F.col("history") > sizes.basket))
     longest = long_histories.orderBy(F.desc("history"), "user_name").limit(sizes.signature_bits)
-    heavy_rows, total = longest.collect(), totals["listens"]
+    heavy_rows = longest.collect()
     heavy = F.lit([row.user_name for row in heavy_rows]).cast("array<string>")
     listens = listens.withColumn("bit", F.array_position(heavy, F.col("user_name")).cast("int") - 1)
 
@@ -83,8 +82,10 @@ def _baskets(listens: DataFrame, long_histories: DataFrame, total: int, sizes: S
     return whole.unionByName(paired.drop("user_name").repartition("artists", "others"))
 
 
-def _contenders(baskets: DataFrame, artists: DataFrame, total: int, k: int, sizes: Sizes) -> DataFrame:
-    """(artist_no, other_no, shared) among ordinary listeners, for pairs that may reach the top ``k``.
+def _contenders(
+    baskets: DataFrame, artists: DataFrame, total: int, k: int, sizes: Sizes
+) -> DataFrame:
+    """(artist_no, other_no, shared) among ordinary listeners, for pairs that may reach the top.
 
     An artist's stripes hold at most one count per listen, so bands bound what a hot artist sends to
     any one task.
@@ -116,7 +117,8 @@ def _best_by_signature(artists: DataFrame, bits: int, k: int) -> DataFrame:
     signed = artists.where(F.col("signature") != 0)
     features = F.array(*(F.getbit("signature", F.lit(bit)) for bit in range(bits)))
     features = features.cast("array<float>").alias("features")
-    queries = signed.select("signature").distinct().select(F.col("signature").alias("query_id"), features)
+    signatures = signed.select("signature").distinct()
+    queries = signatures.select(F.col("signature").alias("query_id"), features)
     firsts = top_per_group(signed, "signature", ["artist_no"], k + 1)
     candidates = firsts.select(F.col("artist_no").alias("candidate_id"), features)
     best = top_matches(queries, candidates, k + 1).selectExpr(

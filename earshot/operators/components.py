@@ -2,70 +2,79 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.ids import NAME_PAIR
 from earshot.kernels.forest import find_roots
 from earshot.operators.joins import lookup
-from earshot.sources.scratch import materialize
+from earshot.scratch import materialize, materialize_with_count
+from earshot.session import task_count
 
-LINKS_PER_TASK = 2_000_000
+LINKS_PER_TASK = 500_000
 
 
 def listening_components(plays: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """(user_name, component, component_users, component_artists); the lowest user names the group.
+    """(user_name, component, component_users, component_artists); its lowest user names a group.
 
     Users are contracted first: each is represented by one of their artists, their anchor, which is
-    linked to their other artists. The graph that remains has artists only and is far smaller.
+    linked to all their artists. The graph that remains has artists only and is far smaller.
     """
-    names = plays.select("artist").distinct()
-    artists = materialize(names.withColumn("node", F.monotonically_increasing_id()))
-    listens = lookup(plays.select(NAME_PAIR), artists, "artist", "left").select("user_name", "node")
-    anchors = materialize(listens.groupBy("user_name").agg(F.min("node").alias("anchor")))
-    links = _links(lookup(listens, anchors, "user_name", "left"), "anchor", "node")
-    roots = connected_roots(links, links_per_task)
-
-    users = _relabel(anchors, "anchor", roots).withColumnRenamed("anchor", "node")
-    user_counts = users.groupBy("node").agg(
+    anchors = materialize(plays.groupBy("user_name").agg(F.min("artist").alias("node")))
+    anchored = lookup(plays.select(NAME_PAIR), anchors, "user_name", "left")
+    artists = connected_roots(anchored.select("node", "artist"), links_per_task)
+
+    users = lookup(anchors, artists, "node", "left").select("user_name", "root")
+    user_counts = users.groupBy("root").agg(
         F.min("user_name").alias("component"), F.count("*").alias("component_users")
     )
-    artist_counts = _relabel(artists, "node", roots).groupBy("node").agg(
-        F.count("*").alias("component_artists")
-    )
-    return lookup(users, user_counts.join(artist_counts, "node"), "node", "left").drop("node")
+    artist_counts = artists.groupBy("root").agg(F.count("*").alias("component_artists"))
+    return lookup(users, user_counts.join(artist_counts, "root"), "root", "left").drop("root")
 
 
 def connected_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """(node, root) for (low, high) links: connected nodes share a root, and absent ones are their own.
+    """(node, root) for every name in a table of linked pairs; connected nodes share a root.
 
-    In each pass every node merges into the neighbour, or itself, with the lowest hash. That shrinks
-    even a long chain by a constant share, so the passes are logarithmic in number. They end when
-    the links that remain are counted to be few enough for one task.
+    In each pass, tasks find the groups within their own share of the links, and every node merges
+    into the lowest-ranking root that any task gave it. Ranks are drawn anew for each pass, so even
+    a long chain shrinks by a constant share and the passes are logarithmic in number.
     """
+    links, count = materialize_with_count(links.toDF("one", "other").distinct())
     merges = []
-    for salt in count():
-        links = materialize(links)
-        if links.count() <= links_per_task:
-            break
-        nearby = links.selectExpr("stack(4, low, low, low, high, high, low, high, high) AS (node, root)")
-        lowest = F.min_by("root", F.xxhash64(F.lit(salt), "root"))
-        merges.append(materialize(nearby.groupBy("node").agg(lowest.alias("root"))))
-        links = _links(_relabel(_relabel(links, "low", merges[-1]), "high", merges[-1]), "low", "high")
-    roots = materialize(links.coalesce(1).mapInArrow(find_roots, "node bigint, root bigint"))
-    for merged in reversed(merges):
-        roots = materialize(_relabel(merged, "root", roots))
+    while count or not merges:
+        tasks = task_count(links.sparkSession, count, 5_000, links_per_task)
+        merges.append(materialize(_merge_nodes(links, tasks, seed=len(merges))))
+        links, count = materialize_with_count(_contract(links, merges[-1]))
+    roots = merges.pop()
+    for earlier in reversed(merges):
+        roots = materialize(_relabel(earlier, "root", roots))
     return roots
 
 
-def _links(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ends = rows.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
-    return ends.where(F.col("low") != F.col("high")).distinct()
+def _merge_nodes(links: DataFrame, tasks: int, seed: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    return (
+        links.repartition(tasks, "one", "other")
+        .withColumns({"one_rank": rank("one"), "other_rank": rank("other")})
+        .mapInArrow(find_roots, "node string, root string")
+        .groupBy("node")
+        .agg(F.min_by("root", rank("root")).alias("root"))
+    )
+
+
+def _contract(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """The links that remain between merged nodes."""
+    ends = _relabel(_relabel(links, "one", roots), "other", roots)
+    return (
+        ends.where(F.col("one") != F.col("other"))
+        .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+        .distinct()
+    )
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their roots."""
+    """Replace the nodes in ``column`` by their roots, where they have one."""
     labelled = lookup(rows, roots.toDF(column, "_label"), column, "left")
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")

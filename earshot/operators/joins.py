@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.sources.scratch import materialize_with_totals
+from earshot.scratch import materialize_with_totals
 
 Keys = str | Sequence[str]
 
@@ -29,10 +29,16 @@ def broadcast_within(table: DataFrame, size: int) -> DataFrame:
     return F.broadcast(table) if size <= broadcast_limit(table.sparkSession) else table
 
 
+def store_and_measure(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Store a table of numbers and names, and tell whether it is small enough to broadcast."""
+    stored, totals = materialize_with_totals(table, size=_size(table))
+    return stored, totals["size"] <= broadcast_limit(table.sparkSession)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Store a table of numbers and names, and broadcast it if it then measures small enough."""
-    stored, totals = materialize_with_totals(table, size=_size(table))
-    return broadcast_within(stored, totals["size"])
+    stored, is_small = store_and_measure(table)
+    return F.broadcast(stored) if is_small else stored
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

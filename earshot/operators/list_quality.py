@@ -15,7 +15,7 @@ from earshot.operators.ordering import in_place_order
 from earshot.operators.prediction import score, with_vectors
 from earshot.operators.recommend import TOP_K, for_users, heard_pairs, mark_heard, top_artists
 from earshot.operators.splits import TEST
-from earshot.sources.scratch import materialize
+from earshot.scratch import materialize
 
 
 def ranking_metrics(model: FactorModel, plays: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -46,7 +46,7 @@ def ranking_metrics(model: FactorModel, plays: DataFrame, k: int = TOP_K) -> Dat
 
 
 def exposure(model: FactorModel, plays: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Per artist of the model: on how many lists it is, to how many it is shown, and who heard it."""
+    """Per artist of the model: how many users have it listed, are shown it and have heard it."""
     heard = heard_pairs(plays).distinct().withColumn("heard", F.lit(True))
     pairs = top_artists(model, k).join(heard, ID_PAIR, "full")
     counts = pairs.groupBy("artist_id").agg(
@@ -66,7 +66,7 @@ def cell_statuses(
     """Whether the model would still recommend each stored cell, or the first reason why not."""
     stored = with_ids(cells.select(NAME_PAIR))
     lists = top_artists(for_users(model, stored), k).select(*ID_PAIR, "place")
-    checked = mark_heard(stored, plays).join(never_broadcast(lists), ID_PAIR, "left")
+    checked = mark_heard(stored, heard_pairs(plays)).join(never_broadcast(lists), ID_PAIR, "left")
     status = (
         F.when(F.col("heard"), "heard")
         .when(F.isnull("user_vector"), "unknown_user")

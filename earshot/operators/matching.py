@@ -4,7 +4,7 @@ Queries are (query_id, features) rows, candidates (candidate_id, features) rows,
 holds (query_id, candidate_id) pairs that may not be returned, repeats allowed. Results are
 (query_id, place, candidate_id, score); ties go to the lower candidate id.
 
-A side that is checked to be small is broadcast, and the other side isn't shuffled. Otherwise both
+A side that is checked to be small is broadcast, and the other side streams past it. Otherwise both
 are cut into tiles of bounded size, and a query meets only candidates long enough to matter to it.
 """
 
@@ -27,8 +27,8 @@ from earshot.kernels.matching import (
 )
 from earshot.operators.joins import lookup
 from earshot.operators.ordering import top_per_group
+from earshot.scratch import materialize
 from earshot.session import task_count
-from earshot.sources.scratch import materialize
 
 MATCHES = "query_id bigint, place int, candidate_id bigint, score double"
 
@@ -152,9 +152,10 @@ def _scan_queries(queries: DataFrame, candidates: pa.Table, k: int) -> DataFrame
 
 def _with_barred(scanned: DataFrame, held: DataFrame, barred: DataFrame | None) -> DataFrame:
     """List on each scanned row the held ids it may not meet. The broadcast limit bounds a list."""
-    if barred is None:
-        return scanned
     scanned_key, held_key = scanned.columns[0], held.columns[0]
+    if barred is None:
+        # Vectors are small but costly to score, so their file splits would make too few tasks.
+        return scanned.repartition(scanned_key)
     relevant = barred.join(F.broadcast(held.select(held_key)), held_key, "left_semi")
     lists = relevant.groupBy(scanned_key).agg(F.collect_set(held_key).alias("barred"))
     return scanned.join(lists.hint("merge"), scanned_key, "left")

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.sources.scratch import materialize
+from earshot.scratch import materialize
 
 Columns = Sequence[Column | str]
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.numbers import dot
 from earshot.model import FactorModel
 from earshot.operators.joins import lookup
+from earshot.scratch import materialize
+from earshot.session import concurrently
 
 
 def predict(model: FactorModel, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
@@ -19,6 +24,27 @@ def predict(model: FactorModel, rows: DataFrame, keep_unknown: bool = False) ->
     return with_vectors(model, rows, keep_unknown).select(*rows.columns, prediction)
 
 
+def predict_each(models: Sequence[FactorModel], rows: DataFrame) -> DataFrame:
+    """Repeat each row with every ``model``, numbered from 1, and its ``prediction`` or null.
+
+    The models must know the same ids. Their vectors are laid end to end, so the rows are joined
+    once however many models there are.
+    """
+    users, artists = concurrently(
+        rows.sparkSession,
+        lambda: _end_to_end([model.users for model in models], "user_id"),
+        lambda: _end_to_end([model.artists for model in models], "artist_id"),
+    )
+    ranks = [model.rank for model in models]
+    parts = zip(ranks, accumulate(ranks, initial=0))
+    scores = F.array(*(dot("user_vector", "artist_vector", rank, start) for rank, start in parts))
+    return (
+        with_vectors(FactorModel(users, artists, sum(ranks)), rows, keep_unknown=True)
+        .select(*rows.columns, F.posexplode(scores).alias("model", "prediction"))
+        .withColumn("model", F.col("model") + 1)
+    )
+
+
 def with_vectors(model: FactorModel, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
     """Add ``user_vector`` and ``artist_vector``."""
     for side, table in (("user", model.users), ("artist", model.artists)):
@@ -30,3 +56,11 @@ def with_vectors(model: FactorModel, rows: DataFrame, keep_unknown: bool = False
 def score(model: FactorModel) -> Column:
     """The score of a ``with_vectors`` row; null if a vector is missing."""
     return dot("user_vector", "artist_vector", model.rank)
+
+
+def _end_to_end(tables: list[DataFrame], key: str) -> DataFrame:
+    joined = tables[0]
+    for table in tables[1:]:
+        joined = joined.join(table.withColumnRenamed("features", "more"), key)
+        joined = joined.select(key, F.concat("features", "more").alias("features"))
+    return materialize(joined)

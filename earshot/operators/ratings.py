@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.ids import ID_PAIR, NAME_PAIR, with_ids
-from earshot.operators.joins import join_back, lookup, restrict
+from earshot.operators.joins import join_back, lookup, restrict, store_and_measure
 
 # The rating of a user's most played artist.
 TOP_RATING = 10.0
@@ -78,6 +78,19 @@ def sum_plays(*inputs: DataFrame) -> DataFrame:
     return pool_plays(*inputs).groupBy(*NAME_PAIR).agg(F.sum("plays").alias("plays"))
 
 
+def add_plays(totals: DataFrame, delta: DataFrame) -> DataFrame:
+    """``sum_plays`` for ``totals`` that already have one row per pair.
+
+    If the delta is small, only the pairs that it touches are shuffled; the rest is just copied.
+    """
+    added, is_small = store_and_measure(sum_plays(delta))
+    if not is_small:
+        return sum_plays(totals, added)
+    pairs = F.broadcast(added.select(NAME_PAIR))
+    touched = sum_plays(totals.join(pairs, NAME_PAIR, "left_semi"), added)
+    return pool_plays(totals.join(pairs, NAME_PAIR, "left_anti"), touched)
+
+
 def changed_ratings(base: DataFrame, delta: DataFrame) -> DataFrame:
     """Only the ``rating_changes`` that ``delta`` causes; other users' rows are never summed."""
     touched = restrict(base, delta, "user_name")

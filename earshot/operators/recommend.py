@@ -1,7 +1,8 @@
 """Recommendation lists.
 
 ``plays`` are (user_name, artist, plays) rows. A user has heard every artist they have a row for,
-whatever its count, and names that share an id share a history.
+whatever its count, and names that share an id share a history. ``heard`` rows are those of
+``heard_pairs``.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def of_unknown_users(model: FactorModel, rows: DataFrame) -> DataFrame:
 
 
 def top_artists(model: FactorModel, k: int = TOP_K, without: DataFrame | None = None) -> DataFrame:
-    """(user_id, place, artist_id, score): each user's best artists, but for the ``without`` pairs."""
+    """(user_id, place, artist_id, score): each user's best artists, ``without`` some pairs."""
     roles = {"user_id": "query_id", "artist_id": "candidate_id"}
     barred = None if without is None else without.select(ID_PAIR).withColumnsRenamed(roles)
     users, artists = as_queries(model.users, "user_id"), as_candidates(model.artists, "artist_id")
@@ -48,7 +49,7 @@ def top_artists(model: FactorModel, k: int = TOP_K, without: DataFrame | None =
 
 
 def top_users(model: FactorModel, k: int = TOP_K, without: DataFrame | None = None) -> DataFrame:
-    """(artist_id, place, user_id, score): each artist's best users, but for the ``without`` pairs."""
+    """(artist_id, place, user_id, score): each artist's best users, ``without`` some pairs."""
     roles = {"artist_id": "query_id", "user_id": "candidate_id"}
     barred = None if without is None else without.select(ID_PAIR).withColumnsRenamed(roles)
     artists, users = as_queries(model.artists, "artist_id"), as_candidates(model.users, "user_id")
@@ -56,29 +57,29 @@ def top_users(model: FactorModel, k: int = TOP_K, without: DataFrame | None = No
     return best.toDF("artist_id", "place", "user_id", "score")
 
 
-def mark_heard(rows: DataFrame, plays: DataFrame) -> DataFrame:
+def mark_heard(rows: DataFrame, heard: DataFrame) -> DataFrame:
     """Add ``heard`` to rows in which an id pair occurs once or a few times."""
-    heard = heard_pairs(plays).distinct().withColumn("heard", F.lit(True))
-    marked = rows.join(never_broadcast(heard), ID_PAIR, "left")
+    pairs = heard.distinct().withColumn("heard", F.lit(True))
+    marked = rows.join(never_broadcast(pairs), ID_PAIR, "left")
     return marked.select(*rows.columns, F.isnotnull("heard").alias("heard"))
 
 
-def drop_heard(lists: DataFrame, plays: DataFrame, k: int = TOP_K) -> DataFrame:
+def drop_heard(lists: DataFrame, heard: DataFrame, k: int = TOP_K) -> DataFrame:
     """Remove heard artists from ``top_artists`` lists and close the gaps, without refilling."""
-    unheard = mark_heard(lists, plays).where(~F.col("heard")).drop("heard")
+    unheard = mark_heard(lists, heard).where(~F.col("heard")).drop("heard")
     return top_per_group(unheard, "user_id", ["place"], k)
 
 
 def serving_lists(
-    model: FactorModel, plays: DataFrame, dictionary: DataFrame, k: int = TOP_K
+    model: FactorModel, heard: DataFrame, dictionary: DataFrame, k: int = TOP_K
 ) -> DataFrame:
     """The serving rule, for every user of the model: take the top ``k``, then drop heard artists.
 
-    One row per ``user_id``. ``top_ids`` is the whole top ``k``. ``unheard`` holds what remains, best
-    first, as (artist_id, artist, score); it may be empty. If a remaining id has no name the model is
-    out of step with the plays, and the user gets nothing.
+    One row per ``user_id``. ``top_ids`` is the whole top ``k``. ``unheard`` holds what remains,
+    best first, as (artist_id, artist, score); it may be empty. If a remaining id has no name the
+    model is out of step with the plays: the user isn't ``servable`` and gets nothing.
     """
-    marked = mark_heard(top_artists(model, k), plays)
+    marked = mark_heard(top_artists(model, k), heard)
     named = lookup(marked, dictionary.select("artist_id", "artist"), "artist_id", "left")
     entries = named.withColumn("entry", F.struct("artist_id", "artist", "score"))
     all_named = F.every(F.col("heard") | F.isnotnull("artist"))
@@ -91,7 +92,7 @@ def serving_lists(
 
 
 def list_rows(served: DataFrame) -> DataFrame:
-    """(user_name, place, artist_id, artist, score) from rows with a name and an ``unheard`` list."""
+    """(user_name, place, artist_id, artist, score) from (user_name, unheard) rows."""
     entries = served.select("user_name", F.posexplode("unheard").alias("position", "entry"))
     return entries.select("user_name", (F.col("position") + 1).alias("place"), "entry.*")
 
@@ -99,7 +100,7 @@ def list_rows(served: DataFrame) -> DataFrame:
 def recommend(model: FactorModel, plays: DataFrame, k: int = TOP_K) -> DataFrame:
     """Apply the serving rule to every user name in ``plays``; see ``serving_lists``."""
     users = with_ids(plays.select("user_name").distinct())
-    lists = serving_lists(model, plays, artist_dictionary(plays), k)
+    lists = serving_lists(model, heard_pairs(plays), artist_dictionary(plays), k)
     return list_rows(users.join(never_broadcast(lists), "user_id"))
 
 

@@ -40,7 +40,7 @@ def explain_cells(
     """
     cells = cells.select(NAME_PAIR)
     history = restrict(plays, cells, "user_name").select(NAME_PAIR).distinct()
-    entries = cells.withColumn("heard", F.lit(False)).union(history.withColumn("heard", F.lit(True)))
+    entries = cells.selectExpr("*", "false AS heard").union(history.selectExpr("*", "true"))
     vectors = model.artists.where(is_nonzero("features"))
     comparable = lookup(
         entries.withColumn("artist_id", name_id("artist")), vectors, "artist_id", "left_semi"

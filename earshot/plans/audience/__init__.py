@@ -32,7 +32,7 @@ def requester_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def co_listened_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each artist, known to the model or not, the ten artists sharing most listeners with it."""
+    """For each artist, known to the model or not, the ten that share most listeners with it."""
     return co_listened(Tables(spark, data_dir).base(), TOP_K)
 
 

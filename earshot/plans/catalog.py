@@ -19,7 +19,17 @@ from earshot.plans import (
     training,
 )
 
-AREAS = (intake, ratings, audience, training, evaluation, recommendations, store, request_log, streams)
+AREAS = (
+    intake,
+    ratings,
+    audience,
+    training,
+    evaluation,
+    recommendations,
+    store,
+    request_log,
+    streams,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -27,3 +37,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(area, inspect.isfunction)
     if function.__module__ == area.__name__ and not name.startswith("_")
 }
+
+
+def describe_queries() -> str:
+    """Each query's name above the first line of its documentation."""
+    summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
+    return "\n".join(f"{name}\n    {summary}" for name, summary in summaries.items())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators.evaluation import baseline_errors, coverage, error_by_activity, error_report
 from earshot.operators.list_quality import exposure, ranking_metrics
+from earshot.operators.prediction import predict
 from earshot.operators.ratings import pair_moments, rate, rating_triples
 from earshot.sources.tables import Tables
 
@@ -14,11 +15,11 @@ def saved_model_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared error per folder: over rows, and with repeated pairs matched with each other."""
     tables = Tables(spark, data_dir)
     pairs = pair_moments(rating_triples(tables.base(), ["folder"]), ["folder"])
-    return error_report(tables.model(), pairs, ["folder"])
+    return error_report(predict(tables.model(), pairs, keep_unknown=True), ["folder"])
 
 
 def baseline_mse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out error of three simple means: what a factor model has to beat to be worth its cost."""
+    """Held-out error of three simple means: what a factor model must beat to be worth its cost."""
     return baseline_errors(rate(Tables(spark, data_dir).base(), ["folder"]))
 
 
@@ -37,7 +38,8 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each artist is recommended, beside how many listen to it already."""
     tables = Tables(spark, data_dir)
-    return exposure(tables.model(), tables.base()).withColumnRenamed("listed_users", "top_ten_users")
+    artists = exposure(tables.model(), tables.base())
+    return artists.withColumnRenamed("listed_users", "top_ten_users")
 
 
 def saved_model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

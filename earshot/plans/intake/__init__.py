@@ -14,10 +14,10 @@ from earshot.operators import names
 from earshot.operators.ratings import pool_plays, sum_plays
 from earshot.operators.splits import FOLDERS
 from earshot.plans.workspace import deploy
+from earshot.scratch import scratch_path
 from earshot.session import concurrently
 from earshot.sources import lines
 from earshot.sources.quarantine import Quarantine
-from earshot.sources.scratch import scratch_path
 from earshot.sources.tables import Tables, small_table
 
 STRICT_REPORT = (
@@ -49,7 +49,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw export and the delta, each only if all its lines are good, and report on both."""
+    """Load the raw export and the delta, each only if all its lines are good; report on both."""
     tables = Tables(spark, data_dir)
     parsers = {"play_lines": lines.parse_plays, "delta_lines": lines.parse_delta}
 
@@ -61,7 +61,7 @@ def strict_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating file as (user id, artist id, rating); a bad line gives a marked triple of zeros."""
+    """The rating file as (user id, artist id, rating); a bad line gives zeros and is marked."""
     return _rating_file(spark, data_dir).drop("user_name", "artist")
 
 

@@ -9,7 +9,7 @@ from earshot.jobs.export import export_ratings, read_rating_export
 from earshot.operators.audience import estimate_quantiles
 from earshot.operators.ratings import changed_ratings, rate, rate_all, rating_triples, user_maxima
 from earshot.operators.splits import audit_folders
-from earshot.sources.scratch import scratch_path
+from earshot.scratch import scratch_path
 from earshot.sources.tables import Tables
 
 
@@ -48,6 +48,6 @@ def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of plays and ratings per folder, to show how rating a folder alone shifts them."""
+    """Percentiles of plays and ratings per folder: how far rating a folder alone shifts them."""
     rated = rate(Tables(spark, data_dir).base(), ["folder"])
     return estimate_quantiles(rated, "folder", ["plays", "rating"])

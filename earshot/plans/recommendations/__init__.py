@@ -28,7 +28,7 @@ from earshot.operators.recommend import (
 )
 from earshot.operators.similarity import explain_cells, nearest_artists
 from earshot.operators.splits import TEST, VALIDATION
-from earshot.sources.scratch import materialize
+from earshot.scratch import materialize
 from earshot.sources.tables import Tables
 
 # The recall that the approximate searches aim for. They promise 90% and 80%; the difference is
@@ -108,11 +108,11 @@ def recommend_to_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     pooled = pool_plays(tables.base(), tables.delta())
     plays = materialize(sum_plays(of_unknown_users(model, pooled)))
     users = fold_in(model, rating_triples(plays)).selectExpr("id AS user_id", "features")
-    return drop_heard(top_artists(replace(model, users=users)), plays)
+    return drop_heard(top_artists(replace(model, users=users)), heard_pairs(plays))
 
 
 def approx_top_artists_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten artists per user, nine in ten among the true best, from a short list per kind of taste."""
+    """Ten artists per user, nine in ten among the true best, from a short list per taste."""
     model = Tables(spark, data_dir).model()
     users, artists = as_queries(model.users, "user_id"), as_candidates(model.artists, "artist_id")
     matches = approximate_top_matches(users, artists, TOP_K, ARTIST_RECALL)

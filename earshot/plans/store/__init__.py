@@ -10,8 +10,8 @@ from earshot.operators.cells import cell_actions, stored_lists, uptake_by_genera
 from earshot.operators.list_quality import cell_statuses
 from earshot.operators.recommend import TOP_K
 from earshot.plans.workspace import deploy
+from earshot.scratch import scratch_path
 from earshot.sources import lines
-from earshot.sources.scratch import scratch_path
 from earshot.sources.store import RecommendationStore
 from earshot.sources.tables import Tables
 
@@ -55,5 +55,7 @@ def export_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store as sorted byte cells for a bulk load, read back and shown in hexadecimal."""
     cells = Tables(spark, data_dir).read("recommendation_cells")
     exported = export_cells(cells, scratch_path(spark, "cell-export"))
-    shown = exported.withColumns({name: F.hex(name) for name in ("row_key", "qualifier", "cell_value")})
-    return shown.select("place", "row_key", "family", "qualifier", "cell_value")
+    shown = {name: F.hex(name) for name in ("row_key", "qualifier", "cell_value")}
+    return exported.withColumns(shown).select(
+        "place", "row_key", "family", "qualifier", "cell_value"
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.plans.workspace import deploy
-from earshot.sources.scratch import scratch_path
+from earshot.scratch import scratch_path
 from earshot.sources.tables import Tables
 from earshot.streaming.buffering import ApplyPuts, BufferPlays, CompactBase, LiveRatings
 from earshot.streaming.feeds import parquet_feed

@@ -28,10 +28,10 @@ from earshot.operators.recommend import heard_pairs, top_artists
 from earshot.operators.splits import FOLDERS, TEST, TRAINING, VALIDATION
 from earshot.operators.training import ratings_per_id
 from earshot.plans.workspace import deploy
+from earshot.scratch import scratch_path
 from earshot.sources.deployment import Deployment
 from earshot.sources.models import ModelFolder
 from earshot.sources.plays import PlayBase
-from earshot.sources.scratch import materialize, scratch_path
 from earshot.sources.tables import Tables
 
 SIDE_ID = ["side", "id"]
@@ -46,13 +46,13 @@ def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_or_train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three start-ups on one model location, the second overriding it, and each model's fit."""
-    tables = Tables(spark, data_dir)
-    paths = deploy(tables, model=True)
-    ratings = materialize(rating_triples(tables.base()))
-    reports = []
-    for number, override in enumerate((False, True, False), start=1):
-        base, models = PlayBase(spark, paths.base), ModelFolder(spark, paths.model)
-        model, action = load_or_train(base, models, override)
+    paths = deploy(Tables(spark, data_dir), model=True)
+    starts = [
+        load_or_train(PlayBase(spark, paths.base), ModelFolder(spark, paths.model), override)
+        for override in (False, True, False)
+    ]
+    ratings, reports = starts[1].ratings, []
+    for number, (model, action, _) in enumerate(starts, start=1):
         report = fit_error(model, ratings).select(
             F.lit(number).alias("start_no"),
             F.lit(action).alias("action"),
@@ -72,7 +72,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose a setting by validation error, save its model, and predict the test ratings with it."""
+    """Choose a setting by validation error, save its model and predict the test ratings."""
     tables, model_path = Tables(spark, data_dir), scratch_path(spark, "model")
     chosen = compare.select_model(tables.base(TRAINING), tables.base(VALIDATION), model_path)
     errors = F.lit(chosen.validation_mses).cast("array<double>")
@@ -107,14 +107,15 @@ def retrain_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = deploy(tables, model=True, delta=True)
     trained = refresh_model(spark, paths.base, paths.delta, paths.model, paths.quarantine)
     names = id_names(PlayBase(spark, paths.base).read())
-    ids = names.join(ratings_per_id(trained.ratings), SIDE_ID).join(trained.model.vectors(), SIDE_ID)
+    counted = names.join(ratings_per_id(trained.ratings), SIDE_ID)
+    ids = counted.join(trained.model.vectors(), SIDE_ID)
     return flag(ids, tables.model().vectors(), SIDE_ID, "was_saved").select(
         *SIDE_ID, "name", "rating_count", (~F.col("was_saved")).alias("is_new"), "features"
     )
 
 
 def retrain_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each user's top ten would change if the delta were merged and the model refitted."""
+    """How much of each user's top ten would change after merging the delta and refitting."""
     tables = Tables(spark, data_dir)
     paths = deploy(tables, model=True, delta=True)
     trained = train_successor(spark, paths.base, paths.delta, f"{paths.model}-next")

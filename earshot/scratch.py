@@ -5,23 +5,38 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from earshot.sources.files import Location
+from earshot.files import Location
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path below ``spark.checkpoint.dir`` that lasts until the application ends."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    key = (spark.sparkContext.applicationId, shared)
-    with _lock:
-        if key not in _run_folders:
-            _run_folders[key] = _create_run_folder(spark, shared)
-    return f"{_run_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path below ``spark.checkpoint.dir``.
+
+    It lasts until the application ends, or until the enclosing ``scratch_step`` does.
+    """
+    return f"{_step_folder.get() or _run_folder(spark)}/{_unique(label)}"
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space of a block when it ends, so that an endless job fills no disk."""
+    folder = Location(spark, _run_folder(spark)).claim(_unique("step"))
+    token = _step_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _step_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,10 +59,25 @@ def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFram
     return stored, {name: measured[name] or 0 for name in totals}
 
 
+def materialize_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, counting the rows on the way."""
+    stored, totals = materialize_with_totals(rows, count=F.count("*"))
+    return stored, totals["count"]
+
+
 def require_checkpoints(spark: SparkSession) -> None:
     """Give Spark ML a folder in which to cut its own lineage, if the cluster hasn't named one."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(f"{_run_folder(spark)}/checkpoints")
+
+
+def _run_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    key = (spark.sparkContext.applicationId, shared)
+    with _lock:
+        if key not in _run_folders:
+            _run_folders[key] = _create_run_folder(spark, shared)
+        return _run_folders[key]
 
 
 def _create_run_folder(spark: SparkSession, shared: str | None) -> str:
@@ -55,7 +85,11 @@ def _create_run_folder(spark: SparkSession, shared: str | None) -> str:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
-    folder = Location(spark, shared).claim(f"earshot-{uuid.uuid4().hex}")
+    folder = Location(spark, shared).claim(_unique("earshot"))
     folder.create_folder()
     folder.remove_at_exit()
     return folder.path
+
+
+def _unique(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex[:16]}"

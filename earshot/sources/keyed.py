@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.sources.files import Location
+from earshot.files import Location
 from earshot.sources.tables import read_parquet
 from earshot.sources.versions import Batch, VersionedFolder
 

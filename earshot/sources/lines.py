@@ -89,7 +89,9 @@ def single_plays(parsed: DataFrame) -> DataFrame:
 def prepared_line() -> Column:
     """Format (user_name, artist, plays) as user, artist id, artist and plays."""
     has_tab = F.concat(*NAME_PAIR).contains(PLAY_SEPARATOR)
-    user, artist = (F.when(has_tab, F.url_encode(name)).otherwise(F.col(name)) for name in NAME_PAIR)
+    user, artist = (
+        F.when(has_tab, F.url_encode(name)).otherwise(F.col(name)) for name in NAME_PAIR
+    )
     flag = F.when(has_tab, ENCODED_NAMES)
     return F.concat_ws(PLAY_SEPARATOR, user, name_id("artist"), artist, "plays", flag)
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.files import Location
 from earshot.model import PRODUCTION, FactorModel
 from earshot.session import concurrently
-from earshot.sources.files import Location
 from earshot.sources.keyed import LogTable
 from earshot.sources.tables import Tables
 from earshot.sources.versions import VersionedFolder
@@ -49,6 +49,10 @@ class ModelFolder:
         self.folder.replace(write, rank=model.rank, trained_on=trained_on)
         return self.load()
 
+    def version(self) -> str:
+        """Names the saved model: the absolute path of its files."""
+        return Location(self.spark, self.folder.snapshot).uri()
+
     def trained_on(self) -> str | None:
         return self.folder.notes.get("trained_on")
 

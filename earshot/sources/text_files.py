@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import lookup
+from earshot.files import Location
+from earshot.operators.joins import broadcast_if_small, lookup
 from earshot.operators.ordering import position_in_partition, running_total
-from earshot.sources.files import Location
-from earshot.sources.scratch import materialize
+from earshot.scratch import materialize
 from earshot.sources.tables import LINES, read_parquet
 from earshot.sources.versions import current_snapshot
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 POSITION = ["file", "split_start", "serial"]
 
 
@@ -44,7 +44,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
     lines = materialize(read_positioned(spark, path))
     split = ["file", "split_start"]
     sizes = lines.groupBy(split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-    ends = running_total(sizes, split, "lines", "last_line_no")
+    ends = broadcast_if_small(running_total(sizes, split, "lines", "last_line_no").drop("lines"))
     line_no = F.col("last_line_no") - (F.col("last") - F.col("serial"))
     return lookup(lines, ends, split, "left").select(line_no.alias("line_no"), "line")
 

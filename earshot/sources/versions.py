@@ -15,7 +15,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-from earshot.sources.files import Location, OwnLocation
+from earshot.files import Location, OwnLocation
 
 Writer = Callable[[str], None]
 
@@ -83,6 +83,10 @@ class VersionedFolder:
         """Paths of all current content."""
         return [path for path in (self.snapshot, *self.increments().values()) if path]
 
+    def superseded(self) -> list[str]:
+        """Paths of the committed versions that are no longer current."""
+        return [f"{self.root.path}/{name}" for name in self._superseded_names()]
+
     def has(self, batch: Batch | None) -> bool:
         """Whether a commit already covers this micro-batch."""
         return batch is not None and batch.number <= self._marker.batches.get(batch.stream, -1)
@@ -101,7 +105,7 @@ class VersionedFolder:
             self._commit(self._write(write), batch, notes)
 
     def replace(self, write: Writer | None, batch: Batch | None = None, **notes: Any) -> None:
-        """Supersede all content, with nothing if ``write`` is None, unless ``batch`` is a replay."""
+        """Supersede all content (by none without ``write``), unless ``batch`` is a replay."""
         if not self.has(batch):
             self._remove_superseded()
             name = self._write(write) if write else self._next_name()
@@ -120,10 +124,13 @@ class VersionedFolder:
             self._written_by_this_run.pop(name).remove()
             self._filled.remove(name)
 
+    def _superseded_names(self) -> list[str]:
+        current = {self._marker.snapshot, *self.increments()}
+        return [name for name in self._filled if name not in current]
+
     def _remove_superseded(self) -> None:
         """Runs before a replacement, so readers of a version get one more turn to finish."""
-        current = {self._marker.snapshot, *self.increments()}
-        self.release([name for name in self._filled if name not in current])
+        self.release(self._superseded_names())
 
     def _next_name(self) -> str:
         self._last_used = f"v{int(self._last_used[1:]) + 1:010d}"
@@ -146,7 +153,7 @@ class VersionedFolder:
 
 
 def current_snapshot(spark: SparkSession, path: str) -> str:
-    """Where the data of ``path`` lies: in its newest snapshot if it has versions, else right there."""
+    """Where the data of ``path`` lies: in its newest snapshot if it has versions, else in it."""
     if not _versions(Location(spark, path)) and not _versions(Location(spark, path) / COMMITS):
         return str(path)
     snapshot = VersionedFolder(spark, path).snapshot

@@ -104,14 +104,16 @@ class HourlyPlays(StreamJob):
 
     def plan(self, feed: DataFrame) -> DataFrame:
         plays = _with_event_time(lines.good(lines.parse_requests(feed)), self.lateness)
-        hours = plays.groupBy(F.window("event_time", "1 hour"), "artist").count()
-        return hours.select(_window_start().alias("hour_start"), "artist", F.col("count").alias("plays"))
+        hours = plays.groupBy(F.window("event_time", "1 hour"), "artist").agg(
+            F.count("*").alias("plays")
+        )
+        return hours.select(_window_start().alias("hour_start"), "artist", "plays")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         _store_updates(self.table, rows, batch)
 
     def top_artists(self, modelled: DataFrame, k: int = TOP_K) -> DataFrame:
-        """Each hour's ``k`` most played artists, and whether ``modelled`` has their ``artist_id``."""
+        """Each hour's ``k`` most played artists, and whether ``modelled`` has their id."""
         best = top_per_group(self.table.read(), "hour_start", [F.desc("plays"), "artist"], k)
         return flag(with_ids(best), modelled, "artist_id", "in_model").select(
             utc_date(F.col("hour_start")).alias("request_date"),
@@ -155,7 +157,7 @@ class HeavyRequesters(StreamJob):
         self.table.folder.replace(lowered.write.parquet, batch, total=self._total() + rows.count())
 
     def result(self, share: float = 0.005) -> DataFrame:
-        """(user_name, requests, total_requests) for everyone who may have ``share`` of all requests."""
+        """(user_name, requests, total_requests) for all who may have ``share`` of the total."""
         total = self._total()
         lowest_estimate = total * share - total / (self.counters + 1)
         heavy = self.table.read().where(F.col("requests") >= lowest_estimate)

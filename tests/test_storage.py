@@ -7,8 +7,8 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from earshot.model import FactorModel
+from earshot.scratch import materialize
 from earshot.sources.models import ModelFolder, read_spark_model
-from earshot.sources.scratch import materialize
 from earshot.sources.store import RecommendationStore
 from earshot.sources.tables import PUTS, small_table
 from earshot.sources.versions import Batch, VersionedFolder

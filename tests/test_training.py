@@ -10,6 +10,7 @@ from earshot.jobs.train import load_or_train, train_model
 from earshot.model import FactorModel, Settings
 from earshot.operators.alternating import rating_blocks
 from earshot.operators.evaluation import error_report, fit_error
+from earshot.operators.prediction import predict
 from earshot.operators.ratings import pair_moments
 from earshot.operators.training import Capacity, fit_explicit
 from earshot.plans import intake, recommendations, training
@@ -49,7 +50,8 @@ def test_repeated_pairs_weigh_their_count_squared_in_pair_mse(spark):
     users = vector_table(spark, "user_id", {1: [3.0], 2: [5.0]})
     model = FactorModel(users, vector_table(spark, "artist_id", {1: [1.0]}), rank=1)
     ratings = small_table(spark, [(1, 1, 4.0), (1, 1, 2.0), (2, 1, 5.0), (3, 1, 9.0)], TRIPLES)
-    assert_rows(error_report(model, pair_moments(ratings)), [(3, 1, 5, 2 / 3, 0.8)])
+    predicted = predict(model, pair_moments(ratings), keep_unknown=True)
+    assert_rows(error_report(predicted), [(3, 1, 5, 2 / 3, 0.8)])
 
 
 @pytest.mark.parametrize("ratings_per_block", [10_000, 20], ids=["whole ids", "hot ids"])
