@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,11 @@ class FactorModel:
     artists: DataFrame
     rank: int = PRODUCTION.rank
 
+    @cached_property
+    def sizes(self) -> dict[str, int]:
+        """The number of vectors on the ``user`` and the ``artist`` side, counted once."""
+        return {"user": 0, "artist": 0} | dict(self.vectors().groupBy("side").count().collect())
+
     def vectors(self) -> DataFrame:
         """Both sides in one table: (side, id, features)."""
         users, artists = (

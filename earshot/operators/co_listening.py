@@ -68,10 +68,11 @@ def _baskets(listens: DataFrame, long_histories: DataFrame, total: int, sizes: S
     A history is one row, unless it is long; then it is cut up and its pieces are paired.
     """
     pieces = F.coalesce(F.ceil(F.col("history") / sizes.basket), F.lit(1))
+    piece = F.pmod(F.xxhash64("artist_no"), pieces).alias("piece")
     tasks = task_count(listens.sparkSession, total, 20_000, sizes.listens_per_task)
     baskets = (
         lookup(listens, long_histories, "user_name", "left")
-        .select("user_name", "artist_no", (F.col("artist_no") % pieces).alias("piece"), "history")
+        .select("user_name", "artist_no", piece, "history")
         .repartition(tasks, "user_name", "piece")
         .groupBy("user_name", "piece", "history")
         .agg(F.collect_list(F.col("artist_no").cast("int")).alias("artists"))

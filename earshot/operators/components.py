@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.ids import NAME_PAIR
 from earshot.kernels.forest import find_roots
-from earshot.operators.joins import lookup
+from earshot.operators.joins import join_back, lookup
 from earshot.scratch import materialize, materialize_with_count
 from earshot.session import task_count
 
@@ -20,16 +20,23 @@ def listening_components(plays: DataFrame, links_per_task: int = LINKS_PER_TASK)
     Users are contracted first: each is represented by one of their artists, their anchor, which is
     linked to all their artists. The graph that remains has artists only and is far smaller.
     """
-    anchors = materialize(plays.groupBy("user_name").agg(F.min("artist").alias("node")))
-    anchored = lookup(plays.select(NAME_PAIR), anchors, "user_name", "left")
+    anchors = materialize(
+        plays.groupBy("user_name").agg(
+            F.min("artist").alias("node"), F.count("*").alias("row_count")
+        )
+    )
+    anchored = join_back(plays.select(NAME_PAIR), anchors, ["user_name"])
     artists = connected_roots(anchored.select("node", "artist"), links_per_task)
 
     users = lookup(anchors, artists, "node", "left").select("user_name", "root")
-    user_counts = users.groupBy("root").agg(
-        F.min("user_name").alias("component"), F.count("*").alias("component_users")
+    members = users.unionByName(artists, allowMissingColumns=True)
+    groups = members.groupBy("root").agg(
+        F.min("user_name").alias("component"),
+        F.count("user_name").alias("row_count"),
+        F.count("node").alias("component_artists"),
     )
-    artist_counts = artists.groupBy("root").agg(F.count("*").alias("component_artists"))
-    return lookup(users, user_counts.join(artist_counts, "root"), "root", "left").drop("root")
+    described = join_back(users, groups, ["root"]).drop("root")
+    return described.withColumnRenamed("row_count", "component_users")
 
 
 def connected_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

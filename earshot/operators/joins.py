@@ -14,6 +14,8 @@ Keys = str | Sequence[str]
 # The session setting that limits the bytes of a broadcast table, and its default.
 BROADCAST_LIMIT = "spark.earshot.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
+# What a field takes in a broadcast table, apart from its text or entries.
+FIELD_BYTES = 16
 
 # A key is hot if it holds more than one row in this many, so there are never more hot keys.
 MAX_HOT_KEYS = 10_000
@@ -91,6 +93,6 @@ def flag(rows: DataFrame, table: DataFrame, keys: Keys, name: str) -> DataFrame:
 
 
 def _size(table: DataFrame) -> Column:
-    """The bytes of all rows in memory: two words for every field, and the text of the names."""
+    """The bytes that a table of numbers and names takes in memory."""
     names = (F.octet_length(name) for name, sql_type in table.dtypes if sql_type == "string")
-    return F.sum(sum(map(F.zeroifnull, names), F.lit(16 * len(table.columns))))
+    return F.sum(sum(map(F.zeroifnull, names), F.lit(FIELD_BYTES * len(table.columns))))

@@ -34,6 +34,7 @@ MATCHES = "query_id bigint, place int, candidate_id bigint, score double"
 
 # Longest over shortest vector within a band. The range of floats allows some 2,000 bands.
 BAND_RATIO = 1.1
+ZERO_BAND = -(2**31)
 
 
 @dataclass(frozen=True)
@@ -170,26 +171,36 @@ def _search_bands(
     candidates are then grouped into bands of similar length, and a query visits only the bands
     whose length times its own reaches that floor.
     """
-    queries = materialize(queries)
+    queries = materialize(queries.withColumn("length", length("features")))
     measured = candidates.withColumn("length", length("features"))
-    band = F.coalesce(F.floor(F.log(BAND_RATIO, "length")), F.lit(-(2**31)))
+    band = F.coalesce(F.floor(F.log(BAND_RATIO, "length")), F.lit(ZERO_BAND))
     members = materialize(measured.withColumn("cell", band))
-    longest = members.orderBy(F.desc("length"), "candidate_id").select("candidate_id", "features")
-    longest = longest.limit(min(limits.tile, limits.broadcast))
-    first_scan = _scan_queries(_with_barred(queries, longest, barred), longest.toArrow(), k)
-    floors = first_scan.where(F.col("place") == k).selectExpr("query_id", "score AS floor")
+    floors = _floors(queries.drop("length"), members, k, barred, limits)
     bands = members.groupBy("cell").agg((F.max("length") * BOUND_MARGIN).alias("length"))
     all_bands = bands.agg(F.collect_list(F.struct("cell", "length"))).scalar()
     within_reach = F.filter("bands", lambda b: b["length"] * F.col("length") >= F.col("floor"))
     visits = (
         queries.join(floors, "query_id", "left")
         .fillna(-math.inf, "floor")
-        .withColumns({"length": length("features"), "bands": all_bands})
+        .withColumn("bands", all_bands)
         .select("query_id", "features", "floor", F.explode(within_reach["cell"]).alias("cell"))
     )
     return best_of(search_cells(materialize(visits), members.drop("length"), k, barred, limits), k)
 
 
+def _floors(
+    queries: DataFrame, measured: DataFrame, k: int, barred: DataFrame | None, limits: Limits
+) -> DataFrame:
+    """(query_id, floor): each query's ``k``-th score among the candidates of greatest length."""
+    longest = (
+        measured.orderBy(F.desc("length"), "candidate_id")
+        .select("candidate_id", "features")
+        .limit(min(limits.tile, limits.broadcast))
+    )
+    matches = _scan_queries(_with_barred(queries, longest, barred), longest.toArrow(), k)
+    return matches.where(F.col("place") == k).selectExpr("query_id", "score AS floor")
+
+
 def _pieces(rows: DataFrame, name: str, limits: Limits) -> DataFrame:
     return rows.groupBy("cell").agg(F.ceil(F.count("*") / limits.tile).alias(name))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numbers import dot
 from earshot.model import FactorModel
-from earshot.operators.joins import lookup
+from earshot.operators.joins import FIELD_BYTES, broadcast_within, lookup
 from earshot.scratch import materialize
 from earshot.session import concurrently
 
@@ -46,13 +46,21 @@ def predict_each(models: Sequence[FactorModel], rows: DataFrame) -> DataFrame:
 
 
 def with_vectors(model: FactorModel, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
-    """Add ``user_vector`` and ``artist_vector``."""
+    """Add ``user_vector`` and ``artist_vector``. A side with few enough vectors is broadcast."""
+    row_bytes = 3 * FIELD_BYTES + 4 * model.rank
     for side, table in (("user", model.users), ("artist", model.artists)):
         vectors = table.select(f"{side}_id", F.col("features").alias(f"{side}_vector"))
+        vectors = broadcast_within(vectors, row_bytes * model.sizes[side])
         rows = lookup(rows, vectors, f"{side}_id", "left" if keep_unknown else "inner")
     return rows
 
 
+def known_ids(model: FactorModel, side: str) -> DataFrame:
+    """The ids of the ``user`` or the ``artist`` side, to be broadcast if they are few enough."""
+    table = model.users if side == "user" else model.artists
+    return broadcast_within(table.select(f"{side}_id"), FIELD_BYTES * model.sizes[side])
+
+
 def score(model: FactorModel) -> Column:
     """The score of a ``with_vectors`` row; null if a vector is missing."""
     return dot("user_vector", "artist_vector", model.rank)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from earshot.functions.ids import ID_PAIR, NAME_PAIR, with_ids
 from earshot.model import FactorModel
-from earshot.operators.joins import lookup, never_broadcast, restrict
+from earshot.operators.joins import lookup, never_broadcast, restrict, store_and_measure
 from earshot.operators.matching import as_candidates, as_queries, top_matches, top_matches_of_few
 from earshot.operators.names import artist_dictionary
 from earshot.operators.ordering import count_up, in_place_order, number_rows, top_per_group
+from earshot.operators.prediction import known_ids
 
 # The length of a recommendation list.
 TOP_K = 10
@@ -36,7 +37,7 @@ def for_users(model: FactorModel, users: DataFrame) -> FactorModel:
 
 def of_unknown_users(model: FactorModel, rows: DataFrame) -> DataFrame:
     """The rows whose ``user_name`` has an id that the model lacks."""
-    known = model.users.select("user_id")
+    known = known_ids(model, "user")
     return lookup(with_ids(rows), known, "user_id", "left_anti").select(rows.columns)
 
 
@@ -121,11 +122,13 @@ def recommend_popular(users: DataFrame, plays: DataFrame, k: int = TOP_K) -> Dat
     pairs = plays.select(NAME_PAIR).distinct()
     audiences = pairs.groupBy("artist").agg(F.count("*").alias("listeners"))
     chart = number_rows(audiences, [F.desc("listeners"), "artist"], "chart_place")
-    histories = lookup(plays, users, "user_name", "left_semi").select(NAME_PAIR).distinct()
-    depths = users.join(histories.groupBy("user_name").count(), "user_name", "left").select(
+    users, are_few = store_and_measure(users)
+    own_plays = lookup(plays, F.broadcast(users) if are_few else users, "user_name", "left_semi")
+    listens = own_plays.select(NAME_PAIR).distinct()
+    depths = users.join(listens.groupBy("user_name").count(), "user_name", "left").select(
         "user_name", (F.zeroifnull("count") + k).alias("depth")
     )
-    heard = lookup(histories, chart, "artist", "left").select("user_name", "chart_place")
+    heard = lookup(listens, chart, "artist", "left").select("user_name", "chart_place")
     free = count_up(depths, "depth", "chart_place").join(
         never_broadcast(heard), ["user_name", "chart_place"], "left_anti"
     )
@@ -133,6 +136,23 @@ def recommend_popular(users: DataFrame, plays: DataFrame, k: int = TOP_K) -> Dat
     return best.select("user_name", "place", "artist", "listeners")
 
 
+def recommend_neighbours(plays: DataFrame, neighbours: DataFrame, k: int = TOP_K) -> DataFrame:
+    """(user_name, place, artist, votes): unheard artists that are close to what a user has heard.
+
+    ``neighbours`` lists up to ``k`` (artist, place, other_artist) rows per artist. Each heard
+    artist gives ``k`` votes to its first neighbour, one fewer to its second, and so on.
+    """
+    listens = plays.select(NAME_PAIR).distinct()
+    tally = (
+        lookup(listens, neighbours, "artist")
+        .groupBy("user_name", F.col("other_artist").alias("artist"))
+        .agg(F.sum(k + 1 - F.col("place")).alias("votes"))
+    )
+    unheard = tally.join(never_broadcast(listens), NAME_PAIR, "left_anti")
+    best = top_per_group(unheard, "user_name", [F.desc("votes"), "artist"], k)
+    return best.select("user_name", "place", "artist", "votes")
+
+
 def histories(users: DataFrame, plays: DataFrame) -> DataFrame:
     """For each distinct ``user_name``: user_id, heard_count and the ascending ``artist_ids``."""
     users = with_ids(users)

@@ -1,17 +1 @@
-WITH listens AS (SELECT DISTINCT user_name, artist FROM base_plays),
-artists AS (
-    SELECT artist, row_number() OVER (ORDER BY artist) AS name_rank, count(*) AS listeners
-    FROM listens GROUP BY artist
-),
-ranked AS (SELECT user_name, name_rank FROM listens JOIN artists USING (artist)),
-best AS (
-    SELECT one.name_rank, other.name_rank AS other_rank, count(*) AS shared_listeners,
-        row_number() OVER (PARTITION BY one.name_rank ORDER BY count(*) DESC, other.name_rank) AS place
-    FROM ranked AS one JOIN ranked AS other USING (user_name)
-    WHERE one.name_rank <> other.name_rank
-    GROUP BY one.name_rank, other.name_rank
-    QUALIFY place <= 10
-)
-SELECT one.artist, place::INTEGER AS place, other.artist AS other_artist, shared_listeners,
-    shared_listeners / (one.listeners + other.listeners - shared_listeners) AS overlap
-FROM best JOIN artists AS one USING (name_rank) JOIN artists AS other ON other.name_rank = other_rank
+SELECT artist, place, other_artist, shared_listeners, overlap FROM co_listened

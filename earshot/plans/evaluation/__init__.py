@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators.evaluation import baseline_errors, coverage, error_by_activity, error_report
+from earshot.operators.evaluation import (
+    baseline_errors,
+    calibration,
+    coverage,
+    error_by_activity,
+    error_report,
+)
 from earshot.operators.list_quality import exposure, ranking_metrics
 from earshot.operators.prediction import predict
 from earshot.operators.ratings import pair_moments, rate, rating_triples
+from earshot.operators.splits import TEST, VALIDATION
 from earshot.sources.tables import Tables
 
 
@@ -29,6 +36,12 @@ def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_by_activity(tables.model(), rating_triples(tables.base()))
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings by predicted rating: whether the high scores that get served are earned."""
+    tables = Tables(spark, data_dir)
+    return calibration(tables.model(), rating_triples(tables.base(VALIDATION, TEST), ["folder"]))
+
+
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, precision, recall and gain of their top ten against their test artists."""
     tables = Tables(spark, data_dir)

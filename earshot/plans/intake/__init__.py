@@ -87,6 +87,11 @@ def id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.id_collisions(pool_plays(tables.base(), tables.delta()))
 
 
+def respelled_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other spellings of an artist's name, each of which a model takes for an artist of its own."""
+    return names.respellings(Tables(spark, data_dir).base())
+
+
 def collision_free_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A written table that gives each name a dense number; the delta's new names come last."""
     tables, path = Tables(spark, data_dir), scratch_path(spark, "dense-ids")

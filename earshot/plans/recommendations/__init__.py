@@ -7,8 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.ids import ID_PAIR, with_ids
+from earshot.functions.ids import ID_PAIR, NAME_PAIR, with_ids
 from earshot.operators.approximate import approximate_neighbours, approximate_top_matches
+from earshot.operators.co_listening import co_listened
 from earshot.operators.fold_in import fold_in
 from earshot.operators.joins import lookup
 from earshot.operators.matching import as_candidates, as_queries
@@ -22,6 +23,7 @@ from earshot.operators.recommend import (
     of_unknown_users,
     recommend,
     recommend_full_lists,
+    recommend_neighbours,
     recommend_popular,
     top_artists,
     top_users,
@@ -66,8 +68,14 @@ def popular_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten popular artists for each requesting user whom the model doesn't know."""
     tables = Tables(spark, data_dir)
     requesters = tables.requests().select("user_name").distinct()
-    strangers = materialize(of_unknown_users(tables.model(), requesters))
-    return recommend_popular(strangers, tables.base())
+    return recommend_popular(of_unknown_users(tables.model(), requesters), tables.base())
+
+
+def recommend_by_co_listening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists for base users whom the model lacks, even if it knows none of their artists either."""
+    tables = Tables(spark, data_dir)
+    plays = materialize(of_unknown_users(tables.model(), tables.base().select(NAME_PAIR)))
+    return recommend_neighbours(plays, co_listened(tables.base(), TOP_K))
 
 
 def top_users_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:

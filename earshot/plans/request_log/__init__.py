@@ -17,3 +17,8 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request would have been answered, refused as unknown or skipped as served."""
     tables = Tables(spark, data_dir)
     return requests.request_outcomes(tables.requests(), tables.base())
+
+
+def resent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the copies of earlier lines that the counter and the delta took for new ones."""
+    return requests.resends(Tables(spark, data_dir).requests())

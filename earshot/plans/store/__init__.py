@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.jobs.export import export_cells
+from earshot.jobs.recommend import recommend_to_all
 from earshot.operators.cells import cell_actions, stored_lists, uptake_by_generation
 from earshot.operators.list_quality import cell_statuses
 from earshot.operators.recommend import TOP_K
@@ -33,6 +34,12 @@ def replace_user_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     return store.read().drop("put_no")
 
 
+def store_all_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after a batch run has written every base user's list, asked for or not."""
+    paths = deploy(Tables(spark, data_dir), model=True, store=True)
+    return recommend_to_all(spark, paths.base, paths.model, paths.store).drop("put_no")
+
+
 def stored_top_ten_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store as an application reads it: one row per user with their ten best artists."""
     return stored_lists(Tables(spark, data_dir).read("recommendation_cells"), TOP_K)

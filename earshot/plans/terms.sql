@@ -62,6 +62,29 @@ base_plays AS (SELECT user_name, artist, plays FROM trimmed_counts),
 delta_plays AS (SELECT user_name, artist, 1 AS plays FROM parsed_delta WHERE reason IS NULL),
 request_plays AS (SELECT user_name, artist, 1 AS plays FROM requests WHERE reason IS NULL),
 
+-- Each artist's ten artists with most shared listeners.
+listens AS (SELECT DISTINCT user_name, artist FROM base_plays),
+audiences AS (
+    SELECT artist, row_number() OVER (ORDER BY artist) AS name_rank, count(*) AS listeners
+    FROM listens GROUP BY artist
+),
+ranked_listens AS (SELECT user_name, name_rank FROM listens JOIN audiences USING (artist)),
+best_partners AS (
+    SELECT one.name_rank, other.name_rank AS other_rank, count(*) AS shared_listeners,
+        row_number() OVER (PARTITION BY one.name_rank ORDER BY count(*) DESC, other.name_rank) AS place
+    FROM ranked_listens AS one JOIN ranked_listens AS other USING (user_name)
+    WHERE one.name_rank <> other.name_rank
+    GROUP BY one.name_rank, other.name_rank
+    QUALIFY place <= 10
+),
+co_listened AS (
+    SELECT one.artist, place::INTEGER AS place, other.artist AS other_artist, shared_listeners,
+        shared_listeners / (one.listeners + other.listeners - shared_listeners) AS overlap
+    FROM best_partners
+    JOIN audiences AS one USING (name_rank)
+    JOIN audiences AS other ON other.name_rank = other_rank
+),
+
 -- The retraining counter, followed from batch to batch.
 numbered_batches AS MATERIALIZED (
     SELECT row_number() OVER (ORDER BY batch_second) AS batch_no, batch_second, count(*) AS lines

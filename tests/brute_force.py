@@ -73,7 +73,8 @@ def requests(data_dir):
 
 
 def vectors(data_dir, side):
-    return {row[f"{side}_id"]: np.array(row["features"]) for row in table(data_dir, f"{side}_factors")}
+    rows = table(data_dir, f"{side}_factors")
+    return {row[f"{side}_id"]: np.array(row["features"]) for row in rows}
 
 
 def summed(plays):
@@ -123,7 +124,7 @@ def flipped(ratings):
 
 
 def ridge(ratings, partners, regularization=0.01):
-    """For (id, partner id, rating) triples: each id's best vector and its number of usable ratings."""
+    """For (id, partner id, rating) triples: each id's best vector and count of usable ratings."""
     usable = defaultdict(list)
     for own, partner, rating in ratings:
         if partner in partners:

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All names and all corrupted lines are made up for the tests."""
+"""Small tables full of awkward rows. All names and corrupted lines are made up for the tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -37,7 +37,7 @@ COLUMNS = {
 }
 
 # "Aa" and "BB" share an id. The last two sort differently by code point and by UTF-16 unit.
-AWKWARD = ["", "Aa", "BB", "a ", '"q\\', "x::y", "p:##:q", "r:", "﻿bom", "\U0001f3b8"]
+AWKWARD = ["", "Aa", "BB", "a\u00a0", '"q\\', "x::y", "p:##:q", "r:", "\ufeffbom", "\U0001f3b8"]
 USERS = [*AWKWARD, *(f"user {number}" for number in range(20))]
 ARTISTS = [*AWKWARD, "long " * 400 + "name", *(f"Artist {number}" for number in range(35))]
 FOLDERS = ["training"] * 3 + ["validation", "test"]
@@ -70,7 +70,8 @@ def write(folder, tables):
 
 def write_rows(path, columns, rows):
     schema = pa.schema(columns)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def _padded(rng, name):
@@ -82,7 +83,8 @@ def _play_counts(rng):
     for user in USERS:
         for artist in rng.choices(ARTISTS, k=rng.randint(1, 14)):
             plays.append((_padded(rng, user), _padded(rng, artist), rng.randint(0, 40)))
-    plays += [("silent", "Aa", 0), ("silent", "unrated", -3), ("gloomy", "BB", -1), ("gloomy", "", -2)]
+    plays += [("silent", "Aa", 0), ("silent", "unrated", -3)]
+    plays += [("gloomy", "BB", -1), ("gloomy", "", -2)]
     plays += [("loud", "Artist 1", 2**31 - 1)] * 3
     plays += [(None, "Aa", 1), ("Aa", None, 1), ("Aa", "BB", None), (None, None, None)]
     plays += [(f"link {step}", f"scene {step + side}", 2) for step in range(12) for side in (0, 1)]
@@ -92,18 +94,22 @@ def _play_counts(rng):
 
 def _pairs(rng, count):
     users, artists = [*USERS, "guest", "newcomer", "silent"], [*ARTISTS, "new\trelease", "+ %2B"]
-    return [(_padded(rng, rng.choice(users)), _padded(rng, rng.choice(artists))) for _ in range(count)]
+    return [
+        (_padded(rng, rng.choice(users)), _padded(rng, rng.choice(artists))) for _ in range(count)
+    ]
 
 
 def _play_lines(rng):
     lines = [f"{user}\tkey\t{artist}\t{rng.randint(1, 30)}" for user, artist in _pairs(rng, 200)]
     lines += [f"user {count}\t\tArtist 1\t{count}" for count in COUNTS]
-    return [*lines, *lines[:5], "", "\t\t\t", "a\tb\tc", "a\tb\tc\t\t\textra", "\t\t\t4", "z\t\tAa\t0"]
+    sparse = ["", "\t\t\t", "a\tb\tc", "a\tb\tc\t\t\textra", "\t\t\t4", "z\t\tAa\t0"]
+    return [*lines, *lines[:5], *sparse]
 
 
 def _delta_lines(rng):
     lines = [f"{user}:##:1:##:{artist}:##:2:##:9" for user, artist in _pairs(rng, 80)]
-    cut = ["", "a:##:1", "a:##:1:##:", "a:##:1:##::##:", "a:##:1:##::##:x", "a:##::##: ", "a:##:##:b"]
+    cut = ["", "a:##:1", "a:##:1:##:", "a:##:1:##::##:"]
+    cut += ["a:##:1:##::##:x", "a:##::##: ", "a:##:##:b"]
     return [*lines, *cut, *["user 3:##:0:##:Artist 2"] * 50]
 
 
@@ -141,8 +147,9 @@ def _vectors(rng, names):
 
 def _cells(rng, count):
     users = [*USERS[:14], USERS[-1], " user 1", *["guest"] * 6]
+    scores = [-0.0, -1.5, 0.1, 7.0]
     return [
-        (rng.choice(users), rng.choice(ARTISTS), rng.choice([-0.0, -1.5, 0.1, 7.0]), rng.randint(1, 4))
+        (rng.choice(users), rng.choice(ARTISTS), rng.choice(scores), rng.randint(1, 4))
         for _ in range(count)
     ]
 

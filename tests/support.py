@@ -1,15 +1,20 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from unittest.mock import patch
 
 import pytest
 
+from earshot.operators.joins import BROADCAST_LIMIT
 from earshot.sources.tables import small_table
 
 PLAYS = "user_name string, artist string, plays int"
 
+# Settings under which small tables take the paths that very large ones would.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT: "-1"}
+
 
 def plays_table(spark, rows):
     return small_table(spark, [tuple(row[:3]) for row in rows], PLAYS)
@@ -31,10 +36,21 @@ def write_text(path, *lines):
 def stopped_at(method):
     """Expects the block to call ``method``, which fails there as if the application had died."""
     target = f"{method.__module__}.{method.__qualname__}"
-    with patch(target, side_effect=OSError("stopped here")), pytest.raises(Exception, match="stopped here"):
+    with (
+        patch(target, side_effect=OSError("stopped here")),
+        pytest.raises(Exception, match="stopped here"),
+    ):
         yield
 
 
+def executed_plan(frame):
+    """Runs a query and returns its plan as adaptive execution left it."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def rows_of(frame):
     """All rows as tuples."""
     return [tuple(row) for row in frame.collect()]

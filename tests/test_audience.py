@@ -1,4 +1,4 @@
-"""Co-listening, components and the sketches, against brute force."""
+"""Co-listening, components, spellings and the sketches, against brute force."""
 
 import random
 from bisect import bisect_left, bisect_right
@@ -8,10 +8,11 @@ import pytest
 
 from earshot.operators.co_listening import Sizes, co_listened
 from earshot.operators.components import listening_components
+from earshot.operators.names import respellings
 from earshot.plans import audience, ratings
 from tests import brute_force
 from tests.brute_force import Play
-from tests.support import assert_rows, plays_table
+from tests.support import NO_BROADCASTS, assert_rows, plays_table
 
 
 def audiences(plays):
@@ -24,7 +25,7 @@ def audiences(plays):
 def expected_partners(plays, k):
     listeners, rows = audiences(plays), []
     for artist, own in listeners.items():
-        shared = [(-len(own & theirs), other) for other, theirs in listeners.items() if other != artist]
+        shared = [(-len(own & listeners[other]), other) for other in listeners if other != artist]
         for place, (count, other) in enumerate(sorted(shared)[:k], start=1):
             if count:
                 rows.append((artist, place, other, -count, -count / len(own | listeners[other])))
@@ -42,7 +43,10 @@ def expected_components(plays):
 
 @pytest.mark.parametrize(
     "sizes",
-    [Sizes(basket=6), Sizes(basket=6, signature_bits=2, listens_per_task=150, listens_per_band=200)],
+    [
+        Sizes(basket=6),
+        Sizes(basket=6, signature_bits=2, listens_per_task=150, listens_per_band=200),
+    ],
     ids=["signatures", "long histories in pieces"],
 )
 def test_co_listening_is_exact_however_the_work_is_cut(spark, configure, sizes):
@@ -73,11 +77,22 @@ def test_long_chains_are_contracted_in_parallel_passes(spark):
     assert_rows(found, expected_components(plays))
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_respellings_point_to_the_most_used_spelling(spark, configure, settings):
+    configure(settings)
+    artists = [*["Björk"] * 3, "bjork", "bjork", "Bjo\u0308rk", "MUSE", "Muse", "Muses", ""]
+    found = respellings(plays_table(spark, [Play("user", artist) for artist in artists]))
+    assert_rows(
+        found, [("bjork", 2, "Björk", 3), ("Bjo\u0308rk", 1, "Björk", 3), ("MUSE", 1, "Muse", 1)]
+    )
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "large_dir"])
 def test_listener_estimates_are_close_and_plays_exact(spark, request, tables):
     folder = request.getfixturevalue(tables)
     plays = brute_force.base(folder) + brute_force.delta(folder)
-    plays += [Play(r.user_name, r.artist) for r in brute_force.requests(folder) if r.artist is not None]
+    requests = brute_force.requests(folder)
+    plays += [Play(r.user_name, r.artist) for r in requests if r.artist is not None]
     listeners, totals = audiences(plays), Counter()
     for play in plays:
         totals[play.artist] += play.plays

@@ -43,8 +43,8 @@ def test_trim_removes_control_characters_but_no_unicode_spaces(spark):
         " ": "",
         "": "",
         "é ": "é",
-        "  é ": " é ",
-        " a  ": "a  ",
+        " \u00a0é\u00a0": "\u00a0é\u00a0",
+        " a \u2028": "a \u2028",
         None: None,
     }
     assert_maps(spark, trim, expected)
@@ -75,7 +75,8 @@ def test_double_bytes_keep_every_bit(spark):
 
 
 def test_time_arithmetic_is_utc_whatever_the_session_zone(spark):
-    skipped_locally, before_1970 = datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 5)
+    skipped_locally = datetime(2025, 3, 9, 2, 30)
+    before_1970 = datetime(1969, 12, 31, 23, 59, 59, 5)
     second = int(skipped_locally.replace(tzinfo=UTC).timestamp())
     assert_maps(spark, epoch_second, {skipped_locally: second, before_1970: -1}, "timestamp_ntz")
     assert_maps(spark, utc_date, {second: date(2025, 3, 9), -1: date(1969, 12, 31)}, "bigint")

@@ -46,7 +46,8 @@ def test_every_short_request_line_splits_from_the_left(spark):
 
 
 def test_prepared_lines_bring_back_any_name_and_64_bit_plays(spark, tmp_path):
-    rows = [("﻿first", "a", 1), ("tab\tbed", "+ %2B", -2), ("", "", 0), ("%09", '"\\t', 2**31 - 1)]
+    rows = [("\ufefffirst", "a", 1), ("tab\tbed", "+ %2B", -2)]
+    rows += [("", "", 0), ("%09", '"\\t', 2**31 - 1)]
     doubled = plays_table(spark, rows).coalesce(1).withColumn("plays", F.expr("2L * plays"))
     write_lines(doubled, lines.prepared_line(), str(tmp_path / "base"))
     parsed = lines.parse_prepared(read_lines(spark, str(tmp_path / "base"), numbered=False))

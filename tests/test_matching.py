@@ -30,13 +30,12 @@ def random_vectors(seed, count, rank=4, copies=0.3):
 
 
 def expected_matches(queries, candidates, k, barred=()):
-    return [
-        (key, place, *match)
-        for key, query in queries.items()
-        for place, match in enumerate(
-            brute_force.best(query, candidates, k, {other for own, other in barred if own == key}), 1
-        )
-    ]
+    rows = []
+    for key, query in queries.items():
+        without = {other for own, other in barred if own == key}
+        best = brute_force.best(query, candidates, k, without)
+        rows += [(key, place, *match) for place, match in enumerate(best, start=1)]
+    return rows
 
 
 def recall_of(result, queries, candidates, others_only=False):

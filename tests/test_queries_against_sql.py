@@ -6,16 +6,21 @@ import pytest
 from earshot.plans.catalog import QUERIES
 from earshot.plans.expected import expected_sql
 from earshot.sources.tables import SCHEMAS
-from tests.support import assert_rows
+from tests.support import NO_BROADCASTS, assert_rows
 
 WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
+WITH_BROADCASTS = [
+    "export_rating_lines",
+    "popular_fallback",
+    "ratings_changed_by_delta",
+    "replace_user_recommendations",
+    "saved_model_mse",
+    "serve_requests_stream",
+]
 ROWS_WITHOUT_INPUT = {"compare_models": 4, "load_or_train_model": 3}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
+def assert_matches_sql(spark, folder, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
@@ -25,6 +30,18 @@ def test_query_matches_its_sql(spark, request, tables, name):
         assert_rows(result, expected.fetchall())
 
 
+@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+def test_query_matches_its_sql(spark, request, tables, name):
+    assert_matches_sql(spark, request.getfixturevalue(tables), name)
+
+
+@pytest.mark.parametrize("name", WITH_BROADCASTS)
+def test_query_matches_its_sql_when_nothing_is_small(spark, odd_dir, configure, name):
+    configure(NO_BROADCASTS)
+    assert_matches_sql(spark, odd_dir, name)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
 def test_query_without_sql_runs_on_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from earshot.model import FactorModel
-from earshot.scratch import materialize
+from earshot.scratch import materialize, scratch_path, scratch_step
+from earshot.session import concurrently
 from earshot.sources.models import ModelFolder, read_spark_model
 from earshot.sources.store import RecommendationStore
 from earshot.sources.tables import PUTS, small_table
@@ -54,6 +55,8 @@ def test_only_this_runs_superseded_versions_are_removed(spark, tmp_path):
     left = {path.read_text().strip() for path in tmp_path.rglob("part")}
     assert left == {"given", "earlier run", "previous", "current"}
     assert content(spark, tmp_path) == ["current"]
+    superseded = [(Path(path) / "part").read_text().strip() for path in folder.superseded()]
+    assert superseded == ["earlier run", "previous"]
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
@@ -71,6 +74,29 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path, con
     assert files and all(str(tmp_path) in name for name in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused(spark, configure, monkeypatch):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({"spark.checkpoint.dir": ""})
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: "")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_path(spark, "table")
+
+
+def test_a_step_frees_its_own_scratch_tables_and_no_others(spark):
+    def is_stored(files):
+        return [Path(urlparse(name).path).exists() for name in files]
+
+    def store():
+        return materialize(spark.range(3, numPartitions=1)).inputFiles()[0]
+
+    earlier = store()
+    with scratch_step(spark):
+        within = [store(), *concurrently(spark, store)]
+        assert is_stored(within) == [True, True]
+    assert is_stored([earlier, *within, store()]) == [True, False, False, True]
+
+
 def test_upsert_overwrites_a_cell_and_keeps_the_others(spark, tmp_path):
     store = RecommendationStore(spark, tmp_path / "store")
     assert (store.read().count(), store.next_generation()) == (0, 0)

@@ -10,7 +10,7 @@ from earshot.jobs.train import load_or_train, train_model
 from earshot.model import FactorModel, Settings
 from earshot.operators.alternating import rating_blocks
 from earshot.operators.evaluation import error_report, fit_error
-from earshot.operators.prediction import predict
+from earshot.operators.prediction import predict, predict_each
 from earshot.operators.ratings import pair_moments
 from earshot.operators.training import Capacity, fit_explicit
 from earshot.plans import intake, recommendations, training
@@ -36,7 +36,7 @@ def merged_plays(data_dir):
 
 
 def assert_vectors_fit(rows, ratings):
-    counts = Counter(key for user, artist, _ in ratings for key in [("user", user), ("artist", artist)])
+    counts = Counter(key for rating in ratings for key in zip(("user", "artist"), rating))
     assert sorted(((row.side, row.id), row.rating_count) for row in rows) == sorted(counts.items())
     users, artists = (
         {row.id: np.array(row.features) for row in rows if row.side == side}
@@ -71,7 +71,7 @@ def test_a_hot_id_is_shared_between_blocks_and_still_solved_exactly(spark):
     rng = np.random.default_rng(1)
     artists = dict(enumerate(rng.normal(size=(400, 3)).astype(np.float32).astype(float)))
     ratings = [(-1, artist, rng.uniform(0, 10)) for artist in [*artists, 0, 0, 0]]
-    ratings += [(user, int(a), rng.uniform(0, 10)) for user in range(100) for a in rng.choice(400, 4)]
+    ratings += [(u, int(a), rng.uniform(0, 10)) for u in range(100) for a in rng.choice(400, 4)]
     users, _ = ridge(ratings, artists)
     users = {user: vector.astype(np.float32).astype(float) for user, vector in users.items()}
     with rating_blocks(small_table(spark, ratings, TRIPLES), block_size=100) as blocks:
@@ -85,6 +85,39 @@ def test_a_hot_id_is_shared_between_blocks_and_still_solved_exactly(spark):
     assert fitted.progress.first().rating_count == len(ratings)
 
 
+def test_implicit_blocks_solve_the_dense_weighted_problem_after_losing_their_cache(spark):
+    rng = np.random.default_rng(2)
+    strengths = rng.uniform(1, 4, (30, 12)) * (rng.random((30, 12)) < 0.2)
+    strengths[0], strengths[:, 0] = 1.0, 2.0
+    liked = [(*pair, strength) for pair, strength in np.ndenumerate(strengths) if strength]
+    users = rng.integers(-8, 8, (30, 3)) / 4
+
+    def refit(matrix, partners):
+        for row in matrix:
+            weighted = partners.T * (1 + 2.0 * row)
+            gram = weighted @ partners + 0.1 * np.count_nonzero(row) * np.eye(3)
+            yield np.linalg.solve(gram, weighted @ (row > 0))
+
+    expected = list(refit(strengths, np.array(list(refit(strengths.T, users)))))
+    start = vector_table(spark, "user_id", dict(enumerate(users)))
+    with rating_blocks(small_table(spark, liked, TRIPLES), confidence=2.0, block_size=60) as blocks:
+        spark.catalog.clearCache()
+        fitted = blocks.fit(Settings(rank=3, iterations=1, regularization=0.1), start)
+    found = [row.features for row in sorted(fitted.model.users.collect())]
+    assert np.allclose(found, expected, atol=1e-6)
+
+
+def test_models_of_different_ranks_are_scored_side_by_side(spark):
+    def model(user, artist):
+        users = vector_table(spark, "user_id", {1: user})
+        return FactorModel(users, vector_table(spark, "artist_id", {7: artist}), len(user))
+
+    models = [model([1.0, 2.0], [3.0, 4.0]), model([5.0], [-1.0]), model([0.0, 2.0], [9.0, 1.0])]
+    pairs = small_table(spark, [(1, 7), (2, 7)], "user_id bigint, artist_id bigint")
+    known = [(1, 7, 1, 11.0), (1, 7, 2, -5.0), (1, 7, 3, 2.0)]
+    assert_rows(predict_each(models, pairs), known + [(2, 7, number, None) for number in (1, 2, 3)])
+
+
 def test_the_training_job_saves_a_model_that_fits(spark, small_dir):
     rows = training.train_and_save_model(spark, small_dir).collect()
     assert_vectors_fit(rows, triples(brute_force.base(small_dir)))
@@ -107,7 +140,8 @@ def test_an_override_replaces_the_saved_model(spark, small_dir):
     ratings, (users, artists) = triples(brute_force.base(small_dir)), saved_vectors(small_dir)
     first, second, third = sorted(training.load_or_train_model(spark, small_dir).collect())
     errors = squared_errors(ratings, users, artists)
-    assert first[1:] == ("loaded", len(users), len(artists), len(errors), pytest.approx(np.mean(errors)))
+    assert first[1:5] == ("loaded", len(users), len(artists), len(errors))
+    assert first.mse == pytest.approx(np.mean(errors))
     ids = [len({rating[side] for rating in ratings}) for side in (0, 1)]
     assert second[1:5] == ("trained", *ids, len(ratings))
     assert second.mse < variance(ratings) / 4
@@ -188,7 +222,8 @@ def test_new_users_get_the_unheard_part_of_their_top_ten(spark, data_dir):
     fitted, _ = ridge([rating for rating in triples(plays) if rating[0] not in users], artists)
     heard, expected = brute_force.heard(plays), []
     for user, vector in fitted.items():
-        unheard = [match for match in brute_force.best(vector, artists) if match[0] not in heard[user]]
+        top = brute_force.best(vector, artists)
+        unheard = [(key, score) for key, score in top if key not in heard[user]]
         expected += [(user, place, *match) for place, match in enumerate(unheard, start=1)]
     assert_rows(recommendations.recommend_to_new_users(spark, data_dir), expected, tolerance=1e-8)
 
@@ -215,7 +250,8 @@ def test_churn_compares_the_saved_lists_with_a_refitted_model(spark, data_dir):
     rows = training.retrain_churn(spark, data_dir).collect()
     assert sorted(row.user_id for row in rows) == sorted(rated_users & users.keys())
     for row in rows:
-        assert row.old_artist_ids == [key for key, _ in brute_force.best(users[row.user_id], artists)]
+        top = brute_force.best(users[row.user_id], artists)
+        assert row.old_artist_ids == [key for key, _ in top]
         assert len(rated_artists.intersection(row.new_artist_ids)) == 10
         assert row.kept == len(set(row.old_artist_ids) & set(row.new_artist_ids))
         assert row.fit_mse == rows[0].fit_mse < variance(ratings) / 4
@@ -229,7 +265,8 @@ def test_an_export_becomes_a_model_and_stored_lists(spark, data_dir, tmp_path):
     heard, names = brute_force.heard(plays), brute_force.greatest_names(p.artist for p in plays)
     for play in plays:
         by_user[play.user_name].append(play)
-    assert sorted(row.user_name for row in rows) == sorted(u for u in by_user if triples(by_user[u]))
+    rated_users = [user for user, own in by_user.items() if triples(own)]
+    assert sorted(row.user_name for row in rows) == sorted(rated_users)
     for row in rows:
         user = name_id(row.user_name)
         errors = squared_errors(triples(by_user[row.user_name]), users, artists)
