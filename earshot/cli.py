@@ -25,11 +25,19 @@ from earshot.sources.plays import PlayBase
 from earshot.sources.store import RecommendationStore
 from earshot.sources.text_files import read_lines
 from earshot.sources.versions import VersionedFolder
+from earshot.streaming.buffering import BufferPlays, CompactBase
 from earshot.streaming.feeds import parquet_feed, socket_feed, text_feed
-from earshot.streaming.job import LIVE_INTERVAL
+from earshot.streaming.job import LIVE_INTERVAL, StreamJob
+from earshot.streaming.monitors import BatchCounts, DailyAdmissions, HeavyRequesters, HourlyPlays
 from earshot.streaming.serving import Serving
 
 PARSERS = {"plays": lines.parse_plays, "delta": lines.parse_delta, "ratings": lines.parse_ratings}
+MONITORS = {
+    "load": BatchCounts,
+    "first-requests": DailyAdmissions,
+    "hourly-charts": HourlyPlays,
+    "heavy-users": HeavyRequesters,
+}
 
 
 def run_prepare(spark: SparkSession, args: Namespace) -> None:
@@ -100,15 +108,25 @@ def run_show(spark: SparkSession, args: Namespace) -> None:
 def run_serve(spark: SparkSession, args: Namespace) -> None:
     """Answer a request stream, buffer its plays and retrain when enough requests have come."""
     paths = Deployment(args.base, args.model, args.delta, args.store, args.state)
-    checkpoint_path = paths.checkpoint
-    if args.socket:
-        host, _, port = args.socket.rpartition(":")
-        # A socket has no position to resume from. The serving state still carries over.
-        feed, checkpoint_path = socket_feed(spark, host, int(port)), scratch_path(spark, "socket")
-    else:
-        feed = text_feed(spark, args.text) if args.text else parquet_feed(spark, args.parquet)
     job = Serving(spark, paths, args.threshold or None, _settings(args), args.top)
-    job.start(feed, checkpoint_path, None if args.once else args.interval).awaitTermination()
+    _follow_feed(spark, args, job, paths.checkpoint)
+
+
+def run_buffer(spark: SparkSession, args: Namespace) -> None:
+    """Collect a request stream's plays in the delta without answering; with --base, merge them."""
+    quarantine_path = f"{args.state}/quarantine"
+    if args.base:
+        job = CompactBase(spark, args.base, args.delta, quarantine_path, args.threshold)
+    else:
+        job = BufferPlays(spark, args.delta, quarantine_path)
+    _follow_feed(spark, args, job, f"{args.state}/checkpoint")
+
+
+def run_monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep a summary of a request stream up to date; with --once, print it."""
+    job = MONITORS[args.summary](spark, f"{args.state}/summary")
+    _follow_feed(spark, args, job, f"{args.state}/checkpoint")
+    job.result().show()
 
 
 def run_export_ratings(spark: SparkSession, args: Namespace) -> None:
@@ -172,6 +190,13 @@ def build_parser() -> ArgumentParser:
     _with_top(command(run_show, "store", "user"))
     serving = command(run_serve, "base", "model", "delta", "store", "state")
     _with_feed(_with_top(_with_settings(serving)))
+    _with_threshold(serving, "requests after which the model is retrained; 0 never retrains")
+    buffering = _with_feed(command(run_buffer, "delta", "state"))
+    buffering.add_argument("--base", help="the base that the plays are merged into")
+    _with_threshold(buffering, "requests after which the plays are merged")
+    monitoring = _with_feed(command(run_monitor))
+    monitoring.add_argument("summary", choices=MONITORS)
+    monitoring.add_argument("state")
     command(run_export_ratings, "base", "output")
     command(run_export_cells, "store", "output")
     command(run_adopt, "source", "folder")
@@ -203,17 +228,16 @@ def _with_top(parser: ArgumentParser) -> ArgumentParser:
     return parser
 
 
+def _with_threshold(parser: ArgumentParser, meaning: str) -> ArgumentParser:
+    parser.add_argument("--threshold", type=int, default=RETRAIN_THRESHOLD, help=meaning)
+    return parser
+
+
 def _with_feed(parser: ArgumentParser) -> ArgumentParser:
     feed = parser.add_mutually_exclusive_group(required=True)
     feed.add_argument("--socket", metavar="HOST:PORT", help="read request lines from a TCP server")
     feed.add_argument("--text", metavar="FOLDER", help="watch a folder of request text files")
     feed.add_argument("--parquet", metavar="FOLDER", help="watch a folder of logged requests")
-    parser.add_argument(
-        "--threshold",
-        type=int,
-        default=RETRAIN_THRESHOLD,
-        help="requests after which the model is retrained; 0 never retrains",
-    )
     parser.add_argument("--interval", default=LIVE_INTERVAL, help="time between batches")
     parser.add_argument("--once", action="store_true", help="stop after what has arrived so far")
     return parser
@@ -221,3 +245,13 @@ def _with_feed(parser: ArgumentParser) -> ArgumentParser:
 
 def _settings(args: Namespace) -> Settings:
     return Settings(**{name: getattr(args, name) for name in asdict(PRODUCTION)})
+
+
+def _follow_feed(spark: SparkSession, args: Namespace, job: StreamJob, checkpoint: str) -> None:
+    if args.socket:
+        host, _, port = args.socket.rpartition(":")
+        # A socket has no position to resume from. Only what a job keeps in tables carries over.
+        feed, checkpoint = socket_feed(spark, host, int(port)), scratch_path(spark, "socket")
+    else:
+        feed = text_feed(spark, args.text) if args.text else parquet_feed(spark, args.parquet)
+    job.start(feed, checkpoint, None if args.once else args.interval).awaitTermination()

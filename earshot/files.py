@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -38,14 +39,15 @@ class Location:
         entries = self._fs.globStatus((self / pattern)._hadoop_path) or ()
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def first_data_file(self) -> str | None:
-        """Name of this file, or of one file directly in this folder that Spark would read."""
-        entries = self._fs.listStatus(self._hadoop_path) if self.exists() else ()
-        names = (entry.getPath().getName() for entry in entries if entry.isFile())
-        return next((name for name in names if not name.startswith(("_", "."))), None)
+    def data_files(self) -> Iterator[tuple[str, int]]:
+        """Path and modification time of this file, or of the visible files in this folder."""
+        for entry in self._fs.listStatus(self._hadoop_path) if self.exists() else ():
+            if entry.isFile() and not entry.getPath().getName().startswith(("_", ".")):
+                yield entry.getPath().toString(), entry.getModificationTime()
 
     def is_parquet(self) -> bool:
-        return self.path.endswith(".parquet") or (self.first_data_file() or "").endswith(".parquet")
+        first_file, _ = next(self.data_files(), ("", 0))
+        return self.path.endswith(".parquet") or first_file.endswith(".parquet")
 
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)

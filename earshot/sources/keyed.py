@@ -11,9 +11,13 @@ from earshot.files import Location
 from earshot.sources.tables import read_parquet
 from earshot.sources.versions import Batch, VersionedFolder
 
+Transformation = Callable[[DataFrame], DataFrame]
+
 
 class LogTable:
-    """A table to which rows are only added."""
+    """A table to which rows are only added. It always has fewer than ``max_increments``."""
+
+    max_increments = 24
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -25,12 +29,29 @@ class LogTable:
         return self._read(self.folder.paths())
 
     def read_last(self) -> DataFrame:
-        """The rows of the latest write."""
+        """The rows that were just appended."""
         return self._read(self.folder.paths()[-1:])
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
+        """Add rows, unless ``batch`` is a replay."""
+        if not self.folder.has(batch) and len(self.folder.increments()) + 1 >= self.max_increments:
+            self._merge_small_parts()
         self.folder.append(rows.write.parquet, batch, **notes)
 
+    def _merge_small_parts(self) -> None:
+        """Rewrite the newest parts as one, stopping at a part over twice their combined size."""
+        merged, total = [], 0
+        for path in reversed(self.folder.paths()):
+            size = Location(self.spark, path).size()
+            if len(merged) >= 2 and size > 2 * total:
+                break
+            merged.append(path)
+            total += size
+        self.folder.replace_newest(len(merged), self._compacted(self._read(merged)).write.parquet)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
     def _read(self, paths: list[str]) -> DataFrame:
         return read_parquet(self.spark, self.schema, paths)
 
@@ -42,35 +63,14 @@ class KeyedTable(LogTable):
     into calls, as a sum or a maximum does. Updates are appended and combined when read.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        combine: Callable[[DataFrame], DataFrame],
-        max_increments: int = 24,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Transformation):
         super().__init__(spark, path, schema)
         self.combine = combine
-        self.max_increments = max_increments
 
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, only: Transformation | None = None) -> DataFrame:
         """One row per key. ``only`` selects keys before the rows are combined."""
         rows = only(super().read()) if only else super().read()
         return self.combine(rows) if self.folder.increments() else rows
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
-        super().append(rows, batch, **notes)
-        if len(self.folder.increments()) >= self.max_increments:
-            self.compact()
-
-    def compact(self) -> None:
-        """Combine the increments, and the snapshot too once they reach half its size."""
-        increments = list(self.folder.increments().values())
-        if self._size(increments) * 3 >= self._size(self.folder.paths()):
-            self.folder.replace(self.read().write.parquet)
-        else:
-            self.folder.replace_increments(self.combine(self._read(increments)).write.parquet)
-
-    def _size(self, paths: list[str]) -> int:
-        return sum(Location(self.spark, path).size() for path in paths)
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows)

@@ -40,7 +40,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
     if Location(spark, path).is_parquet():
         return read_parquet(spark, LINES, [path])
     if not numbered:
-        return spark.read.text(path).selectExpr("bigint(null) AS line_no", "value AS line")
+        return _unnumbered(spark, [path])
     lines = materialize(read_positioned(spark, path))
     split = ["file", "split_start"]
     sizes = lines.groupBy(split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
@@ -49,9 +49,21 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
     return lookup(lines, ends, split, "left").select(line_no.alias("line_no"), "line")
 
 
+def read_all_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(line_no, line) from any mix of Parquet tables and text files, whose lines get no number."""
+    tables = {path for path in paths if Location(spark, path).is_parquet()}
+    lines = read_parquet(spark, LINES, sorted(tables))
+    texts = [path for path in paths if path not in tables]
+    return lines.unionByName(_unnumbered(spark, texts)) if texts else lines
+
+
 def write_lines(rows: DataFrame, line: Column, path: str) -> None:
     """Write one unquoted line per row to a new folder, keeping the order of the rows."""
     # Readers drop a byte order mark at the start of a file, so a name that has one needs two.
     exposed = (position_in_partition() == 0) & F.col("line").startswith(BYTE_ORDER_MARK)
     shielded = F.when(exposed, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
     rows.select(line.alias("line")).select(shielded).write.text(path)
+
+
+def _unnumbered(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.text(paths).selectExpr("bigint(null) AS line_no", "value AS line")

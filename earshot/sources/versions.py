@@ -32,10 +32,11 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Marker:
-    """The content at one commit: a snapshot, then all versions after ``increments_after``."""
+    """The content at one commit: a snapshot, the ``kept`` versions and all ``after`` a name."""
 
     snapshot: str | None = None
-    increments_after: str = ""
+    kept: list[str] = field(default_factory=list)
+    after: str = ""
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -52,11 +53,12 @@ class VersionedFolder:
         committed, written = _versions(self._commits), _versions(self.root)
         self._filled = sorted(set(committed) & set(written))
         self._last_used = max(committed + written, default="v0")
-        self._written_by_this_run: dict[str, OwnLocation] = {}
-        if committed:
-            self._marker = _Marker(**json.loads((self._commits / committed[-1]).read_text()))
+        self._last_commit = max(committed, default=None)
+        self._written_by_this_run: dict[str, tuple[OwnLocation, OwnLocation]] = {}
+        if self._last_commit:
+            self._marker = _Marker(**json.loads((self._commits / self._last_commit).read_text()))
         else:
-            self._marker = _Marker(self.root.uri() if self.root.first_data_file() else None)
+            self._marker = _Marker(self.root.uri() if any(self.root.data_files()) else None)
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -76,11 +78,11 @@ class VersionedFolder:
 
     def increments(self) -> dict[str, str]:
         """Paths of the current increments by version name, oldest first."""
-        names = (name for name in self._filled if name > self._marker.increments_after)
+        names = self._marker.kept + [name for name in self._filled if name > self._marker.after]
         return {name: f"{self.root.path}/{name}" for name in names}
 
     def paths(self) -> list[str]:
-        """Paths of all current content."""
+        """Paths of all current content, oldest first."""
         return [path for path in (self.snapshot, *self.increments().values()) if path]
 
     def superseded(self) -> list[str]:
@@ -93,36 +95,42 @@ class VersionedFolder:
 
     def adopt(self, path: str, **notes: Any) -> None:
         """Make data that lies elsewhere the whole content, without copying or changing it."""
-        source = Location(self.root.spark, path)
+        source = Location(self.root.spark, current_snapshot(self.root.spark, path))
         if not source.exists():
             raise FileNotFoundError(path)
         name = self._next_name()
-        self._commit(name, None, notes, snapshot=source.uri(), increments_after=name)
+        self._commit(name, None, None, notes, snapshot=source.uri(), kept=[], after=name)
 
     def append(self, write: Writer, batch: Batch | None = None, **notes: Any) -> None:
         """Add an increment, unless ``batch`` is a replay."""
         if not self.has(batch):
-            self._commit(self._write(write), batch, notes)
+            self._commit(self._next_name(), write, batch, notes)
 
     def replace(self, write: Writer | None, batch: Batch | None = None, **notes: Any) -> None:
         """Supersede all content (by none without ``write``), unless ``batch`` is a replay."""
         if not self.has(batch):
             self._remove_superseded()
-            name = self._write(write) if write else self._next_name()
+            name = self._next_name()
             snapshot = name if write else None
-            self._commit(name, batch, notes, snapshot=snapshot, increments_after=name)
+            self._commit(name, write, batch, notes, snapshot=snapshot, kept=[], after=name)
 
-    def replace_increments(self, write: Writer) -> None:
-        """Supersede all increments by a single one, keeping the snapshot."""
+    def replace_newest(self, count: int, write: Writer) -> None:
+        """Supersede the last ``count`` of the ``paths`` by a single one."""
+        if count == len(self.paths()):
+            self.replace(write)
+            return
         self._remove_superseded()
-        superseded = self._last_used
-        self._commit(self._write(write), None, {}, increments_after=superseded)
+        kept, after = list(self.increments())[:-count], self._last_used
+        self._commit(self._next_name(), write, None, {}, kept=kept, after=after)
 
     def release(self, names: list[str]) -> None:
         """Free the space of those of these versions that this run wrote; others stay on disk."""
         for name in self._written_by_this_run.keys() & names:
-            self._written_by_this_run.pop(name).remove()
+            data, marker_file = self._written_by_this_run.pop(name)
             self._filled.remove(name)
+            data.remove()
+            if name != self._last_commit:
+                marker_file.remove()
 
     def _superseded_names(self) -> list[str]:
         current = {self._marker.snapshot, *self.increments()}
@@ -136,30 +144,31 @@ class VersionedFolder:
         self._last_used = f"v{int(self._last_used[1:]) + 1:010d}"
         return self._last_used
 
-    def _write(self, write: Writer) -> str:
-        name = self._next_name()
-        target = self.root.claim(name)
-        write(target.path)
-        self._written_by_this_run[name] = target
-        return name
-
-    def _commit(self, name: str, batch: Batch | None, notes: dict, **content: str | None) -> None:
+    def _commit(
+        self, name: str, write: Writer | None, batch: Batch | None, notes: dict, **content: Any
+    ) -> None:
+        data, marker_file = self.root.claim(name), self._commits.claim(name)
+        if write:
+            write(data.path)
         batches = self._marker.batches | ({batch.stream: batch.number} if batch else {})
         marker = replace(self._marker, batches=batches, notes=self.notes | notes, **content)
-        (self._commits / name).create_text(json.dumps(asdict(marker)))
-        self._marker = marker
-        if name in self._written_by_this_run:
+        marker_file.create_text(json.dumps(asdict(marker)))
+        self._marker, self._last_commit = marker, name
+        if write:
             self._filled.append(name)
+            self._written_by_this_run[name] = data, marker_file
 
 
 def current_snapshot(spark: SparkSession, path: str) -> str:
     """Where the data of ``path`` lies: in its newest snapshot if it has versions, else in it."""
     if not _versions(Location(spark, path)) and not _versions(Location(spark, path) / COMMITS):
         return str(path)
-    snapshot = VersionedFolder(spark, path).snapshot
-    if snapshot is None:
+    paths = VersionedFolder(spark, path).paths()
+    if not paths:
         raise FileNotFoundError(f"no complete data at {path}")
-    return snapshot
+    if len(paths) > 1:
+        raise ValueError(f"the data at {path} is in several parts")
+    return paths[0]
 
 
 def _versions(folder: Location) -> list[str]:

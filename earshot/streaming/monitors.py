@@ -112,18 +112,21 @@ class HourlyPlays(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         _store_updates(self.table, rows, batch)
 
-    def top_artists(self, modelled: DataFrame, k: int = TOP_K) -> DataFrame:
-        """Each hour's ``k`` most played artists, and whether ``modelled`` has their id."""
+    def result(self, k: int = TOP_K) -> DataFrame:
+        """(request_date, request_hour, place, artist, plays) of each hour's ``k`` most played."""
         best = top_per_group(self.table.read(), "hour_start", [F.desc("plays"), "artist"], k)
-        return flag(with_ids(best), modelled, "artist_id", "in_model").select(
+        return best.select(
             utc_date(F.col("hour_start")).alias("request_date"),
             utc_hour(F.col("hour_start")).alias("request_hour"),
             "place",
             "artist",
             "plays",
-            "in_model",
         )
 
+    def top_artists(self, modelled: DataFrame, k: int = TOP_K) -> DataFrame:
+        """The ``result`` with ``in_model``: whether ``modelled`` has the artist's id."""
+        return flag(with_ids(self.result(k)), modelled, "artist_id", "in_model").drop("artist_id")
+
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("hour_start", "artist").agg(F.max("plays").alias("plays"))

@@ -5,7 +5,7 @@ import pytest
 from earshot.cli import build_parser
 from earshot.sources.plays import PlayBase
 from earshot.sources.store import RecommendationStore
-from tests.support import write_text
+from tests.support import assert_rows, write_text
 
 QUICK = "--rank 2 --iterations 2"
 
@@ -51,6 +51,15 @@ def test_a_working_day(spark, run, tmp_path, capsys):
     assert spark.read.parquet(f"{model_path}/user_factors.parquet").count() == 13
 
 
+def test_a_feed_is_buffered_and_monitored(spark, run, tmp_path, capsys):
+    write_text(tmp_path / "base" / "plays.tsv", "robot\t\tMuse\t1")
+    write_text(tmp_path / "inbox" / "requests", *["robot::::::Muse"] * 3, "cut")
+    run("buffer ~/delta ~/state --base ~/base --threshold 4 --text ~/inbox --once")
+    assert_rows(PlayBase(spark, tmp_path / "base").read(), [("robot", "Muse", 4)])
+    run("monitor heavy-users ~/monitor --text ~/inbox --once")
+    assert "robot|3|4" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_query_can_be_written_out(spark, run, odd_dir, tmp_path):
     run(f"query split_audit {odd_dir} --output ~/audit")
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 3

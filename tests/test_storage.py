@@ -9,6 +9,7 @@ from pyspark.ml.recommendation import ALS
 from earshot.model import FactorModel
 from earshot.scratch import materialize, scratch_path, scratch_step
 from earshot.session import concurrently
+from earshot.sources.keyed import LogTable
 from earshot.sources.models import ModelFolder, read_spark_model
 from earshot.sources.store import RecommendationStore
 from earshot.sources.tables import PUTS, small_table
@@ -128,6 +129,31 @@ def test_compaction_bounds_the_parts_and_spares_a_large_snapshot(spark, tmp_path
     assert (reopened.folder.snapshot == first_snapshot) == (stored_users > 1)
 
 
+def test_a_long_log_keeps_few_files_and_never_rewrites_a_large_part(spark, tmp_path):
+    log = LogTable(spark, tmp_path, "id bigint")
+    log.max_increments = 4
+    log.append(spark.range(-20_000, 0))
+    large_part = log.folder.paths()[0]
+    for number in range(12):
+        log.append(spark.range(number, number + 1), Batch("stream", number))
+        log.append(spark.range(99), Batch("stream", number))
+        assert rows_of(log.read_last()) == [(number,)]
+    reopened = LogTable(spark, tmp_path, "id bigint")
+    assert sorted(row.id for row in reopened.read().collect()) == list(range(-20_000, 12))
+    assert reopened.folder.paths()[0] == large_part
+    assert len(list(tmp_path.glob("v*"))) == len(list(tmp_path.glob("_commits/v*"))) < 8
+
+
+def test_adopting_a_versioned_folder_takes_its_current_content(spark, tmp_path):
+    for text in ("old", "new"):
+        VersionedFolder(spark, tmp_path / "source").replace(writing(text))
+    VersionedFolder(spark, tmp_path / "copy").adopt(tmp_path / "source")
+    assert content(spark, tmp_path / "copy") == ["new"]
+    VersionedFolder(spark, tmp_path / "source").append(writing("more"))
+    with pytest.raises(ValueError, match="several parts"):
+        VersionedFolder(spark, tmp_path / "copy").adopt(tmp_path / "source")
+
+
 def test_a_model_that_fails_to_save_leaves_the_previous_one(spark, tmp_path):
     users = vector_table(spark, "user_id", {1: [1.0, 2.0]})
     artists = vector_table(spark, "artist_id", {-2: [3.0, 4.0]})
