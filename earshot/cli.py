@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -214,7 +215,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("earshot").setLevel(logging.INFO)
-    return args.run(build_session(master=args.master), args) or 0
+    try:
+        return args.run(build_session(master=args.master), args) or 0
+    except (FileNotFoundError, NotADirectoryError) as error:
+        print(f"earshot: {error}", file=sys.stderr)
+        return 1
 
 
 def _with_settings(parser: ArgumentParser) -> ArgumentParser:

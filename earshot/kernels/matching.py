@@ -69,20 +69,13 @@ class Leaders:
         """
         for panel in panels:
             hopeful = self.lengths * panel.longest >= self.scores[:, -1]
-            rows = np.flatnonzero(hopeful)
-            if not len(rows):
+            if not hopeful.any():
                 break
             still_barred = hopeful[barred_rows]
             barred_rows, barred_ids = barred_rows[still_barred], barred_ids[still_barred]
             columns = np.searchsorted(panel.ids[:-1], barred_ids)
             here = panel.ids[columns] == barred_ids
-            slots, columns = (np.cumsum(hopeful) - 1)[barred_rows[here]], columns[here]
-            step = SCORES_IN_CACHE // len(panel.ids)
-            for start in range(0, len(rows), step):
-                scores = panel.scores(self.vectors[rows[start : start + step]])
-                barred = slice(*np.searchsorted(slots, [start, start + step]))
-                scores[slots[barred] - start, columns[barred]] = -np.inf
-                self._admit(rows[start : start + step], panel, scores)
+            self._score(np.flatnonzero(hopeful), panel, barred_rows[here], columns[here])
 
     def to_batch(self) -> pa.RecordBatch:
         """The leaders as (query_id, place, candidate_id, score) rows."""
@@ -96,19 +89,27 @@ class Leaders:
             }
         )
 
+    def _score(
+        self, rows: np.ndarray, panel: Panel, barred_rows: np.ndarray, barred_columns: np.ndarray
+    ) -> None:
+        """Score these queries against a panel, in pieces that fit the processor's cache."""
+        step = SCORES_IN_CACHE // len(panel.ids)
+        for start in range(0, len(rows), step):
+            piece = rows[start : start + step]
+            scores = panel.scores(self.vectors[piece])
+            barred = slice(*barred_rows.searchsorted([piece[0], piece[-1] + 1]))
+            scores[piece.searchsorted(barred_rows[barred]), barred_columns[barred]] = -np.inf
+            self._admit(piece, panel, scores)
+
     def _admit(self, rows: np.ndarray, panel: Panel, scores: np.ndarray) -> None:
+        """Merge a panel's best candidates into the leaders of these queries."""
         rounding = self.lengths[rows] * panel.longest * (BOUND_MARGIN - 1)
         needed = np.maximum(self.scores[rows, -1] - rounding, np.finfo(float).min)
         improved = scores.max(axis=1) >= needed
         if not improved.any():
             return
-        rows, scores, needed = rows[improved], scores[improved], needed[improved]
-        each, picks, usable = np.arange(len(rows)), [], []
-        while len(picks) < self.k and (not usable or usable[-1].any()):
-            picks.append(scores.argmax(axis=1))
-            usable.append(scores[each, picks[-1]] >= needed)
-            scores[each, picks[-1]] = -np.inf
-        picks, usable = np.column_stack(picks), np.column_stack(usable)
+        rows = rows[improved]
+        picks, usable = _best_columns(scores[improved], needed[improved], self.k)
         # Summed from left to right, a pair gets the same score in every task and in SQL.
         settled = (self.vectors[rows, None] * panel.vectors[picks]).cumsum(axis=2)[..., -1]
         pooled_ids = np.hstack([self.ids[rows], np.where(usable, panel.ids[picks], NO_ID)])
@@ -144,6 +145,22 @@ def match_candidates(
     yield leaders.to_batch()
 
 
+def _best_columns(scores: np.ndarray, needed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``k`` highest columns of each row, and which of them reach the row's ``needed`` score.
+
+    Taking one maximum after the other breaks ties to the left. It overwrites ``scores``.
+    """
+    rows, picks, usable = np.arange(len(scores)), [], []
+    for _ in range(k):
+        columns = scores.argmax(axis=1)
+        picks.append(columns)
+        usable.append(scores[rows, columns] >= needed)
+        if not usable[-1].any():
+            break
+        scores[rows, columns] = -np.inf
+    return np.column_stack(picks), np.column_stack(usable)
+
+
 def _barred(rows: Rows) -> tuple[np.ndarray, np.ndarray]:
     if "barred" in rows.column_names:
         return unnest(rows["barred"])

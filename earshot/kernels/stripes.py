@@ -2,13 +2,17 @@
 
 A stripe holds one artist's counts for a band of other artists, packed into a single value. Tasks
 add up their own listeners' counts before the shuffle, so no row is ever made for a pair of artists
-that isn't in the running for a top place. Artists are numbers from 1, in name order.
+that isn't in the running for a top place.
+
+Artists are numbers from 1, in name order. A *key* is a pair of them in one 64-bit number, the
+artist in the high half and the other artist in the low half, so that one sort orders both.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +20,31 @@ import pyarrow.compute as pc
 
 from earshot.kernels.arrays import runs, spans, unnest
 
+# Bounds on what a task holds at a time: its input, and the counts made from it.
 BYTES_PER_FLUSH = 32 * 2**20
 COUNTS_AT_ONCE = 2**20
+
 ENTRY = np.dtype([("other", "<u4"), ("shared", "<u4")])
-LOW_BITS = 2**32 - 1
+LOW_HALF = 2**32 - 1
+
+
+class Counts(NamedTuple):
+    """Per key, the ``shared`` listeners so far and how many of the artist's are ``uncounted``."""
+
+    keys: np.ndarray
+    shared: np.ndarray
+    uncounted: np.ndarray
+
+    def take(self, positions: np.ndarray | slice) -> Counts:
+        return Counts(*(column[positions] for column in self))
+
+    def plus(self, more: Counts) -> Counts:
+        """One entry per key, in key order."""
+        pooled = Counts(*map(np.concatenate, zip(self, more)))
+        by_key = np.argsort(pooled.keys, kind="stable")
+        starts, _ = runs(pooled.keys[by_key])
+        shared = np.add.reduceat(pooled.shared[by_key], starts)
+        return pooled.take(by_key[starts])._replace(shared=shared)
 
 
 def count_stripes(baskets: Iterable[pa.RecordBatch], band_width: int) -> Iterator[pa.RecordBatch]:
@@ -43,30 +68,23 @@ def find_contenders(
     Kept are each stripe's first ``k`` and any other artist that could overtake them with the help
     of the ``uncounted`` listeners, whom the caller adds later.
     """
-    # The last stripe of a batch may go on in the next one, so its sums are carried over.
-    carried = np.empty((3, 0), np.int64)
+    unfinished = Counts(*np.empty((3, 0), np.int64))
     for batch in stripes:
-        entries = np.frombuffer(b"".join(batch["counts"].to_pylist()), ENTRY)
-        sizes = pc.binary_length(batch["counts"]).to_numpy() // ENTRY.itemsize
-        keys = np.repeat(batch["artist_no"].to_numpy() << 32, sizes) | entries["other"]
-        uncounted = np.repeat(batch["uncounted"].to_numpy(), sizes)
-        pooled = np.hstack([carried, np.stack([keys, entries["shared"], uncounted])])
-        by_key = np.argsort(pooled[0], kind="stable")
-        starts, _ = runs(pooled[0, by_key])
-        summed = pooled[:, by_key[starts]]
-        summed[1] = np.add.reduceat(pooled[1, by_key], starts)
-        last_stripe = runs(_stripe_keys(summed[0], band_width))[0][-1]
-        yield _contenders(*summed[:, :last_stripe], band_width, k)
-        carried = summed[:, last_stripe:]
-    yield _contenders(*carried, band_width, k)
+        counts = unfinished.plus(_unpack(batch))
+        # The last stripe of a batch may go on in the next one.
+        starts, _ = runs(_stripe_of(counts.keys, band_width))
+        yield _contenders(counts.take(slice(starts[-1])), band_width, k)
+        unfinished = counts.take(slice(starts[-1], None))
+    yield _contenders(unfinished, band_width, k)
 
 
 def _stripes_of(baskets: pa.Table, band_width: int) -> Iterator[pa.RecordBatch]:
-    owners, artists = unnest(baskets["artists"])
-    other_owners, others = unnest(baskets["others"])
+    """Go through the artists in order, counting the ``others`` of all baskets that hold them."""
+    basket_of_artist, artists = unnest(baskets["artists"])
+    basket_of_other, others = unnest(baskets["others"])
     by_artist = np.argsort(artists)
-    artists = artists[by_artist].astype(np.int64)
-    starts, sizes = (per_basket[owners[by_artist]] for per_basket in runs(other_owners))
+    artists, basket_of_artist = artists[by_artist].astype(np.int64), basket_of_artist[by_artist]
+    starts, sizes = (per_basket[basket_of_artist] for per_basket in runs(basket_of_other))
     borders, _ = runs(np.cumsum(sizes) // COUNTS_AT_ONCE)
     for first, last in pairwise([*borders, len(artists)]):
         keys = np.repeat(artists[first:last] << 32, sizes[first:last])
@@ -76,38 +94,42 @@ def _stripes_of(baskets: pa.Table, band_width: int) -> Iterator[pa.RecordBatch]:
         yield _pack(keys[positions], shared, band_width)
 
 
+def _contenders(counts: Counts, band_width: int, k: int) -> pa.RecordBatch:
+    counts = counts.take(counts.keys >> 32 != counts.keys & LOW_HALF)
+    stripes = _stripe_of(counts.keys, band_width)
+    keys, shared, uncounted = counts.take(np.lexsort((-counts.shared, stripes)))
+    starts, sizes = runs(stripes)
+    last_leader = np.repeat(starts + np.minimum(sizes, k) - 1, sizes)
+    possible_lead = shared + uncounted - shared[last_leader]
+    kept = (possible_lead > 0) | ((possible_lead == 0) & (keys <= keys[last_leader]))
+    return pa.record_batch(
+        {"artist_no": keys[kept] >> 32, "other_no": keys[kept] & LOW_HALF, "shared": shared[kept]}
+    )
+
+
+def _stripe_of(keys: np.ndarray, band_width: int) -> np.ndarray:
+    """Keys with the other artist replaced by its band."""
+    return (keys & ~LOW_HALF) | ((keys & LOW_HALF) // band_width)
+
+
 def _pack(keys: np.ndarray, shared: np.ndarray, band_width: int) -> pa.RecordBatch:
     entries = np.empty(len(keys), ENTRY)
-    entries["other"], entries["shared"] = keys & LOW_BITS, shared
-    stripes = _stripe_keys(keys, band_width)
+    entries["other"], entries["shared"] = keys & LOW_HALF, shared
+    stripes = _stripe_of(keys, band_width)
     starts, _ = runs(stripes)
     offsets = (np.append(starts, len(keys)) * ENTRY.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.view(np.uint8))]
     return pa.record_batch(
         {
             "artist_no": stripes[starts] >> 32,
-            "band": stripes[starts] & LOW_BITS,
+            "band": stripes[starts] & LOW_HALF,
             "counts": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
         }
     )
 
 
-def _stripe_keys(keys: np.ndarray, band_width: int) -> np.ndarray:
-    """From artist and other artist, in the high and low half of a number, to artist and band."""
-    return (keys & ~LOW_BITS) | ((keys & LOW_BITS) // band_width)
-
-
-def _contenders(
-    keys: np.ndarray, shared: np.ndarray, uncounted: np.ndarray, band_width: int, k: int
-) -> pa.RecordBatch:
-    different = np.flatnonzero(keys >> 32 != keys & LOW_BITS)
-    stripes = _stripe_keys(keys[different], band_width)
-    ranked = different[np.lexsort((-shared[different], stripes))]
-    keys, shared, uncounted = keys[ranked], shared[ranked], uncounted[ranked]
-    starts, sizes = runs(stripes)
-    last_leader = np.repeat(starts + np.minimum(sizes, k) - 1, sizes)
-    lead = shared + uncounted - shared[last_leader]
-    kept = (lead > 0) | ((lead == 0) & (keys <= keys[last_leader]))
-    return pa.record_batch(
-        {"artist_no": keys[kept] >> 32, "other_no": keys[kept] & LOW_BITS, "shared": shared[kept]}
-    )
+def _unpack(stripes: pa.RecordBatch) -> Counts:
+    entries = np.frombuffer(b"".join(stripes["counts"].to_pylist()), ENTRY)
+    sizes = pc.binary_length(stripes["counts"]).to_numpy() // ENTRY.itemsize
+    keys = np.repeat(stripes["artist_no"].to_numpy() << 32, sizes) | entries["other"]
+    return Counts(keys, entries["shared"], np.repeat(stripes["uncounted"].to_numpy(), sizes))

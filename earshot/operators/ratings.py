@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.ids import ID_PAIR, NAME_PAIR, with_ids
-from earshot.operators.joins import join_back, lookup, restrict, store_and_measure
+from earshot.operators.joins import join_back, restrict, store_and_measure
+from earshot.scratch import materialize
 
 # The rating of a user's most played artist.
 TOP_RATING = 10.0
@@ -105,14 +106,18 @@ def rating_changes(base: DataFrame, delta: DataFrame) -> DataFrame:
     pooled = base.select(*NAME_PAIR, "plays", F.col("plays").alias("old")).unionByName(
         delta.select(*NAME_PAIR, "plays"), allowMissingColumns=True
     )
-    sums = pooled.groupBy(*NAME_PAIR).agg(
-        F.sum("old").alias("old_plays"), F.sum("plays").alias("new_plays")
+    sums = materialize(
+        pooled.groupBy(*NAME_PAIR).agg(
+            F.sum("old").alias("old_plays"), F.sum("plays").alias("new_plays")
+        )
     )
     maxima = sums.groupBy("user_name").agg(
-        F.max("old_plays").alias("old_max"), F.max("new_plays").alias("new_max")
+        F.max("old_plays").alias("old_max"),
+        F.max("new_plays").alias("new_max"),
+        F.count("*").alias("row_count"),
     )
     unchanged = F.equal_null("old_plays", "new_plays") & F.equal_null("old_max", "new_max")
-    return lookup(sums, maxima, "user_name", "left").select(
+    return join_back(sums, maxima, ["user_name"]).select(
         *sums.columns,
         rating("old_plays", "old_max").alias("old_rating"),
         rating("new_plays", "new_max").alias("new_rating"),

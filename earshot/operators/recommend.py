@@ -1,24 +1,25 @@
 """Recommendation lists.
 
 ``plays`` are (user_name, artist, plays) rows. A user has heard every artist they have a row for,
-whatever its count, and names that share an id share a history. ``heard`` rows are those of
-``heard_pairs``.
+whatever its count, and names that share an id share a history. ``heard`` holds the id pairs of such
+rows, repeats allowed.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.ids import ID_PAIR, NAME_PAIR, with_ids
+from earshot.functions.ids import ID_PAIR, NAME_PAIR, name_id, with_ids
 from earshot.model import FactorModel
 from earshot.operators.joins import lookup, never_broadcast, restrict, store_and_measure
 from earshot.operators.matching import as_candidates, as_queries, top_matches, top_matches_of_few
 from earshot.operators.names import artist_dictionary
 from earshot.operators.ordering import count_up, in_place_order, number_rows, top_per_group
 from earshot.operators.prediction import known_ids
+from earshot.scratch import materialize
 
 # The length of a recommendation list.
 TOP_K = 10
@@ -29,6 +30,15 @@ def heard_pairs(plays: DataFrame) -> DataFrame:
     return with_ids(plays).select(ID_PAIR)
 
 
+def heard_among(lists: DataFrame, plays: DataFrame) -> DataFrame:
+    """(user_id, artist_id, artist) of the rows whose artist is on anyone's list.
+
+    Top lists draw on a small part of the catalogue, so most plays never reach a shuffle.
+    """
+    listed = restrict(plays.withColumn("artist_id", name_id("artist")), lists, "artist_id")
+    return listed.select(name_id("user_name").alias("user_id"), "artist_id", "artist")
+
+
 def for_users(model: FactorModel, users: DataFrame) -> FactorModel:
     """The model with only those user vectors whose ``user_id`` occurs in ``users``."""
     wanted = users.select("user_id").distinct()
@@ -60,7 +70,7 @@ def top_users(model: FactorModel, k: int = TOP_K, without: DataFrame | None = No
 
 def mark_heard(rows: DataFrame, heard: DataFrame) -> DataFrame:
     """Add ``heard`` to rows in which an id pair occurs once or a few times."""
-    pairs = heard.distinct().withColumn("heard", F.lit(True))
+    pairs = heard.select(ID_PAIR).distinct().withColumn("heard", F.lit(True))
     marked = rows.join(never_broadcast(pairs), ID_PAIR, "left")
     return marked.select(*rows.columns, F.isnotnull("heard").alias("heard"))
 
@@ -71,38 +81,55 @@ def drop_heard(lists: DataFrame, heard: DataFrame, k: int = TOP_K) -> DataFrame:
     return top_per_group(unheard, "user_id", ["place"], k)
 
 
+def apply_serving_rule(top: DataFrame, heard: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add the name ``artist`` to ``top_artists`` rows, and whether each is ``shown`` to its user.
+
+    Heard artists aren't shown, and nothing takes their place. If a remaining id has no name, the
+    model is out of step with the plays: the user isn't ``servable`` and is shown nothing.
+    """
+    names = dictionary.select("artist_id", "artist")
+    usable = F.col("heard") | F.isnotnull("artist")
+    # A window holds one user's top list, never their history.
+    return (
+        lookup(mark_heard(top, heard), names, "artist_id", "left")
+        .withColumn("servable", F.every(usable).over(Window.partitionBy("user_id")))
+        .withColumn("shown", F.col("servable") & ~F.col("heard"))
+    )
+
+
+def recommend(model: FactorModel, plays: DataFrame, k: int = TOP_K) -> DataFrame:
+    """(user_name, place, artist_id, artist, score): what every user of ``plays`` would be shown."""
+    top = materialize(top_artists(model, k))
+    heard = materialize(heard_among(top, plays))
+    shown = apply_serving_rule(top, heard, artist_dictionary(heard)).where("shown")
+    lists = top_per_group(shown, "user_id", ["place"], k)
+    users = with_ids(plays.select("user_name").distinct())
+    return users.join(never_broadcast(lists), "user_id").select(
+        "user_name", "place", "artist_id", "artist", "score"
+    )
+
+
 def serving_lists(
-    model: FactorModel, heard: DataFrame, dictionary: DataFrame, k: int = TOP_K
+    model: FactorModel, plays: DataFrame, dictionary: DataFrame, k: int = TOP_K
 ) -> DataFrame:
-    """The serving rule, for every user of the model: take the top ``k``, then drop heard artists.
+    """The serving rule as one (user_id, top_ids, unheard, servable) row per user of the model.
 
-    One row per ``user_id``. ``top_ids`` is the whole top ``k``. ``unheard`` holds what remains,
-    best first, as (artist_id, artist, score); it may be empty. If a remaining id has no name the
-    model is out of step with the plays: the user isn't ``servable`` and gets nothing.
+    ``top_ids`` is the whole top ``k``. ``unheard`` holds what is shown, best first, as
+    (artist_id, artist, score); it may be empty.
     """
-    marked = mark_heard(top_artists(model, k), heard)
-    named = lookup(marked, dictionary.select("artist_id", "artist"), "artist_id", "left")
-    entries = named.withColumn("entry", F.struct("artist_id", "artist", "score"))
-    all_named = F.every(F.col("heard") | F.isnotnull("artist"))
-    unheard = F.when(all_named, in_place_order("entry", ~F.col("heard"))).otherwise(F.array())
+    top = materialize(top_artists(model, k))
+    judged = apply_serving_rule(top, heard_among(top, plays), dictionary)
+    entries = judged.withColumn("entry", F.struct("artist_id", "artist", "score"))
     return entries.groupBy("user_id").agg(
         in_place_order("artist_id").alias("top_ids"),
-        unheard.alias("unheard"),
-        all_named.alias("servable"),
+        in_place_order("entry", F.col("shown")).alias("unheard"),
+        F.every("servable").alias("servable"),
     )
 
 
 def list_rows(served: DataFrame) -> DataFrame:
-    """(user_name, place, artist_id, artist, score) from (user_name, unheard) rows."""
-    entries = served.select("user_name", F.posexplode("unheard").alias("position", "entry"))
-    return entries.select("user_name", (F.col("position") + 1).alias("place"), "entry.*")
-
-
-def recommend(model: FactorModel, plays: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Apply the serving rule to every user name in ``plays``; see ``serving_lists``."""
-    users = with_ids(plays.select("user_name").distinct())
-    lists = serving_lists(model, heard_pairs(plays), artist_dictionary(plays), k)
-    return list_rows(users.join(never_broadcast(lists), "user_id"))
+    """(user_name, artist_id, artist, score) from (user_name, unheard) rows."""
+    return served.select("user_name", F.inline("unheard"))
 
 
 def recommend_full_lists(model: FactorModel, plays: DataFrame, k: int = TOP_K) -> DataFrame:

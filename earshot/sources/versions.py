@@ -97,7 +97,7 @@ class VersionedFolder:
         """Make data that lies elsewhere the whole content, without copying or changing it."""
         source = Location(self.root.spark, current_snapshot(self.root.spark, path))
         if not source.exists():
-            raise FileNotFoundError(path)
+            raise FileNotFoundError(f"nothing to adopt at {path}")
         name = self._next_name()
         self._commit(name, None, None, notes, snapshot=source.uri(), kept=[], after=name)
 
@@ -163,12 +163,12 @@ def current_snapshot(spark: SparkSession, path: str) -> str:
     """Where the data of ``path`` lies: in its newest snapshot if it has versions, else in it."""
     if not _versions(Location(spark, path)) and not _versions(Location(spark, path) / COMMITS):
         return str(path)
-    paths = VersionedFolder(spark, path).paths()
-    if not paths:
-        raise FileNotFoundError(f"no complete data at {path}")
-    if len(paths) > 1:
+    folder = VersionedFolder(spark, path)
+    if folder.increments():
         raise ValueError(f"the data at {path} is in several parts")
-    return paths[0]
+    if folder.snapshot is None:
+        raise FileNotFoundError(f"no complete data at {path}")
+    return folder.snapshot
 
 
 def _versions(folder: Location) -> list[str]:

@@ -51,6 +51,14 @@ def executed_plan(frame):
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def lose_executor_data(spark):
+    """Drop all shuffle outputs and cached blocks, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs().keySet().toArray():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def rows_of(frame):
     """All rows as tuples."""
     return [tuple(row) for row in frame.collect()]

@@ -1,4 +1,4 @@
-"""What keeps large and skewed inputs affordable: pushdown, bounded broadcasts, split hot keys."""
+"""What large inputs depend on: pushdown, bounded broadcasts, split hot keys and recomputation."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,8 +7,9 @@ from earshot.operators.joins import BROADCAST_LIMIT, MAX_HOT_KEYS, lookup, restr
 from earshot.operators.ordering import top_per_group
 from earshot.operators.ratings import add_plays, rate, sum_plays
 from earshot.plans import ratings, recommendations
+from earshot.plans.catalog import QUERIES
 from earshot.scratch import materialize
-from tests.support import NO_BROADCASTS, assert_rows, executed_plan, plays_table
+from tests.support import NO_BROADCASTS, assert_rows, executed_plan, lose_executor_data, plays_table
 
 ROWS = 6 * MAX_HOT_KEYS
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -89,3 +90,14 @@ def test_recommending_makes_no_row_per_user_and_artist(spark, small_dir, configu
     plan = executed_plan(recommendations.recommend_unheard(spark, small_dir))
     for operator in ("CartesianProduct", "Broadcast", "SinglePartition", "BatchEvalPython"):
         assert operator not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["collision_free_ids", "export_rating_lines", "listening_components", "retrain_churn"],
+)
+def test_a_result_outlives_the_executors(spark, odd_dir, name):
+    result = QUERIES[name](spark, odd_dir)
+    before = result.collect()
+    lose_executor_data(spark)
+    assert_rows(result, before)
