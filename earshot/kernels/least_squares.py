@@ -13,6 +13,8 @@ from earshot.kernels.arrays import runs
 
 COUNT, SQUARES, FIRST_TARGET = range(3)
 IDS_AT_ONCE = 1_024
+# The smallest penalty, relative to an id's Gram matrix, that rounding can't wipe out.
+RIDGE_FLOOR = 1e-13
 
 
 def sums_width(rank: int) -> int:
@@ -56,9 +58,11 @@ def solve(
     vectors = np.empty((len(sums), rank))
     for start in range(0, len(sums), IDS_AT_ONCE):
         piece = sums[start : start + IDS_AT_ONCE]
-        ridge = regularization * piece[:, COUNT, None, None] * np.eye(rank)
+        grams = piece[:, columns] + background
+        floor = RIDGE_FLOOR * np.linalg.trace(grams)
+        ridge = np.maximum(regularization * piece[:, COUNT], floor)[:, None, None] * np.eye(rank)
         targets = piece[:, FIRST_TARGET : FIRST_TARGET + rank, None]
-        solved = np.linalg.solve(piece[:, columns] + ridge + background, targets)
+        solved = np.linalg.solve(grams + ridge, targets)
         vectors[start : start + IDS_AT_ONCE] = solved[..., 0]
     return vectors
 

@@ -1,7 +1,8 @@
 """What one block of users, or of artists, does in its turn of alternating least squares.
 
-A block holds the ratings of some of its ids. Blocks of the two sides take turns and exchange
-(block, sender, kind, id, values) rows; see ``earshot.operators.alternating``.
+A block holds the ratings of some of its ids; the ids at the other end of those ratings are its
+*partners*. Blocks of the two sides take turns and exchange (block, sender, kind, id, values) rows,
+which Spark shuffles to their ``block``; see ``earshot.operators.alternating``.
 """
 
 from __future__ import annotations
@@ -15,19 +16,24 @@ import pyarrow.compute as pc
 from earshot.kernels.arrays import from_matrix, runs
 from earshot.kernels.least_squares import fit_totals, solve, sums_width, vector_sums
 
-# Kinds of rows that a turn uses up: an id's partial sums, an id's vector, a block's Gram matrix.
-SUMS, VECTOR, BACKGROUND = "sums", "vector", "background"
+# Kinds of rows that last one turn: an id's partial sums, an id's vector, a block's Gram matrix.
+SUMS, VECTOR, GRAM = "sums", "vector", "gram"
 # Kinds of rows that are handed on to the end: a turn's ``fit_totals``, and the final vectors.
 RESULTS = TOTALS, USER, ARTIST = "totals", "user", "artist"
 
 
-class Objective(NamedTuple):
-    """What is minimized, and by how many blocks. If ``implicit``, unrated pairs should score 0."""
+class Turn(NamedTuple):
+    """What all blocks are told in a turn.
 
+    ``background`` is the Gram matrix of the whole other side if unrated pairs should score 0.
+    ``keep_as`` is the kind under which the vectors are kept, in a side's last turn.
+    """
+
+    number: int
     rank: int
     regularization: float
-    implicit: bool
-    blocks: int
+    background: np.ndarray | float
+    keep_as: str | None
 
 
 class Runs(NamedTuple):
@@ -47,6 +53,7 @@ class Runs(NamedTuple):
     targets: np.ndarray
 
     def sums(self, partner_vectors: np.ndarray) -> np.ndarray:
+        """Each id's normal equations, as far as this block's ratings go."""
         terms = vector_sums(self.sizes, self.partners, self.weights, self.targets, partner_vectors)
         return np.column_stack([self.counts, self.squares, terms])
 
@@ -63,7 +70,7 @@ def pack(ratings: pa.Table) -> pa.Table:
     )
     by_own = _runs(ratings, "id", "block", own, partner)
     by_partner = _runs(ratings, "partner_id", "partner_block", partner, own)
-    both = pa.table([pa.array(pair) for pair in zip(by_own, by_partner)], names=Runs._fields)
+    both = pa.table([_two_lists(*pair) for pair in zip(by_own, by_partner)], names=Runs._fields)
     stream = pa.BufferOutputStream()
     with pa.ipc.new_stream(stream, both.schema) as writer:
         writer.write_table(both)
@@ -71,44 +78,40 @@ def pack(ratings: pa.Table) -> pa.Table:
     return pa.table({"block": ratings["block"][:1], **packed})
 
 
-def opening(block: int, packed: pa.Table, inbox: pa.Table, objective: Objective) -> pa.Table:
+def opening(block: int, packed: pa.Table, inbox: pa.Table, rank: int) -> pa.Table:
     """What the other side needs to know when the block's own vectors are given, in ``inbox``."""
     own, partners = _unpack(packed)
-    given, vectors = _received(inbox, VECTOR, objective.rank)
-    return _announce(block, partners, vectors[_find(own.ids, given["id"])], vectors, objective)
+    given, vectors = _received(inbox, VECTOR, rank)
+    return _announce(block, partners, vectors[_find(own.ids, given["id"])], vectors)
 
 
-def take_turn(
-    block: int,
-    packed: pa.Table,
-    inbox: pa.Table,
-    objective: Objective,
-    turn: int,
-    keep_as: str | None,
-) -> pa.Table:
-    """Fit the block's ids. Whoever sent sums for an id gets its vector in return."""
-    rank, regularization = objective.rank, objective.regularization
-    own, partners = _unpack(packed)
-    answers, answered = _received(inbox, VECTOR, rank)
-    questions, partial_sums = _received(inbox, SUMS, sums_width(rank))
-    background = _received(inbox, BACKGROUND, rank * rank)[1].sum(axis=0).reshape(rank, rank)
+def take_turn(block: int, packed: pa.Table, inbox: pa.Table, turn: Turn) -> pa.Table:
+    """Fit the block's ids to the ratings that it holds and to the sums that others sent for them.
 
+    Each sender gets the id's vector in return. The block's own partners get sums in the same way,
+    and their vectors are in the ``inbox`` of its next turn.
+    """
+    own, partners = _unpack(packed)
+    answers, partner_vectors = _received(inbox, VECTOR, turn.rank)
+    questions, partial_sums = _received(inbox, SUMS, sums_width(turn.rank))
     asked, senders = questions["id"].to_numpy(), questions["sender"].to_numpy()
+
     ids, positions = np.unique(np.concatenate([own.ids, asked]), return_inverse=True)
     own_rows, asked_rows = np.split(positions, [len(own.ids)])
-    sums = np.zeros((len(ids), sums_width(rank)))
-    sums[own_rows] = own.sums(answered[_find(partners.ids, answers["id"])])
+    sums = np.zeros((len(ids), sums_width(turn.rank)))
+    sums[own_rows] = own.sums(partner_vectors[_find(partners.ids, answers["id"])])
     np.add.at(sums, asked_rows, partial_sums)
-    vectors = solve(sums, rank, regularization, background)
+    vectors = solve(sums, turn.rank, turn.regularization, turn.background)
+    totals = fit_totals(sums, vectors, turn.regularization)
 
     outbox = [
-        _announce(block, partners, vectors[own_rows], vectors, objective),
+        _announce(block, partners, vectors[own_rows], vectors),
         _rows(senders, block, VECTOR, asked, vectors[asked_rows]),
-        _rows(block, block, TOTALS, turn, fit_totals(sums, vectors, regularization)[None]),
+        _rows(block, block, TOTALS, turn.number, totals.reshape(1, -1)),
         inbox.filter(pc.is_in(inbox["kind"], pa.array(RESULTS))),
     ]
-    if keep_as:
-        outbox.append(_rows(block, block, keep_as, ids, vectors))
+    if turn.keep_as:
+        outbox.append(_rows(block, block, turn.keep_as, ids, vectors))
     return pa.concat_tables(outbox, promote_options="default")
 
 
@@ -121,6 +124,11 @@ def _runs(ratings: pa.Table, key: str, home: str, rows: np.ndarray, partners: np
     return Runs(ids, blocks, sizes, counts, squares, partners[order], weights, targets)
 
 
+def _two_lists(first: np.ndarray, second: np.ndarray) -> pa.ListArray:
+    offsets = [0, len(first), len(first) + len(second)]
+    return pa.ListArray.from_arrays(offsets, np.concatenate([first, second]))
+
+
 def _unpack(packed: pa.Table) -> list[Runs]:
     if not len(packed):
         return [Runs(*(np.empty(0, np.int64) for _ in Runs._fields))] * 2
@@ -137,14 +145,11 @@ def _find(ids: np.ndarray, among: pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(ids, among).to_numpy()
 
 
-def _announce(
-    block: int, partners: Runs, holders: np.ndarray, vectors: np.ndarray, objective: Objective
-) -> pa.Table:
+def _announce(block: int, partners: Runs, holders: np.ndarray, vectors: np.ndarray) -> pa.Table:
     """Partial sums for the partners of the ``holders``, and the Gram matrix of all ``vectors``."""
     sums = _rows(partners.blocks, block, SUMS, partners.ids, partners.sums(holders))
-    everyone = np.arange(objective.blocks if objective.implicit else 0)
-    grams = np.tile((vectors.T @ vectors).ravel(), (len(everyone), 1))
-    return pa.concat_tables([sums, _rows(everyone, block, BACKGROUND, 0, grams)])
+    gram = _rows(block, block, GRAM, 0, (vectors.T @ vectors).reshape(1, -1))
+    return pa.concat_tables([sums, gram])
 
 
 def _rows(

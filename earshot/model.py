@@ -18,6 +18,10 @@ class Settings:
     regularization: float = 0.01
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.rank, self.iterations, self.regularization) <= 0:
+            raise ValueError(f"rank, iterations and regularization must be positive: {self}")
+
 
 # The production settings, and the three settings that model comparison tries, in order.
 PRODUCTION = Settings()

@@ -1,4 +1,4 @@
-"""Alternating least squares for the two cases that Spark ML doesn't cover.
+"""Alternating least squares for the cases that Spark ML doesn't cover.
 
 Spark ML always starts from random vectors, and it keeps all ratings of an id in one task. Here
 training can start from given vectors, and no task's work depends on how hot an id is:
@@ -17,17 +17,18 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.ids import ID_PAIR
 from earshot.kernels import turns
-from earshot.kernels.turns import Objective
 from earshot.model import FactorModel, Settings
+from earshot.operators.joins import FIELD_BYTES, broadcast_within
 from earshot.scratch import materialize, materialize_with_totals
 from earshot.session import cached, concurrently, task_count
 
-RATINGS_PER_BLOCK = 1_000_000
+RATINGS_PER_BLOCK = 4_000_000
 # A user is hot if they would fill more than one part in this many of a block.
 HOT_PARTS = 8
 # The turns after which the lineage is cut, and so the most that a lost executor can cost.
@@ -56,23 +57,26 @@ class RatingBlocks:
 
     def fit(self, settings: Settings, users: DataFrame | None = None) -> Fitted:
         """Start from the vectors of all ``users``, or from random ones; artists move first."""
-        objective = Objective(settings.rank, settings.regularization, self.implicit, self.count)
         if users is None:
             users = _random_vectors(self.user_ids, settings)
-        rows = self._opening(users, objective)
+        rows = self._opening(users, settings.rank)
         sides = [(turns.ARTIST, self.held_by_artists), (turns.USER, self.held_by_users)]
-        last = 2 * settings.iterations
-        for turn, (side, held) in enumerate(sides * settings.iterations, start=1):
-            keep_as = side if turn >= last - 1 else None
-            action = partial(turns.take_turn, objective=objective, turn=turn, keep_as=keep_as)
-            rows = self._turn(held, rows, action)
-            if turn % TURNS_PER_JOB == 0 and turn < last:
+        for taken, (side, held) in enumerate(sides * settings.iterations):
+            if self.implicit or (taken and taken % TURNS_PER_JOB == 0):
                 rows = materialize(rows)
+            turn = turns.Turn(
+                number=taken + 1,
+                rank=settings.rank,
+                regularization=settings.regularization,
+                background=_summed_gram(rows, settings.rank) if self.implicit else 0.0,
+                keep_as=side if taken // 2 == settings.iterations - 1 else None,
+            )
+            rows = self._turn(held, rows, partial(turns.take_turn, turn=turn))
         rows = materialize(rows.where(F.col("kind").isin(*turns.RESULTS)))
         model = FactorModel(_kept(rows, turns.USER), _kept(rows, turns.ARTIST), settings.rank)
         return Fitted(model, _progress(rows))
 
-    def _opening(self, users: DataFrame, objective: Objective) -> DataFrame:
+    def _opening(self, users: DataFrame, rank: int) -> DataFrame:
         """What the artists get before their first turn: sums, and the vectors of hot users."""
         given = users.select(
             F.lit(turns.VECTOR).alias("kind"),
@@ -80,7 +84,7 @@ class RatingBlocks:
             F.col("features").cast("array<double>").alias("values"),
         )
         at_home = given.withColumn("block", _block_of("id", self.count))
-        sums = self._turn(self.held_by_users, at_home, partial(turns.opening, objective=objective))
+        sums = self._turn(self.held_by_users, at_home, partial(turns.opening, rank=rank))
         hot = self.held_by_artists.select("block", F.explode("partner_ids").alias("id"))
         return sums.unionByName(hot.join(given, "id"), allowMissingColumns=True)
 
@@ -109,7 +113,7 @@ def rating_blocks(
     count = task_count(spark, totals["ratings"], 100_000, block_size)
     # At most HOT_PARTS users per block can be this large.
     hot = sizes.where(F.col("count") > totals["ratings"] // (count * HOT_PARTS))
-    hot = F.broadcast(hot.select("user_id"))
+    hot = broadcast_within(hot.select("user_id"), FIELD_BYTES * count * HOT_PARTS)
 
     def in_blocks(ratings: DataFrame, key: str) -> DataFrame:
         return ratings.withColumn("block", _block_of(key, count)).repartitionById(count, "block")
@@ -164,6 +168,15 @@ def _random_vectors(users: DataFrame, settings: Settings) -> DataFrame:
     return users.withColumn("features", F.array(*(F.pmod(draw, 2**20) / 2**20 for draw in draws)))
 
 
+def _summed_gram(rows: DataFrame, rank: int) -> np.ndarray:
+    """The Gram matrix of all vectors of the side that has just moved."""
+    entries = rows.where(F.col("kind") == turns.GRAM).select(F.posexplode("values"))
+    gram = np.zeros(rank * rank)
+    for position, total in entries.groupBy("pos").sum("col").collect():
+        gram[position] = total
+    return gram.reshape(rank, rank)
+
+
 def _kept(rows: DataFrame, side: str) -> DataFrame:
     return rows.where(F.col("kind") == side).select(
         F.col("id").alias(f"{side}_id"), F.col("values").cast("array<float>").alias("features")

@@ -54,7 +54,9 @@ def count_up(rows: DataFrame, last: str, name: str) -> DataFrame:
     starts = F.sequence(F.lit(1), F.col(last), F.lit(RANGE_PIECE))
     pieces = rows.withColumn(name, F.explode(starts))
     piece = F.sequence(name, F.least(F.col(name) + RANGE_PIECE - 1, F.col(last)))
-    return pieces.repartition(*pieces.columns).withColumn(name, F.explode(piece))
+    # A fixed number of tasks, because the pieces look small until they are unrolled.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return pieces.repartition(tasks, *pieces.columns).withColumn(name, F.explode(piece))
 
 
 def _sorted_ranges(rows: DataFrame, order: Columns) -> DataFrame:

@@ -134,7 +134,7 @@ def list_rows(served: DataFrame) -> DataFrame:
 
 def recommend_full_lists(model: FactorModel, plays: DataFrame, k: int = TOP_K) -> DataFrame:
     """``k`` named artists per user of the model, with heard ones removed before the cut."""
-    dictionary = artist_dictionary(plays).select("artist_id", "artist")
+    dictionary = materialize(artist_dictionary(plays).select("artist_id", "artist"))
     named = replace(model, artists=model.artists.join(dictionary, "artist_id", "left_semi"))
     lists = lookup(top_artists(named, k, heard_pairs(plays)), dictionary, "artist_id", "left")
     return lists.select("user_id", "place", "artist_id", "artist", "score")

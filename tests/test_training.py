@@ -20,7 +20,7 @@ from earshot.sources.store import RecommendationStore
 from earshot.sources.tables import small_table
 from earshot.sources.versions import current_snapshot
 from tests import brute_force
-from tests.brute_force import flipped, name_id, ridge, squared_errors, triples, variance
+from tests.brute_force import Play, flipped, name_id, ridge, squared_errors, triples, variance
 from tests.support import assert_rows, vector_table, write_text
 
 TRIPLES = "user_id bigint, artist_id bigint, rating double"
@@ -67,6 +67,14 @@ def test_a_planted_low_rank_matrix_is_recovered_on_held_out_cells(spark, ratings
     assert error.mse < variance(held_out) / 20
 
 
+def test_the_most_negative_play_count_does_not_end_training(spark, small_dir):
+    plays = brute_force.base(small_dir)
+    plays += [Play("wrapped", plays[0].artist, 1), Play("wrapped", "obscure", -(2**31))]
+    ratings = triples(plays)
+    table = small_table(spark, ratings, TRIPLES)
+    assert fit_error(fit_explicit(table), table).first().mse < variance(ratings) / 4
+
+
 def test_a_hot_id_is_shared_between_blocks_and_still_solved_exactly(spark):
     rng = np.random.default_rng(1)
     artists = dict(enumerate(rng.normal(size=(400, 3)).astype(np.float32).astype(float)))
