@@ -1,44 +1,36 @@
-"""The command line: one subcommand per job."""
+"""What each command does. A function's documentation is its command's help text."""
 
 from __future__ import annotations
 
-import inspect
-import logging
-import sys
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from argparse import Namespace
+from dataclasses import asdict, replace
 
 from pyspark.sql import SparkSession
 
 from earshot.jobs import compare, export, load, merge, prepare, recommend, train
 from earshot.model import PRODUCTION, Settings
-from earshot.operators.recommend import TOP_K
-from earshot.operators.requests import RETRAIN_THRESHOLD
-from earshot.operators.splits import FOLDERS, WEIGHTS
-from earshot.plans.catalog import QUERIES, describe_queries
+from earshot.operators.evaluation import coverage, model_errors
+from earshot.operators.splits import FOLDERS
+from earshot.operators.training import IMPLICIT
+from earshot.plans.catalog import QUERIES
 from earshot.scratch import scratch_path
-from earshot.session import build_session
 from earshot.sources import lines
 from earshot.sources.deployment import Deployment
 from earshot.sources.models import ModelFolder, read_spark_model
 from earshot.sources.plays import PlayBase
 from earshot.sources.store import RecommendationStore
+from earshot.sources.tables import PUTS, read_parquet
 from earshot.sources.text_files import read_lines
 from earshot.sources.versions import VersionedFolder
-from earshot.streaming.buffering import BufferPlays, CompactBase
+from earshot.streaming.buffering import BufferPlays, CompactBase, LiveRatings
 from earshot.streaming.feeds import parquet_feed, socket_feed, text_feed
-from earshot.streaming.job import LIVE_INTERVAL, StreamJob
+from earshot.streaming.job import StreamJob
 from earshot.streaming.monitors import BatchCounts, DailyAdmissions, HeavyRequesters, HourlyPlays
 from earshot.streaming.serving import Serving
 
 PARSERS = {"plays": lines.parse_plays, "delta": lines.parse_delta, "ratings": lines.parse_ratings}
-MONITORS = {
-    "load": BatchCounts,
-    "first-requests": DailyAdmissions,
-    "hourly-charts": HourlyPlays,
-    "heavy-users": HeavyRequesters,
-}
+WINDOWED_MONITORS = {"first-requests": DailyAdmissions, "hourly-charts": HourlyPlays}
+MONITORS = {"load": BatchCounts, "heavy-users": HeavyRequesters, **WINDOWED_MONITORS}
 
 
 def run_prepare(spark: SparkSession, args: Namespace) -> None:
@@ -72,6 +64,9 @@ def run_train(spark: SparkSession, args: Namespace) -> None:
     if args.warm_start:
         model, plays = ModelFolder(spark, args.model).load(), PlayBase(spark, args.base).read()
         train.train_further(model, plays, args.model, _settings(args)).orderBy("iteration").show()
+    elif args.implicit:
+        plays = PlayBase(spark, args.base).read()
+        train.train_implicit(plays, args.model, _settings(args, IMPLICIT))
     else:
         train.train_model(spark, args.base, args.model, _settings(args))
 
@@ -86,6 +81,13 @@ def run_import_model(spark: SparkSession, args: Namespace) -> None:
     ModelFolder(spark, args.model).save(read_spark_model(spark, args.source))
 
 
+def run_evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Print the saved model's error on some plays, and how many of their ids it doesn't know."""
+    model, plays = ModelFolder(spark, args.model).load(), PlayBase(spark, args.base).read()
+    model_errors(model, plays).show()
+    coverage(model, plays).show()
+
+
 def run_merge(spark: SparkSession, args: Namespace) -> None:
     """Add the delta to the base and clear it."""
     merge.merge_delta(spark, args.base, args.delta, args.quarantine, as_text=not args.parquet)
@@ -96,11 +98,26 @@ def run_refresh(spark: SparkSession, args: Namespace) -> None:
     merge.refresh_model(spark, args.base, args.delta, args.model, args.quarantine, _settings(args))
 
 
+def run_bootstrap(spark: SparkSession, args: Namespace) -> None:
+    """Go from a raw play export to a saved model and a filled store in one run."""
+    paths = (args.export, args.model, args.store, args.quarantine)
+    recommend.recommend_from_export(spark, *paths, _settings(args), args.top)
+
+
 def run_recommend(spark: SparkSession, args: Namespace) -> None:
     """Write every user's recommendations to the store."""
     recommend.recommend_to_all(spark, args.base, args.model, args.store, args.top)
 
 
+def run_upsert(spark: SparkSession, args: Namespace) -> None:
+    """Apply another model's writes to the store; a write never replaces a newer cell."""
+    store, puts = RecommendationStore(spark, args.store), read_parquet(spark, PUTS, [args.puts])
+    if args.replace_lists:
+        store.replace_lists(puts)
+    else:
+        store.upsert(puts)
+
+
 def run_show(spark: SparkSession, args: Namespace) -> None:
     """Print a user's best stored recommendations."""
     RecommendationStore(spark, args.store).of_user(args.user).show(args.top, truncate=False)
@@ -123,9 +140,17 @@ def run_buffer(spark: SparkSession, args: Namespace) -> None:
     _follow_feed(spark, args, job, f"{args.state}/checkpoint")
 
 
+def run_live_ratings(spark: SparkSession, args: Namespace) -> None:
+    """Keep the ratings of a request stream's users current; with --once, print some of them."""
+    job = LiveRatings(PlayBase(spark, args.base).read(), f"{args.state}/ratings")
+    _follow_feed(spark, args, job, f"{args.state}/checkpoint")
+    job.result().show()
+
+
 def run_monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep a summary of a request stream up to date; with --once, print it."""
-    job = MONITORS[args.summary](spark, f"{args.state}/summary")
+    options = {"lateness": args.lateness} if args.summary in WINDOWED_MONITORS else {}
+    job = MONITORS[args.summary](spark, f"{args.state}/summary", **options)
     _follow_feed(spark, args, job, f"{args.state}/checkpoint")
     job.result().show()
 
@@ -161,95 +186,9 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="earshot", description="Artist recommendations from play counts.")
-    parser.add_argument("--master", help="Spark master URL, if spark-submit doesn't set one")
-    subparsers = parser.add_subparsers(required=True, metavar="command")
-
-    def command(run: Callable, *positional: str) -> ArgumentParser:
-        name, purpose = run.__name__.removeprefix("run_").replace("_", "-"), inspect.getdoc(run)
-        subparser = subparsers.add_parser(name, help=purpose, description=purpose)
-        subparser.set_defaults(run=run)
-        for argument in positional:
-            subparser.add_argument(argument)
-        return subparser
-
-    preparing = command(run_prepare, "export", *FOLDERS, "quarantine")
-    preparing.add_argument("--weights", type=float, nargs=3, default=WEIGHTS)
-    preparing.add_argument("--seed", type=int, default=0)
-    command(run_load, "lines", "output").add_argument("--format", choices=PARSERS, default="plays")
-    command(run_compare, *FOLDERS)
-    command(run_select, "training", "validation", "model")
-    training = _with_settings(command(run_train, "base", "model"))
-    training.add_argument("--warm-start", action="store_true", help="continue the saved model")
-    _with_settings(command(run_train_ratings, "ratings", "model", "quarantine"))
-    command(run_import_model, "source", "model")
-    merging = command(run_merge, "base", "delta", "quarantine")
-    merging.add_argument("--parquet", action="store_true", help="write Parquet instead of text")
-    _with_settings(command(run_refresh, "base", "delta", "model", "quarantine"))
-    _with_top(command(run_recommend, "base", "model", "store"))
-    _with_top(command(run_show, "store", "user"))
-    serving = command(run_serve, "base", "model", "delta", "store", "state")
-    _with_feed(_with_top(_with_settings(serving)))
-    _with_threshold(serving, "requests after which the model is retrained; 0 never retrains")
-    buffering = _with_feed(command(run_buffer, "delta", "state"))
-    buffering.add_argument("--base", help="the base that the plays are merged into")
-    _with_threshold(buffering, "requests after which the plays are merged")
-    monitoring = _with_feed(command(run_monitor))
-    monitoring.add_argument("summary", choices=MONITORS)
-    monitoring.add_argument("state")
-    command(run_export_ratings, "base", "output")
-    command(run_export_cells, "store", "output")
-    command(run_adopt, "source", "folder")
-    listing = command(run_files, "folder")
-    listing.add_argument("--superseded", action="store_true", help="print the old versions instead")
-    querying = command(run_query)
-    querying.formatter_class, querying.epilog = RawDescriptionHelpFormatter, describe_queries()
-    querying.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
-    querying.add_argument("tables")
-    querying.add_argument("--output", help="a new folder for the result; otherwise it is shown")
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("earshot").setLevel(logging.INFO)
-    try:
-        return args.run(build_session(master=args.master), args) or 0
-    except (FileNotFoundError, NotADirectoryError) as error:
-        print(f"earshot: {error}", file=sys.stderr)
-        return 1
-
-
-def _with_settings(parser: ArgumentParser) -> ArgumentParser:
-    for name, value in asdict(PRODUCTION).items():
-        parser.add_argument(f"--{name}", type=type(value), default=value, help=f"default {value}")
-    return parser
-
-
-def _with_top(parser: ArgumentParser) -> ArgumentParser:
-    parser.add_argument("--top", type=int, default=TOP_K, help="artists per user")
-    return parser
-
-
-def _with_threshold(parser: ArgumentParser, meaning: str) -> ArgumentParser:
-    parser.add_argument("--threshold", type=int, default=RETRAIN_THRESHOLD, help=meaning)
-    return parser
-
-
-def _with_feed(parser: ArgumentParser) -> ArgumentParser:
-    feed = parser.add_mutually_exclusive_group(required=True)
-    feed.add_argument("--socket", metavar="HOST:PORT", help="read request lines from a TCP server")
-    feed.add_argument("--text", metavar="FOLDER", help="watch a folder of request text files")
-    feed.add_argument("--parquet", metavar="FOLDER", help="watch a folder of logged requests")
-    parser.add_argument("--interval", default=LIVE_INTERVAL, help="time between batches")
-    parser.add_argument("--once", action="store_true", help="stop after what has arrived so far")
-    return parser
-
-
-def _settings(args: Namespace) -> Settings:
-    return Settings(**{name: getattr(args, name) for name in asdict(PRODUCTION)})
+def _settings(args: Namespace, defaults: Settings = PRODUCTION) -> Settings:
+    given = {name: getattr(args, name) for name in asdict(defaults)}
+    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
 def _follow_feed(spark: SparkSession, args: Namespace, job: StreamJob, checkpoint: str) -> None:

@@ -79,14 +79,24 @@ def sum_plays(*inputs: DataFrame) -> DataFrame:
     return pool_plays(*inputs).groupBy(*NAME_PAIR).agg(F.sum("plays").alias("plays"))
 
 
+def by_user(plays: DataFrame) -> DataFrame:
+    """Put each user's rows next to each other, for a table that will be read many times.
+
+    Summing scatters them over all partitions. Together they compress well, and a task can reduce
+    them to one maximum. Rebalancing lets many tasks share a hot user.
+    """
+    return plays.hint("rebalance", "user_name").sortWithinPartitions("user_name")
+
+
 def add_plays(totals: DataFrame, delta: DataFrame) -> DataFrame:
     """``sum_plays`` for ``totals`` that already have one row per pair.
 
-    If the delta is small, only the pairs that it touches are shuffled; the rest is just copied.
+    If the delta is small, only the pairs that it touches are shuffled; the rest is copied in its
+    order. Otherwise everything is summed anew and arranged ``by_user``.
     """
     added, is_small = store_and_measure(sum_plays(delta))
     if not is_small:
-        return sum_plays(totals, added)
+        return by_user(sum_plays(totals, added))
     pairs = F.broadcast(added.select(NAME_PAIR))
     touched = sum_plays(totals.join(pairs, NAME_PAIR, "left_semi"), added)
     return pool_plays(totals.join(pairs, NAME_PAIR, "left_anti"), touched)

@@ -9,11 +9,10 @@ from earshot.operators.evaluation import (
     calibration,
     coverage,
     error_by_activity,
-    error_report,
+    model_errors,
 )
 from earshot.operators.list_quality import exposure, ranking_metrics
-from earshot.operators.prediction import predict
-from earshot.operators.ratings import pair_moments, rate, rating_triples
+from earshot.operators.ratings import rate, rating_triples
 from earshot.operators.splits import TEST, VALIDATION
 from earshot.sources.tables import Tables
 
@@ -21,8 +20,7 @@ from earshot.sources.tables import Tables
 def saved_model_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared error per folder: over rows, and with repeated pairs matched with each other."""
     tables = Tables(spark, data_dir)
-    pairs = pair_moments(rating_triples(tables.base(), ["folder"]), ["folder"])
-    return error_report(predict(tables.model(), pairs, keep_unknown=True), ["folder"])
+    return model_errors(tables.model(), tables.base(), ["folder"])
 
 
 def baseline_mse(spark: SparkSession, data_dir: str) -> DataFrame:

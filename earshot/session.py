@@ -21,6 +21,11 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state has a row per user and day, more than the executors' heaps should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One turn of the serving loop compiles more than the hundred classes that Spark keeps.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column doubles the time it takes to build a plan.

@@ -107,9 +107,15 @@ def rating_line() -> Column:
 
 
 def fits_record() -> Column:
-    """Whether both names come back whole from a delta or rating line."""
-    opening = RECORD_SEPARATOR[:-1]
-    return ~(F.col("user_name").contains(opening) | F.col("artist").contains(opening))
+    """Whether both names come back whole from a delta or rating line.
+
+    A name is cut if it holds the separator, or ends so that the next colon completes one.
+    """
+    user_is_cut, artist_is_cut = (
+        F.col(name).contains(RECORD_SEPARATOR) | F.col(name).endswith(RECORD_SEPARATOR[:-1])
+        for name in NAME_PAIR
+    )
+    return ~(user_is_cut | artist_is_cut)
 
 
 def _record(value: Column) -> Column:

@@ -1,27 +1,32 @@
 """The command line, from a raw export to served recommendations. The plays are made up."""
 
+import shlex
+
 import pytest
 
-from earshot.cli import build_parser
+from earshot.cli import main
+from earshot.cli.arguments import build_parser
+from earshot.sources.models import ModelFolder
 from earshot.sources.plays import PlayBase
 from earshot.sources.store import RecommendationStore
+from earshot.sources.tables import PUTS, small_table
 from tests.support import assert_rows, write_text
 
 QUICK = "--rank 2 --iterations 2"
+PLAYS = [f"u{u}\tkey\ta{a}\t{u + a}" for u in range(12) for a in range(1, 9) if (u + a) % 3]
 
 
 @pytest.fixture
 def run(spark, tmp_path):
     def run_command(command):
-        args = build_parser().parse_args(command.replace("~", str(tmp_path)).split())
+        args = build_parser().parse_args(shlex.split(command.replace("~", str(tmp_path))))
         return args.run(spark, args)
 
     return run_command
 
 
 def test_a_working_day(spark, run, tmp_path, capsys):
-    plays = [f"u{u}\tkey\ta{a}\t{u + a}" for u in range(12) for a in range(1, 9) if (u + a) % 3]
-    write_text(tmp_path / "export.tsv", *plays, "cut")
+    write_text(tmp_path / "export.tsv", *PLAYS, "cut")
     assert run("load ~/export.tsv ~/refused") == 1
     run("prepare ~/export.tsv ~/training ~/validation ~/test ~/bad")
     run("compare ~/training ~/validation ~/test")
@@ -42,7 +47,7 @@ def test_a_working_day(spark, run, tmp_path, capsys):
         ("u0", "a6"),
     ]
     run(f"refresh ~/base ~/delta ~/model ~/bad {QUICK}")
-    assert PlayBase(spark, tmp_path / "base").read().count() == len(plays) + 2
+    assert PlayBase(spark, tmp_path / "base").read().count() == len(PLAYS) + 2
 
     run("export-ratings ~/base ~/ratings")
     run(f"train-ratings ~/ratings ~/other-model ~/bad {QUICK}")
@@ -51,6 +56,30 @@ def test_a_working_day(spark, run, tmp_path, capsys):
     assert spark.read.parquet(f"{model_path}/user_factors.parquet").count() == 13
 
 
+def test_a_store_is_bootstrapped_and_updated(spark, run, tmp_path):
+    def cells_of_first_user():
+        return RecommendationStore(spark, tmp_path / "store").of_user("u0").drop("score")
+
+    write_text(tmp_path / "export.tsv", *PLAYS, "cut")
+    run(f"bootstrap ~/export.tsv ~/model ~/store ~/bad {QUICK}")
+    assert_rows(cells_of_first_user(), [("a3", 0), ("a6", 0)])
+    small_table(spark, [("u0", "a3", 1.5, 4, 1)], PUTS).write.parquet(str(tmp_path / "puts"))
+    run("upsert ~/puts ~/store")
+    assert_rows(cells_of_first_user(), [("a3", 4), ("a6", 0)])
+    run("upsert ~/puts ~/store --replace-lists")
+    assert_rows(cells_of_first_user(), [("a3", 4)])
+
+
+def test_an_implicit_model_is_trained_and_checked_for_gaps(spark, run, tmp_path, capsys):
+    write_text(tmp_path / "plays.tsv", *PLAYS)
+    run(f"train ~/plays.tsv ~/model --implicit {QUICK}")
+    assert ModelFolder(spark, tmp_path / "model").load().rank == 2
+    write_text(tmp_path / "later.tsv", PLAYS[0], "stranger\tkey\ta1\t7")
+    run("evaluate ~/later.tsv ~/model")
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|1|1|1|" in printed and "|user|1|1|11|1|7|" in printed
+
+
 def test_a_feed_is_buffered_and_monitored(spark, run, tmp_path, capsys):
     write_text(tmp_path / "base" / "plays.tsv", "robot\t\tMuse\t1")
     write_text(tmp_path / "inbox" / "requests", *["robot::::::Muse"] * 3, "cut")
@@ -58,8 +87,23 @@ def test_a_feed_is_buffered_and_monitored(spark, run, tmp_path, capsys):
     assert_rows(PlayBase(spark, tmp_path / "base").read(), [("robot", "Muse", 4)])
     run("monitor heavy-users ~/monitor --text ~/inbox --once")
     assert "robot|3|4" in capsys.readouterr().out.replace(" ", "")
+    run("monitor hourly-charts ~/charts --lateness '2 days' --text ~/inbox --once")
+    assert "|1|Muse|3|" in capsys.readouterr().out.replace(" ", "")
+    run("live-ratings ~/base ~/live --text ~/inbox --once")
+    assert "robot|Muse|7|10.0" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_a_query_can_be_written_out(spark, run, odd_dir, tmp_path):
     run(f"query split_audit {odd_dir} --output ~/audit")
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 3
+
+
+def test_a_missing_model_ends_with_a_message(spark, tmp_path, capsys, monkeypatch):
+    def session_with(master, settings):
+        assert settings == {"spark.sql.shuffle.partitions": "3"}
+        return spark
+
+    monkeypatch.setattr("earshot.cli.build_session", session_with)
+    command = f"--conf spark.sql.shuffle.partitions=3 evaluate {tmp_path} {tmp_path}/model"
+    assert main(command.split()) == 1
+    assert "no complete model" in capsys.readouterr().err

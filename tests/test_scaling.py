@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from earshot.operators.joins import BROADCAST_LIMIT, MAX_HOT_KEYS, lookup, restrict
 from earshot.operators.ordering import top_per_group
-from earshot.operators.ratings import add_plays, rate, sum_plays
+from earshot.operators.ratings import add_plays, by_user, rate, sum_plays
 from earshot.plans import ratings, recommendations
 from earshot.plans.catalog import QUERIES
 from earshot.scratch import materialize
-from tests.support import NO_BROADCASTS, assert_rows, executed_plan, lose_executor_data, plays_table
+from earshot.sources.buckets import BucketedTable
+from tests.support import (
+    NO_BROADCASTS,
+    PLAYS,
+    assert_rows,
+    executed_plan,
+    lose_executor_data,
+    plays_table,
+)
 
 ROWS = 6 * MAX_HOT_KEYS
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -76,6 +84,28 @@ def test_adding_to_summed_plays_equals_summing_all_again(spark, configure, setti
     assert ("LeftAnti, BuildRight" in executed_plan(added)) == (not settings)
 
 
+def test_a_table_by_user_keeps_users_together_but_splits_a_hot_one(skewed, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "140k"})
+    stored = materialize(by_user(skewed.withColumn("payload", F.rand(0))))
+    files = stored.groupBy("user_name").agg(F.count_distinct("_metadata.file_name").alias("files"))
+    files = dict(files.collect())
+    assert files["guest"] > 1
+    assert sum(count == 1 for count in files.values()) > 0.8 * len(files)
+
+
+def test_a_bucketed_table_reads_only_the_buckets_of_the_wanted_keys(spark, skewed, tmp_path):
+    table = BucketedTable(spark, tmp_path, PLAYS, "user_name")
+    table.rows_per_bucket = ROWS // 20
+    table.replace(skewed, ROWS)
+    reopened = BucketedTable(spark, tmp_path, PLAYS, "user_name")
+    wanted = plays_table(spark, [("7", "", 1), ("nobody", "", 1)])
+    found = reopened.buckets_of(wanted)
+    assert_rows(found.where("user_name = '7'"), skewed.where("user_name = '7'").collect())
+    assert found.where("user_name != 'guest'").count() < ROWS / 10
+    assert "PartitionFilters: [bucket" in executed_plan(found)
+    assert reopened.buckets_of(wanted.limit(0)).count() == 0
+
+
 def test_scans_read_only_the_needed_columns_and_folders(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     maxima = executed_plan(ratings.user_max_plays(spark, small_dir))
