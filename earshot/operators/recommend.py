@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from earshot.functions.ids import ID_PAIR, NAME_PAIR, name_id, with_ids
 from earshot.model import FactorModel
-from earshot.operators.joins import lookup, never_broadcast, restrict, store_and_measure
+from earshot.operators.joins import (
+    broadcast_if_small,
+    lookup,
+    never_broadcast,
+    restrict,
+    store_and_measure,
+)
 from earshot.operators.matching import as_candidates, as_queries, top_matches, top_matches_of_few
 from earshot.operators.names import artist_dictionary
 from earshot.operators.ordering import count_up, in_place_order, number_rows, top_per_group
@@ -30,13 +36,14 @@ def heard_pairs(plays: DataFrame) -> DataFrame:
     return with_ids(plays).select(ID_PAIR)
 
 
-def heard_among(lists: DataFrame, plays: DataFrame) -> DataFrame:
-    """(user_id, artist_id, artist) of the rows whose artist is on anyone's list.
+def heard_among(listed: DataFrame, plays: DataFrame) -> DataFrame:
+    """(user_id, artist_id, artist) of the rows with one of the distinct ``listed`` artist ids.
 
     Top lists draw on a small part of the catalogue, so most plays never reach a shuffle.
     """
-    listed = restrict(plays.withColumn("artist_id", name_id("artist")), lists, "artist_id")
-    return listed.select(name_id("user_name").alias("user_id"), "artist_id", "artist")
+    plays = plays.withColumn("artist_id", name_id("artist"))
+    heard = lookup(plays, listed.select("artist_id"), "artist_id", "left_semi")
+    return heard.select(name_id("user_name").alias("user_id"), "artist_id", "artist")
 
 
 def for_users(model: FactorModel, users: DataFrame) -> FactorModel:
@@ -100,7 +107,7 @@ def apply_serving_rule(top: DataFrame, heard: DataFrame, dictionary: DataFrame)
 def recommend(model: FactorModel, plays: DataFrame, k: int = TOP_K) -> DataFrame:
     """(user_name, place, artist_id, artist, score): what every user of ``plays`` would be shown."""
     top = materialize(top_artists(model, k))
-    heard = materialize(heard_among(top, plays))
+    heard = materialize(heard_among(broadcast_if_small(top.select("artist_id").distinct()), plays))
     shown = apply_serving_rule(top, heard, artist_dictionary(heard)).where("shown")
     lists = top_per_group(shown, "user_id", ["place"], k)
     users = with_ids(plays.select("user_name").distinct())
@@ -118,7 +125,9 @@ def serving_lists(
     (artist_id, artist, score); it may be empty.
     """
     top = materialize(top_artists(model, k))
-    judged = apply_serving_rule(top, heard_among(top, plays), dictionary)
+    listed = top.select("artist_id").distinct().join(dictionary, "artist_id", "left")
+    listed = broadcast_if_small(listed.select("artist_id", "artist"))
+    judged = apply_serving_rule(top, heard_among(listed, plays), listed)
     entries = judged.withColumn("entry", F.struct("artist_id", "artist", "score"))
     return entries.groupBy("user_id").agg(
         in_place_order("artist_id").alias("top_ids"),

@@ -14,28 +14,57 @@ from earshot.sources.tables import Tables
 
 
 def artist_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chart of all artists by listeners, with total plays and mean rating."""
+    """The chart of all artists by listeners, with total plays and mean rating.
+
+    Artists with equally many listeners are ordered by plays and then by name.
+
+    Returns (artist, listeners, total_plays, mean_rating, place).
+    """
     return artist_chart(Tables(spark, data_dir).base())
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's plays and estimated listeners over the base, the delta and the request log."""
+    """Each artist's plays and estimated listeners over the base, the delta and the request log.
+
+    The audience as of now, without waiting for a merge. Plays are exact; listeners are typically
+    within two percent, and a user counts once across the three inputs.
+
+    Returns (artist, plays, listeners).
+    """
     tables = Tables(spark, data_dir)
     requested = lines.single_plays(tables.requests())
     return estimate_listeners(pool_plays(tables.base(), tables.delta(), requested))
 
 
 def requester_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artist ids that each requesting user has already heard."""
+    """The artist ids that each requesting user has already heard.
+
+    This is what serving would keep off their lists, so it goes by user id and by the base alone. A
+    user whom the base doesn't know has an empty history.
+
+    Returns (user_name, user_id, heard_count, artist_ids).
+    """
     tables = Tables(spark, data_dir)
     return histories(tables.requests().select("user_name").distinct(), tables.base())
 
 
 def co_listened_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each artist, known to the model or not, the ten that share most listeners with it."""
+    """For each artist, known to the model or not, the ten that share most listeners with it.
+
+    Counts are exact and include every account. The overlap relates them to the two audiences
+    together, which tells a close pair from two that are merely popular.
+
+    Returns (artist, place, other_artist, shared_listeners, overlap).
+    """
     return co_listened(Tables(spark, data_dir).base(), TOP_K)
 
 
 def listening_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's connected group. A model's scores mean nothing between different groups."""
+    """Each user's connected group. A model's scores mean nothing between different groups.
+
+    Two users are connected if a chain of shared artists leads from one to the other. A group goes
+    by the lowest name among its users.
+
+    Returns (user_name, component, component_users, component_artists).
+    """
     return components.listening_components(Tables(spark, data_dir).base())

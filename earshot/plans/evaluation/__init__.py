@@ -18,42 +18,83 @@ from earshot.sources.tables import Tables
 
 
 def saved_model_mse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean squared error per folder: over rows, and with repeated pairs matched with each other."""
+    """Mean squared error per folder: over rows, and with repeated pairs matched with each other.
+
+    The two errors differ where an account repeats its artists. Ratings with an id that the model
+    lacks are counted as dropped.
+
+    Returns (folder, scored_rows, dropped_rows, matched_rows, row_mse, pair_mse).
+    """
     tables = Tables(spark, data_dir)
     return model_errors(tables.model(), tables.base(), ["folder"])
 
 
 def baseline_mse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out error of three simple means: what a factor model must beat to be worth its cost."""
+    """Held-out error of three simple means: what a factor model must beat to be worth its cost.
+
+    The means are those of all training ratings, of the user's and of the artist's. A name that
+    training lacks falls back to the first.
+
+    Returns (predictor, folder, row_count, fallback_rows, mse).
+    """
     return baseline_errors(rate(Tables(spark, data_dir).base(), ["folder"]))
 
 
 def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error and bias from light to heavy listeners, in bands that double in size."""
+    """Error and bias from light to heavy listeners, in bands that double in size.
+
+    An overall error is mostly that of the heaviest accounts; this shows how the others fare. A
+    positive bias means that the model predicts too high.
+
+    Returns (activity_band, users, scored_rows, mse, bias).
+    """
     tables = Tables(spark, data_dir)
     return error_by_activity(tables.model(), rating_triples(tables.base()))
 
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out ratings by predicted rating: whether the high scores that get served are earned."""
+    """Held-out ratings by predicted rating: whether the high scores that get served are earned.
+
+    A band is one point of the scale; -1 and 10 collect the predictions outside it.
+
+    Returns (band, row_count, mean_prediction, mean_rating, mse).
+    """
     tables = Tables(spark, data_dir)
     return calibration(tables.model(), rating_triples(tables.base(VALIDATION, TEST), ["folder"]))
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user, precision, recall and gain of their top ten against their test artists."""
+    """Per user, precision, recall and gain of their top ten against their test artists.
+
+    Users see lists, not predicted ratings, so this judges the lists. Artists known from training or
+    validation are neither listed nor counted as relevant.
+
+    Returns (user_id, relevant, hits, precision_at_10, recall_at_10, ndcg_at_10).
+    """
     tables = Tables(spark, data_dir)
     return ranking_metrics(tables.model(), tables.base())
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each artist is recommended, beside how many listen to it already."""
+    """How often each artist is recommended, beside how many listen to it already.
+
+    Reveals a model that shows everyone the same few artists. Every artist of the model has a row,
+    including those that nobody is shown.
+
+    Returns (artist_id, top_ten_users, shown_users, listeners, shown_share).
+    """
     tables = Tables(spark, data_dir)
     artists = exposure(tables.model(), tables.base())
     return artists.withColumnRenamed("listed_users", "top_ten_users")
 
 
 def saved_model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For users and for artists, the ids that base and model don't share, and the rows affected."""
+    """For users and for artists, the ids that base and model don't share, and the rows affected.
+
+    Users that only the base has get no answer, and artists that only the model has lack a name.
+    Rising numbers mean that it is time to retrain.
+
+    Returns (side, in_both, base_only, model_only, uncovered_rows, uncovered_plays).
+    """
     tables = Tables(spark, data_dir)
     return coverage(tables.model(), tables.base())

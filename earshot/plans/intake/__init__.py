@@ -27,7 +27,13 @@ STRICT_REPORT = (
 
 
 def parse_play_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good lines of the raw export as typed rows with ids; bad lines are set aside."""
+    """The good lines of the raw export as typed rows with ids; bad lines are set aside.
+
+    A line is good if its fourth field is a 32-bit integer. Repeated lines stay, and zero or
+    negative counts are taken as they come.
+
+    Returns (line_no, user_name, user_id, artist, artist_id, plays).
+    """
     parsed = lines.parse_plays(Tables(spark, data_dir).read("play_lines"))
     Quarantine(spark, scratch_path(spark, "quarantine")).report(lines.bad(parsed, "play_lines"))
     plays = with_ids(lines.good(parsed))
@@ -35,7 +41,13 @@ def parse_play_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every malformed line of the four text inputs with its reason, as written to a quarantine."""
+    """Every malformed line of the four text inputs with its reason, as written to a quarantine.
+
+    The reason is missing_field, bad_plays, bad_id or bad_rating. The text is kept untouched, so
+    that whoever produces the input can repair and resend it.
+
+    Returns (source_table, line_no, reason, line).
+    """
     tables = Tables(spark, data_dir)
     found = [
         lines.bad(lines.parse_plays(tables.read("play_lines")), "play_lines"),
@@ -49,7 +61,13 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw export and the delta, each only if all its lines are good; report on both."""
+    """Load the raw export and the delta, each only if all its lines are good; report on both.
+
+    For inputs of which a part would be worse than nothing. A refused input leaves no output, and
+    its row points to the first line to repair.
+
+    Returns (source_table, total_lines, bad_lines, first_bad_line_no, accepted, loaded_lines).
+    """
     tables = Tables(spark, data_dir)
     parsers = {"play_lines": lines.parse_plays, "delta_lines": lines.parse_delta}
 
@@ -61,39 +79,79 @@ def strict_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating file as (user id, artist id, rating); a bad line gives zeros and is marked."""
+    """The rating file as (user id, artist id, rating); a bad line gives zeros and is marked.
+
+    For consumers that need exactly one row per line. Ids count as written, and NaN and the
+    infinities are valid ratings.
+
+    Returns (line_no, user_id, artist_id, rating, is_bad).
+    """
     return _rating_file(spark, data_dir).drop("user_name", "artist")
 
 
 def load_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating file with its names; a bad line gives empty names and zeros."""
+    """The rating file with its names; a bad line gives empty names and zeros.
+
+    Shows an old rating file as it was written: names aren't trimmed or checked against the ids.
+
+    Returns (line_no, user_name, user_id, artist, artist_id, rating).
+    """
     return _rating_file(spark, data_dir).drop("is_bad")
 
 
 def delta_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The waiting streamed plays, counted per user and artist."""
+    """The waiting streamed plays, counted per user and artist.
+
+    This is what the next merge will add. Each line is one play; ids are made anew from the trimmed
+    names, because the written ones may include padding.
+
+    Returns (user_name, artist, user_id, artist_id, plays).
+    """
     counts = with_ids(sum_plays(Tables(spark, data_dir).delta()))
     return counts.select("user_name", "artist", "user_id", "artist_id", "plays")
 
 
 def artist_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name that stands for each artist id, and how many names have that id."""
+    """The name that stands for each artist id, and how many names have that id.
+
+    Models know only ids, so every list goes through this table before a user sees it. Where names
+    collide, the greatest one is shown.
+
+    Returns (artist_id, artist, name_count).
+    """
     return names.artist_dictionary(Tables(spark, data_dir).base())
 
 
 def id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names in base and delta that a model takes for one user or artist, as they share an id."""
+    """Names in base and delta that a model takes for one user or artist, as they share an id.
+
+    The plays under each name tell how much of a shared vector is owed to whom.
+
+    Returns (side, name, id, name_count, plays).
+    """
     tables = Tables(spark, data_dir)
     return names.id_collisions(pool_plays(tables.base(), tables.delta()))
 
 
 def respelled_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Other spellings of an artist's name, each of which a model takes for an artist of its own."""
+    """Other spellings of an artist's name, each of which a model takes for an artist of its own.
+
+    Spellings match if they differ only in case, accents or Unicode form. The list is a starting
+    point for cleaning the catalogue.
+
+    Returns (artist, row_count, usual_artist, usual_row_count).
+    """
     return names.respellings(Tables(spark, data_dir).base())
 
 
 def collision_free_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A written table that gives each name a dense number; the delta's new names come last."""
+    """A written table that gives each name a dense number; the delta's new names come last.
+
+    The way out when hash ids collide too often. Users and artists are each numbered from 0 in name
+    order, and the old id is kept beside the new one for the migration.
+
+    Returns (side, name, dense_id, hash_id, is_new).
+    """
     tables, path = Tables(spark, data_dir), scratch_path(spark, "dense-ids")
     numbering = names.dense_ids(tables.base(), tables.delta())
     numbering.write.parquet(path)
@@ -101,13 +159,25 @@ def collision_free_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_play_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the preparation job on the raw export: each good line, prepared, and its folder."""
+    """Run the preparation job on the raw export: each good line, prepared, and its folder.
+
+    A prepared line has trimmed names, the artist's id and a plain count. Lines go to training,
+    validation and test at 60, 20 and 20 percent, and a rerun draws the same folders.
+
+    Returns (line_no, prepared_line, folder).
+    """
     export, output = Tables(spark, data_dir).path("play_lines"), scratch_path(spark, "splits")
     return prepare_splits(spark, export, *(f"{output}/{name}" for name in (*FOLDERS, "quarantine")))
 
 
 def merge_delta_into_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the merge job: the new base, with the delta added and plays summed per pair."""
+    """Run the merge job: the new base, with the delta added and plays summed per pair.
+
+    The base is rewritten as prepared lines, and the delta is cleared only after that. The result is
+    read from those lines; sums may need 64 bits.
+
+    Returns (user_name, artist, artist_id, plays).
+    """
     paths = deploy(Tables(spark, data_dir), delta=True)
     merged = merge_delta(spark, paths.base, paths.delta, paths.quarantine)
     return with_ids(merged).select("user_name", "artist", "artist_id", "plays")

@@ -14,40 +14,82 @@ from earshot.sources.tables import Tables
 
 
 def user_max_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's largest play count, by which all their ratings are divided."""
+    """Each user's largest play count, by which all their ratings are divided.
+
+    The maximum is that of a single row; repeated pairs aren't added up first.
+
+    Returns (user_name, max_plays, row_count).
+    """
     return user_maxima(Tables(spark, data_dir).base())
 
 
 def play_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every base row with its rating; NaN or -Infinity if the user's largest count is 0."""
+    """Every base row with its rating; NaN or -Infinity if the user's largest count is 0.
+
+    A user's most played artist gets 10 and the others their share of that, which puts light and
+    heavy listeners on one scale.
+
+    Returns (user_name, user_id, artist, artist_id, plays, rating).
+    """
     rated = with_ids(rate_all(Tables(spark, data_dir).base()))
     return rated.select("user_name", "user_id", "artist", "artist_id", "plays", "rating")
 
 
 def split_rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triples that model comparison works with: each folder is rated on its own."""
+    """The triples that model comparison works with: each folder is rated on its own.
+
+    Taking a user's maximum per folder keeps held-out plays from leaking into training ratings. Rows
+    whose maximum is 0 are left out.
+
+    Returns (folder, user_id, artist_id, rating).
+    """
     return rating_triples(Tables(spark, data_dir).base(), ["folder"])
 
 
 def export_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all ratings as sorted text and read them back, with each user's first line number."""
+    """Export all ratings as sorted text and read them back, with each user's first line number.
+
+    Users run in descending order through the files, so a consumer can seek to one by its first
+    line. Rows with a name that would break the line format are left out.
+
+    Returns (user_name, user_id, artist, artist_id, rating, user_first_line).
+    """
     path = scratch_path(spark, "rating-export")
     export_ratings(Tables(spark, data_dir).base(), path)
     return read_rating_export(spark, path)
 
 
 def ratings_changed_by_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings that merging the delta would add or move, with their values before and after."""
+    """The ratings that merging the delta would add or move, with their values before and after.
+
+    One play can shift all of a user's ratings, by raising their maximum. Those rows are listed too,
+    so the result is all that a copy of the ratings needs to catch up.
+
+    Returns (user_name, artist, old_plays, new_plays, old_rating, new_rating).
+    """
     tables = Tables(spark, data_dir)
     return changed_ratings(tables.base(), tables.delta())
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each folder holds, and how many of its rows training can't score or has already seen."""
+    """What each folder holds, and how many of its rows training can't score or has already seen.
+
+    Read it before trusting a held-out error: cold rows drop out of that error, and pairs that
+    training has seen flatter it.
+
+    Returns (folder, row_count, share, users, artists, cold_user_rows, cold_artist_rows,
+    seen_pair_rows).
+    """
     return audit_folders(Tables(spark, data_dir).base())
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of plays and ratings per folder: how far rating a folder alone shifts them."""
+    """Percentiles of plays and ratings per folder: how far rating a folder alone shifts them.
+
+    Estimates come from sketches, so nothing is sorted. Each is a value of the data whose rank is
+    off by less than a thousandth; the counts are exact.
+
+    Returns (folder, measure, percentile, value_count, estimate).
+    """
     rated = rate(Tables(spark, data_dir).base(), ["folder"])
     return estimate_quantiles(rated, "folder", ["plays", "rating"])

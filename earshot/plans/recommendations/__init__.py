@@ -40,7 +40,12 @@ NEIGHBOUR_RECALL = 0.9
 
 
 def predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted rating of each held-out pair whose user and artist the model knows."""
+    """The predicted rating of each held-out pair whose user and artist the model knows.
+
+    Predictions aren't clipped to the rating scale. A repeated pair is scored once and counted.
+
+    Returns (folder, user_id, artist_id, prediction, row_count).
+    """
     tables = Tables(spark, data_dir)
     held_out = with_ids(tables.base(VALIDATION, TEST))
     pairs = held_out.groupBy("folder", *ID_PAIR).agg(F.count("*").alias("row_count"))
@@ -48,44 +53,82 @@ def predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_artists_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's ten best-scoring artists, heard or not."""
+    """Every user's ten best-scoring artists, heard or not.
+
+    The search is exact, and equal scores go to the lower artist id.
+
+    Returns (user_id, place, artist_id, score).
+    """
     return top_artists(Tables(spark, data_dir).model())
 
 
 def recommend_unheard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What serving would tell every user: their top ten without heard artists, with names."""
+    """What serving would tell every user: their top ten without heard artists, with names.
+
+    Nothing takes the place of a heard artist, so a list may be short. A user gets none if it would
+    hold an artist that the base can't name.
+
+    Returns (user_name, place, artist_id, artist, score).
+    """
     tables = Tables(spark, data_dir)
     return recommend(tables.model(), tables.base())
 
 
 def recommend_ten_unheard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A full list of ten new artists for every user, however much they have heard."""
+    """A full list of ten new artists for every user, however much they have heard.
+
+    The serving rule cuts first and leaves devoted listeners with little. Here heard and nameless
+    artists are out of the running from the start.
+
+    Returns (user_id, place, artist_id, artist, score).
+    """
     tables = Tables(spark, data_dir)
     return recommend_full_lists(tables.model(), tables.base())
 
 
 def popular_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten popular artists for each requesting user whom the model doesn't know."""
+    """Ten popular artists for each requesting user whom the model doesn't know.
+
+    Serving refuses these users. They are offered the artists with most listeners instead, except
+    for those they have heard.
+
+    Returns (user_name, place, artist, listeners).
+    """
     tables = Tables(spark, data_dir)
     requesters = tables.requests().select("user_name").distinct()
     return recommend_popular(of_unknown_users(tables.model(), requesters), tables.base())
 
 
 def recommend_by_co_listening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists for base users whom the model lacks, even if it knows none of their artists either."""
+    """Lists for base users whom the model lacks, even if it knows none of their artists either.
+
+    Each heard artist votes for the artists that share most listeners with it.
+
+    Returns (user_name, place, artist, votes).
+    """
     tables = Tables(spark, data_dir)
     plays = materialize(of_unknown_users(tables.model(), tables.base().select(NAME_PAIR)))
     return recommend_neighbours(plays, co_listened(tables.base(), TOP_K))
 
 
 def top_users_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each artist, the ten most promising users who haven't heard it."""
+    """For each artist, the ten most promising users who haven't heard it.
+
+    The model read the other way, for promoting an artist. Equal scores go to the lower user id.
+
+    Returns (artist_id, place, user_id, score).
+    """
     tables = Tables(spark, data_dir)
     return top_users(tables.model(), without=heard_pairs(tables.base()))
 
 
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's ten nearest artists by cosine, named where the base has a name."""
+    """Each artist's ten nearest artists by cosine, named where the base has a name.
+
+    Serves "more like this", and is a quick check of whether a model has learned anything.
+
+    Returns (artist_id, place, similar_id, similar_artist, similarity).
+    """
     tables = Tables(spark, data_dir)
     names = artist_dictionary(tables.base()).selectExpr(
         "artist_id AS similar_id", "artist AS similar_artist"
@@ -95,13 +138,25 @@ def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each stored recommendation, the artist in the user's history that is most like it."""
+    """For each stored recommendation, the artist in the user's history that is most like it.
+
+    Gives an application its "because you listened to". Likeness is the cosine of the two artists'
+    vectors; a cell keeps its row, with nulls, if there is nothing to compare.
+
+    Returns (user_name, artist, because_of, similarity).
+    """
     tables = Tables(spark, data_dir)
     return explain_cells(tables.read("recommendation_cells"), tables.base(), tables.model())
 
 
 def fold_in_newcomers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vectors for the users and artists that the model lacks, one row per dimension."""
+    """Vectors for the users and artists that the model lacks, one row per dimension.
+
+    Each is one least-squares step against the saved vectors of the other side, on the ratings of
+    base and delta together. No saved vector moves.
+
+    Returns (side, id, dimension, weight, rating_count).
+    """
     tables = Tables(spark, data_dir)
     plays = materialize(sum_plays(tables.base(), tables.delta()))
     vectors = fold_in(tables.model(), rating_triples(plays))
@@ -110,7 +165,13 @@ def fold_in_newcomers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_to_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal lists for users whom the model lacks, from vectors fitted to their plays so far."""
+    """Personal lists for users whom the model lacks, from vectors fitted to their plays so far.
+
+    Bridges the time until the next retraining. As in serving, heard artists are dropped from the
+    top ten and not replaced.
+
+    Returns (user_id, place, artist_id, score).
+    """
     tables = Tables(spark, data_dir)
     model = tables.model()
     pooled = pool_plays(tables.base(), tables.delta())
@@ -120,7 +181,13 @@ def recommend_to_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_artists_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten artists per user, nine in ten among the true best, from a short list per taste."""
+    """Ten artists per user, nine in ten among the true best, from a short list per taste.
+
+    For catalogues too large to score for everyone. Only the choice is approximate: every score is
+    the pair's true one.
+
+    Returns (user_id, place, artist_id, score).
+    """
     model = Tables(spark, data_dir).model()
     users, artists = as_queries(model.users, "user_id"), as_candidates(model.artists, "artist_id")
     matches = approximate_top_matches(users, artists, TOP_K, ARTIST_RECALL)
@@ -128,7 +195,13 @@ def approx_top_artists_per_user(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten users of similar taste per user, eight in ten among the truly nearest by cosine."""
+    """Ten users of similar taste per user, eight in ten among the truly nearest by cosine.
+
+    Users are compared only with those whose vectors point roughly their way. All-zero vectors have
+    no direction and are left out.
+
+    Returns (user_id, place, neighbour_id, similarity).
+    """
     users = as_queries(Tables(spark, data_dir).model().users, "user_id")
     matches = approximate_neighbours(users, TOP_K, NEIGHBOUR_RECALL)
     return matches.toDF("user_id", "place", "neighbour_id", "similarity")

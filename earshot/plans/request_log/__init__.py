@@ -9,16 +9,33 @@ from earshot.sources.tables import Tables
 
 
 def retrain_generations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When the request counter would have ended each model generation."""
+    """When the request counter would have ended each model generation.
+
+    Shows how often real traffic would set off a retraining. Each second is a batch, and a
+    generation ends with the batch that holds its fifth request.
+
+    Returns (generation, first_second, last_second, batches, requests, retrained).
+    """
     return requests.generations(Tables(spark, data_dir).read("request_lines"))
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each request would have been answered, refused as unknown or skipped as served."""
+    """Whether each request would have been answered, refused as unknown or skipped as served.
+
+    A user gets one answer per generation. A newcomer is refused until a retraining has taken in one
+    of their plays.
+
+    Returns (request_no, user_name, generation, outcome).
+    """
     tables = Tables(spark, data_dir)
     return requests.request_outcomes(tables.requests(), tables.base())
 
 
 def resent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user, the copies of earlier lines that the counter and the delta took for new ones."""
+    """Per user, the copies of earlier lines that the counter and the delta took for new ones.
+
+    Clients that resend cause needless retrainings and inflate their own play counts.
+
+    Returns (user_name, requests, resent, resent_plays).
+    """
     return requests.resends(Tables(spark, data_dir).requests())

@@ -18,7 +18,13 @@ from earshot.sources.tables import Tables
 
 
 def upsert_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after the waiting puts, with what happened to each cell. Nothing is deleted."""
+    """The store after the waiting puts, with what happened to each cell. Nothing is deleted.
+
+    The newest generation wins a cell, and within it the latest put, so late and repeated puts do no
+    harm. The action is inserted, updated or kept.
+
+    Returns (user_name, artist, score, generation, action).
+    """
     tables = Tables(spark, data_dir)
     store = RecommendationStore(spark, deploy(tables, store=True).store)
     before = store.read()
@@ -27,7 +33,12 @@ def upsert_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after the waiting puts, cleared of all but each user's newest generation."""
+    """The store after the waiting puts, cleared of all but each user's newest generation.
+
+    Upserts alone let the suggestions of old models pile up; this is the housekeeping for that.
+
+    Returns (user_name, artist, score, generation).
+    """
     tables = Tables(spark, data_dir)
     store = RecommendationStore(spark, deploy(tables, store=True).store)
     store.replace_lists(tables.read("recommendation_puts"))
@@ -35,31 +46,59 @@ def replace_user_recommendations(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def store_all_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after a batch run has written every base user's list, asked for or not."""
+    """The store after a batch run has written every base user's list, asked for or not.
+
+    The nightly alternative to serving on request. New cells get a generation above all stored.
+
+    Returns (user_name, artist, score, generation).
+    """
     paths = deploy(Tables(spark, data_dir), model=True, store=True)
     return recommend_to_all(spark, paths.base, paths.model, paths.store).drop("put_no")
 
 
 def stored_top_ten_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store as an application reads it: one row per user with their ten best artists."""
+    """The store as an application reads it: one row per user with their ten best artists.
+
+    Cells of all generations compete by score, and the counts cover the cells beyond the ten.
+
+    Returns (user_name, artists, best_score, cell_count, newest_generation).
+    """
     return stored_lists(Tables(spark, data_dir).read("recommendation_cells"), TOP_K)
 
 
 def stale_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each stored cell, whether today's base and model would still make it, or why not."""
+    """For each stored cell, whether today's base and model would still make it, or why not.
+
+    The status is the first that fits of heard, unknown_user, unknown_artist, out_of_top_ten and
+    current.
+
+    Returns (user_name, artist, status, current_score).
+    """
     tables = Tables(spark, data_dir)
     return cell_statuses(tables.read("recommendation_cells"), tables.model(), tables.base())
 
 
 def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model generation, the share of stored recommendations that were played afterwards."""
+    """Per model generation, the share of stored recommendations that were played afterwards.
+
+    The nearest thing to an online measure of a model. Cells carry no time, so every logged play is
+    taken to have come after them.
+
+    Returns (generation, cells, users, played_cells, plays, uptake).
+    """
     tables = Tables(spark, data_dir)
     plays = lines.single_plays(tables.requests())
     return uptake_by_generation(tables.read("recommendation_cells"), plays)
 
 
 def export_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store as sorted byte cells for a bulk load, read back and shown in hexadecimal."""
+    """The store as sorted byte cells for a bulk load, read back and shown in hexadecimal.
+
+    The user is the row key, the artist the column qualifier and the score an eight-byte double. The
+    files are in the byte order of their keys, as a wide-column database expects.
+
+    Returns (place, row_key, family, qualifier, cell_value).
+    """
     cells = Tables(spark, data_dir).read("recommendation_cells")
     exported = export_cells(cells, scratch_path(spark, "cell-export"))
     shown = {name: F.hex(name) for name in ("row_key", "qualifier", "cell_value")}

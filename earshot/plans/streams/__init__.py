@@ -20,42 +20,76 @@ DELIVERIES = 3
 
 
 def stream_requests_to_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delta lines that the request stream leaves in the buffer."""
+    """The delta lines that the request stream leaves in the buffer.
+
+    Every request with an artist is one play for the next merge; the others go to a quarantine.
+
+    Returns (request_no, delta_line).
+    """
     job = BufferPlays(spark, scratch_path(spark, "delta"), scratch_path(spark, "quarantine"))
     _stream_requests(job, Tables(spark, data_dir))
     return job.delta.streamed().select("request_no", "delta_line")
 
 
 def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests, users and malformed lines per second, with the running number of requests."""
+    """Requests, users and malformed lines per second, with the running number of requests.
+
+    The load that serving has to bear. A request that is logged late still counts in the second in
+    which it was received.
+
+    Returns (batch_second, requests, users, malformed, requests_so_far).
+    """
     job = BatchCounts(spark, scratch_path(spark, "batch-counts"))
     _stream_requests(job, Tables(spark, data_dir))
     return job.result()
 
 
 def stream_admit_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's first request of each day, and how many more they sent that day."""
+    """Each user's first request of each day, and how many more they sent that day.
+
+    With a model that changes daily, only the first needs an answer. A request that is logged late
+    can still turn out to be the first.
+
+    Returns (request_date, user_name, first_request_no, skipped).
+    """
     job = DailyAdmissions(spark, scratch_path(spark, "admissions"))
     _stream_requests(job, Tables(spark, data_dir))
     return job.result()
 
 
 def stream_hourly_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most played artists of each hour, and whether the model could recommend them."""
+    """The ten most played artists of each hour, and whether the model could recommend them.
+
+    A new release that tops the chart but isn't in the model is a reason to retrain early.
+
+    Returns (request_date, request_hour, place, artist, plays, in_model).
+    """
     tables, job = Tables(spark, data_dir), HourlyPlays(spark, scratch_path(spark, "hourly-plays"))
     _stream_requests(job, tables)
     return job.top_artists(tables.model().artists)
 
 
 def stream_heavy_requesters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users with half a percent of all requests or more, found with a fixed set of counters."""
+    """The users with half a percent of all requests or more, found with a fixed set of counters.
+
+    Robots and shared accounts cause much of the retraining. An estimate is never too high, and too
+    low by at most one in 2,000 of all requests.
+
+    Returns (user_name, requests, total_requests).
+    """
     job = HeavyRequesters(spark, scratch_path(spark, "heavy-requesters"))
     _stream_requests(job, Tables(spark, data_dir))
     return job.result()
 
 
 def stream_live_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current plays and ratings of every user who has played something in the stream."""
+    """The current plays and ratings of every user who has played something in the stream.
+
+    These are the ratings that a merge would give, available after every batch. A user's other
+    artists are included, since a new maximum changes them too.
+
+    Returns (user_name, artist, plays, rating).
+    """
     tables = Tables(spark, data_dir)
     job = LiveRatings(tables.base(), scratch_path(spark, "live-ratings"))
     _stream_requests(job, tables)
@@ -63,7 +97,12 @@ def stream_live_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_compact_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The base after the stream's plays were merged into it at each threshold and at the end."""
+    """The base after the stream's plays were merged into it at each threshold and at the end.
+
+    Keeps the play counts current where nobody needs answers. Every play counts exactly once.
+
+    Returns (user_name, artist, plays).
+    """
     tables = Tables(spark, data_dir)
     paths = deploy(tables)
     job = CompactBase(spark, paths.base, paths.delta, paths.quarantine)
@@ -72,7 +111,12 @@ def stream_compact_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new store built from the stream of puts; late and repeated puts do no harm."""
+    """A new store built from the stream of puts; late and repeated puts do no harm.
+
+    The first batch creates the store. Each cell ends with the put of its newest generation.
+
+    Returns (user_name, artist, score, generation, put_no).
+    """
     job = ApplyPuts(spark, scratch_path(spark, "store"))
     puts = Tables(spark, data_dir).read("recommendation_puts")
     Replay.by_number(puts, "put_no", DELIVERIES).run(job)
@@ -80,7 +124,13 @@ def stream_upsert_recommendations(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def serve_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after serving the whole request stream with the saved model, without retraining."""
+    """The store after serving the whole request stream with the saved model, without retraining.
+
+    Each user is answered once, and their list overwrites or joins their older cells. The job also
+    logs every request's outcome and buffers its play.
+
+    Returns (user_name, artist, score, generation).
+    """
     tables = Tables(spark, data_dir)
     job = Serving(spark, deploy(tables, model=True, store=True), threshold=None)
     _stream_requests(job, tables)
@@ -88,7 +138,13 @@ def serve_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_and_retrain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request's answer, when a day is a batch and the model is refitted between batches."""
+    """Every request's answer, when a day is a batch and the model is refitted between batches.
+
+    The whole loop, starting without a model: answer, buffer, merge, retrain. ``top_ids`` is the
+    model's top ten and ``artist_ids`` its unheard part.
+
+    Returns (request_no, user_name, generation, outcome, top_ids, artist_ids).
+    """
     tables = Tables(spark, data_dir)
     job = Serving(spark, deploy(tables))
     Replay.by_day(tables.read("request_lines")).run(job)
@@ -96,7 +152,13 @@ def serve_and_retrain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user, what serving wrote when it was stopped at the worst moment and then restarted."""
+    """Per user, what serving wrote when it was stopped at the worst moment and then restarted.
+
+    A recovery drill: the first batch is written but not acknowledged, so it comes a second time.
+    Request log, delta and store must still hold everything exactly once.
+
+    Returns (user_name, requests, delta_plays, skipped, cells).
+    """
     tables = Tables(spark, data_dir)
     paths = deploy(tables, model=True)
     replay = Replay.by_number(tables.read("request_lines"), "request_no", DELIVERIES)
@@ -111,6 +173,8 @@ def serve_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The loop starts from the saved model. The request log stands in for the socket and arrives in
     bursts, and the loop is stopped when the log ends. ``earshot serve --socket`` runs it for good.
+
+    Returns (request_no, user_name, generation, outcome, artists, scores).
     """
     tables = Tables(spark, data_dir)
     job = Serving(spark, deploy(tables, model=True))

@@ -38,14 +38,26 @@ SIDE_ID = ["side", "id"]
 
 
 def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the training job: every vector as read back from the saved model, with its ratings."""
+    """Run the training job: every vector as read back from the saved model, with its ratings.
+
+    The production settings are fitted to all ratings of the base. The number of rows that gave no
+    rating is logged.
+
+    Returns (side, id, rating_count, features).
+    """
     base_path = Tables(spark, data_dir).path("play_counts")
     trained = train_model(spark, base_path, scratch_path(spark, "model"))
     return ratings_per_id(trained.ratings).join(trained.model.vectors(), SIDE_ID)
 
 
 def load_or_train_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three start-ups on one model location, the second overriding it, and each model's fit."""
+    """Three start-ups on one model location, the second overriding it, and each model's fit.
+
+    The first start loads the given model, the second trains and replaces it, and the third loads
+    that replacement. The errors show what the retraining gained.
+
+    Returns (start_no, action, users, artists, scored_rows, mse).
+    """
     paths = deploy(Tables(spark, data_dir), model=True)
     starts = [
         load_or_train(PlayBase(spark, paths.base), ModelFolder(spark, paths.model), override)
@@ -66,13 +78,25 @@ def load_or_train_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the comparison job: three settings' validation errors and the first one's test error."""
+    """Run the comparison job: three settings' validation errors and the first one's test error.
+
+    The first setting is the production one. All three learn from the training folder alone, and the
+    gap between training and held-out error shows which of them overfit.
+
+    Returns (model, folder, model_rank, regularization, scored_rows, dropped_rows, row_mse,
+    pair_mse, training_mse).
+    """
     tables = Tables(spark, data_dir)
     return compare.compare_models(*(tables.base(folder) for folder in FOLDERS))
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose a setting by validation error, save its model and predict the test ratings."""
+    """Choose a setting by validation error, save its model and predict the test ratings.
+
+    The test folder is first read after the choice, so its predictions are a fair measure.
+
+    Returns (user_id, artist_id, rating, prediction, model, validation_mses).
+    """
     tables, model_path = Tables(spark, data_dir), scratch_path(spark, "model")
     chosen = compare.select_model(tables.base(TRAINING), tables.base(VALIDATION), model_path)
     errors = F.lit(chosen.validation_mses).cast("array<double>")
@@ -81,7 +105,13 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_from_rating_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a model straight to the rating file, and show its prediction for each line it used."""
+    """Fit a model straight to the rating file, and show its prediction for each line it used.
+
+    For ratings whose play counts are gone. Malformed lines and ratings that aren't finite go to a
+    quarantine instead of into training.
+
+    Returns (line_no, user_id, artist_id, rating, prediction).
+    """
     paths = Deployment.under(scratch_path(spark, "deployment"))
     ratings_path = Tables(spark, data_dir).path("rating_lines")
     trained = train_from_ratings(spark, ratings_path, paths.model, paths.quarantine)
@@ -89,20 +119,38 @@ def train_from_rating_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warm_start_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continue the saved model on the current base: error and loss after each iteration."""
+    """Continue the saved model on the current base: error and loss after each iteration.
+
+    Shows how few iterations a refresh needs when it starts from known vectors. Iteration 0 is the
+    saved model; ids that it lacks take no part. The final vectors are saved as a new model.
+
+    Returns (iteration, rating_count, mse, loss).
+    """
     tables = Tables(spark, data_dir)
     return train_further(tables.model(), tables.base(), scratch_path(spark, "model"))
 
 
 def implicit_feedback_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unheard artists per user, from a model that reads training plays as interest."""
+    """Ten unheard artists per user, from a model that reads training plays as interest.
+
+    A rating model learns only from artists that were played. This one also counts not playing as a
+    weak signal, which suits ranking better. The held-out folders aren't read.
+
+    Returns (user_id, place, artist_id, score).
+    """
     training = Tables(spark, data_dir).base(TRAINING)
     model = train_implicit(training, scratch_path(spark, "model"))
     return top_artists(model, without=heard_pairs(training))
 
 
 def retrain_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the refresh job: every vector of the new model, named, and whether its id is new."""
+    """Run the refresh job: every vector of the new model, named, and whether its id is new.
+
+    The job replaces base, model and artist dictionary. Restarted after a stop, it does only the
+    steps that are missing.
+
+    Returns (side, id, name, rating_count, is_new, features).
+    """
     tables = Tables(spark, data_dir)
     paths = deploy(tables, model=True, delta=True)
     trained = refresh_model(spark, paths.base, paths.delta, paths.model, paths.quarantine)
@@ -115,7 +163,12 @@ def retrain_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each user's top ten would change after merging the delta and refitting."""
+    """How much of each user's top ten would change after merging the delta and refitting.
+
+    A look before switching: the new model is saved beside the old one, and nothing is replaced.
+
+    Returns (user_id, old_artist_ids, new_artist_ids, kept, fit_mse).
+    """
     tables = Tables(spark, data_dir)
     paths = deploy(tables, model=True, delta=True)
     trained = train_successor(spark, paths.base, paths.delta, f"{paths.model}-next")
@@ -125,7 +178,13 @@ def retrain_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_export_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the raw export to a saved model and a filled store: each user's fit and list."""
+    """From the raw export to a saved model and a filled store: each user's fit and list.
+
+    The first run of a new installation. ``top_ids`` is the model's whole top ten; ``artists`` and
+    ``scores`` are its unheard part, which is what gets stored.
+
+    Returns (user_name, rating_count, fit_mse, top_ids, artists, scores).
+    """
     paths = Deployment.under(scratch_path(spark, "deployment"))
     export = Tables(spark, data_dir).path("play_lines")
     return recommend_from_export(spark, export, paths.model, paths.store, paths.quarantine)
