@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import asdict
 
 from earshot.cli import commands
-from earshot.model import PRODUCTION
+from earshot.model import COMPARED, PRODUCTION, Settings
 from earshot.operators.recommend import TOP_K
 from earshot.operators.requests import RETRAIN_THRESHOLD
 from earshot.operators.splits import FOLDERS, WEIGHTS
@@ -79,8 +79,8 @@ def _add_plays(command: AddCommand) -> None:
 
 
 def _add_models(command: AddCommand) -> None:
-    command(commands.run_compare, *FOLDERS)
-    command(commands.run_select, "training", "validation", "model")
+    _with_candidates(command(commands.run_compare, *FOLDERS))
+    _with_candidates(command(commands.run_select, "training", "validation", "model"))
     training = _with_settings(command(commands.run_train, "base", "model"))
     method = training.add_mutually_exclusive_group()
     method.add_argument("--warm-start", action="store_true", help="continue the saved model")
@@ -136,6 +136,18 @@ def _with_settings(parser: ArgumentParser) -> ArgumentParser:
     return parser
 
 
+def _with_candidates(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument(
+        "--candidates",
+        type=_candidate,
+        nargs="+",
+        default=COMPARED,
+        metavar="RANK:REGULARIZATION",
+        help="the settings to try instead of the usual three",
+    )
+    return parser
+
+
 def _with_top(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--top", type=int, default=TOP_K, help="artists per user")
     return parser
@@ -156,6 +168,11 @@ def _with_feed(parser: ArgumentParser) -> ArgumentParser:
     return parser
 
 
+def _candidate(text: str) -> Settings:
+    rank, _, regularization = text.partition(":")
+    return Settings(rank=int(rank), regularization=float(regularization))
+
+
 def _spark_setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

@@ -47,15 +47,15 @@ def run_load(spark: SparkSession, args: Namespace) -> int:
 
 
 def run_compare(spark: SparkSession, args: Namespace) -> None:
-    """Fit three model settings and print their errors."""
+    """Fit several model settings and print their errors."""
     folders = (PlayBase(spark, getattr(args, folder)).read() for folder in FOLDERS)
-    compare.compare_models(*folders).show()
+    compare.compare_models(*folders, args.candidates).show()
 
 
 def run_select(spark: SparkSession, args: Namespace) -> None:
-    """Fit three model settings and save the model with the lowest validation error."""
+    """Fit several model settings and save the model with the lowest validation error."""
     folders = (PlayBase(spark, path).read() for path in (args.training, args.validation))
-    chosen = compare.select_model(*folders, args.model)
+    chosen = compare.select_model(*folders, args.model, args.candidates)
     print(f"chose model {chosen.number}; validation errors: {chosen.validation_mses}")
 
 

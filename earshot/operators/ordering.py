@@ -55,7 +55,7 @@ def count_up(rows: DataFrame, last: str, name: str) -> DataFrame:
     pieces = rows.withColumn(name, F.explode(starts))
     piece = F.sequence(name, F.least(F.col(name) + RANGE_PIECE - 1, F.col(last)))
     # A fixed number of tasks, because the pieces look small until they are unrolled.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return pieces.repartition(tasks, *pieces.columns).withColumn(name, F.explode(piece))
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.operators import requests
 from earshot.sources.tables import Tables
 
+# The retraining thresholds that are compared: the default and three larger ones.
+THRESHOLDS = (5, 50, 500, 5_000)
+
 
 def retrain_generations(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the request counter would have ended each model generation.
@@ -31,6 +34,18 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_outcomes(tables.requests(), tables.base())
 
 
+def retrain_threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the logged requests would have cost and got under four retraining thresholds.
+
+    A higher threshold saves retrainings, but fewer requests get a fresh list, because a user is
+    answered only once per generation. This puts numbers on both sides.
+
+    Returns (threshold, retrainings, recommended, no_recommendations, already_served).
+    """
+    tables = Tables(spark, data_dir)
+    return requests.outcomes_by_threshold(tables.requests(), tables.base(), THRESHOLDS)
+
+
 def resent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the copies of earlier lines that the counter and the delta took for new ones.
 

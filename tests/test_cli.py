@@ -70,6 +70,13 @@ def test_a_store_is_bootstrapped_and_updated(spark, run, tmp_path):
     assert_rows(cells_of_first_user(), [("a3", 4)])
 
 
+def test_the_best_of_the_given_candidates_is_saved(spark, run, tmp_path, capsys):
+    write_text(tmp_path / "plays.tsv", *PLAYS)
+    run("select ~/plays.tsv ~/plays.tsv ~/model --candidates 1:1000 3:0.01")
+    assert "chose model 2" in capsys.readouterr().out
+    assert ModelFolder(spark, tmp_path / "model").load().rank == 3
+
+
 def test_an_implicit_model_is_trained_and_checked_for_gaps(spark, run, tmp_path, capsys):
     write_text(tmp_path / "plays.tsv", *PLAYS)
     run(f"train ~/plays.tsv ~/model --implicit {QUICK}")

@@ -1,5 +1,7 @@
 """Every query that SQL can state is compared with DuckDB; the others must cope with no input."""
 
+import re
+
 import duckdb
 import pytest
 
@@ -20,12 +22,19 @@ WITH_BROADCASTS = [
 ROWS_WITHOUT_INPUT = {"compare_models": 4, "load_or_train_model": 3}
 
 
+def run_query(spark, folder, name):
+    """The query's result, which must have the columns that its documentation names."""
+    result = QUERIES[name](spark, folder)
+    assert result.columns == re.findall(r"\w+", QUERIES[name].__doc__.rpartition("Returns")[2])
+    return result
+
+
 def assert_matches_sql(spark, folder, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         expected = database.sql(expected_sql(QUERIES[name]))
-        result = QUERIES[name](spark, folder)
+        result = run_query(spark, folder, name)
         assert result.columns == expected.columns
         assert_rows(result, expected.fetchall())
 
@@ -44,4 +53,4 @@ def test_query_matches_its_sql_when_nothing_is_small(spark, odd_dir, configure,
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
 def test_query_without_sql_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+    assert len(run_query(spark, empty_dir, name).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
