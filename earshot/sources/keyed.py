@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import Any
 
@@ -15,9 +16,14 @@ Transformation = Callable[[DataFrame], DataFrame]
 
 
 class LogTable:
-    """A table to which rows are only added. It always has fewer than ``max_increments``."""
+    """A table to which rows are only added.
+
+    Small parts are merged before there are ``max_increments`` of them. A part of ``settled_bytes``
+    is never rewritten, nor is any before it, as that would stall the stream and gain nothing.
+    """
 
     max_increments = 24
+    settled_bytes: float = 2**30
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -34,20 +40,33 @@ class LogTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **notes: Any) -> None:
         """Add rows, unless ``batch`` is a replay."""
-        if not self.folder.has(batch) and len(self.folder.increments()) + 1 >= self.max_increments:
-            self._merge_small_parts()
-        self.folder.append(rows.write.parquet, batch, **notes)
-
-    def _merge_small_parts(self) -> None:
-        """Rewrite the newest parts as one, stopping at a part over twice their combined size."""
-        merged, total = [], 0
+        if self.folder.has(batch):
+            return
+        settled = self.folder.notes.get("settled", "")
+        if sum(name > settled for name in self.folder.increments()) + 1 >= self.max_increments:
+            settled = max(settled, self._merge_small_parts())
+        self.folder.append(rows.write.parquet, batch, settled=settled, **notes)
+
+    def _merge_small_parts(self) -> str:
+        """Rewrite the newest parts as one, stopping at a part over twice their combined size.
+
+        If it stops at a settled increment instead, it returns that one's version name.
+        """
+        names = {path: name for name, path in self.folder.increments().items()}
+        merged, total, settled = [], 0, ""
         for path in reversed(self.folder.paths()):
             size = Location(self.spark, path).size()
+            if size >= self.settled_bytes:
+                settled = names.get(path, "")
+                break
             if len(merged) >= 2 and size > 2 * total:
                 break
             merged.append(path)
             total += size
-        self.folder.replace_newest(len(merged), self._compacted(self._read(merged)).write.parquet)
+        if len(merged) >= 2:
+            compacted = self._compacted(self._read(merged))
+            self.folder.replace_newest(len(merged), compacted.write.parquet)
+        return settled
 
     def _compacted(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance")
@@ -60,9 +79,12 @@ class KeyedTable(LogTable):
     """A table with one row per key, updated at a cost that follows the update, not the table.
 
     ``combine`` reduces rows to one per key and must give the same result however they are grouped
-    into calls, as a sum or a maximum does. Updates are appended and combined when read.
+    into calls, as a sum or a maximum does. Updates are appended and combined when read. No part
+    is ever settled, because only a rewrite drops the rows that later ones have superseded.
     """
 
+    settled_bytes = math.inf
+
     def __init__(self, spark: SparkSession, path: str, schema: str, combine: Transformation):
         super().__init__(spark, path, schema)
         self.combine = combine

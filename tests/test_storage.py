@@ -144,6 +144,20 @@ def test_a_long_log_keeps_few_files_and_never_rewrites_a_large_part(spark, tmp_p
     assert len(list(tmp_path.glob("v*"))) == len(list(tmp_path.glob("_commits/v*"))) < 8
 
 
+def test_settled_parts_of_a_log_stay_however_many_there_are(spark, tmp_path):
+    log, large_parts, end = LogTable(spark, tmp_path, "id bigint"), set(), 0
+    log.max_increments, log.settled_bytes = 3, 10_000
+    for size in [5_000] * 4 + [1] * 6:
+        log.append(spark.range(end, end + size, numPartitions=1))
+        end += size
+        if size > 1:
+            large_parts.add(log.folder.paths()[-1])
+    reopened = LogTable(spark, tmp_path, "id bigint")
+    assert sorted(row.id for row in reopened.read().collect()) == list(range(end))
+    assert large_parts < set(reopened.folder.paths())
+    assert len(reopened.folder.paths()) < len(large_parts) + 3
+
+
 def test_adopting_a_versioned_folder_takes_its_current_content(spark, tmp_path):
     for text in ("old", "new"):
         VersionedFolder(spark, tmp_path / "source").replace(writing(text))
