@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,11 @@ SITES = (
 )
 
 
+def expected_sql(query: Callable) -> str:
+    """The DuckDB statement, in the file of the query's name, that gives its rows by brute force."""
+    return (resources.files(__package__) / f"{query.__name__}.sql").read_text()
+
+
 def bpe_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, with checksums by which to compare runs and tokenizers.
 

@@ -93,9 +93,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     host = _lower_ascii(F.regexp_extract(url, "://([^/?#]*)", 1))
     path = F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1)
     address = F.concat(host, F.regexp_extract(url, "://[^/?#]*([^#]*)", 1))
-    addresses = materialize(pages.select(address.alias("address")).where("address != ''").distinct())
+    addresses = pages.select(address.alias("address")).where("address != ''").distinct()
 
-    fitting = candidate_rules(addresses, rules).where(F.regexp_like("address", "regex"))
+    candidates = candidate_rules(materialize(addresses), rules)
+    fitting = candidates.where(F.regexp_like("address", "regex"))
     precedence = F.struct("is_site", F.length("name").alias("length"), "verdict", "name")
     winners = fitting.groupBy("address").agg(F.max(precedence).alias("best"))
     decisions = winners.select(
