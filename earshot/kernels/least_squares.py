@@ -2,75 +2,57 @@
 
 An id's *sums* are its normal equations as one row of numbers: the count of its ratings, their
 squares, its partners' vectors times their targets, and the upper triangle of the partners' weighted
-Gram matrix. Sums from different tasks add up, which is what lets tasks share a hot id.
+Gram matrix.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from earshot.kernels.arrays import runs
+from earshot.kernels.arrays import from_matrix, to_matrix
 
+SOLUTION = (
+    "features array<double>, rating_count bigint, squared_error double, penalty double, "
+    "floored boolean"
+)
 COUNT, SQUARES, FIRST_TARGET = range(3)
 IDS_AT_ONCE = 1_024
 # The smallest penalty, relative to an id's Gram matrix, that rounding can't wipe out.
 RIDGE_FLOOR = 1e-13
 
 
-def sums_width(rank: int) -> int:
-    return FIRST_TARGET + rank + rank * (rank + 1) // 2
-
-
-def vector_sums(
-    sizes: np.ndarray,
-    partners: np.ndarray,
-    weights: np.ndarray,
-    targets: np.ndarray,
-    vectors: np.ndarray,
-) -> np.ndarray:
-    """The target and Gram columns of the sums, from ratings that lie in runs of these ``sizes``.
+def solve(
+    sums: pa.Array, rank: int, regularization: float, background: np.ndarray | float
+) -> pa.Array:
+    """Each id's ``SOLUTION``. ``background`` is a Gram matrix that all ids have in common.
 
-    ``partners`` are rows of ``vectors``. Runs of equal size are stacked into one matrix product.
+    ``floored`` marks the ids whose penalty had to be raised to ``RIDGE_FLOOR``.
     """
-    rank = vectors.shape[1]
-    upper, lower = np.triu_indices(rank)
-    sums = np.empty((len(sizes), sums_width(rank) - FIRST_TARGET))
-    starts, by_size = np.cumsum(sizes) - sizes, np.argsort(sizes, kind="stable")
-    unweighted = (weights == 1).all()
-    for first, count in zip(*runs(sizes[by_size])):
-        for offset in range(first, first + count, IDS_AT_ONCE):
-            chosen = by_size[offset : min(offset + IDS_AT_ONCE, first + count)]
-            ratings = starts[chosen, None] + np.arange(sizes[chosen[0]])
-            stacked = vectors.take(partners[ratings], axis=0)
-            gram = stacked.mT @ (stacked if unweighted else stacked * weights[ratings, None])
-            sums[chosen, :rank] = (targets[ratings][:, None] @ stacked)[:, 0]
-            sums[chosen, rank:] = gram[:, upper, lower]
-    return sums
+    pieces = (sums[start : start + IDS_AT_ONCE] for start in range(0, len(sums), IDS_AT_ONCE))
+    solved = (_solve(to_matrix(piece), rank, regularization, background) for piece in pieces)
+    return pa.concat_arrays(list(solved))
 
 
-def solve(
-    sums: np.ndarray, rank: int, regularization: float, background: np.ndarray | float = 0.0
-) -> np.ndarray:
-    """Each id's best vector. ``background`` is a Gram matrix that all ids have in common."""
+def _solve(
+    sums: np.ndarray, rank: int, regularization: float, background: np.ndarray | float
+) -> pa.StructArray:
     upper, lower = np.triu_indices(rank)
     columns = np.empty((rank, rank), np.intp)
-    columns[upper, lower] = columns[lower, upper] = np.arange(FIRST_TARGET + rank, sums_width(rank))
-    vectors = np.empty((len(sums), rank))
-    for start in range(0, len(sums), IDS_AT_ONCE):
-        piece = sums[start : start + IDS_AT_ONCE]
-        grams = piece[:, columns] + background
-        floor = RIDGE_FLOOR * np.linalg.trace(grams)
-        ridge = np.maximum(regularization * piece[:, COUNT], floor)[:, None, None] * np.eye(rank)
-        targets = piece[:, FIRST_TARGET : FIRST_TARGET + rank, None]
-        solved = np.linalg.solve(grams + ridge, targets)
-        vectors[start : start + IDS_AT_ONCE] = solved[..., 0]
-    return vectors
-
-
-def fit_totals(sums: np.ndarray, vectors: np.ndarray, regularization: float) -> np.ndarray:
-    """The ratings, squared errors and penalties of all ids together, given their best vectors."""
-    penalty = regularization * sums[:, COUNT] @ (vectors**2).sum(axis=1)
-    explained = (vectors * sums[:, FIRST_TARGET : FIRST_TARGET + vectors.shape[1]]).sum()
+    columns[upper, lower] = columns[lower, upper] = np.arange(FIRST_TARGET + rank, sums.shape[1])
+    grams, targets = sums[:, columns] + background, sums[:, FIRST_TARGET : FIRST_TARGET + rank]
+    ridge, floor = regularization * sums[:, COUNT], RIDGE_FLOOR * np.linalg.trace(grams)
+    used = np.maximum(ridge, floor)
+    penalized = grams + used[:, None, None] * np.eye(rank)
+    vectors = np.linalg.solve(penalized, targets[..., None])[..., 0]
+    lengths = np.vecdot(vectors, vectors)
     # At the minimum, errors and penalty together come to the squares minus vector · target.
-    squared_error = max(sums[:, SQUARES].sum() - explained - penalty, 0.0)
-    return np.array([sums[:, COUNT].sum(), squared_error, penalty])
+    errors = sums[:, SQUARES] - np.vecdot(vectors, targets) - used * lengths
+    solution = {
+        "features": from_matrix(vectors),
+        "rating_count": sums[:, COUNT].astype(np.int64),
+        "squared_error": np.maximum(errors, 0),
+        "penalty": ridge * lengths,
+        "floored": floor > ridge,
+    }
+    return pa.StructArray.from_arrays(solution.values(), list(solution))

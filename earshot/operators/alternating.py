@@ -1,165 +1,103 @@
-"""Alternating least squares for the cases that Spark ML doesn't cover.
+"""Alternating least squares as joins and aggregations.
 
-Spark ML always starts from random vectors, and it keeps all ratings of an id in one task. Here
-training can start from given vectors, and no task's work depends on how hot an id is:
-
-* Users and artists are hashed into blocks. A rating is held by its user's block, or by its artist's
-  if the user is hot. It is shuffled there once and stays.
-* The two sides take turns. A block fits its own ids, and sends each of their partners one row of
-  pre-aggregated normal equations. The partner's block adds these up and answers with the vector.
+The same steps run at every size, from vectors that depend only on id and seed. Up to rounding, a
+model therefore doesn't depend on the cluster or on how the ratings are partitioned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.ids import ID_PAIR
-from earshot.kernels import turns
 from earshot.model import FactorModel, Settings
-from earshot.operators.joins import FIELD_BYTES, broadcast_within
-from earshot.scratch import materialize, materialize_with_totals
-from earshot.session import cached, concurrently, task_count
+from earshot.operators.half_step import best_vectors, store_vectors
+from earshot.operators.joins import FIELD_BYTES, broadcast_within, lookup
+from earshot.scratch import materialize, materialize_with_count
+from earshot.session import concurrently
 
-RATINGS_PER_BLOCK = 4_000_000
-# A user is hot if they would fill more than one part in this many of a block.
-HOT_PARTS = 8
-# The turns after which the lineage is cut, and so the most that a lost executor can cost.
-TURNS_PER_JOB = 10
+PARTNER = {"user_id": "artist_id", "artist_id": "user_id"}
 
-PACKED = "block int, partner_ids array<bigint>, runs binary"
-EXCHANGED = "block int, sender int, kind string, id bigint, values array<double>"
 
+class Iteration(NamedTuple):
+    """Both sides after an iteration, as ``best_vectors`` gives them."""
 
-class Fitted(NamedTuple):
-    """A model, and an (iteration, rating_count, squared_error, penalty) row for each iteration."""
+    users: DataFrame
+    artists: DataFrame
 
-    model: FactorModel
-    progress: DataFrame
+    def model(self, rank: int) -> FactorModel:
+        """The vectors in the single precision in which models are kept."""
+        features = F.col("features").cast("array<float>")
+        return FactorModel(*(side.select(key, features) for side, key in zip(self, ID_PAIR)), rank)
 
 
 @dataclass(frozen=True)
-class RatingBlocks:
-    """Ratings arranged for training, by ``rating_blocks``."""
+class RatingPairs:
+    """One row of terms per id pair, stored once with each side's ids together.
+
+    That order lets a task reduce nearly every id to a single row of sums.
+    """
 
+    by_key: dict[str, DataFrame]
+    id_counts: dict[str, int]
     user_ids: DataFrame
-    held_by_users: DataFrame
-    held_by_artists: DataFrame
-    count: int
     implicit: bool
 
-    def fit(self, settings: Settings, users: DataFrame | None = None) -> Fitted:
-        """Start from the vectors of all ``users``, or from random ones; artists move first."""
-        if users is None:
-            users = _random_vectors(self.user_ids, settings)
-        rows = self._opening(users, settings.rank)
-        sides = [(turns.ARTIST, self.held_by_artists), (turns.USER, self.held_by_users)]
-        for taken, (side, held) in enumerate(sides * settings.iterations):
-            if self.implicit or (taken and taken % TURNS_PER_JOB == 0):
-                rows = materialize(rows)
-            turn = turns.Turn(
-                number=taken + 1,
-                rank=settings.rank,
-                regularization=settings.regularization,
-                background=_summed_gram(rows, settings.rank) if self.implicit else 0.0,
-                keep_as=side if taken // 2 == settings.iterations - 1 else None,
-            )
-            rows = self._turn(held, rows, partial(turns.take_turn, turn=turn))
-        rows = materialize(rows.where(F.col("kind").isin(*turns.RESULTS)))
-        model = FactorModel(_kept(rows, turns.USER), _kept(rows, turns.ARTIST), settings.rank)
-        return Fitted(model, _progress(rows))
-
-    def _opening(self, users: DataFrame, rank: int) -> DataFrame:
-        """What the artists get before their first turn: sums, and the vectors of hot users."""
-        given = users.select(
-            F.lit(turns.VECTOR).alias("kind"),
-            F.col("user_id").alias("id"),
-            F.col("features").cast("array<double>").alias("values"),
-        )
-        at_home = given.withColumn("block", _block_of("id", self.count))
-        sums = self._turn(self.held_by_users, at_home, partial(turns.opening, rank=rank))
-        hot = self.held_by_artists.select("block", F.explode("partner_ids").alias("id"))
-        return sums.unionByName(hot.join(given, "id"), allowMissingColumns=True)
-
-    def _turn(self, held: DataFrame, inbox: DataFrame, action: Callable) -> DataFrame:
-        inbox = inbox.repartitionById(self.count, "block")
-        return (
-            held.drop("partner_ids")
-            .groupBy("block")
-            .cogroup(inbox.groupBy("block"))
-            .applyInArrow(lambda key, packed, rows: action(key[0].as_py(), packed, rows), EXCHANGED)
-        )
-
-
-@contextmanager
-def rating_blocks(
-    triples: DataFrame, confidence: float | None = None, block_size: int = RATINGS_PER_BLOCK
-) -> Iterator[RatingBlocks]:
-    """Arrange stored (user_id, artist_id, rating) rows in blocks and keep them cached.
-
-    With a ``confidence``, a rating is implicit feedback: the pair should score 1, and weighs
-    ``confidence`` times the rating more than the unrated pairs do.
-    """
-    spark = triples.sparkSession
-    sizes = triples.groupBy("user_id").count()
-    sizes, totals = materialize_with_totals(sizes, ratings=F.sum("count"))
-    count = task_count(spark, totals["ratings"], 100_000, block_size)
-    # At most HOT_PARTS users per block can be this large.
-    hot = sizes.where(F.col("count") > totals["ratings"] // (count * HOT_PARTS))
-    hot = broadcast_within(hot.select("user_id"), FIELD_BYTES * count * HOT_PARTS)
-
-    def in_blocks(ratings: DataFrame, key: str) -> DataFrame:
-        return ratings.withColumn("block", _block_of(key, count)).repartitionById(count, "block")
-
-    triples, squares = triples.select(*ID_PAIR, "rating"), F.col("rating") * F.col("rating")
-    of_users = in_blocks(triples.join(hot, "user_id", "left_anti"), "user_id")
-    of_users = of_users.withColumns({"count": F.lit(1), "squares": squares})
-    hot_pairs = triples.join(hot, "user_id", "left_semi").groupBy(ID_PAIR)
-    hot_pairs = hot_pairs.agg(
-        F.sum("rating").alias("rating"),
-        F.count("*").alias("count"),
-        F.sum(squares).alias("squares"),
-    )
-    of_artists = in_blocks(hot_pairs, "artist_id")
-    with (
-        cached(_packed(of_users, "user_id", "artist_id", count, confidence)) as held_by_users,
-        cached(_packed(of_artists, "artist_id", "user_id", count, confidence)) as held_by_artists,
-    ):
-        # Only a filled cache tells the planner that it is already partitioned by block.
-        concurrently(spark, held_by_users.count, held_by_artists.count)
-        user_ids = sizes.select("user_id")
-        yield RatingBlocks(user_ids, held_by_users, held_by_artists, count, confidence is not None)
-
-
-def _block_of(key: str, count: int) -> Column:
-    return F.pmod(F.hash(key), count)
-
-
-def _packed(
-    ratings: DataFrame, key: str, partner_key: str, count: int, confidence: float | None
-) -> DataFrame:
-    """Pack rows that each stand for ``count`` ratings, whose sum is ``rating``."""
-    weight, target = F.col("count").cast("double"), F.col("rating")
-    if confidence is not None:
-        weight, target = confidence * target, weight + confidence * target
-    terms = ratings.select(
-        "block",
-        F.col(key).alias("id"),
-        F.col(partner_key).alias("partner_id"),
-        _block_of(partner_key, count).alias("partner_block"),
-        "count",
-        "squares",
-        weight.alias("weight"),
-        target.alias("target"),
-    )
-    return terms.groupBy("block").applyInArrow(turns.pack, PACKED).repartitionById(count, "block")
+    @classmethod
+    def of(cls, triples: DataFrame, confidence: float | None = None) -> RatingPairs:
+        """Collapse and store (user_id, artist_id, rating) rows.
+
+        With a ``confidence``, a rating is implicit feedback: the pair should score 1, and weighs
+        ``confidence`` times the rating more than the unrated pairs do.
+        """
+        count, total = F.count("*"), F.sum("rating")
+        weight, target = count.cast("double"), total
+        if confidence is not None:
+            weight, target = confidence * total, count + confidence * total
+        squares = F.sum(F.col("rating") * F.col("rating"))
+        terms = {"count": count, "squares": squares, "weight": weight, "target": target}
+        pairs = triples.groupBy(ID_PAIR).agg(*(term.alias(name) for name, term in terms.items()))
+
+        def arrange(key: str) -> tuple[DataFrame, DataFrame, int]:
+            # Unlike repartitioning, rebalancing lets many files share a hot id.
+            stored = materialize(pairs.hint("rebalance", key).sortWithinPartitions(key))
+            return stored, *materialize_with_count(stored.select(key).distinct())
+
+        sides = concurrently(triples.sparkSession, *(partial(arrange, key) for key in ID_PAIR))
+        stored, ids, id_counts = (dict(zip(ID_PAIR, part)) for part in zip(*sides))
+        return cls(stored, id_counts, ids["user_id"], confidence is not None)
+
+    def fit(self, settings: Settings) -> FactorModel:
+        """The model after all iterations from a random start."""
+        start = _random_vectors(self.user_ids, settings)
+        return deque(self.iterate(settings, start), maxlen=1).pop().model(settings.rank)
+
+    def iterate(self, settings: Settings, users: DataFrame) -> Iterator[Iteration]:
+        """Refit all artists and then all users, again and again, from the vectors of ``users``.
+
+        Each result is stored, so a lost executor costs no more than its own tasks.
+        """
+        for _ in range(settings.iterations):
+            artists = store_vectors(self.refit("artist_id", users, settings))
+            users = store_vectors(self.refit("user_id", artists, settings))
+            yield Iteration(users, artists)
+
+    def refit(self, key: str, partners: DataFrame, settings: Settings) -> DataFrame:
+        """The ``best_vectors`` of one side, given those of all rated ids of the other."""
+        other, rank = PARTNER[key], settings.rank
+        vectors = partners.select(other, F.col("features").alias("partner"))
+        vectors = broadcast_within(vectors, self.id_counts[other] * (3 * FIELD_BYTES + 8 * rank))
+        terms = lookup(self.by_key[key], vectors, other)
+        background = _gram(partners, rank) if self.implicit else 0.0
+        return best_vectors(terms, [key], rank, settings.regularization, background)
 
 
 def _random_vectors(users: DataFrame, settings: Settings) -> DataFrame:
@@ -168,31 +106,7 @@ def _random_vectors(users: DataFrame, settings: Settings) -> DataFrame:
     return users.withColumn("features", F.array(*(F.pmod(draw, 2**20) / 2**20 for draw in draws)))
 
 
-def _summed_gram(rows: DataFrame, rank: int) -> np.ndarray:
-    """The Gram matrix of all vectors of the side that has just moved."""
-    entries = rows.where(F.col("kind") == turns.GRAM).select(F.posexplode("values"))
-    gram = np.zeros(rank * rank)
-    for position, total in entries.groupBy("pos").sum("col").collect():
-        gram[position] = total
-    return gram.reshape(rank, rank)
-
-
-def _kept(rows: DataFrame, side: str) -> DataFrame:
-    return rows.where(F.col("kind") == side).select(
-        F.col("id").alias(f"{side}_id"), F.col("values").cast("array<float>").alias("features")
-    )
-
-
-def _progress(rows: DataFrame) -> DataFrame:
-    """An iteration ends with its even turn, the users', but its penalty is that of both turns."""
-    ratings, errors, penalties = (F.col("values")[position] for position in range(3))
-    of_users = F.col("id") % 2 == 0
-    return (
-        rows.where(F.col("kind") == turns.TOTALS)
-        .groupBy(F.ceil(F.col("id") / 2).cast("int").alias("iteration"))
-        .agg(
-            F.sum(F.when(of_users, ratings)).cast("bigint").alias("rating_count"),
-            F.sum(F.when(of_users, errors)).alias("squared_error"),
-            F.sum(penalties).alias("penalty"),
-        )
-    )
+def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
+    """The Gram matrix of all vectors of a side."""
+    entries = (f"sum(features[{a}] * features[{b}])" for a, b in product(range(rank), repeat=2))
+    return np.array(vectors.selectExpr(*entries).first(), float).reshape(rank, rank)

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.kernels.arrays import from_matrix, to_matrix
-from earshot.kernels.least_squares import solve
 from earshot.model import PRODUCTION, FactorModel
+from earshot.operators.half_step import best_vectors, store_vectors
 from earshot.operators.prediction import with_vectors
 
 
@@ -19,33 +15,18 @@ def fold_in(
 ) -> DataFrame:
     """Fit each id that the model lacks to its ratings with partners that the model knows.
 
-    Returns (side, id, features, rating_count). A vector minimizes its squared errors plus
-    regularization times its rating count times its squared length. The normal equations are
-    ordinary sums, so a hot newcomer is reduced to one row per task before the shuffle.
+    Returns (side, id, features, rating_count), as half a step of training would.
     """
     new_user, new_artist = F.isnull("user_vector"), F.isnull("artist_vector")
     usable = with_vectors(model, triples, keep_unknown=True).where(new_user != new_artist)
-    ratings = usable.select(
+    terms = usable.select(
         F.when(new_user, "user").otherwise("artist").alias("side"),
         F.when(new_user, F.col("user_id")).otherwise(F.col("artist_id")).alias("id"),
-        F.coalesce("user_vector", "artist_vector").cast("array<double>").alias("partner"),
-        "rating",
-    )
-    rank = model.rank
-
-    @F.arrow_udf("array<double>")
-    def best_vector(sums: pa.Array) -> pa.Array:
-        return from_matrix(solve(to_matrix(sums), rank, regularization))
-
-    newcomers = ratings.groupBy("side", "id").agg(
-        _normal_equations(rank).alias("sums"), F.count("*").alias("rating_count")
+        F.coalesce("user_vector", "artist_vector").alias("partner"),
+        F.lit(1).alias("count"),
+        F.lit(1.0).alias("weight"),
+        F.col("rating").alias("target"),
+        (F.col("rating") * F.col("rating")).alias("squares"),
     )
-    return newcomers.select("side", "id", best_vector("sums").alias("features"), "rating_count")
-
-
-def _normal_equations(rank: int) -> Column:
-    """Aggregate (partner, rating) rows into the sums of ``earshot.kernels.least_squares``."""
-    entries = [f"partner[{position}]" for position in range(rank)]
-    products = combinations_with_replacement(["rating", *entries], 2)
-    sums = ", ".join(f"sum({one} * {other})" for one, other in products)
-    return F.expr(f"array(count(*), {sums})")
+    fitted = store_vectors(best_vectors(terms, ["side", "id"], model.rank, regularization))
+    return fitted.select("side", "id", "features", "rating_count")

@@ -65,12 +65,6 @@ def materialize_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, totals["count"]
 
 
-def require_checkpoints(spark: SparkSession) -> None:
-    """Give Spark ML a folder in which to cut its own lineage, if the cluster hasn't named one."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{_run_folder(spark)}/checkpoints")
-
-
 def _run_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     key = (spark.sparkContext.applicationId, shared)

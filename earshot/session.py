@@ -20,7 +20,6 @@ DEFAULTS = {
     # Joins count on adaptive execution to split the partition of a hot user or artist.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state has a row per user and day, more than the executors' heaps should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 from contextlib import contextmanager, redirect_stdout
 from unittest.mock import patch
 
@@ -51,6 +52,22 @@ def executed_plan(frame):
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def rows_read(spark):
+    """Gives a list that is filled with the rows that each stage of the block read from files."""
+    context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
+    group, counts = uuid.uuid4().hex, []
+    spark.sparkContext.setJobGroup(group, "counting rows")
+    try:
+        yield counts
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    counts += [context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
 def lose_executor_data(spark):
     """Drop all shuffle outputs and cached blocks, as the loss of every executor would."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

@@ -5,14 +5,16 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from earshot.jobs import compare
 from earshot.jobs.recommend import recommend_from_export
 from earshot.jobs.train import load_or_train, train_model
 from earshot.model import FactorModel, Settings
-from earshot.operators.alternating import rating_blocks
+from earshot.operators.alternating import RatingPairs
 from earshot.operators.evaluation import error_report, fit_error
+from earshot.operators.fold_in import fold_in
 from earshot.operators.prediction import predict, predict_each
 from earshot.operators.ratings import pair_moments
-from earshot.operators.training import Capacity, fit_explicit
+from earshot.operators.training import fit_explicit
 from earshot.plans import intake, recommendations, training
 from earshot.sources.models import ModelFolder
 from earshot.sources.plays import PlayBase
@@ -21,7 +23,15 @@ from earshot.sources.tables import small_table
 from earshot.sources.versions import current_snapshot
 from tests import brute_force
 from tests.brute_force import Play, flipped, name_id, ridge, squared_errors, triples, variance
-from tests.support import assert_rows, vector_table, write_text
+from tests.support import (
+    NO_BROADCASTS,
+    assert_rows,
+    executed_plan,
+    lose_executor_data,
+    plays_table,
+    vector_table,
+    write_text,
+)
 
 TRIPLES = "user_id bigint, artist_id bigint, rating double"
 QUICK = Settings(rank=2, iterations=2)
@@ -54,18 +64,23 @@ def test_repeated_pairs_weigh_their_count_squared_in_pair_mse(spark):
     assert_rows(error_report(predicted), [(3, 1, 5, 2 / 3, 0.8)])
 
 
-@pytest.mark.parametrize("ratings_per_block", [10_000, 20], ids=["whole ids", "hot ids"])
-def test_a_planted_low_rank_matrix_is_recovered_on_held_out_cells(spark, ratings_per_block):
+def test_a_planted_matrix_is_recovered_alike_on_any_cluster(spark, configure):
     rng = np.random.default_rng(0)
     planted = rng.uniform(0, 2, (60, 3)) @ rng.uniform(0, 2, (3, 40))
     cells = [(user - 30, artist, rating) for (user, artist), rating in np.ndenumerate(planted)]
     cells = [cells[position] for position in rng.permutation(len(cells))]
     seen, held_out = cells[:1440], cells[1440:]
-    model = fit_explicit(small_table(spark, seen, TRIPLES), capacity=Capacity(ratings_per_block))
-    error = fit_error(model, small_table(spark, held_out, TRIPLES)).first()
+    ratings, pairs = (small_table(spark, rows, TRIPLES) for rows in (seen, held_out))
+    model = fit_explicit(ratings.coalesce(1))
+    error = fit_error(model, pairs).first()
     assert error.scored_rows == len(held_out)
     assert error.mse < variance(held_out) / 20
 
+    predictions = predict(model, pairs).collect()
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "3"})
+    assert_rows(predict(fit_explicit(ratings.repartition(5)), pairs), predictions, tolerance=1e-5)
+
 
 def test_the_most_negative_play_count_does_not_end_training(spark, small_dir):
     plays = brute_force.base(small_dir)
@@ -75,25 +90,28 @@ def test_the_most_negative_play_count_does_not_end_training(spark, small_dir):
     assert fit_error(fit_explicit(table), table).first().mse < variance(ratings) / 4
 
 
-def test_a_hot_id_is_shared_between_blocks_and_still_solved_exactly(spark):
+def test_a_hot_id_is_shared_between_tasks_and_still_solved_exactly(spark, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = np.random.default_rng(1)
     artists = dict(enumerate(rng.normal(size=(400, 3)).astype(np.float32).astype(float)))
     ratings = [(-1, artist, rng.uniform(0, 10)) for artist in [*artists, 0, 0, 0]]
     ratings += [(u, int(a), rng.uniform(0, 10)) for u in range(100) for a in rng.choice(400, 4)]
     users, _ = ridge(ratings, artists)
     users = {user: vector.astype(np.float32).astype(float) for user, vector in users.items()}
-    with rating_blocks(small_table(spark, ratings, TRIPLES), block_size=100) as blocks:
-        held = blocks.held_by_users.union(blocks.held_by_artists).collect()
-        assert max(len(block.partner_ids) for block in held) < 200
-        fitted = blocks.fit(Settings(rank=3, iterations=1), vector_table(spark, "user_id", users))
-    expected, _ = ridge(ratings, ridge(flipped(ratings), users)[0])
-    found = dict(fitted.model.users.collect())
-    assert found.keys() == expected.keys()
-    assert all(np.allclose(found[user], expected[user]) for user in expected)
-    assert fitted.progress.first().rating_count == len(ratings)
-
-
-def test_implicit_blocks_solve_the_dense_weighted_problem_after_losing_their_cache(spark):
+    pairs, settings = RatingPairs.of(small_table(spark, ratings, TRIPLES)), Settings(rank=3)
+    hot = pairs.by_key["user_id"].where("user_id = -1").groupBy("_metadata.file_name").count()
+    assert max(count for _, count in hot.collect()) < 200
+    fitted = next(pairs.iterate(settings, vector_table(spark, "user_id", users)))
+    plan = executed_plan(pairs.refit("user_id", fitted.artists, settings))
+    assert plan.count("Exchange hash") == 1 and "partial_sum" in plan.split("Exchange hash")[1]
+    expected, counts = ridge(ratings, ridge(flipped(ratings), users)[0])
+    found = {row.user_id: row for row in fitted.users.collect()}
+    assert {user: row.rating_count for user, row in found.items()} == counts
+    assert all(np.allclose(found[user].features, expected[user]) for user in expected)
+
+
+def test_implicit_training_solves_the_dense_weighted_problem_after_losing_the_executors(spark):
     rng = np.random.default_rng(2)
     strengths = rng.uniform(1, 4, (30, 12)) * (rng.random((30, 12)) < 0.2)
     strengths[0], strengths[:, 0] = 1.0, 2.0
@@ -108,13 +126,35 @@ def test_implicit_blocks_solve_the_dense_weighted_problem_after_losing_their_cac
 
     expected = list(refit(strengths, np.array(list(refit(strengths.T, users)))))
     start = vector_table(spark, "user_id", dict(enumerate(users)))
-    with rating_blocks(small_table(spark, liked, TRIPLES), confidence=2.0, block_size=60) as blocks:
-        spark.catalog.clearCache()
-        fitted = blocks.fit(Settings(rank=3, iterations=1, regularization=0.1), start)
-    found = [row.features for row in sorted(fitted.model.users.collect())]
+    pairs = RatingPairs.of(small_table(spark, liked, TRIPLES), confidence=2.0)
+    lose_executor_data(spark)
+    fitted = next(pairs.iterate(Settings(rank=3, regularization=0.1), start))
+    found = [row.features for row in sorted(fitted.users.collect())]
     assert np.allclose(found, expected, atol=1e-6)
 
 
+def test_a_raised_penalty_is_reported(spark, caplog):
+    ratings = small_table(spark, [(1, 7, 5.0)], TRIPLES)
+    for length, is_raised in ((1.0, False), (1e9, True)):
+        artists = vector_table(spark, "artist_id", {7: [length, length]})
+        fold_in(FactorModel(vector_table(spark, "user_id", {}), artists, 2), ratings)
+        assert ("raised the penalty of 1 vectors" in caplog.text) == is_raised
+
+
+def test_comparison_gives_the_errors_worked_out_by_hand(spark, monkeypatch):
+    users = vector_table(spark, "user_id", {name_id("u"): [2.0]})
+    artists = vector_table(spark, "artist_id", {name_id("a"): [4.0], name_id("b"): [1.0]})
+    monkeypatch.setattr(compare, "fit_each", lambda *_: [FactorModel(users, artists, 1)])
+    seen = [("u", "a", 2), ("u", "b", 1)]
+    validation = [("u", "a", 10), ("u", "a", 5), ("u", "b", 1), ("cold", "a", 1)]
+    folders = (plays_table(spark, rows) for rows in (seen, validation, [("u", "b", 7)]))
+    expected = [
+        (1, "validation", 1, 0.01, 3, 1, (4 + 9 + 1) / 3, (2 * 4 + 2 * 9 + 1) / 5, (4 + 9) / 2),
+        (1, "test", 1, 0.01, 1, 0, 64.0, 64.0, (4 + 9) / 2),
+    ]
+    assert_rows(compare.compare_models(*folders, [Settings(rank=1)]), expected)
+
+
 def test_models_of_different_ranks_are_scored_side_by_side(spark):
     def model(user, artist):
         users = vector_table(spark, "user_id", {1: user})
