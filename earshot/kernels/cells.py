@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +11,11 @@ from earshot.kernels.arrays import to_matrix
 
 # A placement takes vectors and centres, and returns the rows and the cells of all placed copies.
 Placed = tuple[np.ndarray, np.ndarray]
-Placement = Callable[[np.ndarray, np.ndarray], Placed]
+Placement = Callable[..., Placed]
 
 SCORES_AT_ONCE = 2**18
+# In radians: more than rounding can move an angle, even one near 0.
+ANGLE_MARGIN = 1e-6
 
 
 def nearest_cells(
@@ -36,13 +38,31 @@ def cells_within_reach(
     return np.nonzero(vectors @ centres.T + reach * lengths >= bars)
 
 
+def cells_within_angle(
+    vectors: np.ndarray, centres: np.ndarray, floors: np.ndarray, rims: np.ndarray
+) -> Placed:
+    """Place each unit vector wherever a member's cosine with it could reach its floor.
+
+    By the triangle inequality, a member is no nearer than its centre less the cell's radius. Being
+    nearer to that centre than to any other, it is also at least half as far as its centre is beyond
+    the vector's nearest one.
+    """
+    angles, limits, radii = (np.arccos(c.clip(-1, 1)) for c in (vectors @ centres.T, floors, rims))
+    least = np.maximum(angles - radii, (angles - angles.min(axis=1, keepdims=True)) / 2)
+    return np.nonzero(least <= limits[:, None] + ANGLE_MARGIN)
+
+
 def place(
-    batches: Iterable[pa.RecordBatch], centres: np.ndarray, placement: Placement
+    batches: Iterable[pa.RecordBatch],
+    centres: np.ndarray,
+    placement: Placement,
+    more: Sequence[str] = (),
 ) -> Iterator[pa.RecordBatch]:
     """Repeat each row once for each of its cells, adding the column ``cell``."""
     step = max(1, SCORES_AT_ONCE // len(centres))
     for batch in batches:
         for start in range(0, len(batch), step):
             piece = batch.slice(start, step)
-            rows, cells = placement(to_matrix(piece["features"]), centres)
+            columns = (piece[name].to_numpy() for name in more)
+            rows, cells = placement(to_matrix(piece["features"]), centres, *columns)
             yield piece.take(rows).append_column("cell", pa.array(cells, pa.int64()))

@@ -54,7 +54,7 @@ def approximate_top_matches(
 
     A cell lists the candidates that come close to the top ``k`` of the cell's centre.
     """
-    centres, sample = _draw(directions(queries), queries.count())
+    centres, sample = draw_centres(directions(queries), queries.count())
     if not len(sample):
         return top_matches(queries, candidates, k, limits=limits)
     truth = _exact_matches(np.vstack([centres, sample]), candidates, k)
@@ -71,8 +71,8 @@ def approximate_top_matches(
 
     visits, members = concurrently(
         queries.sparkSession,
-        lambda: _placed(queries, centres, nearest_cells),
-        lambda: _placed(candidates, centres, partial(cells_within_reach, bars=bars, reach=reach)),
+        lambda: placed(queries, centres, nearest_cells),
+        lambda: placed(candidates, centres, partial(cells_within_reach, bars=bars, reach=reach)),
     )
     return best_of(search_cells(visits, members, k, limits=limits), k)
 
@@ -85,10 +85,8 @@ def approximate_neighbours(
     A row searches its own cell only, but can be found in several cells around it.
     """
     queries = directions(queries)
-    # Ties go to the lower id, so of many equal vectors only the first few can ever be chosen.
-    eligible = top_per_group(queries, [F.hash("features"), "features"], ["query_id"], k + 1)
-    candidates = materialize(as_candidates(eligible, "query_id"))
-    centres, sample = _draw(candidates, candidates.count())
+    candidates = first_copies(queries, k + 1)
+    centres, sample = draw_centres(candidates, candidates.count())
     if not len(sample):
         return without_self(top_matches(queries, candidates, k + 1, limits=limits), k)
     truth = _exact_matches(sample, candidates, k + 1)
@@ -98,16 +96,29 @@ def approximate_neighbours(
     # One match in k + 1 is the probe itself, which is always found.
     spread = int(np.quantile(needed, (recall * k + 1) / (k + 1), method="higher"))
 
-    members = _placed(candidates, centres, partial(nearest_cells, count=spread))
+    members = placed(candidates, centres, partial(nearest_cells, count=spread))
     sizes = dict(members.groupBy("cell").count().collect())
     usable = np.array(sorted(cell for cell, size in sizes.items() if size > k))
     if not len(usable):
         return without_self(top_matches(queries, candidates, k + 1, limits=limits), k)
-    visits = _placed(queries, centres, partial(nearest_cells, among=usable))
+    visits = placed(queries, centres, partial(nearest_cells, among=usable))
     return without_self(search_cells(visits, members, k + 1, limits=limits), k)
 
 
-def _draw(unit_vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+def first_copies(queries: DataFrame, k: int) -> DataFrame:
+    """The queries as stored candidates. Ties go to the lower id, so ``k`` of equal ones suffice."""
+    eligible = top_per_group(queries, [F.hash("features"), "features"], ["query_id"], k)
+    return materialize(as_candidates(eligible, "query_id"))
+
+
+def placed(vectors: DataFrame, centres: np.ndarray, placement: Placement, *more: str) -> DataFrame:
+    """Store each vector once per ``cell`` that ``placement`` picks, given the columns ``more``."""
+    schema = StructType([*vectors.schema, StructField("cell", LongType())])
+    in_cells = partial(place, centres=centres, placement=placement, more=more)
+    return materialize(vectors.mapInArrow(in_cells, schema))
+
+
+def draw_centres(unit_vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Cell centres and a separate sample, both bounded and drawn by hash so that reruns agree.
 
     Centres drawn from the data lie densest where the data does, which evens out the cells.
@@ -126,8 +137,3 @@ def _exact_matches(probes: np.ndarray, candidates: DataFrame, k: int) -> _Matche
     rows = candidates.join(F.broadcast(found), "candidate_id").toArrow()
     vectors = to_matrix(rows["features"]).reshape(len(rows), probes.shape[1])
     return _Matches(rows["query_id"].to_numpy(), vectors, rows["score"].to_numpy())
-
-
-def _placed(vectors: DataFrame, centres: np.ndarray, placement: Placement) -> DataFrame:
-    schema = StructType([*vectors.schema, StructField("cell", LongType())])
-    return materialize(vectors.mapInArrow(lambda rows: place(rows, centres, placement), schema))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.ids import NAME_PAIR
 from earshot.kernels.stripes import count_stripes, find_contenders
-from earshot.operators.joins import broadcast_if_small, lookup, never_broadcast
+from earshot.operators.joins import broadcast_if_small, flag, lookup, never_broadcast
 from earshot.operators.matching import top_matches
 from earshot.operators.ordering import number_rows, top_per_group
 from earshot.scratch import materialize_with_count
@@ -35,10 +35,13 @@ class Sizes:
     listens_per_band: int = 50_000_000
 
 
-def co_listened(plays: DataFrame, k: int, sizes: Sizes = Sizes()) -> DataFrame:
+def co_listened(
+    plays: DataFrame, k: int, sizes: Sizes = Sizes(), only: DataFrame | None = None
+) -> DataFrame:
     """(artist, place, other_artist, shared_listeners, overlap); ties go to the lower name.
 
-    ``overlap`` is the shared listeners' part of all who listen to either artist.
+    ``overlap`` is the shared listeners' part of all who listen to either artist. With ``only``,
+    pairs are counted just for the artists in that table; their partners may be any.
     """
     listens, total = materialize_with_count(plays.select(NAME_PAIR).distinct())
     histories = listens.groupBy("user_name").agg(F.count("*").alias("history"))
@@ -52,6 +55,10 @@ def co_listened(plays: DataFrame, k: int, sizes: Sizes = Sizes()) -> DataFrame:
         F.count("*").alias("listeners"),
         F.bit_or(F.expr("if(bit < 0, 0L, shiftleft(1L, bit))")).alias("signature"),
     )
+    if only is None:
+        audiences = audiences.withColumn("wanted", F.lit(True))
+    else:
+        audiences = flag(audiences, only.select("artist").distinct(), "artist", "wanted")
     artists = number_rows(audiences, ["artist"], "artist_no")
     ordinary = lookup(listens.where(F.col("bit") < 0), artists, "artist", "left")
     baskets = _baskets(ordinary, long_histories, total, sizes)
@@ -70,16 +77,21 @@ def _baskets(listens: DataFrame, long_histories: DataFrame, total: int, sizes: S
     pieces = F.coalesce(F.ceil(F.col("history") / sizes.basket), F.lit(1))
     piece = F.pmod(F.xxhash64("artist_no"), pieces).alias("piece")
     tasks = task_count(listens.sparkSession, total, 20_000, sizes.listens_per_task)
+    number = F.col("artist_no").cast("int")
     baskets = (
         lookup(listens, long_histories, "user_name", "left")
-        .select("user_name", "artist_no", piece, "history")
+        .select("user_name", "artist_no", "wanted", piece, "history")
         .repartition(tasks, "user_name", "piece")
         .groupBy("user_name", "piece", "history")
-        .agg(F.collect_list(F.col("artist_no").cast("int")).alias("artists"))
+        .agg(
+            F.collect_list(F.when(F.col("wanted"), number)).alias("artists"),
+            F.collect_list(number).alias("others"),
+        )
     )
-    whole = baskets.where(F.isnull("history")).select("artists", F.col("artists").alias("others"))
-    cut = baskets.where(F.isnotnull("history")).select("user_name", "artists")
-    paired = lookup(cut, never_broadcast(cut.withColumnRenamed("artists", "others")), "user_name")
+    counted, is_cut = baskets.where(F.size("artists") > 0), F.isnotnull("history")
+    whole = counted.where(~is_cut).select("artists", "others")
+    others = never_broadcast(baskets.where(is_cut).select("user_name", "others"))
+    paired = lookup(counted.where(is_cut).select("user_name", "artists"), others, "user_name")
     return whole.unionByName(paired.drop("user_name").repartition("artists", "others"))
 
 
@@ -118,14 +130,15 @@ def _best_by_signature(artists: DataFrame, bits: int, k: int) -> DataFrame:
     signed = artists.where(F.col("signature") != 0)
     features = F.array(*(F.getbit("signature", F.lit(bit)) for bit in range(bits)))
     features = features.cast("array<float>").alias("features")
-    signatures = signed.select("signature").distinct()
+    wanted = signed.where("wanted")
+    signatures = wanted.select("signature").distinct()
     queries = signatures.select(F.col("signature").alias("query_id"), features)
     firsts = top_per_group(signed, "signature", ["artist_no"], k + 1)
     candidates = firsts.select(F.col("artist_no").alias("candidate_id"), features)
     best = top_matches(queries, candidates, k + 1).selectExpr(
         "query_id AS signature", "candidate_id AS other_no"
     )
-    pairs = lookup(signed, best, "signature").where(F.col("artist_no") != F.col("other_no"))
+    pairs = lookup(wanted, best, "signature").where(F.col("artist_no") != F.col("other_no"))
     return pairs.select("artist_no", "other_no", F.lit(0).alias("shared"))
 
 

@@ -10,13 +10,8 @@ from earshot.functions.numbers import is_nonzero
 from earshot.kernels.explanations import explain_tiles
 from earshot.model import FactorModel
 from earshot.operators.joins import lookup, restrict
-from earshot.operators.matching import (
-    as_candidates,
-    as_queries,
-    directions,
-    top_matches,
-    without_self,
-)
+from earshot.operators.matching import as_queries
+from earshot.operators.neighbours import exact_neighbours
 from earshot.operators.ordering import top_per_group
 
 EXPLANATIONS = "user_name string, artist string, because_of string, similarity double"
@@ -25,9 +20,8 @@ ARTISTS_PER_TILE = 1_000
 
 def nearest_artists(model: FactorModel, k: int) -> DataFrame:
     """(artist_id, place, similar_id, similarity). All-zero vectors are left out on both sides."""
-    unit = directions(model.artists)
-    matches = top_matches(as_queries(unit, "artist_id"), as_candidates(unit, "artist_id"), k + 1)
-    return without_self(matches, k).toDF("artist_id", "place", "similar_id", "similarity")
+    matches = exact_neighbours(as_queries(model.artists, "artist_id"), k)
+    return matches.toDF("artist_id", "place", "similar_id", "similarity")
 
 
 def explain_cells(

@@ -108,7 +108,7 @@ def recommend_by_co_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     plays = materialize(of_unknown_users(tables.model(), tables.base().select(NAME_PAIR)))
-    return recommend_neighbours(plays, co_listened(tables.base(), TOP_K))
+    return recommend_neighbours(plays, co_listened(tables.base(), TOP_K, only=plays))
 
 
 def top_users_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,11 @@ def test_co_listening_is_exact_however_the_work_is_cut(spark, configure, sizes):
         plays += [Play(f"user {user}", a) for a in rng.choices(artists[:80], k=rng.randint(1, 9))]
     plays += [Play("hermit", "unshared"), *plays[:50]]
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    assert_rows(co_listened(plays_table(spark, plays), 4, sizes), expected_partners(plays, 4))
+    table, expected = plays_table(spark, plays), expected_partners(plays, 4)
+    assert_rows(co_listened(table, 4, sizes), expected)
+    few = {play.artist for play in plays[::40]}
+    restricted = co_listened(table, 4, sizes, only=table.where(table["artist"].isin(few)))
+    assert_rows(restricted, [row for row in expected if row[0] in few])
 
 
 def test_components_match_brute_force(spark, data_dir):

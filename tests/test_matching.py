@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from earshot.kernels.arrays import from_matrix
 from earshot.kernels.matching import match_queries, panels_of
 from earshot.operators.approximate import approximate_neighbours, approximate_top_matches
-from earshot.operators.matching import Limits, top_matches, top_matches_of_few
+from earshot.operators.matching import Limits, directions, top_matches, top_matches_of_few
+from earshot.operators.neighbours import exact_neighbours, plan_visits
 from earshot.operators.similarity import explain_cells
 from earshot.plans import recommendations
 from earshot.plans.recommendations import ARTIST_RECALL, NEIGHBOUR_RECALL
@@ -92,6 +93,21 @@ def test_search_is_exact_on_both_sides_of_the_broadcast_limit(spark, search, lim
     assert_rows(result, expected_matches(queries, candidates, 5, barred))
 
 
+def test_neighbours_beyond_the_broadcast_limit_are_exact_and_skip_most_pairs(spark):
+    rng = np.random.default_rng(5)
+    clustered = rng.normal(size=(12, 10))[rng.integers(12, size=1_500)]
+    clustered += rng.normal(scale=0.1, size=clustered.shape)
+    clustered[:200], clustered[200] = clustered[0], 0
+    vectors = dict(enumerate(clustered.astype(np.float32).astype(float)))
+    table, limits = vector_table(spark, "query_id", vectors), Limits(broadcast=100, tile=80)
+    neighbours = exact_neighbours(table, 10, limits)
+    assert recall_of(neighbours, unit(vectors), unit(vectors), others_only=True) == 1
+    assert_rows(neighbours, exact_neighbours(table, 10).collect())
+    sides = plan_visits(directions(table), 11, limits)
+    visits, members = (dict(side.groupBy("cell").count().collect()) for side in sides)
+    assert sum(count * members.get(cell, 0) for cell, count in visits.items()) < 0.2 * 1_500**2
+
+
 def test_explanations_do_not_depend_on_how_histories_are_cut(spark, odd_dir):
     tables = Tables(spark, odd_dir)
     inputs = (tables.read("recommendation_cells"), tables.base(), tables.model())
