@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from earshot.cli.arguments import build_parser
 from earshot.session import build_session
+from earshot.sources.plays import UnusableBaseError
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -17,6 +18,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("earshot").setLevel(logging.INFO)
     try:
         return args.run(build_session(master=args.master, settings=dict(args.conf)), args) or 0
-    except (FileNotFoundError, NotADirectoryError) as error:
+    except (FileExistsError, FileNotFoundError, NotADirectoryError, UnusableBaseError) as error:
         print(f"earshot: {error}", file=sys.stderr)
         return 1

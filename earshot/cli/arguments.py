@@ -18,7 +18,7 @@ from earshot.streaming.job import LIVE_INTERVAL
 AddCommand = Callable[..., ArgumentParser]
 
 MEANINGS = {
-    "base": "play counts: tab-separated lines, Parquet, or a folder that merges keep up to date",
+    "base": "tab-separated or Parquet play counts: a file, a folder, a glob or a list with commas",
     "delta": "folder of streamed plays that wait to be merged",
     "export": "raw export: tab-separated user, catalogue key, artist and plays",
     "folder": "a base, delta, model or store folder",
@@ -70,12 +70,14 @@ def _add_plays(command: AddCommand) -> None:
     preparing = command(commands.run_prepare, "export", *FOLDERS, "quarantine")
     preparing.add_argument("--weights", type=float, nargs=3, default=WEIGHTS, help="folder shares")
     preparing.add_argument("--seed", type=int, default=0, help="equal seeds give equal splits")
+    preparing.add_argument("--manifest", help="folder for a record of where each line went")
     loading = command(commands.run_load, "lines", "output")
     loading.add_argument("--format", choices=commands.PARSERS, default="plays")
+    command(commands.run_summarize, "base", "quarantine")
     command(commands.run_adopt, "source", "folder")
     merging = command(commands.run_merge, "base", "delta", "quarantine")
     merging.add_argument("--parquet", action="store_true", help="write Parquet instead of text")
-    command(commands.run_export_ratings, "base", "output")
+    command(commands.run_export_ratings, "base", "output", "quarantine")
 
 
 def _add_models(command: AddCommand) -> None:
@@ -88,6 +90,7 @@ def _add_models(command: AddCommand) -> None:
     _with_settings(command(commands.run_train_ratings, "ratings", "model", "quarantine"))
     _with_settings(command(commands.run_refresh, "base", "delta", "model", "quarantine"))
     command(commands.run_import_model, "source", "model")
+    command(commands.run_export_model, "model", "output")
     command(commands.run_evaluate, "base", "model")
 
 
@@ -99,6 +102,7 @@ def _add_store(command: AddCommand) -> None:
     upserting.add_argument(
         "--replace-lists", action="store_true", help="keep only each user's newest generation"
     )
+    command(commands.run_compact, "store")
     _with_top(command(commands.run_show, "store", "user"))
     command(commands.run_export_cells, "store", "output")
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from argparse import Namespace
 from dataclasses import asdict, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from earshot.jobs import compare, export, load, merge, prepare, recommend, train
 from earshot.model import PRODUCTION, Settings
@@ -35,8 +36,8 @@ MONITORS = {"load": BatchCounts, "heavy-users": HeavyRequesters, **WINDOWED_MONI
 
 def run_prepare(spark: SparkSession, args: Namespace) -> None:
     """Split a raw play export into training, validation and test folders."""
-    folders = (args.training, args.validation, args.test)
-    prepare.prepare_splits(spark, args.export, *folders, args.quarantine, args.weights, args.seed)
+    paths = (args.export, args.training, args.validation, args.test, args.quarantine)
+    prepare.prepare_splits(spark, *paths, args.weights, args.seed, args.manifest)
 
 
 def run_load(spark: SparkSession, args: Namespace) -> int:
@@ -46,15 +47,20 @@ def run_load(spark: SparkSession, args: Namespace) -> int:
     return 0 if report.accepted else 1
 
 
+def run_summarize(spark: SparkSession, args: Namespace) -> None:
+    """Read a whole base, set its unusable rows aside and print the users with most rows."""
+    load.summarize_base(spark, args.base, args.quarantine).sort("row_count", ascending=False).show()
+
+
 def run_compare(spark: SparkSession, args: Namespace) -> None:
     """Fit several model settings and print their errors."""
-    folders = (PlayBase(spark, getattr(args, folder)).read() for folder in FOLDERS)
+    folders = (_plays(spark, getattr(args, folder)) for folder in FOLDERS)
     compare.compare_models(*folders, args.candidates).show()
 
 
 def run_select(spark: SparkSession, args: Namespace) -> None:
     """Fit several model settings and save the model with the lowest validation error."""
-    folders = (PlayBase(spark, path).read() for path in (args.training, args.validation))
+    folders = (_plays(spark, path) for path in (args.training, args.validation))
     chosen = compare.select_model(*folders, args.model, args.candidates)
     print(f"chose model {chosen.number}; validation errors: {chosen.validation_mses}")
 
@@ -62,10 +68,10 @@ def run_select(spark: SparkSession, args: Namespace) -> None:
 def run_train(spark: SparkSession, args: Namespace) -> None:
     """Fit a model to a base and save it in place of the previous one."""
     if args.warm_start:
-        model, plays = ModelFolder(spark, args.model).load(), PlayBase(spark, args.base).read()
+        model, plays = ModelFolder(spark, args.model).load(), _plays(spark, args.base)
         train.train_further(model, plays, args.model, _settings(args)).orderBy("iteration").show()
     elif args.implicit:
-        plays = PlayBase(spark, args.base).read()
+        plays = _plays(spark, args.base)
         train.train_implicit(plays, args.model, _settings(args, IMPLICIT))
     else:
         train.train_model(spark, args.base, args.model, _settings(args))
@@ -81,9 +87,14 @@ def run_import_model(spark: SparkSession, args: Namespace) -> None:
     ModelFolder(spark, args.model).save(read_spark_model(spark, args.source))
 
 
+def run_export_model(spark: SparkSession, args: Namespace) -> None:
+    """Write the saved model as a folder that MLlib loads."""
+    export.export_model(spark, args.model, args.output)
+
+
 def run_evaluate(spark: SparkSession, args: Namespace) -> None:
     """Print the saved model's error on some plays, and how many of their ids it doesn't know."""
-    model, plays = ModelFolder(spark, args.model).load(), PlayBase(spark, args.base).read()
+    model, plays = ModelFolder(spark, args.model).load(), _plays(spark, args.base)
     model_errors(model, plays).show()
     coverage(model, plays).show()
 
@@ -115,7 +126,12 @@ def run_upsert(spark: SparkSession, args: Namespace) -> None:
     if args.replace_lists:
         store.replace_lists(puts)
     else:
-        store.upsert(puts)
+        store.apply(puts)
+
+
+def run_compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the parts that streams added into the store, so that its files hold each cell once."""
+    RecommendationStore(spark, args.store).apply()
 
 
 def run_show(spark: SparkSession, args: Namespace) -> None:
@@ -142,7 +158,7 @@ def run_buffer(spark: SparkSession, args: Namespace) -> None:
 
 def run_live_ratings(spark: SparkSession, args: Namespace) -> None:
     """Keep the ratings of a request stream's users current; with --once, print some of them."""
-    job = LiveRatings(PlayBase(spark, args.base).read(), f"{args.state}/ratings")
+    job = LiveRatings(_plays(spark, args.base), f"{args.state}/ratings")
     _follow_feed(spark, args, job, f"{args.state}/checkpoint")
     job.result().show()
 
@@ -157,7 +173,7 @@ def run_monitor(spark: SparkSession, args: Namespace) -> None:
 
 def run_export_ratings(spark: SparkSession, args: Namespace) -> None:
     """Write a base's ratings as sorted rating lines."""
-    export.export_ratings(PlayBase(spark, args.base).read(), args.output)
+    export.export_ratings(_plays(spark, args.base), args.output, args.quarantine)
 
 
 def run_export_cells(spark: SparkSession, args: Namespace) -> None:
@@ -175,6 +191,8 @@ def run_files(spark: SparkSession, args: Namespace) -> None:
     folder = VersionedFolder(spark, args.folder)
     for path in folder.superseded() if args.superseded else folder.paths():
         print(path)
+    if folder.increments() and not args.superseded:
+        print("earshot: a store's later parts override earlier ones; see compact", file=sys.stderr)
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
@@ -186,6 +204,12 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+def _plays(spark: SparkSession, path: str) -> DataFrame:
+    base = PlayBase(spark, path)
+    base.check()
+    return base.read()
+
+
 def _settings(args: Namespace, defaults: Settings = PRODUCTION) -> Settings:
     given = {name: getattr(args, name) for name in asdict(defaults)}
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})

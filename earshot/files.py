@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+HIDDEN = ("_", ".")
+PARQUET_MAGIC = b"PAR1"
+
 
 class Location:
     """A file or folder, addressed through Hadoop so that local, HDFS and object paths all work."""
@@ -20,6 +24,13 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._hadoop_path.getName()
+
+    def parent(self) -> Location:
+        return Location(self.spark, f"{self.uri().rpartition('/')[0]}/.")
+
     def uri(self) -> str:
         """The absolute form of the path, the same however it was spelled."""
         return self._fs.makeQualified(self._hadoop_path).toString()
@@ -42,12 +53,50 @@ class Location:
     def data_files(self) -> Iterator[tuple[str, int]]:
         """Path and modification time of this file, or of the visible files in this folder."""
         for entry in self._fs.listStatus(self._hadoop_path) if self.exists() else ():
-            if entry.isFile() and not entry.getPath().getName().startswith(("_", ".")):
+            if entry.isFile() and not entry.getPath().getName().startswith(HIDDEN):
                 yield entry.getPath().toString(), entry.getModificationTime()
 
+    def is_pattern(self) -> bool:
+        """Whether the path is a glob or a list, and not the name of something that exists."""
+        return bool(re.search(r"[,*?\[{]", self.path)) and not self.exists()
+
+    def matches(self) -> list[Location]:
+        """This location, or the visible ones that it matches as a glob; it must match something."""
+        if self.exists():
+            return [self]
+        entries = self._fs.globStatus(self._hadoop_path)
+        if not entries:
+            raise FileNotFoundError(f"nothing at {self.path}")
+        levels = re.split(r"[*?\[{]", self.path, maxsplit=1)[-1].count("/") + 1
+        return [
+            Location(self.spark, path)
+            for path in (entry.getPath().toString() for entry in entries)
+            if not any(name.startswith(HIDDEN) for name in path.split("/")[-levels:])
+        ]
+
+    def first_file(self) -> Location | None:
+        """This file, or a visible one at any depth of this folder. Empty files don't count."""
+        entries = self._fs.listStatusIterator(self._hadoop_path) if self.exists() else None
+        while entries and entries.hasNext():
+            entry = entries.next()
+            found = Location(self.spark, entry.getPath().toString())
+            if found.name.startswith(HIDDEN) or (entry.isFile() and not entry.getLen()):
+                continue
+            if first := found if entry.isFile() else found.first_file():
+                return first
+        return None
+
     def is_parquet(self) -> bool:
-        first_file, _ = next(self.data_files(), ("", 0))
-        return self.path.endswith(".parquet") or first_file.endswith(".parquet")
+        """Whether this file is named as Parquet, or begins and ends as Parquet does."""
+        if self.path.endswith(".parquet"):
+            return True
+        stream = self._fs.open(self._hadoop_path)
+        try:
+            head = bytes(stream.readNBytes(len(PARQUET_MAGIC)))
+            stream.seek(max(0, self.size() - len(PARQUET_MAGIC)))
+            return head == bytes(stream.readAllBytes()) == PARQUET_MAGIC
+        finally:
+            stream.close()
 
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)
@@ -93,3 +142,10 @@ class OwnLocation(Location):
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._hadoop_path)
+
+
+def listed_locations(spark: SparkSession, path: str) -> list[Location]:
+    """The parts of a list of paths. A comma in a glob's braces or in a real name divides none."""
+    whole = Location(spark, path)
+    parts = re.split(r",(?![^{]*})", whole.path) if whole.is_pattern() else [whole.path]
+    return [Location(spark, part) for part in parts]

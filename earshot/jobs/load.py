@@ -1,4 +1,4 @@
-"""Two other ways to treat bad lines than setting them aside: placeholders, and all or nothing."""
+"""Loading inputs whose bad lines are set aside, replaced by placeholders, or refused with all."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.operators.audience import user_totals
 from earshot.sources import lines
+from earshot.sources.plays import PlayBase
 from earshot.sources.quarantine import Quarantine
 from earshot.sources.text_files import read_lines
 from earshot.sources.versions import VersionedFolder
@@ -26,6 +28,16 @@ class StrictLoad(NamedTuple):
     loaded_lines: int
 
 
+def summarize_base(spark: SparkSession, base_path: str, quarantine_path: str) -> DataFrame:
+    """The ``user_totals`` of a base in any layout, by which to check that no row of it was lost.
+
+    Unusable rows go to the quarantine. A path that matches nothing is refused.
+    """
+    base = PlayBase(spark, base_path)
+    Quarantine(spark, quarantine_path).report(base.unusable())
+    return user_totals(base.read())
+
+
 def load_ratings(spark: SparkSession, ratings_path: str, quarantine_path: str) -> DataFrame:
     """One row per line of a rating file; a bad line is reported and gives the placeholder.
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.files import Location
 from earshot.operators.splits import FOLDERS, WEIGHTS, draw_folder
-from earshot.session import concurrently
 from earshot.sources import lines
+from earshot.sources.outputs import publish, staging
 from earshot.sources.quarantine import Quarantine
-from earshot.sources.text_files import read_lines, write_lines
-from earshot.sources.versions import VersionedFolder
+from earshot.sources.text_files import BYTE_ORDER_MARK, read_lines
+
+MANIFEST = "line_no bigint, prepared_line string, folder string"
+REJECTED = "line_no bigint, reason string, line string"
 
 
 def prepare_splits(
@@ -25,24 +27,46 @@ def prepare_splits(
     quarantine_path: str,
     weights: Sequence[float] = WEIGHTS,
     seed: int = 0,
-) -> DataFrame:
+    manifest_path: str | None = None,
+) -> None:
     """Write each good line of the export, prepared, to one of three folders drawn at random.
 
-    Bad lines go to the quarantine. Returns (line_no, prepared_line, folder). The draw comes before
-    the parsing, so each of the three writes parses only its own lines and nothing is shuffled.
+    The folders hold plain text files and replace those of an earlier run. Bad lines go to the
+    quarantine. A manifest, if wanted, tells for each line number where it went. One pass parses and
+    writes all of this, without a shuffle.
     """
-    export = read_lines(spark, export_path)
-    parsed = lines.parse_plays(export.withColumn("folder", draw_folder("line_no", weights, seed)))
-
-    def write_folder(folder: str, path: str) -> None:
-        plays = lines.good(parsed).where(F.col("folder") == folder)
-        VersionedFolder(spark, path).replace(partial(write_lines, plays, lines.prepared_line()))
-
-    paths = (training_path, validation_path, test_path)
-    concurrently(
-        spark,
-        lambda: Quarantine(spark, quarantine_path).report(lines.bad(parsed, "play_lines")),
-        *(partial(write_folder, folder, path) for folder, path in zip(FOLDERS, paths)),
+    paths = dict(zip(FOLDERS, (training_path, validation_path, test_path)), manifest=manifest_path)
+    targets = {name: Location(spark, path) for name, path in paths.items() if path}
+    drawn = lines.parse_plays(read_lines(spark, export_path)).withColumns(
+        {"folder": draw_folder("line_no", weights, seed), "prepared_line": lines.prepared_line()}
     )
-    prepared_line = lines.prepared_line().alias("prepared_line")
-    return lines.good(parsed).select("line_no", prepared_line, "folder")
+    line = F.col("prepared_line")
+    # Readers drop a byte order mark at the start of a file, and trim a space in front of a name.
+    line = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(" "), line)).otherwise(line)
+    good = [_record(F.col("folder"), line)]
+    if manifest_path:
+        good.append(_json_record("manifest", "line_no", "prepared_line", "folder"))
+    bad = _json_record("rejected", "line_no", "reason", "line")
+    records = F.when(F.isnull("reason"), F.array(*good)).otherwise(F.array(bad))
+
+    with staging(*targets.values()) as staged:
+        drawn.select(F.inline(records)).write.partitionBy("output").text(staged.path)
+        rejected = staged / "output=rejected"
+        rejected.create_folder()
+        bad_lines = lines.bad(spark.read.schema(REJECTED).json(rejected.path), "play_lines")
+        Quarantine(spark, quarantine_path).report(bad_lines)
+        for name, target in targets.items():
+            publish(staged / f"output={name}", target)
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """(line_no, prepared_line, folder) for every line that ``prepare_splits`` wrote."""
+    return spark.read.schema(MANIFEST).json(str(path))
+
+
+def _record(output: Column, text: Column) -> Column:
+    return F.struct(output.alias("output"), text.alias("text"))
+
+
+def _json_record(output: str, *fields: str) -> Column:
+    return _record(F.lit(output), F.to_json(F.struct(*fields)))

@@ -31,7 +31,7 @@ def recommend_to_all(
     """Upsert the saved model's list for every user of the base; returns the store's cells."""
     lists = recommend(ModelFolder(spark, model_path).load(), PlayBase(spark, base_path).read(), k)
     store = RecommendationStore(spark, store_path)
-    store.upsert(as_puts(lists, store.next_generation()))
+    store.apply(as_puts(lists, store.next_generation()))
     return store.read()
 
 
@@ -64,7 +64,7 @@ def recommend_from_export(
     lists = serving_lists(model, plays, artist_dictionary(plays), k)
     users = materialize(fits.join(never_broadcast(lists), "user_id"))
     store = RecommendationStore(spark, store_path)
-    store.upsert(as_puts(list_rows(users), store.next_generation()))
+    store.apply(as_puts(list_rows(users), store.next_generation()))
     return users.select(
         "user_name",
         "rating_count",

@@ -27,6 +27,16 @@ def artist_chart(plays: DataFrame) -> DataFrame:
     return number_rows(totals, [F.desc("listeners"), F.desc("total_plays"), "artist"], "place")
 
 
+def user_totals(plays: DataFrame) -> DataFrame:
+    """Per user: row_count, artist_count, total_plays and max_plays."""
+    return plays.groupBy("user_name").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("artist").alias("artist_count"),
+        F.sum("plays").alias("total_plays"),
+        F.max("plays").alias("max_plays"),
+    )
+
+
 def estimate_listeners(plays: DataFrame, precision: int = SKETCH_PRECISION) -> DataFrame:
     """Per artist, exact ``plays`` and estimated ``listeners``; only sketches are shuffled."""
     # The sketch skips empty text, but the empty name is a listener too.

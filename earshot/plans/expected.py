@@ -25,9 +25,12 @@ SHORTHANDS = {
 def expected_sql(query: Callable) -> str | None:
     """The query's result as one SELECT over views named as the tables; None if SQL can't say it."""
     statement = resources.files(query.__module__) / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_terms(statement.read_text()) if statement.is_file() else None
+
+
+def with_terms(statement: str) -> str:
+    """A statement that uses the tables of ``terms.sql`` and the shorthands, made to stand alone."""
     terms = (resources.files(__package__) / "terms.sql").read_text()
-    sql = f"{terms}SELECT * FROM (\n{statement.read_text()})"
+    sql = f"{terms}SELECT * FROM (\n{statement})"
     call = rf"\b({'|'.join(SHORTHANDS)})\(([\w.\[\]]+)\)"
     return re.sub(call, lambda found: SHORTHANDS[found[1]].format(found[2]), sql)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.functions.ids import with_ids
 from earshot.jobs.load import load_ratings, load_strictly
 from earshot.jobs.merge import merge_delta
-from earshot.jobs.prepare import prepare_splits
+from earshot.jobs.prepare import prepare_splits, read_manifest
 from earshot.operators import names
 from earshot.operators.ratings import pool_plays, sum_plays
 from earshot.operators.splits import FOLDERS
@@ -167,7 +167,9 @@ def prepare_play_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns (line_no, prepared_line, folder).
     """
     export, output = Tables(spark, data_dir).path("play_lines"), scratch_path(spark, "splits")
-    return prepare_splits(spark, export, *(f"{output}/{name}" for name in (*FOLDERS, "quarantine")))
+    *paths, manifest = (f"{output}/{name}" for name in (*FOLDERS, "quarantine", "manifest"))
+    prepare_splits(spark, export, *paths, manifest_path=manifest)
+    return read_manifest(spark, manifest)
 
 
 def merge_delta_into_base(spark: SparkSession, data_dir: str) -> DataFrame:

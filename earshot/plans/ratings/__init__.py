@@ -50,12 +50,12 @@ def export_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all ratings as sorted text and read them back, with each user's first line number.
 
     Users run in descending order through the files, so a consumer can seek to one by its first
-    line. Rows with a name that would break the line format are left out.
+    line. Rows with a name that would break the line format go to a quarantine instead.
 
     Returns (user_name, user_id, artist, artist_id, rating, user_first_line).
     """
     path = scratch_path(spark, "rating-export")
-    export_ratings(Tables(spark, data_dir).base(), path)
+    export_ratings(Tables(spark, data_dir).base(), path, scratch_path(spark, "quarantine"))
     return read_rating_export(spark, path)
 
 

@@ -28,7 +28,7 @@ def upsert_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = RecommendationStore(spark, deploy(tables, store=True).store)
     before = store.read()
-    store.upsert(tables.read("recommendation_puts"))
+    store.apply(tables.read("recommendation_puts"))
     return cell_actions(before, store.read())
 
 

@@ -9,14 +9,15 @@ from earshot.plans.workspace import deploy
 from earshot.scratch import scratch_path
 from earshot.sources.tables import Tables
 from earshot.streaming.buffering import ApplyPuts, BufferPlays, CompactBase, LiveRatings
-from earshot.streaming.feeds import parquet_feed
-from earshot.streaming.job import LIVE_INTERVAL, StreamJob
+from earshot.streaming.job import StreamJob
 from earshot.streaming.monitors import BatchCounts, DailyAdmissions, HeavyRequesters, HourlyPlays
 from earshot.streaming.replay import Replay
 from earshot.streaming.serving import Serving
 
-# The number of micro-batches in which a log is replayed, where its days don't set them.
+# The micro-batches in which a log is replayed to the jobs whose result doesn't depend on them.
 DELIVERIES = 3
+# The seconds that an hour of the log takes when it stands in for a live feed.
+SECONDS_PER_HOUR = 0.25
 
 
 def stream_requests_to_delta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def stream_compact_base(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     paths = deploy(tables)
     job = CompactBase(spark, paths.base, paths.delta, paths.quarantine)
-    Replay.by_number(tables.read("request_lines"), "request_no", DELIVERIES).run(job)
+    _stream_requests(job, tables)
     return job.flush()
 
 
@@ -148,7 +149,8 @@ def serve_and_retrain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     job = Serving(spark, deploy(tables))
     Replay.by_day(tables.read("request_lines")).run(job)
-    return job.log.read().withColumn("artist_ids", F.col("unheard.artist_id")).drop("unheard")
+    answers = job.log.read().withColumn("artist_ids", F.col("unheard.artist_id"))
+    return answers.drop("batch_no", "unheard")
 
 
 def serve_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,18 +173,18 @@ def serve_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's answer from the live loop: a trigger each second, retraining after five.
 
-    The loop starts from the saved model. The request log stands in for the socket and arrives in
-    bursts, and the loop is stopped when the log ends. ``earshot serve --socket`` runs it for good.
+    The loop starts from the saved model. The request log stands in for the socket: it is played in
+    time order at its own pace, so requests pile up during a refit and the batches differ from run
+    to run. The loop is stopped when the log ends; ``earshot serve --socket`` runs it for good.
 
-    Returns (request_no, user_name, generation, outcome, artists, scores).
+    Returns (request_no, user_name, batch_no, generation, outcome, top_ids, artists, scores).
     """
     tables = Tables(spark, data_dir)
     job = Serving(spark, deploy(tables, model=True))
-    Replay.by_number(tables.read("request_lines"), "request_no", DELIVERIES).run(job, LIVE_INTERVAL)
+    Replay.by_hour(tables.read("request_lines")).run_live(job, SECONDS_PER_HOUR)
     lists = {"artists": F.col("unheard.artist"), "scores": F.col("unheard.score")}
-    return job.log.read().withColumns(lists).drop("top_ids", "unheard")
+    return job.log.read().withColumns(lists).drop("unheard")
 
 
 def _stream_requests(job: StreamJob, tables: Tables) -> None:
-    feed = parquet_feed(tables.spark, tables.path("request_lines"))
-    job.catch_up(feed, scratch_path(tables.spark, "stream"))
+    Replay.by_number(tables.read("request_lines"), "request_no", DELIVERIES).run(job)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.jobs import compare
+from earshot.jobs.export import export_model
 from earshot.jobs.merge import refresh_model
 from earshot.jobs.recommend import recommend_from_export
 from earshot.jobs.train import (
@@ -30,7 +31,7 @@ from earshot.operators.training import ratings_per_id
 from earshot.plans.workspace import deploy
 from earshot.scratch import scratch_path
 from earshot.sources.deployment import Deployment
-from earshot.sources.models import ModelFolder
+from earshot.sources.models import ModelFolder, read_spark_model
 from earshot.sources.plays import PlayBase
 from earshot.sources.tables import Tables
 
@@ -77,6 +78,22 @@ def load_or_train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def export_model_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the saved model in Spark's own folder layout, and load that back as a saved model.
+
+    Hands the model to applications that don't use this library. Every number comes back unchanged;
+    only an id beyond 32 bits has no place in that layout, and is left out with a warning.
+
+    Returns (side, id, features, model_rank).
+    """
+    export = scratch_path(spark, "model-export")
+    export_model(spark, deploy(Tables(spark, data_dir), model=True).model, export)
+    loaded = ModelFolder(spark, scratch_path(spark, "model")).save(read_spark_model(spark, export))
+    return loaded.vectors().withColumns(
+        {"features": F.col("features").cast("array<double>"), "model_rank": F.lit(loaded.rank)}
+    )
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the comparison job: three settings' validation errors and the first one's test error.
 

@@ -9,8 +9,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.files import Location
+from earshot.sources.pages import KEY_HASH, Wanted, page_writer, with_key_hash
 from earshot.sources.tables import read_parquet
-from earshot.sources.versions import Batch, VersionedFolder
+from earshot.sources.versions import Batch, VersionedFolder, Writer
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -20,20 +21,27 @@ class LogTable:
 
     Small parts are merged before there are ``max_increments`` of them. A part of ``settled_bytes``
     is never rewritten, nor is any before it, as that would stall the stream and gain nothing.
+    With a ``lookup_key``, parts are arranged so that a few values of that column are cheap to read.
     """
 
     max_increments = 24
     settled_bytes: float = 2**30
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, lookup_key: str | None = None):
         self.spark = spark
         self.schema = schema
+        self.lookup_key = lookup_key
         self.folder = VersionedFolder(spark, path)
 
     def read(self) -> DataFrame:
         """All rows; none if the table doesn't exist yet."""
         return self._read(self.folder.paths())
 
+    def pages_of(self, wanted: Wanted) -> DataFrame:
+        """Stored rows that include all with these lookup keys; the caller picks those out."""
+        schema = f"{self.schema}, {KEY_HASH} bigint"
+        return wanted.narrow(read_parquet(self.spark, schema, self.folder.paths()))
+
     def read_last(self) -> DataFrame:
         """The rows that were just appended."""
         return self._read(self.folder.paths()[-1:])
@@ -45,7 +53,7 @@ class LogTable:
         settled = self.folder.notes.get("settled", "")
         if sum(name > settled for name in self.folder.increments()) + 1 >= self.max_increments:
             settled = max(settled, self._merge_small_parts())
-        self.folder.append(rows.write.parquet, batch, settled=settled, **notes)
+        self.folder.append(self._writer(rows), batch, settled=settled, **notes)
 
     def _merge_small_parts(self) -> str:
         """Rewrite the newest parts as one, stopping at a part over twice their combined size.
@@ -64,12 +72,21 @@ class LogTable:
             merged.append(path)
             total += size
         if len(merged) >= 2:
-            compacted = self._compacted(self._read(merged))
-            self.folder.replace_newest(len(merged), compacted.write.parquet)
+            compacted = self._compacted(merged)
+            self.folder.replace_newest(len(merged), self._writer(compacted, in_ranges=True))
         return settled
 
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance")
+    def _writer(self, rows: DataFrame, in_ranges: bool = False) -> Writer:
+        """With ``in_ranges``, each file gets its own range of keys, so a key lies in few pages."""
+        if self.lookup_key is None:
+            return rows.write.parquet
+        hashed = with_key_hash(rows, self.lookup_key)
+        if in_ranges:
+            hashed = hashed.repartitionByRange(KEY_HASH, *rows.columns)
+        return page_writer(hashed).parquet
+
+    def _compacted(self, paths: list[str]) -> DataFrame:
+        return self._read(paths).hint("rebalance")
 
     def _read(self, paths: list[str]) -> DataFrame:
         return read_parquet(self.spark, self.schema, paths)
@@ -85,14 +102,20 @@ class KeyedTable(LogTable):
 
     settled_bytes = math.inf
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Transformation):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Transformation,
+        lookup_key: str | None = None,
+    ):
+        super().__init__(spark, path, schema, lookup_key)
         self.combine = combine
 
-    def read(self, only: Transformation | None = None) -> DataFrame:
-        """One row per key. ``only`` selects keys before the rows are combined."""
-        rows = only(super().read()) if only else super().read()
-        return self.combine(rows) if self.folder.increments() else rows
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._compacted(self.folder.paths()) if self.folder.increments() else super().read()
 
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows)
+    def _compacted(self, paths: list[str]) -> DataFrame:
+        return self.combine(self._read(paths))

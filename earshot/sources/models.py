@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import json
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.files import Location
+from earshot.functions.ids import ID_PAIR
 from earshot.model import PRODUCTION, FactorModel
 from earshot.session import concurrently
 from earshot.sources.keyed import LogTable
+from earshot.sources.outputs import publish, staging
 from earshot.sources.tables import Tables
 from earshot.sources.versions import VersionedFolder
 
+logger = logging.getLogger(__name__)
+
 DICTIONARY = "artist_id bigint, artist string"
 
 # Where Spark ML's ALSModel and MLlib's MatrixFactorizationModel save user and item vectors.
-SPARK_LAYOUTS = (("userFactors", "itemFactors"), ("data/user", "data/product"))
+ML_LAYOUT, MLLIB_LAYOUT = ("userFactors", "itemFactors"), ("data/user", "data/product")
+MLLIB_CLASS = "org.apache.spark.mllib.recommendation.MatrixFactorizationModel"
 
 
 class ModelFolder:
@@ -66,16 +75,42 @@ class ModelFolder:
         self.folder.adopt(tables.folder, rank=rank, trained_on=None)
 
 
+def write_spark_model(model: FactorModel, path: str) -> int:
+    """Write a folder that MLlib loads as a MatrixFactorizationModel, in place of an earlier one.
+
+    Its ids have 32 bits. Vectors with larger ids are left out; their number is logged and returned.
+    """
+    spark = model.users.sparkSession
+
+    def write_side(vectors: DataFrame, key: str, folder: Location) -> int:
+        features = F.col("features").cast("array<double>")
+        rows = vectors.select(F.col(key).try_cast("int").alias("id"), features)
+        rows.where(F.isnotnull("id")).write.parquet(folder.path)
+        return rows.where(F.isnull("id")).count()
+
+    target = Location(spark, path)
+    with staging(target) as staged:
+        sides = zip((model.users, model.artists), ID_PAIR, (staged / name for name in MLLIB_LAYOUT))
+        left_out = sum(concurrently(spark, *(partial(write_side, *side) for side in sides)))
+        metadata = {"class": MLLIB_CLASS, "version": "1.0", "rank": model.rank}
+        (staged / "metadata/part-00000").create_text(f"{json.dumps(metadata)}\n")
+        publish(staged, target)
+    if left_out:
+        logger.warning("left %d vectors out of %s: their ids exceed 32 bits", left_out, path)
+    return left_out
+
+
 def read_spark_model(spark: SparkSession, path: str) -> FactorModel:
     """Read a factor model that Spark ML or MLlib saved."""
-    for layout in SPARK_LAYOUTS:
+    for layout in (ML_LAYOUT, MLLIB_LAYOUT):
         sides = [Location(spark, path) / name for name in layout]
         if all((side / "_SUCCESS").exists() for side in sides):
             users, artists = (
                 spark.read.parquet(side.path).select(
                     F.col("id").cast("bigint").alias(key), F.col("features").cast("array<float>")
                 )
-                for side, key in zip(sides, ("user_id", "artist_id"))
+                for side, key in zip(sides, ID_PAIR)
             )
-            return FactorModel(users, artists, len(artists.first().features))
+            metadata = spark.read.schema("rank int").json(f"{path}/metadata")
+            return FactorModel(users, artists, metadata.first()["rank"])
     raise FileNotFoundError(f"no complete Spark factor model at {path}")

@@ -5,24 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.files import Location
 from earshot.operators.joins import broadcast_if_small, lookup
 from earshot.operators.ordering import position_in_partition, running_total
 from earshot.scratch import materialize
-from earshot.sources.tables import LINES, read_parquet
-from earshot.sources.versions import current_snapshot
+from earshot.sources.inputs import Input
+from earshot.sources.tables import LINES
 
 BYTE_ORDER_MARK = "\ufeff"
 POSITION = ["file", "split_start", "serial"]
 
 
-def read_positioned(spark: SparkSession, path: str) -> DataFrame:
+def positioned(text: DataFrame) -> DataFrame:
     """Lines with ``POSITION`` columns that sort them as they run through the files in name order.
 
     Within one split of a file, ``serial`` rises by one from line to line. Positions hold for one
     scan only, because another scan may split the files differently.
     """
-    return spark.read.text(path).select(
+    return text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
@@ -31,30 +30,19 @@ def read_positioned(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
-    """(line_no, line) from text files, or from a Parquet table of lines.
+    """``lines_of`` the input at ``path``."""
+    return lines_of(Input.at(spark, path), numbered)
+
+
+def lines_of(source: Input, numbered: bool = True) -> DataFrame:
+    """(line_no, line) from text files, and from Parquet tables of lines.
 
     Text lines are numbered from 1 through the files in name order, however Spark splits them. That
     costs a scratch copy; without ``numbered`` their ``line_no`` is null and nothing is copied.
     """
-    path = current_snapshot(spark, path)
-    if Location(spark, path).is_parquet():
-        return read_parquet(spark, LINES, [path])
-    if not numbered:
-        return _unnumbered(spark, [path])
-    lines = materialize(read_positioned(spark, path))
-    split = ["file", "split_start"]
-    sizes = lines.groupBy(split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-    ends = broadcast_if_small(running_total(sizes, split, "lines", "last_line_no").drop("lines"))
-    line_no = F.col("last_line_no") - (F.col("last") - F.col("serial"))
-    return lookup(lines, ends, split, "left").select(line_no.alias("line_no"), "line")
-
-
-def read_all_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """(line_no, line) from any mix of Parquet tables and text files, whose lines get no number."""
-    tables = {path for path in paths if Location(spark, path).is_parquet()}
-    lines = read_parquet(spark, LINES, sorted(tables))
-    texts = [path for path in paths if path not in tables]
-    return lines.unionByName(_unnumbered(spark, texts)) if texts else lines
+    if not source.has_text:
+        return source.table(LINES)
+    return source.table(LINES).unionByName((_numbered if numbered else _unnumbered)(source.text()))
 
 
 def write_lines(rows: DataFrame, line: Column, path: str) -> None:
@@ -65,5 +53,14 @@ def write_lines(rows: DataFrame, line: Column, path: str) -> None:
     rows.select(line.alias("line")).select(shielded).write.text(path)
 
 
-def _unnumbered(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.text(paths).selectExpr("bigint(null) AS line_no", "value AS line")
+def _numbered(text: DataFrame) -> DataFrame:
+    lines = materialize(positioned(text))
+    split = ["file", "split_start"]
+    sizes = lines.groupBy(split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    ends = broadcast_if_small(running_total(sizes, split, "lines", "last_line_no").drop("lines"))
+    line_no = F.col("last_line_no") - (F.col("last") - F.col("serial"))
+    return lookup(lines, ends, split, "left").select(line_no.alias("line_no"), "line")
+
+
+def _unnumbered(text: DataFrame) -> DataFrame:
+    return text.selectExpr("bigint(null) AS line_no", "value AS line")

@@ -15,7 +15,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-from earshot.files import Location, OwnLocation
+from earshot.files import Location, OwnLocation, listed_locations
 
 Writer = Callable[[str], None]
 
@@ -50,11 +50,15 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.root = Location(spark, path)
         self._commits = self.root / COMMITS
+        self._written_by_this_run: dict[str, tuple[OwnLocation, OwnLocation]] = {}
+        self.reload()
+
+    def reload(self) -> None:
+        """See what other jobs have committed since the folder was opened."""
         committed, written = _versions(self._commits), _versions(self.root)
         self._filled = sorted(set(committed) & set(written))
         self._last_used = max(committed + written, default="v0")
         self._last_commit = max(committed, default=None)
-        self._written_by_this_run: dict[str, tuple[OwnLocation, OwnLocation]] = {}
         if self._last_commit:
             self._marker = _Marker(**json.loads((self._commits / self._last_commit).read_text()))
         else:
@@ -94,12 +98,18 @@ class VersionedFolder:
         return batch is not None and batch.number <= self._marker.batches.get(batch.stream, -1)
 
     def adopt(self, path: str, **notes: Any) -> None:
-        """Make data that lies elsewhere the whole content, without copying or changing it."""
-        source = Location(self.root.spark, current_snapshot(self.root.spark, path))
-        if not source.exists():
-            raise FileNotFoundError(f"nothing to adopt at {path}")
+        """Make data that lies elsewhere the whole content, without copying or changing it.
+
+        For a base, ``path`` may also be a glob or a list with commas.
+        """
+        spark, sources = self.root.spark, []
+        for listed in listed_locations(spark, path):
+            listed.matches()
+            sources.append(Location(spark, current_snapshot(spark, listed.path)).uri())
+        if self.root.uri() in sources:
+            raise ValueError(f"a folder can't adopt itself: {path}")
         name = self._next_name()
-        self._commit(name, None, None, notes, snapshot=source.uri(), kept=[], after=name)
+        self._commit(name, None, None, notes, snapshot=",".join(sources), kept=[], after=name)
 
     def append(self, write: Writer, batch: Batch | None = None, **notes: Any) -> None:
         """Add an increment, unless ``batch`` is a replay."""
@@ -161,7 +171,8 @@ class VersionedFolder:
 
 def current_snapshot(spark: SparkSession, path: str) -> str:
     """Where the data of ``path`` lies: in its newest snapshot if it has versions, else in it."""
-    if not _versions(Location(spark, path)) and not _versions(Location(spark, path) / COMMITS):
+    location = Location(spark, path)
+    if location.is_pattern() or not (_versions(location) or _versions(location / COMMITS)):
         return str(path)
     folder = VersionedFolder(spark, path)
     if folder.increments():

@@ -49,12 +49,22 @@ def test_a_working_day(spark, run, tmp_path, capsys):
     run(f"refresh ~/base ~/delta ~/model ~/bad {QUICK}")
     assert PlayBase(spark, tmp_path / "base").read().count() == len(PLAYS) + 2
 
-    run("export-ratings ~/base ~/ratings")
+    run("export-ratings ~/base ~/ratings ~/bad")
     run(f"train-ratings ~/ratings ~/other-model ~/bad {QUICK}")
     run("files ~/other-model")
     model_path = capsys.readouterr().out.strip()
     assert spark.read.parquet(f"{model_path}/user_factors.parquet").count() == 13
 
+    run("export-model ~/other-model ~/exported")
+    run("import-model ~/exported ~/imported")
+    assert ModelFolder(spark, tmp_path / "imported").load().users.count() == 13
+    run("compact ~/store")
+    run("files ~/store")
+    files = spark.read.parquet(*capsys.readouterr().out.split())
+    assert files.count() == files.select("user_name", "artist").distinct().count()
+    run("summarize ~/training,~/validation,~/test ~/bad")
+    assert "|u0|6|6|27|8|" in capsys.readouterr().out.replace(" ", "")
+
 
 def test_a_store_is_bootstrapped_and_updated(spark, run, tmp_path):
     def cells_of_first_user():

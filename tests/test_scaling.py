@@ -10,6 +10,10 @@ from earshot.plans import ratings, recommendations
 from earshot.plans.catalog import QUERIES
 from earshot.scratch import materialize
 from earshot.sources.buckets import BucketedTable
+from earshot.sources.keyed import LogTable
+from earshot.sources.pages import PAGE_ROWS, Wanted
+from earshot.sources.store import RecommendationStore
+from earshot.sources.tables import PUTS, small_table
 from tests.support import (
     NO_BROADCASTS,
     PLAYS,
@@ -17,6 +21,7 @@ from tests.support import (
     executed_plan,
     lose_executor_data,
     plays_table,
+    rows_read,
 )
 
 ROWS = 6 * MAX_HOT_KEYS
@@ -99,11 +104,36 @@ def test_a_bucketed_table_reads_only_the_buckets_of_the_wanted_keys(spark, skewe
     table.replace(skewed, ROWS)
     reopened = BucketedTable(spark, tmp_path, PLAYS, "user_name")
     wanted = plays_table(spark, [("7", "", 1), ("nobody", "", 1)])
-    found = reopened.buckets_of(wanted)
+    found = reopened.pages_of(Wanted(wanted, "user_name"))
     assert_rows(found.where("user_name = '7'"), skewed.where("user_name = '7'").collect())
     assert found.where("user_name != 'guest'").count() < ROWS / 10
     assert "PartitionFilters: [bucket" in executed_plan(found)
-    assert reopened.buckets_of(wanted.limit(0)).count() == 0
+    assert reopened.pages_of(Wanted(wanted.limit(0), "user_name")).count() == 0
+    assert reopened.pages_of(Wanted(skewed, "user_name")).count() == ROWS
+
+
+@pytest.mark.parametrize("stored", [50_000, 500_000])
+def test_a_small_batch_reads_a_page_per_key_however_large_the_state(spark, tmp_path, stored):
+    rows = spark.range(stored, numPartitions=1)
+    lists = BucketedTable(spark, tmp_path / "lists", "id bigint", "id")
+    lists.replace(rows, stored)
+    served = LogTable(spark, tmp_path / "served", "id bigint", "id")
+    served.append(rows)
+    for table in (lists, served):
+        pages = table.pages_of(Wanted(spark.range(25), "id"))
+        with rows_read(spark) as read:
+            assert_rows(pages, [(key,) for key in range(25)])
+        assert 0 < sum(read) <= 25 * PAGE_ROWS
+
+
+def test_reading_the_store_shuffles_only_the_cells_that_puts_touch(spark, tmp_path):
+    store = RecommendationStore(spark, tmp_path)
+    store.apply(small_table(spark, [(f"u{n}", "a", 1.0, 0, 0) for n in range(100)], PUTS))
+    store.upsert(small_table(spark, [("u1", "a", 2.0, 1, 1), ("new", "a", 2.0, 1, 2)], PUTS))
+    cells = store.read()
+    untouched, _, _ = executed_plan(cells).partition("Window")
+    assert "LeftAnti, BuildRight" in untouched and "Exchange hash" not in untouched
+    assert_rows(cells.groupBy("score").count(), [(1.0, 99), (2.0, 2)])
 
 
 def test_scans_read_only_the_needed_columns_and_folders(spark, small_dir, configure):

@@ -112,6 +112,16 @@ def test_upsert_overwrites_a_cell_and_keeps_the_others(spark, tmp_path):
         assert rows_of(store.of_user("u1")) == [("Muse", 0.7, 1)]
 
 
+def test_applied_puts_leave_one_row_per_cell_for_other_tools(spark, tmp_path):
+    store = RecommendationStore(spark, tmp_path)
+    store.upsert(small_table(spark, [("u", "a", 0.5, 0, 1), ("u", "b", 0.4, 0, 2)], PUTS))
+    puts = small_table(spark, [("u", "a", 0.7, 1, 3), ("u", "a", 0.9, 0, 4)] * 2, PUTS)
+    for _ in range(2):
+        store.apply(puts)
+        files = spark.read.parquet(*VersionedFolder(spark, tmp_path).paths())
+        assert_rows(files, [("u", "a", 0.7, 1, 3), ("u", "b", 0.4, 0, 2)])
+
+
 @pytest.mark.parametrize("stored_users", [1, 3000])
 def test_compaction_bounds_the_parts_and_spares_a_large_snapshot(spark, tmp_path, stored_users):
     cells = {f"user {n}": (f"user {n}", "a", n / 7, 0, 0) for n in range(stored_users)}
