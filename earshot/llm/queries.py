@@ -162,3 +162,17 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+REPORTS = (
+    bpe_encodings,
+    near_duplicate_groups,
+    toxicity_scores,
+    quality_verdicts,
+    secret_findings,
+    url_verdicts,
+    language_predictions,
+    benchmark_leaks,
+    personal_data_findings,
+    document_token_counts,
+)

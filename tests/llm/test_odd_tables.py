@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.llm import __main__ as command_line
 from earshot.llm import bpe, queries
 from earshot.llm.chunk_encoder import ChunkEncoder
 from earshot.llm.corpus import tokenizer_file
@@ -26,19 +27,6 @@ from tests.support import assert_rows
 TEXT = "http://casino.example.net/ you idiot, password=hunter22 is for ann@example.org and not you"
 ROWS = [(1, TEXT), (1, TEXT), (None, TEXT), (None, None), (2, "")]
 
-REPORTS = [
-    queries.bpe_encodings,
-    queries.near_duplicate_groups,
-    queries.toxicity_scores,
-    queries.quality_verdicts,
-    queries.secret_findings,
-    queries.url_verdicts,
-    queries.language_predictions,
-    queries.benchmark_leaks,
-    queries.personal_data_findings,
-    queries.document_token_counts,
-]
-
 
 def round_trip(docs):
     vocabulary = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)})
@@ -110,8 +98,10 @@ def test_invalid_utf_8_is_read_as_the_replacement_character(spark):
     assert round_trip(docs).select("decoded").first().decoded == "a\ufffd".encode()
 
 
-@pytest.mark.parametrize("report", REPORTS)
-def test_an_empty_corpus_gives_no_rows_and_the_documented_columns(spark, tmp_path, report):
-    result = report(spark, write_corpus(tmp_path))
+@pytest.mark.parametrize("report", queries.REPORTS)
+def test_an_empty_corpus_gives_just_the_documented_columns(spark, tmp_path, monkeypatch, report):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main([report.__name__, write_corpus(tmp_path), f"{tmp_path}/report"])
+    result = spark.read.parquet(f"{tmp_path}/report")
     assert result.columns == re.findall(r"\w+", report.__doc__.rpartition("Columns:")[2])
     assert result.collect() == []
