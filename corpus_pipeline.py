@@ -7,6 +7,8 @@ again, so losing an executor never repeats an earlier stage.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from earshot.llm.quality import drop_low_quality, fit_quality_model
 from earshot.llm.queries import TRAINING_VOCABULARY, encoding_checksums
 from earshot.llm.secret_scan import Ledger, redact_secrets
 from earshot.scratch import materialize, scratch_path
+from earshot.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
