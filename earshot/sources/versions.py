@@ -93,6 +93,10 @@ class VersionedFolder:
         """Paths of the committed versions that are no longer current."""
         return [f"{self.root.path}/{name}" for name in self._superseded_names()]
 
+    def upcoming(self) -> str:
+        """The name that the next version will get."""
+        return f"v{int(self._last_used[1:]) + 1:010d}"
+
     def has(self, batch: Batch | None) -> bool:
         """Whether a commit already covers this micro-batch."""
         return batch is not None and batch.number <= self._marker.batches.get(batch.stream, -1)
@@ -151,7 +155,7 @@ class VersionedFolder:
         self.release(self._superseded_names())
 
     def _next_name(self) -> str:
-        self._last_used = f"v{int(self._last_used[1:]) + 1:010d}"
+        self._last_used = self.upcoming()
         return self._last_used
 
     def _commit(
