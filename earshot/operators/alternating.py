@@ -83,9 +83,10 @@ class RatingPairs:
     def iterate(self, settings: Settings, users: DataFrame) -> Iterator[Iteration]:
         """Refit all artists and then all users, again and again, from the vectors of ``users``.
 
-        Each result is stored, so a lost executor costs no more than its own tasks.
+        Each result is stored, so a lost executor costs no more than its own tasks. Without ratings
+        there is a single, empty iteration.
         """
-        for _ in range(settings.iterations):
+        for _ in range(settings.iterations if self.id_counts["user_id"] else 1):
             artists = store_vectors(self.refit("artist_id", users, settings))
             users = store_vectors(self.refit("user_id", artists, settings))
             yield Iteration(users, artists)

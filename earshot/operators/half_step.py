@@ -35,17 +35,19 @@ def best_vectors(
     minimizes its squared errors plus regularization times its rating count times its squared
     length.
     """
-    entries = [f"double(partner[{position}])" for position in range(rank)]
-    products = [f"weight * {a} * {b}" for a, b in combinations_with_replacement(entries, 2)]
-    summands = ["double(count)", "squares", *(f"target * {entry}" for entry in entries), *products]
+    # Entries are unpacked once and declared never null, which leaves the sums bare arithmetic.
+    entries = (f"coalesce(double(get(partner, {i})), 0D) AS x{i}" for i in range(rank))
+    weighted = (f"coalesce(weight, 0D) * x{i} AS w{i}" for i in range(rank))
+    unpacked = terms.selectExpr("*", *entries).selectExpr("*", *weighted)
+    products = (f"w{i} * x{j}" for i, j in combinations_with_replacement(range(rank), 2))
+    summands = ["double(count)", "squares", *(f"target * x{i}" for i in range(rank)), *products]
     sums = F.expr(f"array({', '.join(f'sum({summand})' for summand in summands)})")
 
     @F.arrow_udf(SOLUTION)
     def solution(sums: pa.Array) -> pa.Array:
         return solve(sums, rank, regularization, background)
 
-    summed = terms.groupBy(*keys).agg(sums.alias("sums"))
-    return summed.select(*keys, solution("sums").alias("best")).select(*keys, "best.*")
+    return unpacked.groupBy(*keys).agg(solution(sums).alias("best")).select(*keys, "best.*")
 
 
 def store_vectors(solutions: DataFrame) -> DataFrame:
