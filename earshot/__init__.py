@@ -1,3 +1,3 @@
 """Earshot: artist recommendations from play counts, as Spark batch and streaming jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
