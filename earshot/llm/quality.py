@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.columns import attach, whole_text
+from earshot.llm.columns import attach, spare_name, whole_text
 from earshot.operators.joins import broadcast_if_small
 
 SYMBOLS = "[#*$%&|<>]"
@@ -99,7 +99,10 @@ def drop_low_quality(
     docs: DataFrame, model: QualityModel, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with their own columns unchanged."""
-    return docs.where(_verdict(model, rules)[0]["kept"])
+    # A plain filter would be pushed below a repartitioning that is meant to share out its work.
+    name = spare_name(docs, "verdict")
+    judged = docs.withColumn(name, F.explode(_verdict(model, rules)))
+    return judged.where(F.col(name)["kept"]).drop(name)
 
 
 def _verdict(model: QualityModel, rules: QualityRules) -> Column:
