@@ -90,14 +90,13 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, reader: _Reader) -> Data
     """(entity, term, disclosure) for the pairs that meet often enough, counted over all texts."""
     entities = mentions.select("address", F.inline("entities"))
     meetings = entities.select("address", "entity", F.explode("nearby").alias("term"))
-    together = materialize(
+    together = (
         meetings.groupBy("entity", "term")
         .agg(F.count("*").alias("with_both"), F.count_distinct("address").alias("texts"))
         .where(F.col("texts") >= reader.policy.min_texts)
     )
     frequencies = map_slices(texts, reader.frequencies, "term string, count bigint")
-    with_term = restrict(frequencies, together, "term").groupBy("term")
-    with_term = with_term.agg(F.sum("count").alias("with_term"))
+    with_term = frequencies.groupBy("term").agg(F.sum("count").alias("with_term"))
     with_entity = entities.groupBy("entity").agg(F.count("*").alias("with_entity"))
     counts = lookup(lookup(together, with_term, "term"), with_entity, "entity")
     content = F.log(texts.count() / F.col("with_entity"))
