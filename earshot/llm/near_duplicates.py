@@ -40,8 +40,7 @@ def find_near_duplicates(
     empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    sketches = with_fields(texts, per_row(minhash.sketch, SKETCH, F.col("text")))
-    sketches = materialize(sketches.drop("text"))
+    sketches = _sketches(texts, minhash)
     linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     originals = linkable.groupBy("fingerprint", "n_shingles", "signature")
     originals = materialize(originals.agg(F.min("doc_id").alias("doc_id")))
@@ -77,6 +76,18 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return single.union(chosen.select("row.*"))
 
 
+def likely_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """Each ``doc_id`` that shares a band with a smaller one: quick, generous and unconfirmed."""
+    sketches = _sketches(docs.select("doc_id", whole_text().alias("text")), minhash)
+    followers = _shared_buckets(sketches.where("n_shingles > 0")).where("doc_id > leader")
+    return followers.select("doc_id").distinct()
+
+
+def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    sketched = with_fields(texts, per_row(minhash.sketch, SKETCH, F.col("text")))
+    return materialize(sketched.drop("text"))
+
+
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, band, bucket, leader) for the buckets with more than one document."""
     bands = originals.select("doc_id", "n_shingles", F.posexplode("signature").alias("band", "key"))
