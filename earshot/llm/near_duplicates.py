@@ -30,7 +30,7 @@ USUAL_SHINGLES = 1000
 def find_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), tile_documents: int = TILE_DOCUMENTS
 ) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for each row of (doc_id, text).
+    """(doc_id, n_shingles, component_id, kept) for each row of an integer doc_id and a text.
 
     ``component_id`` is the smallest id that a document reaches through links, each confirmed on the
     full shingle sets of whole texts, and ``kept`` says whether that is its own. A similarity
