@@ -22,15 +22,15 @@ from earshot.kernels.arrays import unnest
 from earshot.llm.batches import per_row, strings
 from earshot.llm.columns import attach, content_address, spare_name, whole_text
 from earshot.llm.spans import replace_spans, texts_matching
-from earshot.operators.joins import broadcast_within
-from earshot.scratch import materialize_with_count, materialize_with_totals
+from earshot.operators.joins import broadcast_within, lookup
+from earshot.scratch import materialize_with_totals
 from earshot.sources.tables import read_parquet
 
 FINDINGS = "array<struct<rule_version: string, start: int, end: int>>"
 LEDGER = f"blob_id binary, rule_versions array<string>, findings {FINDINGS}"
 MASK = "[REDACTED]"
 # The most that a blob's address, or one finding, takes in a broadcast table.
-ENTRY_BYTES = 96
+ENTRY_BYTES = 192
 
 
 @dataclass(frozen=True)
@@ -108,24 +108,23 @@ class Ledger:
         """Scan the blobs of ``versions`` with the rules that haven't seen them; return how many.
 
         ``keys`` name the columns that tell rows apart, such as path and commit. They serve to elect
-        one row per blob, which is scanned where it lies if the list of elected rows can be
-        broadcast.
+        one row per blob. Texts are scanned where they lie as long as a short list picks them out.
         """
         blobs = versions.select(
             content_address(whole_text()).alias("blob_id"),
             F.xxhash64(*keys).alias("holder"),
             whole_text().alias("text"),
         )
-        due, count = materialize_with_count(self._unseen(blobs))
-        if count:
-            due = broadcast_within(due, count * (ENTRY_BYTES + 4 * len(self.rules)))
+        plan = self._plan(blobs)
+        plan, counts = materialize_with_totals(plan, due=F.count_if("due"), odd=F.count_if("odd"))
+        if counts["due"]:
             scan = per_row(partial(_scan, self.rules), FINDINGS, F.col("text"), F.col("rules"))
             names = F.transform("rules", lambda rule: self._versions()[rule])
-            entries = blobs.join(due, ["blob_id", "holder"]).select(
+            entries = self._elected(blobs, plan, counts).select(
                 "blob_id", names.alias("rule_versions"), scan.alias("findings")
             )
             entries.distinct().write.mode("append").parquet(self.folder.path)
-        return count
+        return counts["due"]
 
     def findings(self) -> DataFrame:
         """(blob_id, secrets) for the blobs in which the current rules found anything."""
@@ -145,16 +144,39 @@ class Ledger:
         )
         return broadcast_within(by_blob, totals["entries"] * ENTRY_BYTES)
 
-    def _unseen(self, blobs: DataFrame) -> DataFrame:
-        """(blob_id, holder, rules): the numbers of the rules that have yet to see each blob."""
-        holders = blobs.groupBy("blob_id").agg(F.min("holder").alias("holder"))
+    def _plan(self, blobs: DataFrame) -> DataFrame:
+        """Per blob: its ``elected`` holder and the numbers of the ``rules`` yet to see it.
+
+        It is ``due`` if there are any, and ``odd`` unless it is both new and in a single row.
+        """
+        holders = blobs.groupBy("blob_id").agg(
+            F.min("holder").alias("elected"), F.count("*").alias("copies")
+        )
         seen = F.flatten(F.collect_set("rule_versions")).alias("seen")
         known = holders.join(self.entries().groupBy("blob_id").agg(seen), "blob_id", "left")
         missing = F.filter(
-            F.sequence(F.lit(0), F.lit(len(self.rules) - 1)),
+            self._numbers(),
             lambda rule: F.isnull("seen") | ~F.array_contains("seen", self._versions()[rule]),
         )
-        return known.select("blob_id", "holder", missing.alias("rules")).where(F.size("rules") > 0)
+        odd = (F.isnotnull("seen") | (F.col("copies") > 1)).alias("odd")
+        plan = known.select("blob_id", "elected", missing.alias("rules"), odd)
+        return plan.withColumn("due", F.size("rules") > 0)
+
+    def _elected(self, blobs: DataFrame, plan: DataFrame, counts: dict[str, int]) -> DataFrame:
+        """The rows to scan, with their ``rules``, by a join with the shorter part of the plan.
+
+        In a routine scan that is the due blobs. In a first one it is the odd ones, and every blob
+        that isn't among them is scanned with all rules.
+        """
+        part = min(counts, key=counts.get)
+        size = counts[part] * (ENTRY_BYTES + 4 * len(self.rules))
+        listed = broadcast_within(plan.where(part), size)
+        joined = lookup(blobs, listed, "blob_id", "inner" if part == "due" else "left")
+        elected = joined.where("elected IS NULL OR (due AND holder = elected)")
+        return elected.withColumn("rules", F.coalesce("rules", self._numbers()))
+
+    def _numbers(self) -> Column:
+        return F.sequence(F.lit(0), F.lit(len(self.rules) - 1))
 
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self.rules])

@@ -43,8 +43,10 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path, configu
     configure(settings)
     leak, note = "password=hunter22", "pin 1234"
     history = [("a.cfg", 1, leak), ("a.cfg", 2, note), ("b.cfg", 2, leak), ("b.cfg", 2, leak)]
+    history += [("c.cfg", 2, "first"), ("d.cfg", 2, "second")]
     ledger = Ledger(spark, tmp_path / "ledger", BASE_RULES)
-    assert ledger.update(small_table(spark, history, VERSIONS), KEYS) == 2
+    assert ledger.update(small_table(spark, history[1:2], VERSIONS), KEYS) == 1
+    assert ledger.update(small_table(spark, history, VERSIONS), KEYS) == 3
     history += [("a.cfg", 3, leak), (None, None, None)]
     versions = small_table(spark, history, VERSIONS)
     assert [ledger.update(versions, KEYS) for _ in range(2)] == [1, 0]
@@ -52,9 +54,10 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path, configu
     pin = SecretRule("pin", "[0-9]{4}")
     ledger = Ledger(spark, tmp_path / "ledger", [BASE_RULES[0], pin])
     found = find_secrets(versions, ledger, KEYS).select("text", "secrets.kind")
-    assert_rows(found, [(leak, ["assign"])] * 4 + [(note, ["pin"]), (None, [])])
+    clean = [(text, []) for text in (None, "first", "second")]
+    assert_rows(found, [(leak, ["assign"])] * 4 + [(note, ["pin"]), *clean])
     scans = sorted(len(entry.rule_versions) for entry in ledger.entries().collect())
-    assert scans == [1, 1, 1, 3, 3, 3]
+    assert scans == [1] * 5 + [3] * 5
 
     stricter = Ledger(spark, tmp_path / "ledger", [SecretRule("pin", "[0-9]{5}")])
     assert find_secrets(versions, stricter, KEYS).where("size(secrets) > 0").count() == 0
