@@ -21,22 +21,24 @@ SLICE_SIZE = 2**20
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 
-def per_row(step: Callable, result_type: str, *columns: Column, once: bool = True) -> Column:
+def per_row(step: Callable, result_type: str, *columns: Column) -> Column:
     """The column that ``step`` computes from Arrow slices of ``columns``, one value per row.
 
-    ``once`` keeps the optimizer from copying the step into the filters that use its result.
+    Calling it non-deterministic keeps the optimizer from copying it into filters on its result.
     """
     _bound_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def over_slices(*arrays: pa.Array) -> pa.Array:
+        # Workers outlive their tasks, and Arrow would keep the most that any has ever needed.
+        pa.default_memory_pool().release_unused()
         results = (step(*(array[part] for array in arrays)) for part in _slices(arrays[0]))
         parts = [_as_arrow(result, arrow_type) for result in results]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     function = F.arrow_udf(over_slices, spark_type)
-    return (function.asNondeterministic() if once else function)(*columns)
+    return function.asNondeterministic()(*columns)
 
 
 def map_slices(rows: DataFrame, step: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:

@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.kernels.arrays import spans
 from earshot.llm.batches import offsets, per_row, strings
-from earshot.llm.columns import whole_text
+from earshot.llm.columns import whole_text, with_fields
 from earshot.llm.merging import Merger
 
 # How the GPT-2 family of vocabularies splits a text into the pieces that are encoded separately.
@@ -54,8 +53,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     no ids. Of equally ranked pairs the leftmost merges first. Rows are independent, so repeated
     rows stay repeated, other columns may be null, and an empty table gives an empty one.
     """
-    step = partial(_encode_texts, regex.compile(vocabulary.pattern), Merger(vocabulary.ranks))
-    return docs.withColumn("token_ids", per_row(step, "array<int>", whole_text()))
+    return docs.withColumn("token_ids", per_row(_encoder(vocabulary), "array<int>", whole_text()))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -64,15 +62,35 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They are bytes because a part of an encoding may end within a character. No ids give no bytes.
     The result is null if the list is null or holds a null or an id that the vocabulary lacks.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-    decoded = per_row(partial(_decode_ids, tokens), "binary", F.col("token_ids"), once=False)
+    decoded = per_row(_decoder(vocabulary), "binary", F.col("token_ids"))
     return encoded.withColumn("decoded", decoded)
 
 
-def packed(token_ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form in which trainers map them."""
-    return per_row(_pack_ids, "binary", token_ids, once=False)
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode`` after ``encode``, with one Python worker per task where the two would need two.
+
+    It also adds ``packed_ids``: the ids as little-endian unsigned 32-bit integers, the form in
+    which trainers map them.
+    """
+    to_ids, to_bytes = _encoder(vocabulary), _decoder(vocabulary)
+
+    def step(texts: pa.Array) -> dict:
+        ids = to_ids(texts)
+        packed = [row.astype("<u4").tobytes() for row in ids.to_numpy(zero_copy_only=False)]
+        return {"token_ids": ids, "packed_ids": packed, "decoded": to_bytes(ids)}
+
+    result = "token_ids array<int>, packed_ids binary, decoded binary"
+    return with_fields(docs, per_row(step, result, whole_text()))
+
+
+def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    return partial(_encode_texts, regex.compile(vocabulary.pattern), Merger(vocabulary.ranks))
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+    return partial(_decode_ids, tokens)
 
 
 def _encode_texts(pattern: regex.Pattern, merger: Merger, texts: pa.Array) -> pa.Array:
@@ -90,8 +108,3 @@ def _decode_ids(tokens: pa.Array, lists: pa.Array) -> pa.Array:
     parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
     borders = offsets(lists.value_lengths().fill_null(0).to_numpy())
     return pc.binary_join(pa.ListArray.from_arrays(borders, parts, mask=lists.is_null()), b"")
-
-
-def _pack_ids(lists: pa.Array) -> list[bytes | None]:
-    rows = lists.to_numpy(zero_copy_only=False)
-    return [None if ids is None else np.asarray(ids, "<u4").tobytes() for ids in rows]

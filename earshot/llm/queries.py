@@ -49,15 +49,15 @@ def bpe_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: doc_id, n_tokens, ids_sha256, decoded_sha256.
     """
     vocabulary = bpe.Vocabulary.load(tokenizer_file(TRAINING_VOCABULARY))
-    encoded = bpe.encode(Corpus(spark, data_dir).documents(), vocabulary)
-    return bpe.decode(encoded, vocabulary).select("doc_id", *encoding_checksums())
+    encoded = bpe.encode_and_decode(Corpus(spark, data_dir).documents(), vocabulary)
+    return encoded.select("doc_id", *encoding_checksums())
 
 
 def encoding_checksums() -> list[Column]:
     """n_tokens, ids_sha256 and decoded_sha256 of rows that were encoded and decoded."""
     return [
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed(F.col("token_ids")), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
