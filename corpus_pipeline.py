@@ -55,7 +55,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     encoded as the empty one.
     """
     vocabulary = bpe.Vocabulary.load(tokenizer_file(TRAINING_VOCABULARY))
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs, vocabulary)
     return decoded.select("doc_id", "lang", "source", "token_ids", *encoding_checksums())
 
 
