@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from earshot.kernels.arrays import to_matrix, unnest
 
@@ -48,7 +49,8 @@ def panels_of(candidates: Rows) -> list[Panel]:
 class Leaders:
     """The ``k`` best candidates so far of each (query_id, features) row; ties go to the lower id.
 
-    If the rows have a ``floor`` column, lower scores are of no interest.
+    If the rows have a ``floor`` column, lower scores are of no interest. If they also have a
+    ``floor_id``, neither is an equal score of a candidate with that id or a greater one.
     """
 
     def __init__(self, queries: Rows, k: int):
@@ -56,7 +58,10 @@ class Leaders:
         self.vectors = to_matrix(queries["features"])
         self.lengths = np.linalg.norm(self.vectors, axis=1)
         self.k = k
-        self.ids = np.full((len(queries), k), NO_ID)
+        self.vacant = NO_ID
+        if "floor_id" in queries.column_names:
+            self.vacant = queries["floor_id"].to_numpy()[:, None]
+        self.ids = np.full((len(queries), k), self.vacant)
         self.scores = np.full((len(queries), k), -np.inf)
         if "floor" in queries.column_names:
             self.scores[:] = queries["floor"].to_numpy()[:, None]
@@ -79,7 +84,7 @@ class Leaders:
 
     def to_batch(self) -> pa.RecordBatch:
         """The leaders as (query_id, place, candidate_id, score) rows."""
-        rows, places = np.nonzero(self.ids != NO_ID)
+        rows, places = np.nonzero(self.ids != self.vacant)
         return pa.record_batch(
             {
                 "query_id": self.query_ids[rows],
@@ -145,6 +150,13 @@ def match_candidates(
     yield leaders.to_batch()
 
 
+def with_floors(queries: pa.Table, to_beat: pa.Table) -> pa.Table:
+    """Give each query the ``floor`` and ``floor_id`` of its match in ``to_beat``, if it has one."""
+    own = to_beat.take(pc.index_in(queries["query_id"], to_beat["query_id"].combine_chunks()))
+    floored = queries.append_column("floor", own["score"].fill_null(-np.inf))
+    return floored.append_column("floor_id", own["candidate_id"].fill_null(NO_ID))
+
+
 def _best_columns(scores: np.ndarray, needed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``k`` highest columns of each row, and which of them reach the row's ``needed`` score.
 

@@ -24,6 +24,7 @@ from earshot.kernels.matching import (
     match_queries,
     match_tile,
     panels_of,
+    with_floors,
 )
 from earshot.operators.joins import lookup
 from earshot.operators.ordering import top_per_group
@@ -39,10 +40,15 @@ ZERO_BAND = -(2**31)
 
 @dataclass(frozen=True)
 class Limits:
-    """The most vectors that are broadcast, and that one side of a tile should hold."""
+    """The sizes at which a search changes its plan; none of them changes its result.
+
+    They are the most vectors that are broadcast, the most that one side of a tile should hold, and
+    the most partial matches that all tasks together may return unpruned.
+    """
 
     broadcast: int = 200_000
     tile: int = 50_000
+    partial_matches: int = 5_000_000
 
 
 def top_matches(
@@ -70,11 +76,26 @@ def top_matches_of_few(
     held = _fetch_if_small(queries, limits)
     if held is None:
         return _search_bands(queries, candidates, k, barred, limits)
-    shared = queries.sparkSession.sparkContext.broadcast(held)
-    per_task = _with_barred(candidates, queries, barred).mapInArrow(
-        lambda batches: match_candidates(batches, shared.value, k), MATCHES
-    )
-    return best_of(per_task, k)
+    scanned = _with_barred(candidates, queries, barred)
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if len(held) * k * tasks <= limits.partial_matches:
+        return best_of(_scan_candidates(scanned, held, k), k)
+    return best_of(scan_in_two_waves(materialize(scanned), held, k, tasks), k)
+
+
+def scan_in_two_waves(candidates: DataFrame, queries: pa.Table, k: int, tasks: int) -> DataFrame:
+    """Partial matches that hold each query's top ``k``; finish with ``best_of``.
+
+    One candidate in sqrt(tasks) goes first, and the others are returned only where they beat a
+    query's ``k``-th match among those. That leaves about 2 k sqrt(tasks) rows per query, where one
+    wave leaves ``k`` from every task. ``candidates`` is read twice, but no pair is scored twice.
+    """
+    parts = math.isqrt(tasks)
+    is_early = F.pmod(F.xxhash64("candidate_id"), F.lit(parts)) == 0
+    early = candidates.where(is_early).repartition(parts, "candidate_id")
+    leaders = materialize(best_of(_scan_candidates(early, queries, k), k))
+    floored = with_floors(queries, leaders.where(F.col("place") == k).toArrow())
+    return leaders.unionByName(_scan_candidates(candidates.where(~is_early), floored, k))
 
 
 def search_cells(
@@ -151,6 +172,11 @@ def _scan_queries(queries: DataFrame, candidates: pa.Table, k: int) -> DataFrame
     return queries.mapInArrow(scan, MATCHES)
 
 
+def _scan_candidates(candidates: DataFrame, queries: pa.Table, k: int) -> DataFrame:
+    held = candidates.sparkSession.sparkContext.broadcast(queries)
+    return candidates.mapInArrow(lambda batches: match_candidates(batches, held.value, k), MATCHES)
+
+
 def _with_barred(scanned: DataFrame, held: DataFrame, barred: DataFrame | None) -> DataFrame:
     """List on each scanned row the held ids it may not meet. The broadcast limit bounds a list."""
     scanned_key, held_key = scanned.columns[0], held.columns[0]

@@ -9,16 +9,25 @@ from hypothesis import strategies as st
 from earshot.kernels.arrays import from_matrix
 from earshot.kernels.matching import match_queries, panels_of
 from earshot.operators.approximate import approximate_neighbours, approximate_top_matches
-from earshot.operators.matching import Limits, directions, top_matches, top_matches_of_few
+from earshot.operators.matching import (
+    Limits,
+    best_of,
+    directions,
+    scan_in_two_waves,
+    top_matches,
+    top_matches_of_few,
+)
 from earshot.operators.neighbours import exact_neighbours, plan_visits
 from earshot.operators.similarity import explain_cells
 from earshot.plans import recommendations
 from earshot.plans.recommendations import ARTIST_RECALL, NEIGHBOUR_RECALL
+from earshot.scratch import materialize
 from earshot.sources.tables import Tables, small_table
 from tests import brute_force
 from tests.support import assert_rows, rows_of, vector_table
 
 TINY = Limits(broadcast=12, tile=7)
+WAVES = Limits(partial_matches=0)
 
 
 def random_vectors(seed, count, rank=4, copies=0.3):
@@ -77,7 +86,7 @@ def test_pruning_within_a_task_loses_nothing(seed, count, k):
 
 
 @pytest.mark.parametrize("search", [top_matches, top_matches_of_few])
-@pytest.mark.parametrize("limits", [Limits(), TINY], ids=["broadcast", "tiles"])
+@pytest.mark.parametrize("limits", [Limits(), TINY, WAVES], ids=["broadcast", "tiles", "waves"])
 def test_search_is_exact_on_both_sides_of_the_broadcast_limit(spark, search, limits):
     queries, candidates = random_vectors(1, 40), random_vectors(2, 90)
     barred = [row[::2] for row in expected_matches(queries, candidates, 8)[::2]] * 2
@@ -93,6 +102,24 @@ def test_search_is_exact_on_both_sides_of_the_broadcast_limit(spark, search, lim
     assert_rows(result, expected_matches(queries, candidates, 5, barred))
 
 
+def test_a_first_wave_keeps_many_tasks_from_each_returning_a_full_list(spark):
+    queries, candidates, tasks = random_vectors(6, 30), random_vectors(7, 3_000), 64
+    held = vector_table(spark, "query_id", queries).toArrow()
+    dealt = vector_table(spark, "candidate_id", candidates).repartition(tasks, "candidate_id")
+    partial = materialize(scan_in_two_waves(dealt, held, 5, tasks))
+    assert_rows(best_of(partial, 5), expected_matches(queries, candidates, 5))
+    assert max(count for _, count in partial.groupBy("query_id").count().collect()) < 5 * tasks / 3
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_two_waves_need_no_full_list_from_the_first(spark, count):
+    queries, candidates = random_vectors(8, 4), random_vectors(9, count)
+    asking = vector_table(spark, "query_id", queries)
+    offered = vector_table(spark, "candidate_id", candidates)
+    result = top_matches_of_few(asking, offered, 5, limits=WAVES)
+    assert_rows(result, expected_matches(queries, candidates, 5))
+
+
 def test_neighbours_beyond_the_broadcast_limit_are_exact_and_skip_most_pairs(spark):
     rng = np.random.default_rng(5)
     clustered = rng.normal(size=(12, 10))[rng.integers(12, size=1_500)]
