@@ -51,6 +51,11 @@ def test_query_matches_its_sql_when_nothing_is_small(spark, odd_dir, configure,
     assert_matches_sql(spark, odd_dir, name)
 
 
+def test_top_users_match_their_sql_when_many_tasks_share_the_users(spark, medium_dir, configure):
+    configure({"spark.sql.shuffle.partitions": "256"})
+    assert_matches_sql(spark, medium_dir, "top_users_per_artist")
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
 def test_query_without_sql_runs_on_empty_tables(spark, empty_dir, name):
     assert len(run_query(spark, empty_dir, name).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
