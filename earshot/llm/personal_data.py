@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.batches import map_slices, per_row, strings
@@ -36,14 +36,16 @@ KEPT_CHARACTERS = 3
 class Policy:
     """What to protect, and how much a term may reveal of it.
 
-    A term counts against an entity only if they meet in ``min_texts`` different texts, since any
-    rare word seems to point to whatever it happens to stand beside. ``taxonomy`` gives broader
-    terms for lower-case words, such as a country for a town.
+    A rare word seems to point to whatever it happens to stand beside. So P(c | t) is estimated as
+    if the term had more texts, which hold the entity only by chance: ``smoothing`` of them, times
+    the share of the entity's texts that lack the term. A term found in exactly the entity's texts
+    discloses all of it, however few they are. ``taxonomy`` gives broader terms for lower-case
+    words, such as a country for a town.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.95
-    min_texts: int = 3
+    smoothing: float = 0.5
     window_words: int = 10
     taxonomy: Mapping[str, str] = field(default_factory=dict)
 
@@ -63,8 +65,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     the first and longest gives the replacement.
 
     A text without identifiers, null and empty ones included, has no spans and stays as it is.
-    Repeated rows stay repeated and count towards probabilities, but not towards ``min_texts``. Only
-    ``text`` is read, and an empty table gives an empty one.
+    Repeated rows stay repeated and count towards probabilities. Only ``text`` is read, and an empty
+    table gives an empty one.
     """
     texts = docs.select(whole_text().alias("text"))
     reader, address = _Reader(policy), content_address(whole_text())
@@ -87,21 +89,24 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _disclosures(texts: DataFrame, mentions: DataFrame, reader: _Reader) -> DataFrame:
-    """(entity, term, disclosure) for the pairs that meet often enough, counted over all texts."""
-    entities = mentions.select("address", F.inline("entities"))
-    meetings = entities.select("address", "entity", F.explode("nearby").alias("term"))
-    together = (
-        meetings.groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("address").alias("texts"))
-        .where(F.col("texts") >= reader.policy.min_texts)
-    )
+    """(entity, term, disclosure) for every pair that meets, counted over all texts."""
+    entities = mentions.select(F.inline("entities"))
+    meetings = entities.select("entity", F.explode("nearby").alias("term"))
+    together = meetings.groupBy("entity", "term").agg(F.count("*").alias("with_both"))
     frequencies = map_slices(texts, reader.frequencies, "term string, count bigint")
     with_term = frequencies.groupBy("term").agg(F.sum("count").alias("with_term"))
     with_entity = entities.groupBy("entity").agg(F.count("*").alias("with_entity"))
     counts = lookup(lookup(together, with_term, "term"), with_entity, "entity")
-    content = F.log(texts.count() / F.col("with_entity"))
-    revealed = content + F.log(F.col("with_both") / F.col("with_term"))
-    return counts.select("entity", "term", F.try_divide(revealed, content).alias("disclosure"))
+    disclosure = _disclosure(F.col("with_both"), texts.count(), reader.policy.smoothing)
+    return counts.select("entity", "term", disclosure.alias("disclosure"))
+
+
+def _disclosure(with_both: Column, total: int, smoothing: float) -> Column:
+    """For rows of ``with_entity`` and ``with_term``; null if the entity is in every text."""
+    prior = F.col("with_entity") / max(1, total)
+    unseen = smoothing * (1 - with_both / F.col("with_entity"))
+    given_term = (with_both + unseen * prior) / (F.col("with_term") + unseen)
+    return 1 - F.try_divide(F.log(given_term), F.log(prior))
 
 
 @dataclass(frozen=True)

@@ -72,7 +72,7 @@ def tokens(docs):
         (urls, "host path rule verdict pattern", "verdict", "block", "allow"),
         (language, "lang_pred score", "lang_pred", "en", "und"),
         (leaks, "leaks", "size(leaks)", 1, 0),
-        (sanitise, "spans sanitised", "size(spans)", 1, 0),
+        (sanitise, "spans sanitised", "size(spans)", 14, 0),
         (tokens, "n_tokens", "n_tokens", 26, 0),
     ],
     ids=lambda value: getattr(value, "__name__", ""),

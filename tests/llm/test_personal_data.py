@@ -72,8 +72,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, config
     result = sanitise(texts_table(spark, about + copies + elsewhere + others), policy)
     assert by_id(result, "sanitised") == [
         *(f"{day} the har* of town, [REMOVED]: [EMAIL]" for day in ("mon", "tue", "wed")),
-        *["the falconer, [IP]"] * 5,
-        "[NAME] is a person",
+        *["the [REMOVED], [IP]"] * 5,
+        "[NAME] [REMOVED] [REMOVED] [REMOVED]",
         *others,
     ]
 
@@ -85,3 +85,11 @@ def test_disclosure_is_mutual_information_over_information_content(spark, margin
     disclosure = math.log((3 / 6) / (4 / 32)) / -math.log(4 / 32)
     result = sanitise(texts_table(spark, texts), Policy(max_disclosure=disclosure + margin))
     assert by_id(result, "spans.kind") == [kinds] * 3 + [["ip"]] + [[]] * 28
+
+
+@pytest.mark.parametrize("copies", [1, 200])
+def test_an_entity_of_a_single_text_is_protected(spark, copies):
+    others = [f"write to us at desk {number}" for number in range(400)]
+    texts = ["write to Zorblat at z@example.org"] * copies + others
+    result = sanitise(texts_table(spark, texts))
+    assert by_id(result, "sanitised") == ["write to [REMOVED] at [EMAIL]"] * copies + others
