@@ -4,12 +4,12 @@ This follows Sánchez and Batet, "C-sanitized: a privacy model for document reda
 sanitization" (2016). An entity c has the information content IC(c) = -log P(c), and a term t
 reveals PMI(c; t) = log(P(c | t) / P(c)) of it. The term's disclosure is the ratio of the two: 0 if
 it says nothing about the entity, 1 if it points to it alone. Probabilities are shares of the
-corpus's documents, and a term occurs with an entity where it stands within a few words of it.
+corpus's documents, and a term occurs with an entity where one document holds both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,16 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import map_slices, per_row, strings
+from earshot.llm.batches import map_slices, offsets, per_row, strings
 from earshot.llm.columns import attach, content_address, spare_name, whole_text, with_fields
-from earshot.llm.identifiers import DETECTORS, Detector, find_identifiers
+from earshot.llm.identifiers import DETECTORS, Detector, Identifier, find_identifiers
 from earshot.llm.spans import replace_spans
 from earshot.llm.words import hash_words, once_per_row, split_words
-from earshot.operators.joins import broadcast_within, lookup, restrict
-from earshot.scratch import materialize, materialize_with_totals
+from earshot.operators.joins import broadcast_within, lookup, never_broadcast, restrict
+from earshot.scratch import materialize, materialize_with_count, materialize_with_totals
 
 SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
-MENTIONS = "terms array<string>, entities array<struct<entity: bigint, nearby: array<string>>>"
+MENTIONS = "terms array<string>, entities array<bigint>"
 REMOVED = "[REMOVED]"
 # Without a taxonomy entry, a word is generalised to this many of its first characters.
 KEPT_CHARACTERS = 3
@@ -46,7 +46,6 @@ class Policy:
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.95
     smoothing: float = 0.5
-    window_words: int = 10
     taxonomy: Mapping[str, str] = field(default_factory=dict)
 
     def broader(self, word: str) -> str:
@@ -59,23 +58,29 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``spans`` and ``sanitised`` for each whole text, in place of any columns so named.
 
     A span is (kind, start, end, replacement), in code points; they are ordered by start and then as
-    the detectors are. Identifiers are replaced by their kind. In a text that has one, each word
-    that discloses too much of any protected entity is a span too: ``generalised`` if its broader
+    the detectors are. Identifiers are replaced by their kind. Each word that discloses too much of
+    any protected entity is a span too, in every text that has it: ``generalised`` if its broader
     term is safe, else ``removed``. A disclosure exactly on the limit is safe. Where spans overlap,
     the first and longest gives the replacement.
 
-    A text without identifiers, null and empty ones included, has no spans and stays as it is.
-    Repeated rows stay repeated and count towards probabilities. Only ``text`` is read, and an empty
-    table gives an empty one.
+    A text with neither, null and empty ones included, has no spans and stays as it is. Repeated
+    rows stay repeated and count towards probabilities. Only ``text`` is read, and an empty table
+    gives an empty one.
     """
     texts = docs.select(whole_text().alias("text"))
     reader, address = _Reader(policy), content_address(whole_text())
     mentions = with_fields(texts, per_row(reader.mentions, MENTIONS, F.col("text")))
     mentions = mentions.where(F.isnotnull("entities"))
     mentions = materialize(mentions.select(address.alias("address"), "terms", "entities"))
-    disclosures = _disclosures(texts, mentions, reader)
-    revealing = disclosures.where(F.col("disclosure") > policy.max_disclosure)
+    revealing = materialize(_revealing_terms(texts, mentions, reader))
     used = restrict(mentions.select("address", F.explode("terms").alias("term")), revealing, "term")
+    # Most revealing terms occur only with their entity; just the others need a search of all texts.
+    scattered = revealing.where("scattered")
+    if not scattered.isEmpty():
+        terms = per_row(reader.terms, "array<string>", F.col("text"))
+        listed = texts.select(address.alias("address"), terms.alias("terms"))
+        uses = listed.select("address", F.explode("terms").alias("term"))
+        used = used.union(restrict(uses, scattered, "term"))
 
     name = spare_name(docs, "revealing_terms")
     by_text, totals = materialize_with_totals(
@@ -88,17 +93,39 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return sanitised.withColumn("sanitised", F.coalesce("sanitised", "text"))
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, reader: _Reader) -> DataFrame:
-    """(entity, term, disclosure) for every pair that meets, counted over all texts."""
-    entities = mentions.select(F.inline("entities"))
-    meetings = entities.select("entity", F.explode("nearby").alias("term"))
-    together = meetings.groupBy("entity", "term").agg(F.count("*").alias("with_both"))
+def _revealing_terms(texts: DataFrame, mentions: DataFrame, reader: _Reader) -> DataFrame:
+    """Each ``term`` over the limit. Unless ``scattered``, one entity is in all of its texts."""
+    total, policy = texts.count(), reader.policy
+
+    def reveals(with_both: Column) -> Column:
+        return _disclosure(with_both, total, policy.smoothing) > policy.max_disclosure
+
     frequencies = map_slices(texts, reader.frequencies, "term string, count bigint")
     with_term = frequencies.groupBy("term").agg(F.sum("count").alias("with_term"))
-    with_entity = entities.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    counts = lookup(lookup(together, with_term, "term"), with_entity, "entity")
-    disclosure = _disclosure(F.col("with_both"), texts.count(), reader.policy.smoothing)
-    return counts.select("entity", "term", disclosure.alias("disclosure"))
+    held = lookup(mentions.select("address", "terms"), _entities(mentions), "address")
+    meetings = held.select("entity", "with_entity", F.explode("terms").alias("term"))
+    meetings = lookup(meetings, never_broadcast(with_term), "term")
+    # Disclosure grows with the texts in common, so a pair that is safe at the most is safe.
+    suspects = meetings.where(reveals(F.least("with_entity", "with_term")))
+    pairs = suspects.groupBy("entity", "with_entity", "term", "with_term").count()
+    scattered = F.bool_and(F.col("count") < F.col("with_term")).alias("scattered")
+    return pairs.where(reveals(F.col("count"))).groupBy("term").agg(scattered)
+
+
+def _entities(mentions: DataFrame) -> DataFrame:
+    """The distinct (address, entity, with_entity), where an entity is named by the texts it is in.
+
+    Entities of the same texts have the same disclosures and so become one. That keeps a long list
+    of addresses from pairing each of them with each of its words.
+    """
+    held = mentions.select("address", F.explode("entities").alias("identifier"))
+    texts_hash = F.xxhash64(F.sum(F.xxhash64("address").cast("decimal(38, 0)")))
+    entities = held.groupBy("identifier").agg(
+        texts_hash.alias("entity"), F.count("*").alias("with_entity")
+    )
+    named = lookup(held, entities, "identifier").drop("identifier").distinct()
+    named, count = materialize_with_count(named)
+    return broadcast_within(named, 96 * count)
 
 
 def _disclosure(with_both: Column, total: int, smoothing: float) -> Column:
@@ -117,34 +144,33 @@ class _Reader:
 
     def frequencies(self, batch: pa.RecordBatch) -> dict:
         """In how many texts each term occurs."""
-        words = split_words(strings(batch["text"]))
-        names = [*words.vocabulary, *map(self.policy.broader, words.vocabulary)]
-        terms = pa.array(names, pa.string()).dictionary_encode()
-        rows, ids = once_per_row(words.rows, words.ids)
-        both = terms.indices.to_numpy()[np.concatenate([ids, ids + len(words.vocabulary)])]
-        _, used = once_per_row(np.tile(rows, 2), both)
-        return {"term": terms.dictionary, "count": np.bincount(used)}
+        names, _, used = self._uses(batch["text"])
+        return {"term": names, "count": np.bincount(used)}
+
+    def terms(self, texts: pa.Array) -> pa.Array:
+        """The distinct terms of each text."""
+        names, rows, used = self._uses(texts)
+        borders = offsets(np.bincount(rows, minlength=len(texts))).astype(np.int32)
+        return pa.ListArray.from_arrays(borders, names.take(used))
 
     def mentions(self, texts: pa.Array) -> list[tuple | None]:
-        """For texts with identifiers: all their terms, and the hash and terms of each entity."""
-        results, reach = [None] * len(texts), self.policy.window_words
-        for row, _, identifiers, words in self._texts_with_identifiers(texts):
-            starts, nearby = [start for _, start, _ in words], {}
-            places = np.searchsorted(starts, [span.start for span in identifiers]).tolist()
+        """For texts with identifiers: all their terms, and the hash of each entity."""
+        results, found = [None] * len(texts), find_identifiers(texts, self.policy.detectors)
+        listed = self.terms(texts.take(pa.array(list(found), pa.int64())))
+        for (row, identifiers), terms in zip(found.items(), listed, strict=True):
             entities = hash_words([f"{span.kind}:{span.entity}" for span in identifiers])
-            for entity, place in zip(entities.view(np.int64).tolist(), places, strict=True):
-                window = words[max(0, place - reach) : place + reach]
-                nearby.setdefault(entity, set()).update(self._terms(window))
-            results[row] = self._terms(words), list(nearby.items())
+            results[row] = strings(terms.values), set(entities.view(np.int64).tolist())
         return results
 
     def rewrite(self, texts: pa.Array, revealing_terms: pa.Array) -> list[tuple]:
         """Each text's spans, and the text with them replaced if it has any."""
-        results = [([], None)] * len(texts)
-        for row, text, identifiers, words in self._texts_with_identifiers(texts):
+        results, found = [([], None)] * len(texts), find_identifiers(texts, self.policy.detectors)
+        for row in {*found, *np.flatnonzero(revealing_terms.is_valid()).tolist()}:
+            text, identifiers = texts[row].as_py(), found.get(row, [])
             revealing = set(revealing_terms[row].as_py() or ())
+            words = _words_outside(text, identifiers) if revealing else []
             spans = [(kind, start, end, f"[{kind.upper()}]") for kind, start, end, _ in identifiers]
-            for word, start, end in (found for found in words if found[0] in revealing):
+            for word, start, end in (use for use in words if use[0] in revealing):
                 if (broader := self.policy.broader(word)) in revealing:
                     spans.append(("removed", start, end, REMOVED))
                 else:
@@ -153,19 +179,23 @@ class _Reader:
             results[row] = spans, replace_spans(text, (span[1:] for span in spans))
         return results
 
-    def _terms(self, words: Sequence[tuple[str, int, int]]) -> set[str]:
-        spellings = {word for word, _, _ in words}
-        return spellings | set(map(self.policy.broader, spellings))
-
-    def _texts_with_identifiers(self, texts: pa.Array) -> Iterator[tuple]:
-        """Row, text, identifiers, and the (word, start, end) that lie outside the identifiers."""
-        for row, identifiers in find_identifiers(texts, self.policy.detectors).items():
-            text = texts[row].as_py()
-            words = split_words([text])
-            outside = np.ones(len(words.ids), bool)
-            for span in identifiers:
-                first = np.searchsorted(words.ends, span.start, "right")
-                outside[first : np.searchsorted(words.starts, span.end)] = False
-            spellings = map(words.vocabulary.__getitem__, words.ids[outside].tolist())
-            places = words.starts[outside].tolist(), words.ends[outside].tolist()
-            yield row, text, identifiers, list(zip(spellings, *places, strict=True))
+    def _uses(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The terms of a slice, and the distinct (row, place among those terms) in order."""
+        words = split_words(strings(texts))
+        names = [*words.vocabulary, *map(self.policy.broader, words.vocabulary)]
+        terms = pa.array(names, pa.string()).dictionary_encode()
+        rows, ids = once_per_row(words.rows, words.ids)
+        both = terms.indices.to_numpy()[np.concatenate([ids, ids + len(words.vocabulary)])]
+        return terms.dictionary, *once_per_row(np.tile(rows, 2), both)
+
+
+def _words_outside(text: str, identifiers: Sequence[Identifier]) -> list[tuple[str, int, int]]:
+    """The (word, start, end) of a text that overlap none of its identifiers."""
+    words = split_words([text])
+    outside = np.ones(len(words.ids), bool)
+    for span in identifiers:
+        first = np.searchsorted(words.ends, span.start, "right")
+        outside[first : np.searchsorted(words.starts, span.end)] = False
+    spellings = map(words.vocabulary.__getitem__, words.ids[outside].tolist())
+    places = words.starts[outside].tolist(), words.ends[outside].tolist()
+    return list(zip(spellings, *places, strict=True))

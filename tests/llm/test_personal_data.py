@@ -84,7 +84,7 @@ def test_disclosure_is_mutual_information_over_information_content(spark, margin
     texts += ["kiln"] * 3 + ["other"] * 25
     disclosure = math.log((3 / 6) / (4 / 32)) / -math.log(4 / 32)
     result = sanitise(texts_table(spark, texts), Policy(max_disclosure=disclosure + margin))
-    assert by_id(result, "spans.kind") == [kinds] * 3 + [["ip"]] + [[]] * 28
+    assert by_id(result, "spans.kind") == [kinds] * 3 + [["ip"]] + [kinds[:-1]] * 3 + [[]] * 25
 
 
 @pytest.mark.parametrize("copies", [1, 200])
@@ -93,3 +93,20 @@ def test_an_entity_of_a_single_text_is_protected(spark, copies):
     texts = ["write to Zorblat at z@example.org"] * copies + others
     result = sanitise(texts_table(spark, texts))
     assert by_id(result, "sanitised") == ["write to [REMOVED] at [EMAIL]"] * copies + others
+
+
+def test_a_name_far_from_its_entity_is_masked_in_every_text(spark):
+    filler = "and so on " * 20
+    others = [f"{filler}{number}" for number in range(400)]
+    letters = [f"Zorblat {filler}{number} z@example.org" for number in range(20)]
+    result = sanitise(texts_table(spark, [*letters, "so Zorblat", *others]))
+    assert by_id(result, "sanitised") == [
+        *(f"[REMOVED] {filler}{number} [EMAIL]" for number in range(20)),
+        "so [REMOVED]",
+        *others,
+    ]
+
+
+def test_a_word_inside_an_identifier_occurs_with_it(spark):
+    texts = ["Zorblat: zorblat@example.org", *["zorblat@example.org"] * 3, *["other"] * 20]
+    assert by_id(sanitise(texts_table(spark, texts)), "sanitised")[0] == "[REMOVED]: [EMAIL]"
