@@ -76,13 +76,6 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return single.union(chosen.select("row.*"))
 
 
-def likely_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """Each ``doc_id`` that shares a band with a smaller one: quick, generous and unconfirmed."""
-    sketches = _sketches(docs.select("doc_id", whole_text().alias("text")), minhash)
-    followers = _shared_buckets(sketches.where("n_shingles > 0")).where("doc_id > leader")
-    return followers.select("doc_id").distinct()
-
-
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     sketched = with_fields(texts, per_row(minhash.sketch, SKETCH, F.col("text")))
     return materialize(sketched.drop("text"))

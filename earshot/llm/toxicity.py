@@ -16,7 +16,7 @@ from earshot.llm.abuse import EVIDENCE, MASKS, AbuseFinder
 from earshot.llm.batches import map_slices, per_row, strings
 from earshot.llm.columns import attach, spare_name, whole_text
 from earshot.llm.lexicon import STEM_MARK
-from earshot.llm.near_duplicates import likely_copies
+from earshot.llm.near_duplicates import find_near_duplicates
 from earshot.llm.words import once_per_row, split_words
 from earshot.operators.joins import broadcast_if_small
 from earshot.scratch import materialize
@@ -58,12 +58,14 @@ def fit_toxicity_model(
     Labels with a null are ignored, and an id with several is toxic if any says so. Labels of only
     one class teach no terms, and none at all leave the seed terms and the prior curve.
 
-    Copies of a toxic text count once. Otherwise each of its rare words would look abusive.
+    Copies of a toxic text, as ``find_near_duplicates`` confirms them, count once. Otherwise each of
+    its rare words would look abusive.
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = broadcast_if_small(verdicts.agg(F.bool_or(F.col("toxic") != 0).alias("toxic")))
     texts = docs.select("doc_id", whole_text().alias("text"))
-    copies = likely_copies(attach(texts, F.col("doc_id"), verdicts, "inner").where("toxic"))
+    toxic_texts = materialize(attach(texts, F.col("doc_id"), verdicts, "inner").where("toxic"))
+    copies = find_near_duplicates(toxic_texts).where(~F.col("kept")).select("doc_id")
     verdicts = broadcast_if_small(verdicts.join(copies, "doc_id", "left_anti"))
     labelled = attach(texts, F.col("doc_id"), verdicts, "inner").select(
         "text", "toxic", (F.crc32("text") % CALIBRATION_PARTS == 0).alias("aside")
