@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.columns import attach, spare_name, whole_text
-from earshot.operators.joins import broadcast_if_small
+from earshot.llm.columns import attach, content_address, spare_name, whole_text
+from earshot.operators.joins import broadcast_if_small, broadcast_within, lookup
+from earshot.scratch import materialize_with_count
 
 SYMBOLS = "[#*$%&|<>]"
 # Every task holds one number per bucket.
@@ -54,12 +55,15 @@ def fit_quality_model(
     Counts are summed within tasks, so each shuffles at most one row per bucket. Both multinomials
     are smoothed towards the uniform one by the same share, that of ``smoothing`` trusted n-grams
     per bucket. Without trusted text every ratio is 0, which leaves the verdict to the plain rules.
+
+    Equal texts count once, as trusted if any of them is. Otherwise unlabelled copies of a good text
+    would make its n-grams look like junk.
     """
     if not 0 < buckets <= MAX_BUCKETS:
         raise ValueError(f"buckets must lie between 1 and {MAX_BUCKETS}")
     marks = trusted_ids.select("doc_id").dropna().distinct().withColumn("trusted", F.lit(True))
     marked = attach(docs.select("doc_id", "text"), F.col("doc_id"), broadcast_if_small(marks))
-    split = marked.select("trusted", _words(whole_text()).alias("words"))
+    split = _distinct_texts(marked).select("trusted", _words(F.col("text")).alias("words"))
     # The outer form keeps the optimizer from splitting each text again to test for emptiness.
     words = split.select("*", F.posexplode_outer("words").alias("place", "word"))
     grams = _buckets(F.col("word"), F.get("words", F.col("place") + 1), buckets)
@@ -105,6 +109,19 @@ def drop_low_quality(
     return judged.where(F.col(name)["kept"]).drop(name)
 
 
+def _distinct_texts(marked: DataFrame) -> DataFrame:
+    """One (text, trusted) for each text. Hashes find the repeated ones; only those are grouped."""
+    texts = marked.select(
+        content_address(whole_text()).alias("address"), whole_text().alias("text"), "trusted"
+    )
+    repeated = texts.groupBy("address").count().where("count > 1").select("address")
+    repeated, count = materialize_with_count(repeated)
+    repeated = broadcast_within(repeated, 64 * count)
+    copies = lookup(texts, repeated, "address", "left_semi").groupBy("address")
+    merged = copies.agg(F.first("text").alias("text"), F.bool_or("trusted").alias("trusted"))
+    return lookup(texts, repeated, "address", "left_anti").union(merged).drop("address")
+
+
 def _verdict(model: QualityModel, rules: QualityRules) -> Column:
     """An array of one struct with all result columns."""
     text = whole_text()

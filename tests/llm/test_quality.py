@@ -62,6 +62,14 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     assert by_id(judge_quality(docs, model), "score") == pytest.approx(expected, abs=1e-3)
 
 
+def test_copies_count_once_so_a_clean_text_survives_hundreds_without_labels(spark):
+    texts = [prose(seed, 120) for seed in range(100)]
+    docs = texts_table(spark, texts + [texts[-1]] * 500 + [texts[0]] * 3)
+    model = fit_quality_model(docs, docs.where("doc_id BETWEEN 1 AND 79 OR doc_id > 600"))
+    assert all(by_id(judge_quality(docs, model), "kept"))
+    assert model == fit_quality_model(texts_table(spark, texts), docs.where("doc_id < 80"))
+
+
 def test_a_score_on_the_limit_passes(spark):
     docs, rules = texts_table(spark, ["one two"]), QualityRules(min_words=2, min_score=-0.5)
     verdicts = (judge_quality(docs, QualityModel((ratio,)), rules) for ratio in (-500, -501))
