@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -21,6 +22,8 @@ from earshot.llm.words import once_per_row, split_words
 from earshot.operators.joins import broadcast_if_small
 from earshot.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Common English insults, which count whether or not the labels show them.
 SEED_TERMS = (
     "asshole", "bastard", "bitch", "cretin", "dimwit", "dumbass", "halfwit", "idiot", "imbecile",
@@ -34,8 +37,6 @@ STEM_LENGTHS = (5, 6, 7)
 # The share of all terms that is taken to be abusive, and of an abusive term's texts to be toxic.
 ABUSIVE_SHARE, TOXIC_USE = 0.002, 0.9
 LEAST_TERM_WEIGHT = 0.3
-# Every task holds the model, so it keeps at most the likeliest terms and most used harmless words.
-MAX_TERMS, MAX_HARMLESS = 20_000, 200_000
 # One labelled text in this many is set aside to calibrate a lexicon learned from the others.
 CALIBRATION_PARTS = 4
 # Counted once for every text, to give the number of texts.
@@ -117,12 +118,14 @@ def _learn_lexicon(counts: DataFrame, seed_terms: Sequence[str]) -> AbuseFinder:
         + F.col("clean") * math.log((1 - TOXIC_USE) / (1 - usual))
     )
     weight = 1 / (1 + F.exp(-log_odds))
-    likeliest = counts.where(weight >= LEAST_TERM_WEIGHT).orderBy(log_odds.desc(), "term")
-    terms = dict(likeliest.select("term", weight).take(MAX_TERMS)) | dict.fromkeys(seed_terms, 1.0)
+    likely = counts.where(weight >= LEAST_TERM_WEIGHT).select("term", weight)
+    terms = dict(sorted(likely.collect())) | dict.fromkeys(seed_terms, 1.0)
 
     ordinary = counts.where((F.col("clean") >= F.col("toxic")) & ~F.col("term").endswith(STEM_MARK))
     mistaken = per_row(AbuseFinder(terms).are_misspellings, "boolean", F.col("term"))
-    harmless = ordinary.where(mistaken).orderBy(F.desc("clean"), "term").take(MAX_HARMLESS)
+    harmless = ordinary.where(mistaken).select("term").collect()
+    # Every task holds the whole lexicon, so its size tells how much memory they need.
+    logger.info("lexicon of %d terms and %d harmless lookalikes", len(terms), len(harmless))
     return AbuseFinder(terms, frozenset(row.term for row in harmless))
 
 
