@@ -23,6 +23,8 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 SAMPLE_GAP = 4
 # The edited items on which the recall of a size class is measured.
 TRIALS = 1000
+# Samples of a shorter item often hold just one of its words, which would match far too often.
+SAMPLED_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -106,14 +108,47 @@ class Table:
         return self.begins_key.take((keys >> self.shift).view(np.int64))
 
 
-def build_tables(items: Sequence[np.ndarray], search: Search) -> list[Table]:
-    """Index non-empty items. Those between two powers of two form a class with one window size."""
+class ExactTable:
+    """Items of ``size`` words each, under a key of all their words."""
+
+    def __init__(self, size: int, symbols, borders: np.ndarray, items: np.ndarray):
+        self.size = size
+        keys = self._window_keys(symbols)[borders[items]]
+        order = np.argsort(keys)
+        self.keys, self.items = keys[order], items[order]
+
+    def collisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``Table.collisions``; the first sampled word is the window's start."""
+        keys = self._window_keys(symbols)
+        firsts = np.searchsorted(self.keys, keys)
+        starts = np.flatnonzero(self.keys.take(firsts, mode="clip") == keys)
+        counts = np.searchsorted(self.keys, keys[starts], "right") - firsts[starts]
+        entries, starts = spans(firsts[starts], counts), np.repeat(starts, counts)
+        return self.items[entries], starts, starts
+
+    def _window_keys(self, symbols: np.ndarray) -> np.ndarray:
+        keys = symbols
+        for place in range(1, self.size):
+            keys = _extend(keys[:-1], symbols[place:])
+        return keys
+
+
+def build_tables(items: Sequence[np.ndarray], search: Search) -> list[Table | ExactTable]:
+    """Index non-empty items. Those between two powers of two form a class with one window size.
+
+    Short items that allow no edit are looked up by their exact words instead.
+    """
     sizes = np.array(list(map(len, items)))
     symbols, borders = np.concatenate(items), offsets(sizes)
     classes = 2 ** np.log2(sizes).astype(np.int64)
-    return [
-        Table(sampling, symbols, borders, np.flatnonzero(classes == size))
-        for size in sorted(set(classes.tolist()))
+    exact = (sizes < SAMPLED_WORDS) & (search.max_edits(sizes) == 0)
+    tables = [
+        ExactTable(size, symbols, borders, np.flatnonzero(sizes == size))
+        for size in sorted(set(sizes[exact].tolist()))
+    ]
+    return tables + [
+        Table(sampling, symbols, borders, np.flatnonzero(~exact & (classes == size)))
+        for size in sorted(set(classes[~exact].tolist()))
         for sampling in choose_samplings(size, search)
     ]
 

@@ -21,8 +21,6 @@ from earshot.llm.words import Words, hash_words, split_words
 from earshot.scratch import materialize
 
 LEAKS = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
-# A shorter item turns up in unrelated texts by chance.
-MIN_ITEM_WORDS = 5
 # About this many bytes of items are indexed at a time; a task needs some twenty times as much.
 BLOCK_BYTES = 8 * 2**20
 
@@ -40,10 +38,10 @@ def find_leaks(
     edits), ordered by start, end and item. Positions count code points. Words are compared without
     case, punctuation and spacing, and each match is verified by its exact edit distance.
 
-    A null or empty text has no leaks. Items that are null or have fewer than ``MIN_ITEM_WORDS``
-    words match nothing; a repeated item counts once, and equal texts under different ids each
-    count. Repeated documents stay repeated. An empty benchmark finds nothing, and an empty table of
-    documents gives an empty one.
+    A null or empty text has no leaks. Items that are null or without words match nothing. All
+    others are searched for, however short, so an item that is a common phrase matches many texts. A
+    repeated item counts once, and equal texts under different ids each count. Repeated documents
+    stay repeated. An empty benchmark finds nothing, and no documents give an empty table.
     """
     docs = docs.withColumn(name, F.array().cast(LEAKS))
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
@@ -76,7 +74,7 @@ class _ItemIndex:
     def __init__(self, items: Sequence[Row], search: Search):
         words = split_words([item.text for item in items])
         sequences = np.split(_symbols(words), words.firsts[1:-1])
-        usable = np.flatnonzero(np.diff(words.firsts) >= MIN_ITEM_WORDS)
+        usable = np.flatnonzero(np.diff(words.firsts))
         self.search = search
         self.ids = [items[number].item_id for number in usable]
         self.items = [sequences[number] for number in usable]

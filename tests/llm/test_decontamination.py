@@ -70,6 +70,15 @@ def test_passages_with_the_most_edits_reach_the_recall_and_all_are_verified(spar
             assert leak.edits <= len(item) // 5
 
 
+def test_short_items_are_found_by_their_exact_words(spark):
+    items = ["quux", "red fox", "one two three", "north by north west", "?!"]
+    copies = [f"so {item.upper()}, then" for item in items[:4]]
+    others = ["quuxes", "a red", "fox red", "one two four three", "north by south west", "?!", ""]
+    docs = texts_table(spark, copies + others).coalesce(1)
+    found = by_id(find_leaks(docs, items_table(spark, list(enumerate(items)))), "leaks")
+    assert found == [[(n, 3, 3 + len(items[n]), 0)] for n in range(4)] + [[]] * len(others)
+
+
 def test_a_higher_recall_takes_more_tables():
     low, high = (len(choose_samplings(32, Search(recall=recall))) for recall in (0.5, 0.99))
     assert len(choose_samplings(32, Search(edit_percent=0))) == 1 < low < high
@@ -83,8 +92,10 @@ def test_odd_items_and_texts_give_the_same_leaks_in_one_block_or_several(spark):
     texts = [restyled, f"问题{chinese}呢", f"{LONG_TEXT} {question} {question}", None, "", "the sun"]
     texts += ["Which planet is closest", "to the sun?"]
     docs, start = texts_table(spark, texts).coalesce(1), len(LONG_TEXT) + 1
-    twice = [(item, at, at + 34, 0) for at in (start, start + 36) for item in (1, 2)]
-    expected = [[(1, 2, 37, 0), (2, 2, 37, 0)], [(None, 2, 15, 0)], twice, [], [], [], [], []]
+    leads = (1, 0), (2, 0), (4, 27)
+    twice = [(item, at + lead, at + 34, 0) for at in (start, start + 36) for item, lead in leads]
+    expected = [[(1, 2, 37, 0), (2, 2, 37, 0), (4, 30, 37, 0)], [(None, 2, 15, 0)], twice, [], []]
+    expected += [[(4, 0, 7, 0)], [], [(4, 3, 10, 0)]]
     at_once = find_leaks(docs, items_table(spark, items))
     assert by_id(at_once, "leaks") == expected
     assert "Exchange" not in executed_plan(at_once)
