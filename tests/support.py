@@ -52,9 +52,18 @@ def executed_plan(frame):
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
-@contextmanager
 def rows_read(spark):
     """Gives a list that is filled with the rows that each stage of the block read from files."""
+    return _per_stage(spark, lambda stage: stage.inputRecords())
+
+
+def bytes_collected(spark):
+    """As ``rows_read``, with the bytes that each stage's tasks returned, broadcasts included."""
+    return _per_stage(spark, lambda stage: stage.resultSize())
+
+
+@contextmanager
+def _per_stage(spark, measure):
     context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
     group, counts = uuid.uuid4().hex, []
     spark.sparkContext.setJobGroup(group, "counting rows")
@@ -65,7 +74,7 @@ def rows_read(spark):
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    counts += [context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+    counts += [measure(context.statusStore().lastStageAttempt(stage)) for stage in stages]
 
 
 def lose_executor_data(spark):
