@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from earshot.functions.numbers import dot
 from earshot.model import FactorModel
-from earshot.operators.joins import FIELD_BYTES, broadcast_within, lookup
+from earshot.operators.joins import (
+    FIELD_BYTES,
+    broadcast_within,
+    lookup,
+    never_broadcast,
+    repeated_limit,
+)
 from earshot.scratch import materialize
 from earshot.session import concurrently
 
@@ -46,11 +52,18 @@ def predict_each(models: Sequence[FactorModel], rows: DataFrame) -> DataFrame:
 
 
 def with_vectors(model: FactorModel, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
-    """Add ``user_vector`` and ``artist_vector``. A side with few enough vectors is broadcast."""
+    """Add ``user_vector`` and ``artist_vector``. A side with few enough vectors is broadcast.
+
+    Users are joined first, while the rows are narrow and cheap to shuffle, so their limit is lower.
+    """
     row_bytes = 3 * FIELD_BYTES + 4 * model.rank
     for side, table in (("user", model.users), ("artist", model.artists)):
         vectors = table.select(f"{side}_id", F.col("features").alias(f"{side}_vector"))
-        vectors = broadcast_within(vectors, row_bytes * model.sizes[side])
+        size = row_bytes * model.sizes[side]
+        if side == "user" and size > repeated_limit(rows.sparkSession):
+            vectors = never_broadcast(vectors)
+        else:
+            vectors = broadcast_within(vectors, size)
         rows = lookup(rows, vectors, f"{side}_id", "left" if keep_unknown else "inner")
     return rows
 

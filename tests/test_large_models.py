@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.jobs.compare import select_model
 from earshot.model import Settings
 from earshot.operators import joins
 from earshot.operators.ratings import rate, rating_triples
@@ -52,3 +53,8 @@ def test_rating(plays, monkeypatch, hashes_collide):
     nameless = plays.limit(1).withColumn("user_name", F.lit(None))
     ratings = rate(materialize(plays.union(nameless))).groupBy("rating").count()
     assert_rows(ratings.fillna(-1), [(5.0, USERS), (10.0, USERS), (-1.0, 1)])
+
+
+def test_selecting_a_model(plays, tmp_path):
+    chosen = select_model(plays, plays, tmp_path, [Settings(10, 1, 100.0), ONE_ITERATION])
+    assert (chosen.number, chosen.model.sizes) == (2, SIZES)
