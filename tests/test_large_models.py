@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.jobs.compare import select_model
+from earshot.jobs.compare import compare_models, select_model
 from earshot.model import Settings
 from earshot.operators import joins
 from earshot.operators.ratings import rate, rating_triples
@@ -58,3 +58,8 @@ def test_rating(plays, monkeypatch, hashes_collide):
 def test_selecting_a_model(plays, tmp_path):
     chosen = select_model(plays, plays, tmp_path, [Settings(10, 1, 100.0), ONE_ITERATION])
     assert (chosen.number, chosen.model.sizes) == (2, SIZES)
+
+
+def test_comparing_models(plays):
+    report = compare_models(plays, plays, plays, [ONE_ITERATION, Settings(5, 1)])
+    assert_rows(report.select("scored_rows", "dropped_rows"), [(2 * USERS, 0)] * 3)
