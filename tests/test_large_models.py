@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earshot.jobs.compare import compare_models, select_model
 from earshot.model import Settings
 from earshot.operators import joins
-from earshot.operators.ratings import rate, rating_triples
+from earshot.operators.ratings import add_plays, rate, rating_triples
 from earshot.operators.training import fit_explicit
 from earshot.scratch import materialize
 from tests.support import NO_BROADCASTS, assert_rows, bytes_collected
@@ -63,3 +63,8 @@ def test_selecting_a_model(plays, tmp_path):
 def test_comparing_models(plays):
     report = compare_models(plays, plays, plays, [ONE_ITERATION, Settings(5, 1)])
     assert_rows(report.select("scored_rows", "dropped_rows"), [(2 * USERS, 0)] * 3)
+
+
+def test_adding_a_play_of_every_user(plays):
+    totals = add_plays(plays, plays.where("plays = 1"))
+    assert_rows(totals.groupBy("plays").count(), [(2, 2 * USERS)])
