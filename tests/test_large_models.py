@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.jobs.compare import compare_models, select_model
+from earshot.jobs.train import train_successor
 from earshot.model import Settings
 from earshot.operators import joins
 from earshot.operators.ratings import add_plays, rate, rating_triples
@@ -68,3 +69,8 @@ def test_comparing_models(plays):
 def test_adding_a_play_of_every_user(plays):
     totals = add_plays(plays, plays.where("plays = 1"))
     assert_rows(totals.groupBy("plays").count(), [(2, 2 * USERS)])
+
+
+def test_training_a_successor(spark, base_path, tmp_path):
+    trained = train_successor(spark, base_path, tmp_path / "delta", tmp_path / "m", ONE_ITERATION)
+    assert trained.model.sizes == SIZES
