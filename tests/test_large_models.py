@@ -4,12 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.jobs.compare import compare_models, select_model
-from earshot.jobs.train import train_successor
+from earshot.jobs.train import load_or_train, train_successor
 from earshot.model import Settings
 from earshot.operators import joins
+from earshot.operators.evaluation import fit_error
 from earshot.operators.ratings import add_plays, rate, rating_triples
 from earshot.operators.training import fit_explicit
 from earshot.scratch import materialize
+from earshot.sources.models import ModelFolder
+from earshot.sources.plays import PlayBase
 from tests.support import NO_BROADCASTS, assert_rows, bytes_collected
 
 USERS, ARTISTS = 20_000, 51
@@ -74,3 +77,9 @@ def test_adding_a_play_of_every_user(plays):
 def test_training_a_successor(spark, base_path, tmp_path):
     trained = train_successor(spark, base_path, tmp_path / "delta", tmp_path / "m", ONE_ITERATION)
     assert trained.model.sizes == SIZES
+
+
+def test_starting_up_and_measuring_the_fit(spark, base_path, tmp_path):
+    base, models = PlayBase(spark, base_path), ModelFolder(spark, tmp_path)
+    started = load_or_train(base, models, settings=ONE_ITERATION)
+    assert fit_error(started.model, started.ratings).first().scored_rows == 2 * USERS
