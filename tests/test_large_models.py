@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.jobs.compare import compare_models, select_model
-from earshot.jobs.train import load_or_train, train_successor
+from earshot.jobs.train import load_or_train, train_model, train_successor
 from earshot.model import Settings
 from earshot.operators import joins
 from earshot.operators.evaluation import fit_error
@@ -83,3 +83,7 @@ def test_starting_up_and_measuring_the_fit(spark, base_path, tmp_path):
     base, models = PlayBase(spark, base_path), ModelFolder(spark, tmp_path)
     started = load_or_train(base, models, settings=ONE_ITERATION)
     assert fit_error(started.model, started.ratings).first().scored_rows == 2 * USERS
+
+
+def test_training_and_saving(spark, base_path, tmp_path):
+    assert train_model(spark, base_path, tmp_path, ONE_ITERATION).model.sizes == SIZES
