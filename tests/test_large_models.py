@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.jobs.compare import compare_models, select_model
+from earshot.jobs.merge import refresh_model
 from earshot.jobs.train import load_or_train, train_model, train_successor
 from earshot.model import Settings
 from earshot.operators import joins
@@ -87,3 +88,9 @@ def test_starting_up_and_measuring_the_fit(spark, base_path, tmp_path):
 
 def test_training_and_saving(spark, base_path, tmp_path):
     assert train_model(spark, base_path, tmp_path, ONE_ITERATION).model.sizes == SIZES
+
+
+def test_refreshing(spark, plays, tmp_path):
+    paths = [str(tmp_path / name) for name in ("base", "delta", "model", "quarantine")]
+    plays.write.parquet(paths[0])
+    assert refresh_model(spark, *paths, ONE_ITERATION).model.sizes == SIZES
