@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.jobs.compare import compare_models, select_model
 from earshot.jobs.merge import refresh_model
-from earshot.jobs.train import load_or_train, train_model, train_successor
+from earshot.jobs.train import load_or_train, train_implicit, train_model, train_successor
 from earshot.model import Settings
 from earshot.operators import joins
 from earshot.operators.evaluation import fit_error
@@ -94,3 +94,7 @@ def test_refreshing(spark, plays, tmp_path):
     paths = [str(tmp_path / name) for name in ("base", "delta", "model", "quarantine")]
     plays.write.parquet(paths[0])
     assert refresh_model(spark, *paths, ONE_ITERATION).model.sizes == SIZES
+
+
+def test_training_on_implicit_feedback(plays, tmp_path):
+    assert train_implicit(plays, tmp_path, ONE_ITERATION).sizes == SIZES
