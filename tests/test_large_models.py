@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from earshot.jobs.compare import compare_models, select_model
 from earshot.jobs.merge import refresh_model
 from earshot.jobs.train import load_or_train, train_implicit, train_model, train_successor
-from earshot.model import Settings
+from earshot.model import FactorModel, Settings
 from earshot.operators import joins
 from earshot.operators.evaluation import fit_error
 from earshot.operators.ratings import add_plays, rate, rating_triples
-from earshot.operators.training import fit_explicit
+from earshot.operators.training import continue_training, fit_explicit
 from earshot.scratch import materialize
 from earshot.sources.models import ModelFolder
 from earshot.sources.plays import PlayBase
@@ -98,3 +98,13 @@ def test_refreshing(spark, plays, tmp_path):
 
 def test_training_on_implicit_feedback(plays, tmp_path):
     assert train_implicit(plays, tmp_path, ONE_ITERATION).sizes == SIZES
+
+
+def test_continuing_a_model(plays):
+    triples = materialize(rating_triples(plays))
+    features = F.array(*map(F.rand, range(10))).cast("array<float>").alias("features")
+    sides = (triples.select(key).distinct().select(key, features) for key in triples.columns[:2])
+    continued = continue_training(FactorModel(*map(materialize, sides)), triples, ONE_ITERATION)
+    before, after = sorted(continued.progress.collect())
+    assert before.rating_count == after.rating_count == 2 * USERS
+    assert after.loss < before.loss
