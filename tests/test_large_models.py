@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.jobs.compare import compare_models, select_model
 from earshot.jobs.merge import refresh_model
+from earshot.jobs.recommend import recommend_from_export
 from earshot.jobs.train import load_or_train, train_implicit, train_model, train_successor
 from earshot.model import FactorModel, Settings
 from earshot.operators import joins
@@ -108,3 +109,10 @@ def test_continuing_a_model(plays):
     before, after = sorted(continued.progress.collect())
     assert before.rating_count == after.rating_count == 2 * USERS
     assert after.loss < before.loss
+
+
+def test_recommending_from_an_export(spark, plays, tmp_path):
+    paths = [str(tmp_path / name) for name in ("export", "model", "store", "quarantine")]
+    plays.select(F.concat_ws("\t", "user_name", F.lit(""), "artist", "plays")).write.text(paths[0])
+    users = recommend_from_export(spark, *paths, ONE_ITERATION)
+    assert_rows(users.groupBy("rating_count", F.size("top_ids")).count(), [(2, 10, USERS)])
