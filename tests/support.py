@@ -72,9 +72,13 @@ def _per_stage(spark, measure):
     finally:
         context.clearJobGroup()
     context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    counts += [measure(context.statusStore().lastStageAttempt(stage)) for stage in stages]
+    store, stages = context.statusStore(), set()
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        # A long session forgets skipped stages first. Every stage that ran must still be known.
+        known = list(filter(tracker.getStageInfo, job.stageIds))
+        assert len(job.stageIds) - len(known) <= store.job(job.jobId).numSkippedStages()
+        stages.update(known)
+    counts += [measure(store.lastStageAttempt(stage)) for stage in stages]
 
 
 def lose_executor_data(spark):
